@@ -1,9 +1,12 @@
 import os
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
+from tests.hostile_tables import hostile_tables
+from tests.support import session_settings, write_tables
+from triloom.operators import components, hot_keys, joins
+from triloom.operators.neighbours import partitioned, scans
 from triloom.session import build_session
 
 
@@ -30,23 +33,32 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@contextmanager
-def session_settings(spark, settings):
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield spark
-    finally:
-        for name in settings:
-            spark.conf.unset(name)
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def hostile_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("hostile"), **hostile_tables(seed=1))
 
 
 @pytest.fixture
-def spread_out(spark):
-    """The session, kept from folding small data into one partition or broadcasting it unasked."""
+def as_if_large(spark, monkeypatch):
+    """The session with every size threshold lowered, so that small tables take the paths of huge ones."""
+    monkeypatch.setattr(hot_keys, "ROWS_PER_TASK", 40)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(components, "FINISH_EDGES", 10)
+    monkeypatch.setattr(scans, "FEW_ROWS", 3)
+    monkeypatch.setattr(partitioned, "CELL_VALUES", 100)
+    monkeypatch.setattr(partitioned, "SAMPLE_PER_CELL", 4)
+    monkeypatch.setattr(partitioned, "TRUNK_DEPTH", 2)
+    monkeypatch.setattr(partitioned, "SMALLEST_SHARD", 10)
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+        "spark.sql.files.maxPartitionBytes": "4096",
     }
     with session_settings(spark, settings):
         yield spark

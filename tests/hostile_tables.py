@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from triloom.sources.schemas import HOSPITAL_TABLES
 
 NAN, INF = float("nan"), float("inf")
-BOM = "﻿"
+BOM = "\ufeff"
 
 BROKEN_TIMES = [
     None,

@@ -2,7 +2,6 @@
 
 import pytest
 
-from tests.hostile_tables import hostile_tables
 from tests.support import assert_matches_sql, write_tables
 from triloom.plans.hospital import duckdb_sql as hospital_sql
 from triloom.plans.points import duckdb_sql as points_sql
@@ -25,19 +24,19 @@ def check(spark, name, data_dir):
     assert_matches_sql(JOBS[name](spark, data_dir), data_dir, STATEMENTS[name], tolerance)
 
 
-@pytest.fixture(scope="module")
-def hostile_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("hostile"), **hostile_tables(seed=1))
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_sample_tables(spark, sample_dir, name):
+    check(spark, name, sample_dir)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, data_root, name):
-    check(spark, name, str(data_root / "sf0.01"))
+def test_on_hostile_tables(spark, hostile_dir, name):
+    check(spark, name, hostile_dir)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_hostile_tables(spread_out, hostile_dir, name):
-    check(spread_out, name, hostile_dir)
+def test_on_the_paths_for_large_tables(as_if_large, hostile_dir, name):
+    check(as_if_large, name, hostile_dir)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

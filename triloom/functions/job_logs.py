@@ -25,8 +25,9 @@ def reported_counter(name: str, log: Column | str = "stderr") -> Column:
     if name in COUNT_CAPTIONS:
         digits = F.regexp_extract(log, f"{COUNT_CAPTIONS[name]}=([0-9]+)", 1)
     else:
-        per_line = F.regexp_extract_all(log, F.lit(f"(?dm)^(?=.*?{TIME_CAPTIONS[name]}).*?= *+([0-9]+)"))
-        digits = F.try_element_at(per_line, F.lit(-1))
+        caption, number = TIME_CAPTIONS[name], "= *+([0-9]+)"
+        lines = F.filter(F.split(log, "\n"), lambda line: line.contains(caption) & line.rlike(number))
+        digits = F.regexp_extract(F.try_element_at(lines, F.lit(-1)), number, 1)
     return F.nullif(digits, F.lit("")).try_cast("long")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 
-_CLEAN_TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}(?::[0-9]{2})?\z"
+_TIME_PATTERN = r"\A\d\d\d\d-\d\d-\d\d[T ](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d)?+\z"
 
 
 def clean_time(text: Column | str) -> Column:
@@ -15,8 +15,9 @@ def clean_time(text: Column | str) -> Column:
 
 def parse_time(text: Column | str) -> Column:
     """The UTC wall-clock time, or null unless the cleaned text is a real ``yyyy-MM-dd HH:mm[:ss]``."""
-    cleaned = clean_time(text)
-    return F.when(cleaned.rlike(_CLEAN_TIME_PATTERN), cleaned.try_cast("timestamp_ntz"))
+    # The cast reads a T as it does a space, which saves a pass over the text.
+    zoneless = F.replace(text, F.lit("Z"))
+    return F.when(zoneless.rlike(_TIME_PATTERN), zoneless.try_cast("timestamp_ntz"))
 
 
 def epoch_seconds(text: Column | str) -> Column:
@@ -26,4 +27,4 @@ def epoch_seconds(text: Column | str) -> Column:
 
 def duration_seconds(start: Column | str = "start_time", stop: Column | str = "stop_time") -> Column:
     """Stop minus start in seconds, possibly negative; null unless both times are valid."""
-    return epoch_seconds(stop) - epoch_seconds(start)
+    return (parse_time(stop) - parse_time(start)).cast("long")

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triloom.sources.storage import checkpoint
+from triloom.sources.storage import checkpoint, checkpoint_step
 
 # Once the contracted graph has no more edges than this, one task finishes it.
 FINISH_EDGES = 1_000_000
@@ -21,10 +21,10 @@ FINISH_EDGES = 1_000_000
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, one of the component's nodes, for the ends of the edges ``a``, ``b``."""
     merges = []
-    for seed in itertools.count():
-        merge = checkpoint(_choose_representatives(edges, seed))
+    for step in itertools.count(1):
+        merge = checkpoint(_choose_representatives(edges, seed=step))
         merges.append(merge)
-        edges = checkpoint(_contract(edges, merge))
+        edges = checkpoint_step(_contract(edges, merge), step)
         if edges.count() <= FINISH_EDGES:
             break
 

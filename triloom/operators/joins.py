@@ -1,25 +1,25 @@
 """Joins of a large table to a table with few rows per key, when one key may hold a third of the rows."""
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from triloom.operators.hot_keys import find_hot_keys, key_hash
 from triloom.session import shuffle_partitions
 from triloom.sources.tables import literal_table
 
-BROADCAST_ROWS = 50_000
-BROADCAST_BYTES = 32 * 2**20
+BROADCAST_BYTES = 64 * 2**20
 
-ROWS_PER_SALT = 200_000
-_SAMPLED_ROWS_PER_SALT = 200
-_MOST_HOT_KEYS = 10_000
+_SLOT_BYTES = 64
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table against the broadcast limits, reading no more of it than they allow."""
-    sizes = table.select(F.octet_length(F.struct("*").cast("string"))).take(BROADCAST_ROWS + 1)
-    return len(sizes) <= BROADCAST_ROWS and sum(size for (size,) in sizes) <= BROADCAST_BYTES
+    """Measure a table against `BROADCAST_BYTES`, reading little more of it than that.
+
+    Each row becomes one empty row per slot that its text fills or begins, so that a limit on rows, at
+    which Spark stops scanning, is a limit on bytes.
+    """
+    slots = (F.octet_length(F.struct("*").cast("string")) / _SLOT_BYTES).cast("int") + 1
+    return table.select(F.explode(F.array_repeat(F.lit(0), slots))).offset(BROADCAST_BYTES // _SLOT_BYTES).isEmpty()
 
 
 def lookup(
@@ -31,32 +31,25 @@ def lookup(
     return salted_join(facts, dimension, key, how, keys_from)
 
 
-def _salts_by_key_hash(keys: DataFrame, key: str) -> list[tuple[int, int]]:
-    fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / ROWS_PER_SALT)
-    sampled_per_salt = fraction * ROWS_PER_SALT
-    counts = keys.select(key).sample(fraction, seed=0).groupBy(F.xxhash64(key)).count()
-    hottest = counts.where(F.col("count") > sampled_per_salt).orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
-    most = 4 * shuffle_partitions(keys.sparkSession)
-    return [(key_hash, min(most, math.ceil(count / sampled_per_salt))) for key_hash, count in hottest]
-
-
 def salted_join(
     facts: DataFrame, dimension: DataFrame, key: str, how: str = "left", keys_from: DataFrame | None = None
 ) -> DataFrame:
     """Left or inner shuffle join that spreads the facts of each hot key, null included, over many tasks.
 
-    Hot keys are found in a sample, and only their dimension rows are copied. The sample decides how
-    evenly the work is spread, never the result. If ``facts`` is itself costly, pass the table that its
-    keys come from as ``keys_from``.
+    Only the dimension rows of hot keys are copied. If ``facts`` is costly to compute, pass the table that
+    its keys come from as ``keys_from``, to be sampled in its place.
     """
-    salts = _salts_by_key_hash(facts if keys_from is None else keys_from, key)
-    if not salts:
+    hot_keys = find_hot_keys(facts if keys_from is None else keys_from, [key])
+    if not hot_keys:
         return facts.join(dimension, key, how)
-    hot = F.broadcast(literal_table(facts.sparkSession, salts, "_key_hash long, _salts int"))
+    spark = facts.sparkSession
+    most = 4 * shuffle_partitions(spark)
+    salts = [(hashed, min(tasks, most)) for hashed, tasks in hot_keys.items()]
+    hot = F.broadcast(literal_table(spark, salts, "_key_hash long, _salts int"))
     salt_count = F.coalesce("_salts", F.lit(1))
 
-    def salted(rows, salt):
-        marked = rows.withColumn("_key_hash", F.xxhash64(key)).join(hot, "_key_hash", "left")
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.withColumn("_key_hash", key_hash([key])).join(hot, "_key_hash", "left")
         return marked.withColumn("_salt", salt).drop("_key_hash", "_salts")
 
     # A row's partition number is the same when its task is retried, which a random salt would not be.

@@ -24,7 +24,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 from triloom.operators.neighbours import split_tree, tasks
 from triloom.operators.neighbours.rule import Rule
 from triloom.operators.neighbours.selection import WIDE_K, result_schema, select_nearest
-from triloom.operators.neighbours.tasks import CELL, ONWARD, RADIUS, TIE
+from triloom.operators.neighbours.tasks import CELL, ONWARD, RADIUS, SHARD, SLOT, TIE
 from triloom.operators.ranking import top_k_per_group
 from triloom.session import shuffle_partitions
 from triloom.sources.storage import checkpoint
@@ -38,11 +38,9 @@ SAMPLE_PER_CELL = 64
 TRUNK_DEPTH = 10
 MAX_DEPTH = 22
 # A cell with more queries than this many per point, and than the minimum, is searched by several tasks.
-QUERIES_PER_POINT = 4
+QUERIES_PER_POINT = 2
 SMALLEST_SHARD = 20_000
 
-_SHARD = "_shard"
-
 
 def search(queries: DataFrame, points: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """The neighbours of any number of queries among any number of points."""
@@ -69,9 +67,11 @@ def _without_spare_copies(points: DataFrame, rule: Rule, largest_k: int) -> Data
     needed = (1 if collapse else largest_k) + (rule.exclude == "self")
     if needed > WIDE_K:
         return points
-    same = ["features", "fold"] if rule.exclude == "fold" else ["features"]
+    # Arrays of doubles sort slowly, so copies are recognized by a 128-bit fingerprint.
+    fingerprint = {f"_fingerprint{half}": F.xxhash64(F.lit(half), "features") for half in (0, 1)}
+    same = [*fingerprint, "fold"] if rule.exclude == "fold" else list(fingerprint)
     order = F.desc("point_id") if collapse else F.asc("point_id")
-    return top_k_per_group(points, same, [order], needed).drop("place")
+    return top_k_per_group(points.withColumns(fingerprint), same, [order], needed).select(*points.columns)
 
 
 def _in_cells(rows: DataFrame, tree: Broadcast) -> DataFrame:
@@ -88,12 +88,9 @@ def _fit_tree(points: DataFrame, count: int, depth: int, rule: Rule) -> np.ndarr
     trunk = tasks.fit_tree(sample(trunk_depth).toArrow(), trunk_depth, rule)
     if depth == trunk_depth:
         return trunk
-    fitted = (
-        _in_cells(sample(depth), points.sparkSession.sparkContext.broadcast(trunk))
-        .groupBy(CELL)
-        .applyInArrow(
-            partial(tasks.fit_branch, depth=depth - trunk_depth, rule=rule), f"{CELL} int, splits binary"
-        )
+    located = _in_cells(sample(depth), points.sparkSession.sparkContext.broadcast(trunk))
+    fitted = located.groupBy(CELL).applyInArrow(
+        lambda cell: tasks.fit_branch(cell, depth - trunk_depth, rule), f"{CELL} int, splits binary"
     )
     branches = np.zeros((2**trunk_depth, 2 ** (depth - trunk_depth) - 1), split_tree.SPLIT)
     for cell, splits in fitted.collect():
@@ -127,16 +124,20 @@ class _Cells:
     ) -> DataFrame:
         """Call ``task`` with the visits and the points of each cell, copying the points of crowded cells."""
         points = _in_cells(self.points, self.tree)
-        keys, partitions = [CELL], self.partitions
+        shards, partitions = F.lit(1), self.partitions
         if self.shard_size:
             load = visits.groupBy(CELL).agg(F.ceil(F.count("*") / self.shard_size).alias("_shards"))
             # At most one row per cell, so MAX_DEPTH bounds this broadcast.
             crowded = F.broadcast(checkpoint(load.where(F.col("_shards") > 1)))
-            shards = F.coalesce("_shards", F.lit(1))
-            every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
-            visits = visits.join(crowded, CELL, "left").withColumn(_SHARD, F.pmod(TIE, shards))
-            points = points.join(crowded, CELL, "left").withColumn(_SHARD, every_shard)
-            keys, partitions = [CELL, _SHARD], 2 * partitions
-        # A fixed count keeps Spark from merging partitions that are small in bytes but heavy in work.
-        left, right = (side.repartition(partitions, *keys).groupBy(*keys) for side in (visits, points))
+            visits, points = (side.join(crowded, CELL, "left") for side in (visits, points))
+            shards, partitions = F.coalesce("_shards", shards), 2 * partitions + 1
+        visits = visits.withColumn(SHARD, F.pmod(TIE, shards))
+        points = points.withColumn(SHARD, F.explode(F.sequence(F.lit(0), shards - 1)))
+        # Dealing the cells out in turn avoids the collisions of hashing so few keys, and keeps Spark from
+        # merging partitions that are small in bytes but heavy in work.
+        slot = F.pmod(F.col(CELL) + F.col(SHARD).cast("long") * (self.partitions + 1), partitions).cast("int")
+        left, right = (
+            side.drop("_shards").withColumn(SLOT, slot).repartitionById(partitions, SLOT).groupBy(SLOT, CELL, SHARD)
+            for side in (visits, points)
+        )
         return left.cogroup(right).applyInArrow(task, schema)

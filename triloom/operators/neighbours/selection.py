@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from triloom.operators.neighbours.rule import Rule, passed_on
 from triloom.operators.ordering import SlicedWindow
 from triloom.operators.ranking import top_k_per_group
+from triloom.sources.storage import checkpoint
 
 # Beyond this k, one query's candidates may be too many for one task.
 WIDE_K = 1_000
@@ -28,8 +29,9 @@ def select_nearest(
     if largest_k > WIDE_K:
         if rule.ties == "collapse":
             candidates = top_k_per_group(candidates, [*keys, "distance"], [F.desc("point_id")], 1)
-        sliced = SlicedWindow(keys, ["distance", "point_id"])
-        ranked = sliced.with_sums(sliced.slice(candidates.withColumn("one", F.lit(1))), {"place": "one"})
+        window = SlicedWindow(keys, ["distance", "point_id"])
+        sliced = window.slice(checkpoint(candidates))
+        ranked = window.with_sums(sliced.withColumn("one", F.lit(1)), {"place": "one"})
     elif rule.ties == "collapse":
         window = Window.partitionBy(*keys).orderBy("distance", F.desc("point_id"))
         repeats = F.lag("distance").over(window).eqNullSafe(F.col("distance"))

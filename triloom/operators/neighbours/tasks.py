@@ -12,7 +12,8 @@ from triloom.operators.neighbours import split_tree
 from triloom.operators.neighbours.rule import Rule, passed_on
 from triloom.operators.neighbours.shortlist import Shortlist, rows_by_value
 
-CELL, TIE, RADIUS, ONWARD = "_cell", "_tie", "_radius", "_onward"
+CELL, SHARD, SLOT = "_cell", "_shard", "_slot"
+TIE, RADIUS, ONWARD = "_tie", "_radius", "_onward"
 
 # These modules travel with the tasks, so executors need NumPy and Arrow but not this package.
 for _module in (__name__, split_tree.__name__, Rule.__module__, Shortlist.__module__):
@@ -88,7 +89,7 @@ def fit_tree(sample: pa.Table, depth: int, rule: Rule) -> np.ndarray:
         return split_tree.fit(values.to_numpy(), lengths.to_numpy(), sample[TIE].to_numpy(), depth, rule.scale)
 
 
-def fit_branch(sample: pa.Table, *, depth: int, rule: Rule) -> pa.Table:
+def fit_branch(sample: pa.Table, depth: int, rule: Rule) -> pa.Table:
     """`fit_tree` for the sample of one cell, as a row."""
     return pa.table({CELL: sample[CELL][:1], "splits": [fit_tree(sample, depth, rule).tobytes()]})
 
@@ -115,7 +116,7 @@ def search_home(queries: pa.Table, points: pa.Table, *, tree: Broadcast, rule: R
     rows, cells = map(np.concatenate, zip(*visits, strict=True))
     leaving, counts = np.unique(rows, return_counts=True)
     onward = pa.ListArray.from_arrays(np.r_[0, counts.cumsum()], cells[np.argsort(rows, kind="stable")])
-    travellers = queries.drop_columns(CELL).take(leaving)
+    travellers = queries.drop_columns([CELL, SHARD, SLOT]).take(leaving)
     travellers = travellers.append_column(RADIUS, pa.array(radius[leaving])).append_column(ONWARD, onward)
     return pa.concat_tables([neighbours, travellers], promote_options="default")
 

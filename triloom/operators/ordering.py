@@ -1,9 +1,9 @@
 """Row numbers, neighbouring rows and running sums over orders too long for one task.
 
-A plain window sends each group to one task. Here the rows are cut into *slices* of the whole order by
-Spark's range partitioner, which cuts through hot groups like any others. Windows run inside a slice, and
-what they need from the rest is carried by a summary of one or two rows per slice. That summary can be
-broadcast whatever the data, since there are no more slices than shuffle partitions.
+A plain window sends each group to one task. Here long orders are cut into *slices* by Spark's range
+partitioner. Windows run inside a slice, and what they need from the rest is carried by a summary of one or
+two rows per slice. That summary can be broadcast whatever the data, since there are no more slices than
+shuffle partitions.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,10 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from triloom.operators import hot_keys
 from triloom.operators.ranking import Order
 from triloom.sources.storage import checkpoint
 
 SLICE = "_slice"
+# The slice of the groups that are small enough to stay whole.
+_UNCUT = -1
 
 
 def _partition_by_range(rows: DataFrame, order: Order) -> DataFrame:
@@ -48,10 +51,20 @@ class SlicedWindow:
     keys: Sequence[str]
     order: Sequence[str]
 
-    def slice(self, rows: DataFrame) -> DataFrame:
-        """Assign the rows to slices for good, in the column `SLICE`."""
-        ranged = _partition_by_range(rows, [*self.keys, *self.order])
-        return checkpoint(ranged.withColumn(SLICE, F.spark_partition_id()))
+    def slice(self, rows: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
+        """Cut the hot groups into slices, named in the column `SLICE`. The others cost a plain window.
+
+        ``rows`` is read several times, so it should be a scan or a checkpoint. ``keys_from`` may name a
+        cheaper table with about the same keys, to be sampled in its place.
+        """
+        hot = hot_keys.find_hot_keys(rows if keys_from is None else keys_from, self.keys)
+        if not hot:
+            return rows.withColumn(SLICE, F.lit(_UNCUT))
+        too_many = len(hot) == hot_keys.MOST_HOT_KEYS
+        is_hot = F.lit(True) if too_many else hot_keys.key_hash(self.keys).isin(list(hot))
+        ranged = _partition_by_range(rows.where(is_hot), [*self.keys, *self.order])
+        cut = checkpoint(ranged.withColumn(SLICE, F.spark_partition_id()))
+        return rows.where(~is_hot).withColumn(SLICE, F.lit(_UNCUT)).union(cut)
 
     def with_previous(self, sliced: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
         """Add a struct of the given columns of the group's previous row; null for its first row."""
@@ -69,7 +82,8 @@ class SlicedWindow:
         ``running`` sums reach up to and include each row, ``totals`` cover its whole group.
         """
         sums = {**running, **(totals or {})}
-        parts = sliced.groupBy(SLICE, *self.keys).agg(*[F.sum(sums[name]).alias(name) for name in sums])
+        cut = sliced.where(F.col(SLICE) != _UNCUT)
+        parts = cut.groupBy(SLICE, *self.keys).agg(*[F.sum(sums[name]).alias(name) for name in sums])
         part = F.struct(F.struct(*self.keys).alias("_group"), *sums)
         # Only the first and the last group of a slice can go on in another.
         ends = parts.groupBy(SLICE).agg(F.array_distinct(F.array(F.min(part), F.max(part))).alias("ends"))
@@ -79,7 +93,7 @@ class SlicedWindow:
             return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, end))
 
         across = Window.partitionBy("_group").orderBy(SLICE)
-        carried = ends.select(SLICE, F.inline("ends")).select(
+        carried = ends.select(SLICE, F.explode("ends").alias("end")).select(SLICE, "end.*").select(
             F.col(SLICE).alias("_into"),
             "_group",
             *[(summed(name, name, across) - F.col(name)).alias(f"_outside_{name}") for name in sums],
@@ -93,7 +107,7 @@ class SlicedWindow:
         )
 
     def _in_slice(self) -> WindowSpec:
-        return Window.partitionBy(SLICE, *self.keys).orderBy(*self.order)
+        return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
 
     def _with_adjacent(
         self,
@@ -105,7 +119,7 @@ class SlicedWindow:
     ) -> DataFrame:
         group, value = F.struct(*self.keys), F.struct(*columns)
         row = F.struct(group.alias("group"), F.struct(*self.order).alias("order"), value.alias("value"))
-        edges = sliced.groupBy(SLICE).agg(outermost(row).alias("edge"))
+        edges = sliced.where(F.col(SLICE) != _UNCUT).groupBy(SLICE).agg(outermost(row).alias("edge"))
         carried = edges.select(SLICE, shift("edge").over(Window.orderBy(SLICE)).alias("_carried"))
         from_outside = F.when(F.col("_carried.group") == group, F.col("_carried.value"))
         return (

@@ -21,7 +21,8 @@ def exact_quantiles(rows: DataFrame, key: str, value: str, shares: Mapping[str,
     """
     counts = rows.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count("*").alias("_copies"))
     window = SlicedWindow([key], [value])
-    ranked = window.with_sums(window.slice(counts), {"_through": "_copies"}, {"value_count": "_copies"})
+    sliced = window.slice(checkpoint(counts))
+    ranked = window.with_sums(sliced, {"_through": "_copies"}, totals={"value_count": "_copies"})
 
     def quantile(share: float) -> Column:
         position = (F.col("value_count") - 1) * share

@@ -15,7 +15,7 @@ from triloom.functions.times import SECONDS_PER_DAY
 from triloom.operators.filters import where_computed
 from triloom.operators.joins import lookup
 from triloom.plans.hospital.common import ids, start_year
-from triloom.plans.hospital.readmissions import TIMELINE, discharges, is_readmission_gap, stays, with_gaps
+from triloom.plans.hospital.readmissions import TIMELINE, discharges, is_readmission_gap, timelines, with_gaps
 from triloom.sources.storage import checkpoint
 
 CUTOFF_YEAR = 2022
@@ -53,17 +53,13 @@ def score_readmission_risk(
     A logistic regression on what is known at discharge: the stay itself, the patient's age, and how often
     and how quickly the patient came back before. With nothing to learn from, every risk is one half.
     """
-    timed = stays(encounters, _class_number(), (F.col("reasoncode") != "").alias("has_reason"))
-    history = checkpoint(
-        with_gaps(timed).withColumns(
-            {"visit": F.lit(1), "comeback": is_readmission_gap(F.col("gap_sec")).cast("int")}
-        )
-    )
+    sliced = timelines(encounters, _class_number(), (F.col("reasoncode") != "").alias("has_reason"))
+    comeback = is_readmission_gap(F.col("gap_sec")).cast("int")
+    history = with_gaps(sliced).withColumns({"visit": F.lit(1), "comeback": comeback})
     counted = TIMELINE.with_sums(history, {"visits": "visit", "comebacks": "comeback"})
     born = F.unix_date(F.col("birthdate").try_cast("date")).alias("born_day")
-    outcomes = lookup(
-        discharges(counted), patients.select(F.col("id").alias("patient_id"), born), "patient_id", "left", history
-    )
+    births = patients.select(F.col("id").alias("patient_id"), born)
+    outcomes = lookup(discharges(counted), births, "patient_id", keys_from=sliced)
 
     age = (F.col("start_sec") / SECONDS_PER_DAY - F.col("born_day")) / _DAYS_PER_YEAR
     has_age = age.between(0, 120)

@@ -13,7 +13,7 @@ from triloom.functions.times import SECONDS_PER_DAY, epoch_seconds
 from triloom.operators.filters import where_computed
 from triloom.operators.ordering import SlicedWindow
 from triloom.operators.ranking import top_k_with_lookup
-from triloom.plans.hospital.common import each_once, ids, organization_names, patient_names
+from triloom.plans.hospital.common import ids, organization_names, patient_names
 
 READMISSION_SECONDS = 30 * SECONDS_PER_DAY
 RANKING_SIZE = 10
@@ -22,9 +22,9 @@ TIMELINE = SlicedWindow(keys=["patient_id"], order=["start_sec", "encounter_id"]
 
 
 def stays(encounters: DataFrame, *columns: Column | str) -> DataFrame:
-    """The encounters that belong on a timeline, with ``start_sec``, ``stop_sec`` and the given columns."""
-    timed = each_once(
-        encounters.where(F.col("patient").isNotNull()),
+    """The rows that belong on a timeline, copies included, with ``start_sec``, ``stop_sec`` and columns."""
+    timed = encounters.where(F.col("patient").isNotNull()).select(
+        F.col("id").alias("encounter_id"),
         *ids("patient"),
         epoch_seconds("start_time").alias("start_sec"),
         epoch_seconds("stop_time").alias("stop_sec"),
@@ -33,30 +33,40 @@ def stays(encounters: DataFrame, *columns: Column | str) -> DataFrame:
     return where_computed(timed, timed.start_sec.isNotNull())
 
 
+def timelines(encounters: DataFrame, *columns: Column | str) -> DataFrame:
+    """`stays`, sliced for `with_gaps` and `discharges`."""
+    return TIMELINE.slice(stays(encounters, *columns), keys_from=encounters.select(*ids("patient")))
+
+
 def is_readmission_gap(gap_sec: Column) -> Column:
     """Whether a gap from one stop to the next start makes a readmission; false if it is unknown."""
     return F.coalesce(gap_sec.between(0, READMISSION_SECONDS), F.lit(False))
 
 
-def with_gaps(timed: DataFrame, *also: str) -> DataFrame:
-    """Slice `stays`, and add ``gap_sec`` since the previous one stopped and its id and ``also`` columns."""
+def _without_copies(linked: DataFrame, adjacent: str) -> DataFrame:
+    # Copies follow each other on a timeline, so dropping them here saves the shuffle of a distinct.
+    return linked.where(~linked[adjacent]["encounter_id"].eqNullSafe(linked.encounter_id))
+
+
+def with_gaps(sliced: DataFrame, *also: str) -> DataFrame:
+    """Each stay once, with ``gap_sec`` since the previous one stopped and that one's id and ``also``."""
     copied = ["encounter_id", *also]
-    linked = TIMELINE.with_previous(TIMELINE.slice(timed), "previous", ["stop_sec", *copied])
+    linked = _without_copies(TIMELINE.with_previous(sliced, "previous", ["stop_sec", *copied]), "previous")
     previous = {f"previous_{name}": linked.previous[name] for name in copied}
     gap = linked.start_sec - linked.previous["stop_sec"]
     return linked.withColumns({**previous, "gap_sec": gap}).drop("previous")
 
 
 def discharges(sliced: DataFrame) -> DataFrame:
-    """Of sliced `stays`, those with a valid stop, and whether the patient was ``readmitted`` after it."""
-    linked = TIMELINE.with_next(sliced, "next", ["start_sec"]).where(F.col("stop_sec").isNotNull())
+    """Each stay with a valid stop once, and whether the patient was ``readmitted`` after it."""
+    linked = _without_copies(TIMELINE.with_next(sliced, "next", ["start_sec", "encounter_id"]), "next")
     readmitted = is_readmission_gap(F.col("next.start_sec") - F.col("stop_sec"))
-    return linked.withColumn("readmitted", readmitted).drop("next")
+    return linked.where(linked.stop_sec.isNotNull()).withColumn("readmitted", readmitted).drop("next")
 
 
 def _per_patient(encounters: DataFrame) -> DataFrame:
     readmissions = F.count_if(is_readmission_gap(F.col("gap_sec"))).alias("readmissions")
-    return with_gaps(stays(encounters)).groupBy("patient_id").agg(readmissions)
+    return with_gaps(timelines(encounters)).groupBy("patient_id").agg(readmissions)
 
 
 def readmitted_patients(encounters: DataFrame) -> DataFrame:
@@ -78,9 +88,8 @@ def top_readmitted_patients(encounters: DataFrame, patients: DataFrame, size: in
 
 def rate_by_organization(encounters: DataFrame, organizations: DataFrame) -> DataFrame:
     """Per organization and class, the share of discharges that were followed by a readmission anywhere."""
-    sliced = TIMELINE.slice(stays(encounters, *ids("organization"), "encounterclass"))
     return (
-        discharges(sliced)
+        discharges(timelines(encounters, *ids("organization"), "encounterclass"))
         .groupBy("organization_id", "encounterclass")
         .agg(F.count("*").alias("discharges"), F.count_if("readmitted").alias("readmitted"))
         .join(organization_names(organizations), "organization_id", "left")
@@ -91,7 +100,7 @@ def rate_by_organization(encounters: DataFrame, organizations: DataFrame) -> Dat
 
 def care_episodes(encounters: DataFrame) -> DataFrame:
     """One row per episode: an encounter that is no readmission and the chain of readmissions after it."""
-    linked = with_gaps(stays(encounters, finite("total_claim_cost").alias("claim")))
+    linked = with_gaps(timelines(encounters, finite("total_claim_cost").alias("claim")))
     flagged = linked.withColumn("opens", (~is_readmission_gap(linked.gap_sec)).cast("int"))
     return (
         TIMELINE.with_sums(flagged, {"episode_no": "opens"})

@@ -10,7 +10,7 @@ from triloom.operators.components import connected_components
 from triloom.operators.joins import salted_join
 from triloom.operators.neighbours import Rule, search
 from triloom.plans.points.common import DEFAULT_K, as_queries, labelled
-from triloom.sources.storage import checkpoint
+from triloom.sources.storage import checkpoint, checkpoint_step
 
 APPROXIMATE_K = 10
 # Half the radius. Little of a ball lies beyond a plane that far from its centre, so few links are missed.
@@ -61,14 +61,10 @@ def spread_labels(points: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     newest = labelled(points).select("point_id", "label")
     layers = []
     for step in itertools.count(1):
-        voted = checkpoint(
-            waiting.join(newest.withColumnRenamed("point_id", "neighbour_id"), "neighbour_id", "left")
-            .groupBy("point_id")
-            .agg(
-                F.mode("label", deterministic=True).alias("label"),
-                F.collect_list("neighbour_id").alias("k_neighbours"),
-            )
-        )
+        ballots = waiting.join(newest.withColumnRenamed("point_id", "neighbour_id"), "neighbour_id", "left")
+        tally = F.mode("label", deterministic=True).alias("label")
+        links = F.collect_list("neighbour_id").alias("k_neighbours")
+        voted = checkpoint_step(ballots.groupBy("point_id").agg(tally, links), step)
         newest = labelled(voted).select("point_id", "label")
         layers.append(newest.withColumn("round_no", F.lit(step)))
         if newest.isEmpty():

@@ -29,14 +29,23 @@ def _first_distinct_vectors(points: DataFrame, count: int) -> list[tuple[float,
     return list(dict.fromkeys(earliest))[:count]
 
 
-def _with_nearest_centre(points: DataFrame, centres: list[tuple[float, ...]], names: list[str]) -> DataFrame:
-    """Add ``centre_no``. The distances are spelt out, since array functions with lambdas aren't compiled."""
-    distances = [
-        " + ".join(f"({name} - {x!r}D) * ({name} - {x!r}D)" for name, x in zip(names, centre, strict=True))
-        for centre in centres
-    ]
-    measured = points.withColumn("distances", F.expr(f"array({', '.join(distances)})"))
-    return measured.withColumn("centre_no", F.expr("int(array_position(distances, array_min(distances)))"))
+def _assign(training: DataFrame, centres: np.ndarray) -> DataFrame:
+    """For each batch of points, per nearest centre and label: their number and their coordinate sums."""
+    names = [f"c{axis}" for axis in range(centres.shape[1])]
+
+    def subtotals(batches):
+        for batch in batches:
+            axes = batch["features"].flatten().to_numpy().reshape(len(batch), -1).T.copy()
+            with np.errstate(over="ignore"):
+                distances = sum((x - centres[:, [axis]]) ** 2 for axis, x in enumerate(axes))
+            columns = [distances.argmin(axis=0).astype(np.int32) + 1, batch["label"], *axes]
+            groups = pa.table(columns, ["centre_no", "label", *names]).group_by(["centre_no", "label"], False)
+            sums = groups.aggregate([([], "count_all"), *((name, "sum") for name in names)])
+            yield from sums.rename_columns(["centre_no", "label", "votes", *names]).to_batches()
+
+    return training.select("features", "label").mapInArrow(
+        subtotals, ", ".join(["centre_no int, label string, votes long", *(f"{name} double" for name in names)])
+    )
 
 
 def prototypes(
@@ -45,27 +54,29 @@ def prototypes(
     """Lloyd's k-means from the first distinct vectors, with each centre's size and most frequent label.
 
     An iteration is one scan whose tasks return a row per centre. A centre without points stays put.
+    MLlib's k-means can't be given its starting centres, so its result would differ from run to run.
     """
-    names = [f"c{index}" for index in range(dimensions)]
+    if iterations < 1:
+        raise ValueError("k-means needs at least one iteration")
+    names = [f"c{axis}" for axis in range(dimensions)]
     training = labelled(points)
-    flat = training.select("label", *[F.get("features", i).alias(name) for i, name in enumerate(names)])
-    centres = _first_distinct_vectors(training, count)
+    centres = np.reshape(_first_distinct_vectors(training, count), (-1, dimensions))
 
-    assigned = flat.withColumn("centre_no", F.lit(0))
-    for _ in range(iterations if centres else 0):
-        assigned = _with_nearest_centre(flat, centres, names)
-        means = {row[0]: row[1:] for row in assigned.groupBy("centre_no").avg(*names).collect()}
-        centres = [means.get(number, centre) for number, centre in enumerate(centres, start=1)]
+    means = [F.sum(name) / F.sum("votes") for name in names]
+    for _ in range(iterations):
+        assigned = _assign(training, centres.copy())
+        for number, *mean in assigned.groupBy("centre_no").agg(*means).collect():
+            centres[number - 1] = mean
 
     members = (
         assigned.groupBy("centre_no", "label")
-        .agg(F.count("*").alias("votes"))
+        .agg(F.sum("votes").alias("votes"))
         .groupBy("centre_no")
         .agg(F.sum("votes").alias("point_count"), winning_label().alias("majority_label"))
     )
     final = literal_table(
         points.sparkSession,
-        [(number, *centre) for number, centre in enumerate(centres, start=1)],
+        [(number, *centre) for number, centre in enumerate(centres.tolist(), start=1)],
         ", ".join(["centre_no int", *(f"{name} double" for name in names)]),
     )
     return final.join(members, "centre_no", "left").fillna(0, "point_count")

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_STEPS_PER_MEASUREMENT = 6
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -74,3 +76,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, where a lost executor can't take them."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def checkpoint_step(rows: DataFrame, step: int) -> DataFrame:
+    """`checkpoint` for the state of a loop, with its steps numbered from 1.
+
+    A checkpoint inherits Spark's estimate of its size, and every self-join squares that estimate, until
+    the planner spends minutes multiplying. So every few steps go through Parquet, whose size is measured.
+    """
+    if step % _STEPS_PER_MEASUREMENT:
+        return checkpoint(rows)
+    folder = fresh_folder(rows.sparkSession, "loop-state")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

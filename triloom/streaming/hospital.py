@@ -12,7 +12,7 @@ from triloom.operators.ranking import top_k_per_group
 from triloom.plans.hospital.activity import class_summary
 from triloom.plans.hospital.common import ids, payer_names
 from triloom.plans.hospital.deliveries import parse_encounter_lines, sort_encounter_lines
-from triloom.plans.hospital.readmissions import is_readmission_gap, stays, with_gaps
+from triloom.plans.hospital.readmissions import TIMELINE, is_readmission_gap, stays, with_gaps
 from triloom.sources.storage import checkpoint
 from triloom.streaming.combine import combine_locally
 from triloom.streaming.runner import StreamJob, once_per_batch
@@ -127,8 +127,8 @@ def track_readmissions(encounters: DataFrame, job: StreamJob) -> DataFrame:
         written = links.version()
         if written is not None:
             known = links.read_all(StructType.fromDDL(_LINK_SCHEMA)).where("is_new").select(*_STAY)
-            timeline = _with_affected_history(checkpoint(timeline), known)
-        linked = with_gaps(timeline, "is_new").where(F.col("is_new") | F.col("previous_is_new"))
+            timeline = checkpoint(_with_affected_history(timeline, known))
+        linked = with_gaps(TIMELINE.slice(timeline), "is_new").where(F.col("is_new") | F.col("previous_is_new"))
         revision = F.lit(0 if written is None else written + 1).cast("long").alias("revision")
         linked.select(*_STAY, "previous_encounter_id", "gap_sec", "is_new", revision).write.parquet(folder)
 
