@@ -4,10 +4,10 @@ from pathlib import Path
 import pytest
 
 from tests.hostile_tables import hostile_tables
-from tests.support import session_settings, write_tables
+from tests.support import write_tables
 from triloom.operators import components, hot_keys, joins
-from triloom.operators.neighbours import partitioned, scans
-from triloom.session import build_session
+from triloom.operators.neighbours import partitioned, scans, tasks
+from triloom.session import build_session, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -50,6 +50,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(components, "FINISH_EDGES", 10)
     monkeypatch.setattr(scans, "FEW_ROWS", 3)
+    monkeypatch.setattr(tasks, "SCAN_BLOCK_BYTES", 1)
     monkeypatch.setattr(partitioned, "CELL_VALUES", 100)
     monkeypatch.setattr(partitioned, "SAMPLE_PER_CELL", 4)
     monkeypatch.setattr(partitioned, "TRUNK_DEPTH", 2)

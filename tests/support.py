@@ -1,7 +1,6 @@
 """Building small tables and comparing results."""
 
 import math
-from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -78,18 +77,3 @@ def assert_matches_sql(rows, data_dir, sql, tolerance=1e-9):
 
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
-
-
-@contextmanager
-def session_settings(spark, settings):
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield spark
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

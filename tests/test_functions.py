@@ -5,8 +5,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import session_settings
 from triloom.functions import csv_fields, job_logs, labels, numbers, text, times, vectors
+from triloom.session import session_settings
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])

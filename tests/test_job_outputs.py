@@ -6,12 +6,13 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_matches_sql, physical_plan, run_sql, session_settings, tuples, write_tables
+from tests.support import assert_matches_sql, physical_plan, run_sql, tuples, write_tables
 from triloom.plans.hospital import database
 from triloom.plans.hospital import duckdb_sql as hospital_sql
 from triloom.plans.points.file_job import BadInputError, classify_files, read_predictions
 from triloom.plans.sweeps import duckdb_sql as sweeps_sql
 from triloom.registry import JOBS
+from triloom.session import session_settings
 from triloom.sources import storage
 from triloom.sources.outputs import Output
 from triloom.sources.schemas import ENCOUNTERS, HOSPITAL_TABLES, SWEEP_RUNS
@@ -88,7 +89,7 @@ def test_lines_that_are_not_merged_are_quarantined(spark, hostile_dir, tmp_path)
 def test_validation_puts_every_encounter_in_one_of_two_tables(spark, sample_dir, hostile_dir, tmp_path):
     JOBS["encounter_validation"](spark, sample_dir, str(tmp_path))
     JOBS["encounter_validation"](spark, hostile_dir, str(tmp_path))
-    valid, quarantine = (Output(spark, str(tmp_path)).read(part=name) for name in ("valid", "quarantine"))
+    valid, quarantine = (Output(spark, str(tmp_path)).read(part=f"outcome={name}") for name in ("valid", "quarantine"))
     assert dict(valid.dtypes)["started_at"] == "timestamp" and tuples(valid.select("status").distinct()) == [("ok",)]
     assert set(ENCOUNTERS.names) < set(quarantine.columns) and quarantine.where("status = 'ok'").isEmpty()
     both = valid.select("id").union(quarantine.select("id"))

@@ -1,8 +1,10 @@
 """Every job that SQL can state gives what that SQL gives: on sample, hostile and empty tables."""
 
+import re
+
 import pytest
 
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql, physical_plan, write_tables
 from triloom.plans.hospital import duckdb_sql as hospital_sql
 from triloom.plans.points import duckdb_sql as points_sql
 from triloom.plans.sweeps import duckdb_sql as sweeps_sql
@@ -21,7 +23,9 @@ ROUNDED_MEANS = {"factor_stats", "pivot_mean", "pivot_multilevel"}
 
 def check(spark, name, data_dir):
     tolerance = 0.0101 if name in ROUNDED_MEANS else 1e-9
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, STATEMENTS[name], tolerance)
+    result = JOBS[name](spark, data_dir)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", physical_plan(result))
+    assert_matches_sql(result, data_dir, STATEMENTS[name], tolerance)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

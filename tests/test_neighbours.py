@@ -15,6 +15,7 @@ from tests.support import physical_plan, tuples
 from triloom.operators.neighbours import (
     Rule,
     majority_vote,
+    scans,
     search,
     search_few_points,
     search_few_queries,
@@ -64,6 +65,14 @@ def test_exact_with_a_grafted_tree_and_crowded_cells(as_if_large, rule):
     assert run(as_if_large, search, *sides, rule) == brute_force.neighbours(*sides, rule)
 
 
+@pytest.mark.parametrize("rule", RULES, ids=str)
+def test_exact_when_a_scan_task_reads_many_blocks(as_if_large, monkeypatch, rule):
+    monkeypatch.setattr(scans, "FEW_ROWS", 1_000)
+    monkeypatch.setattr(scans, "MOST_SCAN_TASKS", 2)
+    sides = make_sides(awkward_vectors(400))
+    assert run(as_if_large, search_few_queries, *sides, rule) == brute_force.neighbours(*sides, rule)
+
+
 @pytest.mark.parametrize("method", SEARCHES)
 def test_exact_with_scaled_features(as_if_large, method):
     rule = Rule("rows", scale=(1e-4, 3.0, 700.0))

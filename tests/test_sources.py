@@ -8,7 +8,8 @@ from unittest import mock
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import frame, in_order, session_settings, tuples
+from tests.support import frame, in_order, tuples
+from triloom.session import session_settings
 from triloom.sources import storage
 from triloom.sources.catalog import create_csv_database, run_script, split_statements
 from triloom.sources.delimited import read_by_name, read_by_position, text_column

@@ -14,7 +14,9 @@ def trim_white_space(text: Column | str) -> Column:
 
 def drop_carriage_return(line: Column) -> Column:
     """Remove the one CR that a CRLF line end leaves behind."""
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    # Cut as bytes, which spares counting the characters.
+    shorter = F.substr(line.cast("binary"), F.lit(1), F.octet_length(line) - 1).cast("string")
+    return F.when(line.endswith("\r"), shorter).otherwise(line)
 
 
 def drop_byte_order_mark(line: Column) -> Column:

@@ -15,6 +15,8 @@ from triloom.operators.neighbours.shortlist import Shortlist, rows_by_value
 CELL, SHARD, SLOT = "_cell", "_shard", "_slot"
 TIE, RADIUS, ONWARD = "_tie", "_radius", "_onward"
 
+SCAN_BLOCK_BYTES = 16 * 2**20
+
 # These modules travel with the tasks, so executors need NumPy and Arrow but not this package.
 for _module in (__name__, split_tree.__name__, Rule.__module__, Shortlist.__module__):
     cloudpickle.register_pickle_by_value(sys.modules[_module])
@@ -57,16 +59,27 @@ def _match(queries: pa.Table, points: pa.Table, rule: Rule, radius=None):
     return pa.table(result), radius, points.filter(np.bincount(columns, minlength=len(points)) > 0)
 
 
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    block, size = [], 0
+    for batch in batches:
+        block.append(batch)
+        size += batch.nbytes
+        if size >= SCAN_BLOCK_BYTES:
+            yield pa.Table.from_batches(block)
+            block, size = [], 0
+    if block:
+        yield pa.Table.from_batches(block)
+
+
 def scan_points(
     batches: Iterable[pa.RecordBatch], queries: Broadcast, rule: Rule, per: str | None
 ) -> Iterator[pa.RecordBatch]:
     """The queries' neighbours within one partition, holding only the best points so far in memory."""
     best = {}
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
+    for table in _blocks(batches):
         sets = {None: table}
         if per:
-            names = batch[per].dictionary_encode(null_encoding="encode")
+            names = table[per].combine_chunks().dictionary_encode(null_encoding="encode")
             groups = rows_by_value(names.indices.to_numpy())
             sets = {names.dictionary[code].as_py(): table.take(rows) for code, rows in groups.items()}
         for name, points in sets.items():

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from triloom.functions.numbers import finite, percent
 from triloom.functions.times import SECONDS_PER_DAY, duration_seconds, parse_time
 from triloom.operators.filters import where_computed
-from triloom.plans.hospital.common import each_once, start_year
+from triloom.operators.quantiles import QUARTILES, exact_quantiles
+from triloom.plans.hospital.common import each_once, ids, start_year
 
 # 2**14 registers give a standard error of 0.8%, in at most 16 KB per period.
 SKETCH_BITS = 14
@@ -52,6 +53,33 @@ def long_stay_share(encounters: DataFrame) -> DataFrame:
     return _with_share(where_computed(counts, counts.is_long.isNotNull()).select(bucket, "encounter_count"))
 
 
+def length_of_stay(encounters: DataFrame) -> DataFrame:
+    """Per class, exact quartiles and the 95th percentile of the hours that its forward stays lasted."""
+    stays = each_once(encounters, "encounterclass", (duration_seconds() / 3600).alias("hours"))
+    shares = {f"{name}_hours": share for name, share in {**QUARTILES, "p95": 0.95}.items()}
+    quantiles = exact_quantiles(where_computed(stays, stays.hours >= 0), "encounterclass", "hours", shares)
+    return quantiles.withColumnRenamed("value_count", "encounter_count")
+
+
+def midnight_census(encounters: DataFrame) -> DataFrame:
+    """Per organization and day on which a stay began or ended: both counts, and the stays left open.
+
+    A stay adds one at its start and takes one away at its stop, so a long stay costs no more than a short
+    one. Stays without two valid times in order are left out. The window holds one row per calendar day.
+    """
+    times = [parse_time(name).alias(name) for name in ("start_time", "stop_time")]
+    stays = each_once(encounters, *ids("organization"), *times)
+    ends = where_computed(stays, stays.start_time <= stays.stop_time).unpivot(
+        "organization_id", ["start_time", "stop_time"], "end", "time"
+    )
+    days = ends.groupBy("organization_id", ends.time.cast("date").alias("day")).agg(
+        F.count_if(ends.end == "start_time").alias("admissions"),
+        F.count_if(ends.end == "stop_time").alias("discharges"),
+    )
+    so_far = Window.partitionBy("organization_id").orderBy("day")
+    return days.withColumn("open_at_midnight", F.sum(days.admissions - days.discharges).over(so_far))
+
+
 def _admissions(encounters: DataFrame, classes: Sequence[str] | None) -> DataFrame:
     if classes is not None:
         encounters = encounters.where(F.col("encounterclass").isin(list(classes)))

@@ -49,10 +49,10 @@ def set_up_database(delivery: DataFrame, root: str, database: str = DELIVERY_DAT
     return create_database(spark, database, f"{root}/database", folders)
 
 
-def publish_reports(tables: Mapping[str, DataFrame], output: Output, year: int = CLAIMS_YEAR) -> DataFrame:
+def publish_reports(tables: Mapping[str, DataFrame], output_path: str, year: int = CLAIMS_YEAR) -> DataFrame:
     """Run the three reports and store them as one output, so that none appears unless all succeed."""
     inputs = [tables[name] for name in ("patient_procedures", "encounters", "payers", "patients")]
-    return output.replace(all_reports(*inputs, year=year))
+    return Output(inputs[0].sparkSession, output_path).replace(all_reports(*inputs, year=year))
 
 
 def run_sql(tables: Mapping[str, DataFrame], script: str) -> DataFrame:

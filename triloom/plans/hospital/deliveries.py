@@ -9,6 +9,7 @@ from triloom.functions.text import BYTE_ORDER_MARK, drop_byte_order_mark, drop_c
 from triloom.operators.filters import where_computed
 from triloom.operators.joins import lookup
 from triloom.operators.merge import latest_per_key, upsert
+from triloom.operators.ranking import top_k_per_group
 from triloom.plans.hospital.activity import class_summary
 from triloom.sources.delimited import read_by_name, text_column
 from triloom.sources.landing import body_lines
@@ -141,7 +142,8 @@ def apply_encounter_delivery(
     Every step replaces its output at once and can be repeated, so a restart reaches the same table.
     """
     if not target.exists():
-        target.replace(stored.withColumns({name: finite(name) for name in ENCOUNTER_AMOUNTS}).distinct())
+        unique = top_k_per_group(stored, ["id"], ["id"], 1).drop("place")
+        target.replace(unique.withColumns({name: finite(name) for name in ENCOUNTER_AMOUNTS}))
     accepted, rejected = sort_encounter_lines(delivery)
     quarantine.replace(rejected)
     latest = latest_per_key(accepted.select(_encounter_id(), "line_id", "line"), "id", "line_id")

@@ -37,7 +37,8 @@ TIMELINES = f"""(
         coalesce(next_gap_sec BETWEEN 0 AND 2592000, false) AS is_readmitted
     FROM (
         SELECT *,
-            lag(id) OVER timeline AS previous_id,
+            lag(id) OVER timeline AS previous_id, lag(payer) OVER timeline AS previous_payer,
+            lag(organization) OVER timeline AS previous_organization,
             date_diff('second', lag(stopped) OVER timeline, started) AS gap_sec,
             date_diff('second', stopped, lead(started) OVER timeline) AS next_gap_sec
         FROM (SELECT *, {START} AS started, {STOP} AS stopped FROM {UNIQUE_ENCOUNTERS})
@@ -466,3 +467,43 @@ LEFT JOIN (SELECT patient, organization, count(DISTINCT id) AS visits FROM encou
     ON patient = patient_id AND organization = organization_id
 QUALIFY place <= 3
 """
+
+OVERLAPPING_STAYS = f"""
+SELECT id AS encounter_id, patient AS patient_id, previous_id AS previous_encounter_id,
+    -gap_sec AS overlap_sec, organization = previous_organization AS same_organization
+FROM {TIMELINES} WHERE gap_sec < 0
+"""
+
+PAYER_SWITCHES = f"""
+SELECT previous_payer AS from_payer_id, payer AS to_payer_id, count(*) AS switches,
+    count(DISTINCT patient) AS patient_count
+FROM {TIMELINES} WHERE previous_payer <> payer GROUP BY ALL
+"""
+
+PROCEDURE_ENCOUNTER_AUDIT = f"""
+SELECT organization AS organization_id, count(*) AS procedure_count,
+    count(*) FILTER (pr.patient <> en.patient) AS other_patient,
+    count(*) FILTER ({time("pr.start_time")} < {time("en.start_time")}) AS before_encounter,
+    count(*) FILTER ({time("pr.start_time")} > {time("en.stop_time")}) AS after_encounter
+FROM patient_procedures pr JOIN {UNIQUE_ENCOUNTERS} en ON encounter = id GROUP BY organization
+"""
+
+LENGTH_OF_STAY_BY_CLASS = f"""
+SELECT encounterclass, count(*) AS encounter_count, quantile_cont(stay, 0.25) AS q1_hours,
+    quantile_cont(stay, 0.5) AS median_hours, quantile_cont(stay, 0.75) AS q3_hours,
+    quantile_cont(stay, 0.95) AS p95_hours
+FROM (SELECT encounterclass, {DURATION} / 3600 AS stay FROM {UNIQUE_ENCOUNTERS})
+WHERE stay >= 0 GROUP BY encounterclass
+"""
+
+MIDNIGHT_CENSUS = f"""
+WITH stays AS MATERIALIZED (
+    SELECT organization, {START}::DATE AS first_day, {STOP}::DATE AS last_day
+    FROM {UNIQUE_ENCOUNTERS} WHERE {START} <= {STOP}
+)
+SELECT organization_id, "day", count(*) FILTER (first_day = "day") AS admissions,
+    count(*) FILTER (last_day = "day") AS discharges, count(*) FILTER (last_day > "day") AS open_at_midnight
+FROM (SELECT DISTINCT organization AS organization_id, unnest([first_day, last_day]) AS "day" FROM stays)
+JOIN stays ON organization IS NOT DISTINCT FROM organization_id AND "day" BETWEEN first_day AND last_day
+GROUP BY organization_id, "day"
+"""

@@ -1,4 +1,4 @@
-"""One patient at a time: the care they had and the organizations near their home."""
+"""Following patients: the care they had, the payers they moved between and the organizations near them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from triloom.functions.times import parse_time
 from triloom.functions.vectors import great_circle_km, is_position, unit_vector
 from triloom.operators.neighbours import Rule, search_few_points
 from triloom.plans.hospital.common import each_once, ids, patient_names
+from triloom.plans.hospital.readmissions import timelines, with_gaps
 
 NEARBY_ORGANIZATIONS = 3
 
@@ -40,6 +41,15 @@ def care_summary(patients: DataFrame, encounters: DataFrame, procedures: DataFra
     )
 
 
+def payer_switches(encounters: DataFrame) -> DataFrame:
+    """How often one encounter of a patient was billed to one payer and the very next to another."""
+    linked = with_gaps(timelines(encounters, "payer"), "payer")
+    moves = linked.where(linked.previous_payer != linked.payer).groupBy(
+        linked.previous_payer.alias("from_payer_id"), linked.payer.alias("to_payer_id")
+    )
+    return moves.agg(F.count("*").alias("switches"), F.count_distinct("patient_id").alias("patient_count"))
+
+
 def _on_sphere(places: DataFrame, id_name: str) -> DataFrame:
     located = places.where(is_position(places.lat, places.lon))
     return located.select(F.col("id").alias(id_name), unit_vector(places.lat, places.lon).alias("features"))

@@ -1,4 +1,4 @@
-"""Checks of the stored hospital tables: row validation and the links between tables."""
+"""Checks of the stored hospital tables: row validation, the links between tables and contradictions."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triloom.functions.numbers import finite, sum_or_zero
-from triloom.functions.times import epoch_seconds
-from triloom.operators.joins import lookup
+from triloom.functions.times import epoch_seconds, parse_time
+from triloom.operators.joins import lookup, salted_join
+from triloom.plans.hospital.common import each_once, ids
+from triloom.plans.hospital.readmissions import timelines, with_gaps
 from triloom.sources.outputs import Output
-from triloom.sources.storage import checkpoint
 
 # Each table's foreign keys, with the table whose id they hold.
 LINKS = {
@@ -21,7 +22,11 @@ LINKS = {
 
 def judge_encounters(encounters: DataFrame, patients: DataFrame) -> DataFrame:
     """Each encounter once, with typed times, its ``copies`` and a ``status`` naming its first fault."""
-    unique = encounters.groupBy(*encounters.columns).agg(F.count("*").alias("copies"))
+    unique = (
+        encounters.groupBy("id")
+        .agg(F.any_value(F.struct(*encounters.drop("id").columns)).alias("row"), F.count("*").alias("copies"))
+        .select("id", "row.*", "copies")
+    )
     known = patients.select(F.col("id").alias("patient"), F.lit(True).alias("is_known"))
     timed = lookup(unique, known, "patient", keys_from=encounters).withColumns(
         {
@@ -43,19 +48,12 @@ def judge_encounters(encounters: DataFrame, patients: DataFrame) -> DataFrame:
 
 
 def validate_encounters(encounters: DataFrame, patients: DataFrame, output: Output) -> DataFrame:
-    """Replace the output's ``valid`` and ``quarantine`` tables together, and list what went where.
+    """Replace the output's tables ``outcome=valid`` and ``outcome=quarantine``, and list what went where.
 
-    Valid encounters carry typed times in place of the texts; quarantined ones keep their raw fields.
+    Both are written in one pass and appear together. Rows keep their raw fields beside the typed times.
     """
-    judged = checkpoint(judge_encounters(encounters, patients))
-    tables = {
-        "valid": judged.where(judged.status == "ok").drop("start_time", "stop_time"),
-        "quarantine": judged.where(judged.status != "ok"),
-    }
-    with output.replacing() as folder:
-        for name, rows in tables.items():
-            rows.write.parquet(f"{folder}/{name}")
-    stored = output.spark.read.schema(judged.schema).parquet(*[f"{folder}/{name}" for name in tables])
+    outcome = F.when(F.col("status") == "ok", "valid").otherwise("quarantine")
+    stored = output.replace(judge_encounters(encounters, patients).withColumn("outcome", outcome), ["outcome"])
     return stored.select(F.col("id").alias("encounter_id"), "status", "started_at", "stopped_at", "copies")
 
 
@@ -94,3 +92,32 @@ def audit_links(tables: Mapping[str, DataFrame]) -> DataFrame:
         sum_or_zero(F.when(filled & ~values.in_target, values.rows)).alias("orphan_rows"),
         F.count_if(filled & ~values.in_target).alias("orphan_values"),
     )
+
+
+def overlapping_stays(encounters: DataFrame) -> DataFrame:
+    """The encounters that began before the patient's previous one stopped: double billing, or bad times.
+
+    ``overlap_sec`` runs from this encounter's start to the previous one's stop.
+    """
+    linked = with_gaps(timelines(encounters, "organization"), "organization")
+    return linked.where(linked.gap_sec < 0).select(
+        "encounter_id",
+        "patient_id",
+        "previous_encounter_id",
+        (-linked.gap_sec).alias("overlap_sec"),
+        (linked.organization == linked.previous_organization).alias("same_organization"),
+    )
+
+
+def audit_procedures(procedures: DataFrame, encounters: DataFrame) -> DataFrame:
+    """Per organization, the procedures that contradict their encounter in patient or in time."""
+    performed = procedures.select(*ids("encounter", "patient"), parse_time("start_time").alias("performed"))
+    times = [parse_time(name).alias(name) for name in ("start_time", "stop_time")]
+    visits = each_once(encounters, *ids("organization"), "patient", *times)
+    pairs = salted_join(performed, visits, "encounter_id", "inner")
+    return pairs.groupBy("organization_id").agg(
+        F.count("*").alias("procedure_count"),
+        F.count_if(pairs.patient_id != pairs.patient).alias("other_patient"),
+        F.count_if(pairs.performed < pairs.start_time).alias("before_encounter"),
+        F.count_if(pairs.performed > pairs.stop_time).alias("after_encounter"),
+    )

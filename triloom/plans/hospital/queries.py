@@ -47,7 +47,7 @@ def hospital_report_batch(spark: SparkSession, data_dir: str, work_dir: str | No
     """Go from delivered files to the three standing reports; can be restarted after a stop."""
     work_dir = work_dir or fresh_folder(spark, "reports")
     tables = database.set_up_database(read_table(spark, data_dir, "export_lines"), work_dir)
-    return database.publish_reports(tables, Output(spark, f"{work_dir}/reports"))
+    return database.publish_reports(tables, f"{work_dir}/reports")
 
 
 def hospital_sql_entry(spark: SparkSession, data_dir: str, script: str = database.BILLING_SCRIPT) -> DataFrame:
@@ -111,6 +111,16 @@ def hospital_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit_links(_hospital_tables(spark, data_dir))
 
 
+def overlapping_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the encounters that began before the same patient's previous one had stopped."""
+    return quality.overlapping_stays(read_table(spark, data_dir, "encounters"))
+
+
+def procedure_encounter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per organization the procedures whose patient or time contradicts their encounter."""
+    return quality.audit_procedures(*read_tables(spark, data_dir, "patient_procedures", "encounters"))
+
+
 def longest_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the five longest procedures with their patient and encounter."""
     return reports.longest_procedures(*read_tables(spark, data_dir, "patient_procedures", "patients"))
@@ -164,6 +174,16 @@ def long_stay_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.long_stay_share(read_table(spark, data_dir, "encounters"))
 
 
+def length_of_stay_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give exact quartiles and the 95th percentile of the length of stay per encounter class."""
+    return activity.length_of_stay(read_table(spark, data_dir, "encounters"))
+
+
+def midnight_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count admissions, discharges and the stays still open at midnight, per organization and day."""
+    return activity.midnight_census(read_table(spark, data_dir, "encounters"))
+
+
 def patients_per_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the different patients admitted in each calendar quarter."""
     return activity.patients_per_quarter(read_table(spark, data_dir, "encounters"))
@@ -263,6 +283,11 @@ def patient_care_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return patients.care_summary(*tables)
 
 
+def payer_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the moves of patients from one payer to another between consecutive encounters."""
+    return patients.payer_switches(read_table(spark, data_dir, "encounters"))
+
+
 def nearest_organizations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each patient's three nearest organizations, and how often the patient went to each."""
     tables = read_tables(spark, data_dir, "patients", "organizations", "encounters")

@@ -191,3 +191,31 @@ reached (origin, point_id) AS (
 SELECT *, count(*) OVER (PARTITION BY cluster_id) AS cluster_size
 FROM (SELECT point_id, min(origin) AS cluster_id FROM reached GROUP BY point_id)
 """
+
+KNN_ISOLATED_POINTS = f"""
+SELECT (row_number() OVER (ORDER BY radius DESC, point_id))::INT AS place, *
+FROM (SELECT point_id, distance AS radius FROM ({KNN_GRAPH}) WHERE place = 3) QUALIFY place <= 20
+"""
+
+KNN_LABEL_METRICS = f"""
+SELECT *, correct / nullif(predicted, 0) AS "precision", correct / actual AS recall,
+    2 * correct / (actual + predicted) AS f1
+FROM (
+    SELECT label, count(*) FILTER (true_label = label) AS actual,
+        count(*) FILTER (predicted_label = label) AS predicted,
+        count(*) FILTER (true_label = label AND predicted_label = label) AS correct
+    FROM {_LEFT_OUT}, (SELECT DISTINCT label FROM {TRAINING}) GROUP BY label
+)
+"""
+
+KNN_SUSPECT_LABELS = f"""
+SELECT point_id, true_label AS label, predicted_label, nearest_distance
+FROM {_LEFT_OUT} WHERE votes = 3 AND true_label <> predicted_label
+"""
+
+_CENTROID = "[" + ", ".join(f"avg(features[{i}]) OVER (PARTITION BY label)" for i in range(1, 7)) + "]"
+LABEL_COMPACTNESS = f"""
+SELECT label, count(*) AS point_count, avg({distance("features", "centroid")}) AS mean_distance,
+    max({distance("features", "centroid")}) AS max_distance
+FROM (SELECT *, {_CENTROID} AS centroid FROM {TRAINING}) GROUP BY label
+"""

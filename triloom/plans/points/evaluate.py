@@ -5,10 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from triloom.functions.numbers import sum_or_zero
+from triloom.functions.vectors import squared_distance
+from triloom.operators.joins import lookup
 from triloom.operators.neighbours import Rule, search
 from triloom.operators.neighbours.votes import winning_label
 from triloom.plans.points.classify import predict_from_others
-from triloom.plans.points.common import DEFAULT_K, as_queries, labelled
+from triloom.plans.points.common import DEFAULT_K, DIMENSIONS, as_queries, labelled
+from triloom.sources.storage import checkpoint
 
 K_CHOICES = (1, 3, 5, 7, 9)
 FOLDS = 5
@@ -22,6 +26,47 @@ def confusion_table(points: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     return counts.withColumn("share_of_true", counts.point_count / of_true_label)
 
 
+def label_metrics(points: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """Precision, recall and F1 of every label in the `confusion_table`; accuracy hides the rare labels."""
+    cells = confusion_table(points, k).withColumn("agrees", F.col("true_label") == F.col("predicted_label"))
+    sides = cells.unpivot(["point_count", "agrees"], ["true_label", "predicted_label"], "side", "label")
+    is_true = sides.side == "true_label"
+    counts = sides.groupBy("label").agg(
+        sum_or_zero(F.when(is_true, sides.point_count)).alias("actual"),
+        sum_or_zero(F.when(~is_true, sides.point_count)).alias("predicted"),
+        sum_or_zero(F.when(is_true & sides.agrees, sides.point_count)).alias("correct"),
+    )
+    return counts.withColumns(
+        {
+            "precision": F.try_divide("correct", "predicted"),
+            "recall": F.try_divide("correct", "actual"),
+            "f1": 2 * counts.correct / (counts.actual + counts.predicted),
+        }
+    )
+
+
+def suspect_labels(points: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """The labelled points whose ``k`` neighbours all vote for one other label, and so deserve a check."""
+    judged = predict_from_others(labelled(points), k)
+    return judged.where((judged.votes == k) & (judged.label != judged.predicted_label)).drop("votes")
+
+
+def label_compactness(points: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
+    """Per label, the mean and the largest squared distance of its points from their centroid."""
+    training = labelled(points)
+    centroid = F.array(*[F.avg(F.get("features", axis)) for axis in range(dimensions)]).alias("centroid")
+    centred = lookup(training, checkpoint(training.groupBy("label").agg(centroid)), "label", "inner")
+    return (
+        centred.select("label", squared_distance("features", "centroid").alias("distance"))
+        .groupBy("label")
+        .agg(
+            F.count("*").alias("point_count"),
+            F.avg("distance").alias("mean_distance"),
+            F.max("distance").alias("max_distance"),
+        )
+    )
+
+
 def choose_k(points: DataFrame, choices: Sequence[int] = K_CHOICES, folds: int = FOLDS) -> DataFrame:
     """The cross-validated accuracy of each k. One search for the largest k serves all folds and choices."""
     training = labelled(points).withColumn("fold", F.pmod("point_id", folds))

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from triloom.operators.components import connected_components
 from triloom.operators.joins import salted_join
 from triloom.operators.neighbours import Rule, search
+from triloom.operators.ranking import top_k
 from triloom.plans.points.common import DEFAULT_K, as_queries, labelled
 from triloom.sources.storage import checkpoint, checkpoint_step
 
+RANKING_SIZE = 20
 APPROXIMATE_K = 10
 # Half the radius. Little of a ball lies beyond a plane that far from its centre, so few links are missed.
 APPROXIMATE_REACH = 0.25
@@ -37,6 +39,12 @@ def approximate_neighbour_graph(
     return _links(points, points, k, reach)
 
 
+def most_isolated(points: DataFrame, k: int = DEFAULT_K, size: int = RANKING_SIZE) -> DataFrame:
+    """The points whose ``k``-th nearest other point is farthest away: outliers by distance."""
+    kth = neighbour_graph(points, k).where(F.col("place") == k).selectExpr("point_id", "distance AS radius")
+    return top_k(kth, [F.desc("radius"), "point_id"], size)
+
+
 def mutual_clusters(points: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """Each point's cluster of points joined by chains of mutual links, named after its smallest id."""
     ends = F.least("point_id", "neighbour_id").alias("a"), F.greatest("point_id", "neighbour_id").alias("b")

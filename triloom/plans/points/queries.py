@@ -93,6 +93,21 @@ def knn_leave_one_out(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.confusion_table(_points(spark, data_dir))
 
 
+def knn_label_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the precision, recall and F1 of every label when each point is predicted from the others."""
+    return evaluate.label_metrics(_points(spark, data_dir))
+
+
+def knn_suspect_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the training points whose neighbours all agree on another label."""
+    return evaluate.suspect_labels(_points(spark, data_dir))
+
+
+def label_compactness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far the points of each label lie from their centroid."""
+    return evaluate.label_compactness(_points(spark, data_dir))
+
+
 def knn_choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose k by five-fold cross-validation over all training points."""
     return evaluate.choose_k(_points(spark, data_dir))
@@ -108,6 +123,11 @@ def approx_knn_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return graphs.approximate_neighbour_graph(_points(spark, data_dir))
 
 
+def knn_isolated_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the twenty points that lie farthest from their third-nearest neighbour."""
+    return graphs.most_isolated(_points(spark, data_dir))
+
+
 def mutual_neighbour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group points into clusters connected by mutual nearest-neighbour links."""
     return graphs.mutual_clusters(_points(spark, data_dir))

@@ -7,7 +7,6 @@ than skipped, since skipping it would shift the label into the features.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triloom.functions.numbers import DECIMAL_PATTERN
 from triloom.functions.text import trim_white_space
 from triloom.functions.vectors import is_usable_vector
 from triloom.operators.filters import where_computed
@@ -15,17 +14,18 @@ from triloom.plans.points.common import DIMENSIONS
 
 HEADER_PREFIX = "feature_0"
 
+# Of the texts made of these characters, a cast accepts just the decimals. Listed singly, they match fastest.
+_NUMBER = r"[0123456789.eE+\- \t\n\x0b\f\r]++"
+
 
 def _is_filled(line: Column) -> Column:
     return line.rlike(r"\S")
 
 
 def _tokenize(lines: DataFrame, first: int, dimensions: int) -> DataFrame:
-    """Add ``tokens``, and as ``numbers`` those from position ``first`` on if they look like decimals."""
-    well_formed = F.col("line").rlike(
-        r"\A" + "[^,]*+," * first + ",".join([rf"\s*+{DECIMAL_PATTERN}\s*+"] * dimensions) + r"(?:,|\z)"
-    )
-    numbers = F.slice("tokens", first + 1, dimensions).cast("array<double>")
+    """Add ``tokens``, and as ``numbers`` those from position ``first`` on; nulls mark bad ones."""
+    well_formed = F.col("line").rlike(r"\A" + "[^,]*+," * first + ",".join([_NUMBER] * dimensions) + r"(?:,|\z)")
+    numbers = F.slice("tokens", first + 1, dimensions).try_cast("array<double>")
     split = lines.withColumn("tokens", F.split("line", ",", dimensions + 2))
     return split.withColumn("numbers", F.when(well_formed, numbers))
 

@@ -206,3 +206,17 @@ BEST_RUN_PER_DATA_SIZE = f"""
 SELECT data_size, test_id, block_size, num_mappers, num_reducers, {_TIME} AS best_time_sec
 FROM {_TIMED} QUALIFY row_number() OVER (PARTITION BY data_size ORDER BY {_TIME}, test_id) = 1
 """
+
+RUN_TIME_OUTLIERS = f"SELECT {_RUN}, median, side FROM {_MARKED} WHERE side IS NOT NULL"
+
+SETTING_RANKINGS = f"""
+SELECT *, avg_time / nullif(min(avg_time) OVER (PARTITION BY data_size), 0) AS slowdown,
+    (row_number() OVER (
+        PARTITION BY data_size ORDER BY round(avg_time, 6), block_size, num_mappers, num_reducers
+    ))::INT AS place
+FROM (
+    SELECT {", ".join(_FACTORS)}, count(*) AS runs, avg({_TIME}) AS avg_time,
+        stddev_samp({_TIME}) / sqrt(count(*)) AS std_error
+    FROM {_TIMED} GROUP BY ALL
+)
+"""

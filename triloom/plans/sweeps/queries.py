@@ -118,6 +118,11 @@ def box_plot_stats(spark: SparkSession, data_dir: str, factor: str = "num_reduce
     return statistics.box_plot(_runs(spark, data_dir), factor)
 
 
+def run_time_outliers(spark: SparkSession, data_dir: str, factor: str = "num_reducers") -> DataFrame:
+    """List the runs that lie beyond the whiskers of their box plot: stragglers and too-quick passes."""
+    return statistics.outlier_runs(_runs(spark, data_dir), factor)
+
+
 def fastest_slowest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten fastest and the ten slowest successful runs."""
     return rankings.fastest_and_slowest(_runs(spark, data_dir))
@@ -128,6 +133,11 @@ def best_run_per_data_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.best_per_data_size(_runs(spark, data_dir))
 
 
+def setting_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the tried settings of each data size by mean time, with the uncertainty of each mean."""
+    return rankings.rank_settings(_runs(spark, data_dir))
+
+
 def run_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the time to all four settings at once, to learn what a unit of each costs."""
     return time_model.fit_run_time(_runs(spark, data_dir))

@@ -1,6 +1,6 @@
 """The best and worst runs of a sweep. On equal times the earlier test always comes first."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triloom.operators.ranking import top_k, top_k_per_group
@@ -27,6 +27,22 @@ def best_per_data_size(runs: DataFrame) -> DataFrame:
     )
 
 
+def rank_settings(runs: DataFrame) -> DataFrame:
+    """Per data size, all tried settings by mean time. Unlike the single best run, this allows for noise.
+
+    ``std_error`` is that of the mean, and ``slowdown`` the mean over the data size's best mean.
+    """
+    means = timed_runs(runs).groupBy(*FACTORS)
+    means = means.agg(
+        F.count("*").alias("runs"),
+        F.avg(TIME).alias("avg_time"),
+        (F.stddev_samp(TIME) / F.sqrt(F.count("*"))).alias("std_error"),
+    )
+    by_mean = Window.partitionBy("data_size").orderBy(F.round("avg_time", 6), *FACTORS)
+    slowdown = F.try_divide("avg_time", F.first("avg_time").over(by_mean))
+    return means.withColumns({"slowdown": slowdown, "place": F.row_number().over(by_mean)})
+
+
 def findings(runs: DataFrame) -> DataFrame:
     """The best and the worst run, the speedup between them and the factor that moves the mean time most.
 

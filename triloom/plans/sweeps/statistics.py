@@ -99,3 +99,9 @@ def box_plot(runs: DataFrame, factor: str = "num_reducers") -> DataFrame:
         F.count_if(marked.side == "low").alias("low_outliers"),
         F.count_if(marked.side == "high").alias("high_outliers"),
     )
+
+
+def outlier_runs(runs: DataFrame, factor: str = "num_reducers") -> DataFrame:
+    """The runs that a `box_plot` draws as single points beyond its whiskers."""
+    marked = mark_outliers(timed_runs(runs), factor, TIME, OUTLIER_TOLERANCE)
+    return marked.where(marked.side.isNotNull()).select("test_id", *FACTORS, TIME, "median", "side")

@@ -1,11 +1,12 @@
 """Paths on whatever file system Spark is configured for, and scratch space that outlives executors."""
 
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from triloom.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _STEPS_PER_MEASUREMENT = 6
@@ -59,7 +60,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="triloom-")
     if not context.getCheckpointDir():

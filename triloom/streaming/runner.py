@@ -1,12 +1,12 @@
 """Running streams from saved progress, and writing each micro-batch exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from triloom.session import is_local, session_settings, shuffle_partitions
 from triloom.sources.outputs import Output
 
 # No row is ever dropped for being late, so state grows with the data and has to live on disk. These apply
@@ -41,7 +41,8 @@ class StreamJob:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         queries = []
         try:
-            with self._state_settings():
+            # A stream copies the session's settings when it starts, so they can be taken back right after.
+            with session_settings(self.spark, self._state_settings()):
                 for name, writer in writers.items():
                     progress = f"{self.work_dir}/progress/{name}"
                     queries.append(writer.option("checkpointLocation", progress).trigger(**trigger).start())
@@ -61,17 +62,14 @@ class StreamJob:
         self.run(**{name: totals.writeStream.outputMode("complete").foreachBatch(write)})
         return output.read_or_empty(finish(totals).schema)
 
-    @contextmanager
-    def _state_settings(self) -> Iterator[None]:
-        # A stream copies the session's settings when it starts, so they can be taken back right after.
-        unset = [name for name in STATE_SETTINGS if self.spark.conf.get(name, None) is None]
-        for name in unset:
-            self.spark.conf.set(name, STATE_SETTINGS[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                self.spark.conf.unset(name)
+    def _state_settings(self) -> dict[str, str]:
+        conf = self.spark.conf
+        settings = {name: conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+        if is_local(self.spark):
+            # Every partition has stores of its own to open and commit; one machine needs one per core.
+            cores = self.spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(min(cores, shuffle_partitions(self.spark)))
+        return settings
 
 
 def once_per_batch(output: Output, write: Callable[[DataFrame, str], None]) -> Callable[[DataFrame, int], None]:
