@@ -37,10 +37,10 @@ def test_run_hands_options_to_the_job_and_saves_its_result(spark, sample_dir, tm
     assert_matches_sql(saved, sample_dir, PAYER_CLAIMS_FOR_YEAR.replace("2022", "2019"))
 
 
-@pytest.mark.parametrize("argv", [["run", "pivot_mean", "data", "--strict"], ["run", "nothing", "data"], ["classify", "in"]])
-def test_wrong_arguments_end_with_a_usage_error(argv):
+@pytest.mark.parametrize("command", ["run pivot_mean data --strict", "run nothing data", "classify in"])
+def test_wrong_arguments_end_with_a_usage_error(command):
     with pytest.raises(SystemExit, match="2"):
-        main(argv)
+        main(command.split())
 
 
 def test_sql_runs_on_csv_folders(hospital_files, capsys):

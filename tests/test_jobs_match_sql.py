@@ -17,7 +17,7 @@ STATEMENTS = {
     for name in JOBS
     if hasattr(module, name.upper())
 }
-# These round means to two decimals, and a mean that lies at a half may go either way.
+# These give means to two decimals, and a mean that lies at a half may go either way.
 ROUNDED_MEANS = {"factor_stats", "pivot_mean", "pivot_multilevel"}
 
 

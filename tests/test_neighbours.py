@@ -27,6 +27,7 @@ from triloom.operators.neighbours import (
 RULES = [Rule(ties, exclude) for ties in ("collapse", "rows") for exclude in (None, "self", "fold")]
 SEARCHES = [search, search_few_queries, search_few_points]
 EXTREMES = [0.0, -0.0, 1e-200, 5e-324, 1e-160, 1.0, 1.0 + 2**-52, 1e9, 1e9 + 1e-6, 1e154, -1e200, 1.7e308]
+ANY_DOUBLE = st.sampled_from(EXTREMES) | st.floats(-4, 4, width=16) | st.floats(-1e300, 1e300)
 
 
 def make_sides(vectors, ks=(1, 3, 7)):
@@ -90,11 +91,7 @@ def test_a_query_may_ask_for_all_points(as_if_large, ties):
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(
-    vectors=st.lists(
-        st.lists(st.sampled_from(EXTREMES) | st.floats(-4, 4, width=16) | st.floats(-1e300, 1e300), min_size=2, max_size=2),
-        min_size=1,
-        max_size=80,
-    ),
+    vectors=st.lists(st.lists(ANY_DOUBLE, min_size=2, max_size=2), min_size=1, max_size=80),
     rule=st.sampled_from(RULES),
     leaf=st.sampled_from([1, 4, 20]),
 )

@@ -85,7 +85,7 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_hot_keys(as_if_large, how)
     assert largest_partition(where_computed(joined, joined.key == "hot")) < ROWS / 6
 
 
-def test_a_broadcast_is_judged_by_bytes_as_well_as_rows(spark, monkeypatch):
+def test_a_broadcast_is_limited_by_bytes_as_well_as_rows(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 64_000)
     assert joins.fits_broadcast(spark.range(0))
     assert joins.fits_broadcast(spark.range(1_000))

@@ -39,6 +39,6 @@ def percent(part: Column, whole: Column) -> Column:
 
 
 def floor_divide(value: Column, divisor: int) -> Column:
-    """Integer division that rounds down and, unlike ``floor(a / b)``, is exact beyond 2**53."""
+    """Integer division towards minus infinity that, unlike ``floor(a / b)``, is exact beyond 2**53."""
     truncated = F.call_function("div", value, F.lit(divisor))
     return truncated - (value % divisor < 0).cast("int")

@@ -20,7 +20,7 @@ LINKS = {
 }
 
 
-def judge_encounters(encounters: DataFrame, patients: DataFrame) -> DataFrame:
+def check_encounters(encounters: DataFrame, patients: DataFrame) -> DataFrame:
     """Each encounter once, with typed times, its ``copies`` and a ``status`` naming its first fault."""
     unique = (
         encounters.groupBy("id")
@@ -53,7 +53,7 @@ def validate_encounters(encounters: DataFrame, patients: DataFrame, output: Outp
     Both are written in one pass and appear together. Rows keep their raw fields beside the typed times.
     """
     outcome = F.when(F.col("status") == "ok", "valid").otherwise("quarantine")
-    stored = output.replace(judge_encounters(encounters, patients).withColumn("outcome", outcome), ["outcome"])
+    stored = output.replace(check_encounters(encounters, patients).withColumn("outcome", outcome), ["outcome"])
     return stored.select(F.col("id").alias("encounter_id"), "status", "started_at", "stopped_at", "copies")
 
 

@@ -47,8 +47,8 @@ def label_metrics(points: DataFrame, k: int = DEFAULT_K) -> DataFrame:
 
 def suspect_labels(points: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """The labelled points whose ``k`` neighbours all vote for one other label, and so deserve a check."""
-    judged = predict_from_others(labelled(points), k)
-    return judged.where((judged.votes == k) & (judged.label != judged.predicted_label)).drop("votes")
+    checked = predict_from_others(labelled(points), k)
+    return checked.where((checked.votes == k) & (checked.label != checked.predicted_label)).drop("votes")
 
 
 def label_compactness(points: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from triloom.functions.text import BYTE_ORDER_MARK
 from triloom.operators.neighbours import majority_vote, search_few_queries
 from triloom.plans.points.common import DIMENSIONS
-from triloom.plans.points.text_format import bad, first_line_queries, good, parse_training_lines
+from triloom.plans.points.text_format import bad, bad_training_lines, first_line_queries, good, parse_training_lines
 from triloom.sources import storage
 from triloom.sources.landing import encode_name
 from triloom.sources.outputs import Output
@@ -42,17 +42,16 @@ def classify_files(
     position = F.struct(source, "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
     text = spark.read.text(input_path, lineSep="\n", recursiveFileLookup=True)
     lines = text.select(source.alias("file"), position.alias("point_id"), F.col("value").alias("line"))
-    training = parse_training_lines(lines, dimensions)
     files = spark.read.text(parameter_path, wholetext=True, recursiveFileLookup=True)
     queries = first_line_queries(files.select(source.alias("file"), files.value.alias("content")), dimensions)
 
-    rejects = bad(queries).union(bad(training).drop("point_id"))
+    rejects = bad(queries).union(bad_training_lines(lines, dimensions).drop("point_id"))
     if strict and (reject := rejects.first()):
         raise BadInputError(f"{reject.status} line in {reject.file}: {reject.line!r}")
 
     found = search_few_queries(
         good(queries).select(queries.file.alias("query_id"), "k", "features"),
-        good(training).select("point_id", "features", "label"),
+        good(parse_training_lines(lines, dimensions)).select("point_id", "features", "label"),
     )
     line = F.concat_ws(",", "query_id", "predicted_label", "votes", "voters")
     with Output(spark, output_path).replacing() as folder:

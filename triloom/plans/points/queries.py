@@ -24,9 +24,10 @@ def _queries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_vector_scan(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Parse training text into vectors and labels, and quarantine each bad line with the reason."""
-    parsed = text_format.parse_training_lines(read_table(spark, data_dir, "training_lines"))
-    Output(spark, work_dir or fresh_folder(spark, "training-quarantine")).replace(text_format.bad(parsed))
-    return parsed.drop("line")
+    lines = read_table(spark, data_dir, "training_lines")
+    quarantine = Output(spark, work_dir or fresh_folder(spark, "training-quarantine"))
+    quarantine.replace(text_format.bad_training_lines(lines))
+    return text_format.parse_training_lines(lines).drop("line")
 
 
 def knn_query_scan(spark: SparkSession, data_dir: str) -> DataFrame:

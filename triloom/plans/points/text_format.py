@@ -40,8 +40,8 @@ def parse_training_lines(lines: DataFrame, dimensions: int = DIMENSIONS) -> Data
         .when(F.col("label") == "", "no_label")
         .otherwise("ok")
     )
-    judged = _tokenize(filled, 0, dimensions).withColumn("label", label).withColumn("status", status)
-    return judged.select(*lines.columns, "status", _if_ok("numbers", "features"), _if_ok("label", "label"))
+    checked = _tokenize(filled, 0, dimensions).withColumn("label", label).withColumn("status", status)
+    return checked.select(*lines.columns, "status", _if_ok("numbers", "features"), _if_ok("label", "label"))
 
 
 def parse_query_lines(lines: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
@@ -53,8 +53,8 @@ def parse_query_lines(lines: DataFrame, dimensions: int = DIMENSIONS) -> DataFra
         .when(~is_usable_vector("numbers"), "bad_number")
         .otherwise("ok")
     )
-    judged = _tokenize(lines, 1, dimensions).withColumn("k", k).withColumn("status", status)
-    return judged.select(*lines.columns, "status", _if_ok("k", "k"), _if_ok("numbers", "features"))
+    checked = _tokenize(lines, 1, dimensions).withColumn("k", k).withColumn("status", status)
+    return checked.select(*lines.columns, "status", _if_ok("k", "k"), _if_ok("numbers", "features"))
 
 
 def _if_ok(column: str, name: str) -> Column:
@@ -71,6 +71,12 @@ def bad(parsed: DataFrame) -> DataFrame:
     return where_computed(parsed, parsed.status != "ok").drop("k", "features", "label")
 
 
+def bad_training_lines(lines: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
+    """The `bad` training lines. The bulk, whose shape alone proves them good, is passed over unparsed."""
+    plainly_good = lines.line.rlike(r"\A" + r"-?+\d{1,99}+(?:\.\d*+)?+," * dimensions + r"[^\s,]")
+    return bad(parse_training_lines(lines.where(~plainly_good), dimensions))
+
+
 def first_line_queries(parameter_files: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
     """The parsed first line of each file's ``content``, which is the file's query."""
     first_lines = parameter_files.withColumn("line", F.substring_index("content", "\n", 1)).drop("content")

@@ -109,7 +109,8 @@ def total_procedure_costs(
             .write.parquet(folder)
         )
 
-    job.run(totals=matches.select("payer_id", *measures).writeStream.foreachBatch(once_per_batch(output, add_to_totals)))
+    writer = matches.select("payer_id", *measures).writeStream
+    job.run(totals=writer.foreachBatch(once_per_batch(output, add_to_totals)))
     return output.read_or_empty(schema)
 
 

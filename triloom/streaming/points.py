@@ -19,8 +19,8 @@ def score_arriving_queries(queries: DataFrame, points: DataFrame, job: StreamJob
 
     def answer(batch: DataFrame, folder: str) -> None:
         votes = majority_vote(search_few_queries(usable_queries(batch), training), ["query_id"])
-        judged = batch.select("query_id", F.when(is_usable_query(), "ok").otherwise("rejected").alias("status"))
-        judged.join(votes.select("query_id", "predicted_label"), "query_id", "left").write.parquet(folder)
+        checked = batch.select("query_id", F.when(is_usable_query(), "ok").otherwise("rejected").alias("status"))
+        checked.join(votes.select("query_id", "predicted_label"), "query_id", "left").write.parquet(folder)
 
     job.run(answers=queries.writeStream.foreachBatch(once_per_batch(answers, answer)))
     return answers.read_all(StructType.fromDDL(_ANSWER_SCHEMA))
