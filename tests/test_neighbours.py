@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import physical_plan, tuples
+from triloom.operators import hot_keys
 from triloom.operators.neighbours import (
     Rule,
     majority_vote,
+    partitioned,
     scans,
     search,
     search_few_points,
@@ -66,6 +68,15 @@ def test_exact_with_a_grafted_tree_and_crowded_cells(as_if_large, rule):
     assert run(as_if_large, search, *sides, rule) == brute_force.neighbours(*sides, rule)
 
 
+@pytest.mark.parametrize("rule", RULES, ids=str)
+def test_a_flood_of_equal_queries_is_searched_once(spark, monkeypatch, rule):
+    monkeypatch.setattr(hot_keys, "ROWS_PER_TASK", 50)
+    sides = make_sides([[9.0] * 3] * 300 + awkward_vectors(100), ks=(3,))
+    with mock.patch.object(partitioned, "find_candidates", wraps=partitioned.find_candidates) as join:
+        assert run(spark, search, *sides, rule) == brute_force.neighbours(*sides, rule)
+    assert join.call_args.args[0].count() <= 100 + 4
+
+
 @pytest.mark.parametrize("rule", RULES, ids=str)
 def test_exact_when_a_scan_task_reads_many_blocks(as_if_large, monkeypatch, rule):
     monkeypatch.setattr(scans, "FEW_ROWS", 1_000)

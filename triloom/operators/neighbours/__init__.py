@@ -1,8 +1,7 @@
 """Nearest-neighbour search as a Spark join, and the vote that turns neighbours into a label."""
 
-from triloom.operators.neighbours.partitioned import search
 from triloom.operators.neighbours.rule import Rule
-from triloom.operators.neighbours.scans import search_few_points, search_few_queries
+from triloom.operators.neighbours.searches import search, search_few_points, search_few_queries
 from triloom.operators.neighbours.selection import select_nearest
 from triloom.operators.neighbours.votes import majority_vote, tally_votes
 

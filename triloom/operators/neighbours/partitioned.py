@@ -1,9 +1,8 @@
 """The exact neighbour join of two large tables.
 
-1. Copies of a vector that can never be anyone's neighbour are dropped.
-2. A k-d tree fitted to a sample divides the points into cells of equal, bounded size.
-3. Each query is shuffled to its own cell. What it finds there bounds its k-th distance.
-4. It then visits only the cells within that distance, and the finds are merged.
+1. A k-d tree fitted to a sample divides the points into cells of equal, bounded size.
+2. Each query is shuffled to its own cell. What it finds there bounds its k-th distance.
+3. It then visits only the cells within that distance.
 
 In few dimensions a query visits a handful of cells however many there are. In many dimensions without
 clusters no cell can be ruled out, as for any exact method; tasks stay bounded, but the work is quadratic.
@@ -23,9 +22,8 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from triloom.operators.neighbours import split_tree, tasks
 from triloom.operators.neighbours.rule import Rule
-from triloom.operators.neighbours.selection import WIDE_K, result_schema, select_nearest
+from triloom.operators.neighbours.selection import result_schema
 from triloom.operators.neighbours.tasks import CELL, ONWARD, RADIUS, SHARD, SLOT, TIE
-from triloom.operators.ranking import top_k_per_group
 from triloom.session import shuffle_partitions
 from triloom.sources.storage import checkpoint
 
@@ -42,12 +40,10 @@ QUERIES_PER_POINT = 2
 SMALLEST_SHARD = 20_000
 
 
-def search(queries: DataFrame, points: DataFrame, rule: Rule = Rule()) -> DataFrame:
-    """The neighbours of any number of queries among any number of points."""
+def find_candidates(queries: DataFrame, query_count: int, points: DataFrame, rule: Rule) -> DataFrame:
+    """Up to k neighbours per query and visited cell, among which are its true k nearest."""
     schema = result_schema(queries, points)
-    query_count, largest_k = queries.agg(F.count("*"), F.coalesce(F.max("k"), F.lit(1))).first()
-    queries = queries.withColumn(TIE, F.hash("query_id"))
-    points = checkpoint(_without_spare_copies(points, rule, largest_k).withColumn(TIE, F.hash("point_id")))
+    queries, points = queries.withColumn(TIE, F.hash("query_id")), points.withColumn(TIE, F.hash("point_id"))
     cells = _Cells.fit(points, rule, query_count)
 
     travel_fields = [field for field in queries.schema.toNullable() if field.name not in schema.names]
@@ -58,20 +54,7 @@ def search(queries: DataFrame, points: DataFrame, rule: Rule = Rule()) -> DataFr
 
     visits = home.select(*queries.columns, RADIUS, F.explode(ONWARD).alias(CELL))
     away = cells.meet(visits, partial(tasks.search_away, rule=rule), schema)
-    candidates = home.where(F.col(ONWARD).isNull()).select(*schema.names).union(away)
-    return select_nearest(candidates, rule, largest_k)
-
-
-def _without_spare_copies(points: DataFrame, rule: Rule, largest_k: int) -> DataFrame:
-    collapse = rule.ties == "collapse"
-    needed = (1 if collapse else largest_k) + (rule.exclude == "self")
-    if needed > WIDE_K:
-        return points
-    # Arrays of doubles sort slowly, so copies are recognized by a 128-bit fingerprint.
-    fingerprint = {f"_fingerprint{half}": F.xxhash64(F.lit(half), "features") for half in (0, 1)}
-    same = [*fingerprint, "fold"] if rule.exclude == "fold" else list(fingerprint)
-    order = F.desc("point_id") if collapse else F.asc("point_id")
-    return top_k_per_group(points.withColumns(fingerprint), same, [order], needed).select(*points.columns)
+    return home.where(F.col(ONWARD).isNull()).select(*schema.names).union(away)
 
 
 def _in_cells(rows: DataFrame, tree: Broadcast) -> DataFrame:

@@ -1,21 +1,14 @@
-"""Searches in which one side is small: it is broadcast, and the large side is scanned, not shuffled.
+"""Searches in which one side is small: it is broadcast, and the large side is scanned, not shuffled."""
 
-The small side is measured first. If it turns out large, the result is the same by another way.
-"""
-
-import math
-from functools import partial, reduce
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from triloom.operators.neighbours import tasks
-from triloom.operators.neighbours.partitioned import search
 from triloom.operators.neighbours.rule import Rule
 from triloom.operators.neighbours.selection import result_schema, select_nearest
-from triloom.sources.storage import checkpoint
 
 FEW_ROWS = 4_096
 FEW_BYTES = 64 * 2**20
@@ -23,45 +16,23 @@ FEW_BYTES = 64 * 2**20
 MOST_SCAN_TASKS = 16_384
 
 
-def _if_few(rows: DataFrame) -> pa.Table | None:
+def collect_if_few(rows: DataFrame) -> pa.Table | None:
+    """All the rows if they are within the limits of a broadcast, else None."""
     table = rows.limit(FEW_ROWS + 1).toArrow()
     return table.combine_chunks() if len(table) <= FEW_ROWS and table.nbytes <= FEW_BYTES else None
 
 
-def search_few_queries(
-    queries: DataFrame, points: DataFrame, rule: Rule = Rule(), per: str | None = None
-) -> DataFrame:
-    """The neighbours of a few queries, in one pass over any number of points.
-
-    With ``per``, each value of that column of ``points`` is a set of its own that answers every query.
-    """
-    table = _if_few(queries)
-    if table is None:
-        return _search_in_passes(queries, points, rule, per) if per else search(queries, points, rule)
-    return _scan(table, queries, points, rule, per)
-
-
-def _scan(table: pa.Table, queries: DataFrame, points: DataFrame, rule: Rule, per: str | None) -> DataFrame:
-    shared = points.sparkSession.sparkContext.broadcast(table)
+def over_points(few: pa.Table, queries: DataFrame, points: DataFrame, rule: Rule, per: str | None = None) -> DataFrame:
+    """Scan the points for the queries, whose rows are ``few``. Each task passes on its k best per query."""
+    shared = points.sparkSession.sparkContext.broadcast(few)
     task = partial(tasks.scan_points, queries=shared, rule=rule, per=per)
     candidates = points.coalesce(MOST_SCAN_TASKS).mapInArrow(task, result_schema(queries, points))
     keys = ["query_id", per] if per else ["query_id"]
-    return select_nearest(candidates, rule, pc.max(table["k"]).as_py() or 1, keys)
-
-
-def _search_in_passes(queries: DataFrame, points: DataFrame, rule: Rule, per: str) -> DataFrame:
-    """Every query must meet every set, which no partitioning avoids; so scan once per share of them."""
-    passes = math.ceil(queries.count() / FEW_ROWS)
-    shares = (queries.where(F.pmod(F.hash("query_id"), passes) == index) for index in range(passes))
-    results = (checkpoint(_scan(share.toArrow(), share, points, rule, per)) for share in shares)
-    return reduce(DataFrame.union, results)
+    return select_nearest(candidates, rule, pc.max(few["k"]).as_py() or 1, keys)
 
 
-def search_few_points(queries: DataFrame, points: DataFrame, rule: Rule = Rule()) -> DataFrame:
-    """The neighbours of any number of queries among a few points, without a shuffle."""
-    table = _if_few(points)
-    if table is None:
-        return search(queries, points, rule)
-    shared = queries.sparkSession.sparkContext.broadcast(table)
+def over_queries(few: pa.Table, queries: DataFrame, points: DataFrame, rule: Rule) -> DataFrame:
+    """Scan the queries against the points, whose rows are ``few``."""
+    shared = queries.sparkSession.sparkContext.broadcast(few)
     task = partial(tasks.scan_queries, points=shared, rule=rule)
     return queries.mapInArrow(task, result_schema(queries, points))

@@ -1,5 +1,7 @@
 """The NumPy step of every search: one task's queries against one bounded block of points."""
 
+from functools import reduce
+
 import numpy as np
 
 from triloom.operators.neighbours import split_tree
@@ -18,6 +20,12 @@ def rows_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
     return dict(zip(distinct.tolist(), np.split(order, starts[1:]), strict=False))
 
 
+def _order(rows: np.ndarray, distance: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The order by all three keys. Folding them into one by their ranks is much faster than ``lexsort``."""
+    key = rows * len(rows) + np.unique(distance, return_inverse=True)[1]
+    return np.argsort(np.unique(key, return_inverse=True)[1] * (columns.max(initial=0) + 1) + columns)
+
+
 class Shortlist:
     """Finds the nearest points of each query. At equal distance, the earlier row of ``points`` wins.
 
@@ -56,9 +64,12 @@ class Shortlist:
                     self._settle()
 
     def _screen_tile(self, rows, columns) -> None:
-        origin, unit = self.points[columns[0]], np.sqrt(self._scale)
-        queries, points = (self.queries[rows] - origin) / unit, (self.points[columns] - origin) / unit
-        query_norms, point_norms = (queries**2).sum(axis=1), (points**2).sum(axis=1)
+        queries, points = self.queries.take(rows, axis=0), self.points.take(columns, axis=0)
+        for vectors in (queries, points):
+            vectors -= self.points[columns[0]]
+            if self._rule.scale:
+                vectors /= np.sqrt(self._scale)
+        query_norms, point_norms = np.einsum("ij,ij->i", queries, queries), np.einsum("ij,ij->i", points, points)
         error = 1e-14 * (points.shape[1] + 8) * (query_norms + point_norms.max()) + 1e-300
         # Each score is a distance less its query's norm.
         scores = queries @ (-2 * points.T)
@@ -89,13 +100,14 @@ class Shortlist:
 
     def _settle(self) -> tuple[np.ndarray, ...]:
         rows, columns = map(np.concatenate, zip(*self._pending, strict=True))
-        # Unlike sum, cumsum adds strictly in index order.
-        distance = ((self.queries[rows] - self.points[columns]) ** 2 / self._scale).cumsum(axis=1)[:, -1]
+        differences = self.queries.take(rows, axis=0) - self.points.take(columns, axis=0)
+        # NumPy's sum would not add in index order, and ties depend on the last bit.
+        distance = reduce(np.add, (differences**2 / self._scale).T)
         eligible = distance <= self.radius[rows]
         if self._folds:
             eligible &= self._folds[0][rows] != self._folds[1][columns]
         keep = np.flatnonzero(eligible)
-        keep = keep[np.lexsort((columns[keep], distance[keep], rows[keep]))]
+        keep = keep[_order(rows[keep], distance[keep], columns[keep])]
         if self._rule.ties == "collapse":
             repeated = (rows[keep[1:]] == rows[keep[:-1]]) & (distance[keep[1:]] == distance[keep[:-1]])
             keep = np.delete(keep, np.flatnonzero(repeated) + 1)

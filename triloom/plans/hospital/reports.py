@@ -14,6 +14,7 @@ from triloom.operators.joins import lookup
 from triloom.operators.ordering import number_rows
 from triloom.operators.ranking import Join, nulls_last, top_k_after_joins, top_k_with_lookup
 from triloom.plans.hospital.common import ids, patient_names, payer_names
+from triloom.session import side_by_side
 
 REPORT_SIZE = 5
 CLAIMS_YEAR = 2022
@@ -138,9 +139,12 @@ def all_reports(
     """The three reports in one shape, for freshly delivered tables in which any id may be repeated."""
     names = patient_names(patients)
     by_duration = [F.desc("duration_sec"), *nulls_last("encounter_id")]
-    longest = top_k_after_joins(_timed(procedures), by_duration, size, [Join(names, "patient_id", "left")])
-    costliest = _costliest(procedures, encounters, payers, names, size, "encounter_id")
-    claims = claims_for_year(encounters, payers, year)
+    longest, costliest, claims = side_by_side(
+        procedures.sparkSession,
+        lambda: top_k_after_joins(_timed(procedures), by_duration, size, [Join(names, "patient_id", "left")]),
+        lambda: _costliest(procedures, encounters, payers, names, size, "encounter_id"),
+        lambda: claims_for_year(encounters, payers, year),
+    )
 
     def shaped(rows: DataFrame, report: str, amount: str, patient: Column, payer: Column) -> DataFrame:
         return rows.select(

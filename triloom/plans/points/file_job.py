@@ -7,6 +7,7 @@ from triloom.functions.text import BYTE_ORDER_MARK
 from triloom.operators.neighbours import majority_vote, search_few_queries
 from triloom.plans.points.common import DIMENSIONS
 from triloom.plans.points.text_format import bad, bad_training_lines, first_line_queries, good, parse_training_lines
+from triloom.session import side_by_side
 from triloom.sources import storage
 from triloom.sources.landing import encode_name
 from triloom.sources.outputs import Output
@@ -55,8 +56,11 @@ def classify_files(
     )
     line = F.concat_ws(",", "query_id", "predicted_label", "votes", "voters")
     with Output(spark, output_path).replacing() as folder:
-        rejects.write.json(f"{folder}/quarantine")
-        majority_vote(found, ["query_id"]).select(line).write.text(f"{folder}/predictions")
+        side_by_side(
+            spark,
+            lambda: majority_vote(found, ["query_id"]).select(line).write.text(f"{folder}/predictions"),
+            lambda: rejects.write.json(f"{folder}/quarantine"),
+        )
     return read_predictions(spark, output_path)
 
 

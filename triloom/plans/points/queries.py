@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from triloom.plans.points import classify, evaluate, file_job, graphs, models, text_format
 from triloom.plans.points.common import usable_points, usable_queries
+from triloom.session import side_by_side
 from triloom.sources.outputs import Output
 from triloom.sources.storage import fresh_folder
 from triloom.sources.tables import read_table, read_tables
@@ -40,10 +41,14 @@ def knn_classify_files(
 ) -> DataFrame:
     """Land training text and parameter files, run the file job on them and read its labels back."""
     work_dir = work_dir or fresh_folder(spark, "knn-files")
+    lines, files = read_tables(spark, data_dir, "training_lines", "parameter_files")
     with Output(spark, f"{work_dir}/input").replacing() as landed:
         training, parameters = f"{landed}/training", f"{landed}/parameters"
-        file_job.land_training_lines(read_table(spark, data_dir, "training_lines"), training)
-        file_job.land_parameter_files(read_table(spark, data_dir, "parameter_files"), parameters)
+        side_by_side(
+            spark,
+            lambda: file_job.land_training_lines(lines, training),
+            lambda: file_job.land_parameter_files(files, parameters),
+        )
     predictions = file_job.classify_files(spark, training, f"{work_dir}/output", parameters, strict)
     file_id = F.regexp_extract("parameter_file", r"/file_id=(-?[0-9]+)/[^/]*\z", 1).cast("long")
     return predictions.select(file_id.alias("file_id"), "predicted_label", "votes", "voters")
