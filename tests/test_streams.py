@@ -12,7 +12,7 @@ from tests.support import arrow_table, assert_matches_sql, tuples
 from triloom.registry import JOBS
 from triloom.sources import storage
 from triloom.sources.tables import stream_table
-from triloom.streaming import duckdb_sql, hospital
+from triloom.streaming import duckdb_sql, hospital, runner
 from triloom.streaming.runner import STATE_SETTINGS, StreamJob
 
 # Each job with the tables that it reads as streams.
@@ -62,6 +62,15 @@ def test_the_result_is_current_after_every_restart(spark, tmp_path, job):
         feed.run_and_check(spark, job)
     feed.run_and_check(spark, job)
     assert not spark.streams.active
+
+
+def test_on_a_cluster_state_lives_in_rocksdb_and_the_session_is_left_as_it_was(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "is_local", lambda session: False)
+    feed = Feed(tmp_path, STREAMED["stream_procedure_payer_costs"])
+    for number in range(2):
+        feed.deliver(number)
+        feed.run_and_check(spark, "stream_procedure_payer_costs")
+    assert any(Path(feed.work_dir).rglob("*.changelog"))
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 

@@ -54,7 +54,8 @@ def set_aside_repeated_queries(
 def answer_once(repeated: DataFrame, points: DataFrame, rule: Rule) -> DataFrame:
     """The neighbours of repeated queries: each distinct one is searched once and its answer handed to all.
 
-    None of them is itself among the points. There are no more distinct ones than hot keys, which bounds their broadcast.
+    None of them is itself among the points. There are no more distinct ones than hot keys, which bounds
+    their broadcast.
     """
     question = [*_identity(rule), "k"]
     key = F.struct(*[half.alias(name) for name, half in _fingerprint(question).items()])

@@ -27,12 +27,13 @@ from triloom.operators.neighbours.tasks import CELL, ONWARD, RADIUS, SHARD, SLOT
 from triloom.session import shuffle_partitions
 from triloom.sources.storage import checkpoint
 
-# Cells hold about this many feature values, or fewer where that is needed to give every core a cell.
-CELL_VALUES = 2**20
+# A cell holds up to about this many points and feature values, and fewer if that gives every core a cell.
+CELL_POINTS = 2**16
+CELL_VALUES = 2**23
 SMALLEST_CELL_VALUES = 2**11
 SAMPLE_PER_CELL = 64
 # The top of the tree is fitted in one place and the rest in tasks. At full depth it takes 84 MB, which
-# bounds its broadcast, and divides a trillion values into cells of the usual size.
+# bounds its broadcast. That is enough for 270 billion points; beyond it the cells grow.
 TRUNK_DEPTH = 10
 MAX_DEPTH = 22
 # A cell with more queries than this many per point, and than the minimum, is searched by several tasks.
@@ -95,7 +96,7 @@ class _Cells:
         spark = points.sparkSession
         cores = spark.sparkContext.defaultParallelism
         count, values = points.agg(F.count("*"), F.coalesce(F.sum(F.size("features")), F.lit(0))).first()
-        wanted = max(1, values / CELL_VALUES, min(cores, values / SMALLEST_CELL_VALUES))
+        wanted = max(1, count / CELL_POINTS, values / CELL_VALUES, min(cores, values / SMALLEST_CELL_VALUES))
         depth = min(MAX_DEPTH, math.ceil(math.log2(wanted)))
         tree = spark.sparkContext.broadcast(_fit_tree(points, count, depth, rule))
         partitions = min(2**depth, max(4 * cores, shuffle_partitions(spark)))

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from triloom.session import is_local, session_settings, shuffle_partitions
 from triloom.sources.outputs import Output
 
-# No row is ever dropped for being late, so state grows with the data and has to live on disk. These apply
-# unless the session says otherwise.
+# No row is ever dropped for being late, so state grows with the data and on a cluster has to live on disk.
+# These apply there unless the session says otherwise.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -63,13 +63,11 @@ class StreamJob:
         return output.read_or_empty(finish(totals).schema)
 
     def _state_settings(self) -> dict[str, str]:
-        conf = self.spark.conf
-        settings = {name: conf.get(name, value) for name, value in STATE_SETTINGS.items()}
-        if is_local(self.spark):
-            # Every partition has stores of its own to open and commit; one machine needs one per core.
-            cores = self.spark.sparkContext.defaultParallelism
-            settings["spark.sql.shuffle.partitions"] = str(min(cores, shuffle_partitions(self.spark)))
-        return settings
+        if not is_local(self.spark):
+            return {name: self.spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+        # Every partition has stores of its own to open and commit; one machine needs only one per core.
+        cores = self.spark.sparkContext.defaultParallelism
+        return {"spark.sql.shuffle.partitions": str(min(cores, shuffle_partitions(self.spark)))}
 
 
 def once_per_batch(output: Output, write: Callable[[DataFrame, str], None]) -> Callable[[DataFrame, int], None]:
