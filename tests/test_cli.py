@@ -1,6 +1,7 @@
 """The command line. The people and insurers in the files are made up for the tests."""
 
 import pytest
+from pyspark.errors import NumberFormatException
 
 from tests.support import assert_matches_sql, tuples
 from triloom.cli import main
@@ -16,7 +17,7 @@ def hospital_files(spark, tmp_path):
         "patients": "p1,,,,Ada,Quill",
         "organizations": "o1,Clinic",
         "encounters": "e1,2022-03-01T08:00Z,,p1,o1,y1,inpatient,,,10,90.5,40",
-        "patient_procedures": "2022-03-01T08:00Z,2022-03-01T09:00:00Z,p1,e1,007,Scan,80",
+        "procedures": "2022-03-01T08:00Z,2022-03-01T09:00:00Z,p1,e1,007,Scan,80",
     }
     for table, line in lines.items():
         (tmp_path / table).mkdir()
@@ -44,9 +45,11 @@ def test_wrong_arguments_end_with_a_usage_error(command):
 
 
 def test_sql_runs_on_csv_folders(hospital_files, capsys):
-    script = "USE hospital_db; SELECT last_name, code FROM procedures JOIN patients ON patient = id;"
-    main(["sql", "--files", hospital_files, "-e", script])
-    assert "|Quill    |007 |" in capsys.readouterr().out
+    script = "USE hospital_db; SELECT pa.last, code, int(description) FROM procedures JOIN patients pa ON patient = id;"
+    with pytest.raises(NumberFormatException):
+        main(["sql", "--files", hospital_files, "-e", script])
+    main(["sql", "--files", hospital_files, "--lenient", "-e", script])
+    assert "|Quill|007 |NULL " in capsys.readouterr().out
 
 
 def test_reports_run_on_csv_folders(spark, hospital_files, tmp_path):

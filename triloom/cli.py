@@ -12,10 +12,10 @@ from triloom.plans.hospital.reports import CLAIMS_YEAR
 from triloom.plans.points.common import DIMENSIONS
 from triloom.plans.points.file_job import classify_files
 from triloom.registry import JOBS
-from triloom.session import build_session
+from triloom.session import build_session, session_settings
 from triloom.sources.schemas import HOSPITAL_TABLES
 from triloom.sources.snapshots import write_csv
-from triloom.sources.storage import fresh_folder
+from triloom.sources.storage import exists, fresh_folder
 
 FILE_DATABASE = "hospital_db"
 
@@ -37,6 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     files_help = "folder with one subfolder of CSV files per hospital table"
 
     parser = argparse.ArgumentParser(prog="triloom", description=__doc__)
+    parser.set_defaults(lenient=False)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
 
@@ -53,6 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     script = sql.add_mutually_exclusive_group(required=True)
     script.add_argument("-e", dest="statements", help="the statements")
     script.add_argument("-f", dest="script", type=Path, help="a local file of statements")
+    sql.add_argument("--lenient", action="store_true", help="let bad casts and times give null, not an error")
 
     reports = commands.add_parser("reports", parents=[result], help="run the standing reports on CSV files")
     reports.add_argument("files", help=files_help)
@@ -74,6 +76,8 @@ def _job_options(arguments: argparse.Namespace) -> dict:
 
 def _file_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     folders = {name: f"{root}/{name}" for name in HOSPITAL_TABLES}
+    if not exists(spark, folders["patient_procedures"]):
+        folders["patient_procedures"] = f"{root}/procedures"
     return database.create_database(spark, FILE_DATABASE, fresh_folder(spark, "database"), folders)
 
 
@@ -91,6 +95,15 @@ def _execute(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return JOBS["hospital_sql_entry"](spark, arguments.data_dir, script)
 
 
+def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
+    if not arguments.save:
+        result.show(arguments.show, truncate=False)
+    elif arguments.format == "csv":
+        write_csv(result, arguments.save)
+    else:
+        result.write.format(arguments.format).save(arguments.save)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Any failure ends the process with a non-zero status."""
     parser = _parser()
@@ -103,10 +116,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name in _job_options(arguments).keys() - inspect.signature(JOBS[arguments.job]).parameters.keys():
             parser.error(f"{arguments.job} takes no --{name.replace('_', '-')}")
 
-    result = _execute(SparkSession.getActiveSession() or build_session(), arguments)
-    if not arguments.save:
-        result.show(arguments.show, truncate=False)
-    elif arguments.format == "csv":
-        write_csv(result, arguments.save)
-    else:
-        result.write.format(arguments.format).save(arguments.save)
+    spark = SparkSession.getActiveSession() or build_session()
+    with session_settings(spark, {"spark.sql.ansi.enabled": "false"} if arguments.lenient else {}):
+        _deliver(_execute(spark, arguments), arguments)

@@ -86,14 +86,15 @@ class SlicedWindow:
         parts = cut.groupBy(SLICE, *self.keys).agg(*[F.sum(sums[name]).alias(name) for name in sums])
         part = F.struct(F.struct(*self.keys).alias("_group"), *sums)
         # Only the first and the last group of a slice can go on in another.
-        ends = parts.groupBy(SLICE).agg(F.array_distinct(F.array(F.min(part), F.max(part))).alias("ends"))
+        outer = parts.groupBy(SLICE).agg(F.array_distinct(F.array(F.min(part), F.max(part))).alias("ends"))
+        ends = outer.select(SLICE, F.explode("ends").alias("end")).select(SLICE, "end.*")
 
         def summed(name: str, amount: str, window: WindowSpec) -> Column:
             end = Window.currentRow if name in running else Window.unboundedFollowing
             return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, end))
 
         across = Window.partitionBy("_group").orderBy(SLICE)
-        carried = ends.select(SLICE, F.explode("ends").alias("end")).select(SLICE, "end.*").select(
+        carried = ends.select(
             F.col(SLICE).alias("_into"),
             "_group",
             *[(summed(name, name, across) - F.col(name)).alias(f"_outside_{name}") for name in sums],

@@ -56,7 +56,12 @@ def publish_reports(tables: Mapping[str, DataFrame], output_path: str, year: int
 
 
 def run_sql(tables: Mapping[str, DataFrame], script: str) -> DataFrame:
-    """Run a statement or script that names the hospital tables. ``procedures`` is a short name for one."""
-    for name, table in {**tables, "procedures": tables["patient_procedures"]}.items():
+    """Run a statement or script that names the hospital tables.
+
+    ``procedures`` is a short name for ``patient_procedures``, and a patient's names also answer to ``first``
+    and ``last``, as the delivered headers call them.
+    """
+    patients = tables["patients"].selectExpr("*", "first_name AS first", "last_name AS last")
+    for name, table in {**tables, "patients": patients, "procedures": tables["patient_procedures"]}.items():
         table.createOrReplaceTempView(name)
     return run_script(tables["encounters"].sparkSession, script)
