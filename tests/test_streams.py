@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tests.hostile_tables import hostile_tables
 from tests.support import arrow_table, assert_matches_sql, tuples
 from triloom.registry import JOBS
+from triloom.session import session_settings
 from triloom.sources import storage
 from triloom.sources.tables import stream_table
 from triloom.streaming import duckdb_sql, hospital, runner
@@ -29,6 +30,14 @@ STREAMED = {
 ARRIVALS = 3
 
 
+@pytest.fixture(autouse=True)
+def few_state_files(spark):
+    """Most of these tests' time goes into creating state files, of which every partition has its own."""
+    settings = {"spark.sql.shuffle.partitions": "2", "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false"}
+    with session_settings(spark, settings):
+        yield
+
+
 class Feed:
     """A data folder in which the streamed tables grow by a random share of their rows at a time."""
 
