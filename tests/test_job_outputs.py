@@ -144,6 +144,12 @@ class TestFileJob:
         (reject,) = json_lines(f"{Output(spark, paths[1]).path()}/quarantine")
         assert (reject["line"], reject["status"]) == ("1,,0,0,0,0,gap", "bad_number")
 
+    def test_an_empty_parameter_file_fails_a_strict_run(self, spark, paths):
+        Path(paths[2]).write_text("")
+        with pytest.raises(BadInputError, match="empty parameter file"):
+            classify_files(spark, *paths, strict=True)
+        assert tuples(classify_files(spark, *paths)) == []
+
     @pytest.mark.parametrize("missing", range(3))
     def test_a_missing_path_is_rejected(self, spark, paths, missing):
         paths[missing] = "" if missing == 1 else paths[missing] + "-absent"

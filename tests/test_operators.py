@@ -145,3 +145,26 @@ def test_components_of_a_long_chain_a_star_and_a_ring(request, session):
         members.setdefault(component, set()).add(node)
     assert sorted(members.values(), key=len) == [{904}, {901, 902, 903}, set(range(1, 900)), set(chain)]
     assert all(component in nodes for component, nodes in members.items())
+
+
+def test_results_are_the_same_after_all_shuffle_files_are_lost(as_if_large):
+    scans = as_if_large.sparkContext.accumulator(0)
+
+    def counted(batches):
+        scans.add(1)
+        yield from batches
+
+    rows = skewed(as_if_large).mapInArrow(counted, "id long, key string, amount int")
+    window = SlicedWindow(["key"], ["id"])
+    results = [
+        number_rows(rows, ["amount", "id"]),
+        window.with_previous(window.slice(rows), "before", ["id"]),
+        joins.salted_join(rows, rows.groupBy("key").count(), "key"),
+    ]
+    before = [tuples(result) for result in results]
+    scans_before = scans.value
+    # This is what the scheduler does on hearing that an executor is gone.
+    environment = as_if_large._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert [tuples(result) for result in results] == before
+    assert scans.value > scans_before

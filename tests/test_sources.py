@@ -112,7 +112,7 @@ def test_an_output_changes_only_when_a_write_completes(spark, tmp_path):
 
 
 def test_any_text_survives_csv(spark, tmp_path):
-    texts = [' a, "b" ', "one\r\ntwo\nthree\r", "\\", '\\"', "#", "\t", "später \U0001f600", None]
+    texts = [' a, "b" ', "one\r\ntwo\nthree\r", "\\", '\\"', "#", "\t", "später \U0001f600", "", None]
     rows = spark.createDataFrame([(n, n % 2 == 0, t) for n, t in enumerate(texts)], "n int, even boolean, t string")
     write_csv(rows.coalesce(1), str(tmp_path / "out"))
     assert tuples(read_csv(spark, str(tmp_path / "out"), rows.select("t", "even", "n").schema)) == tuples(
@@ -120,7 +120,7 @@ def test_any_text_survives_csv(spark, tmp_path):
     )
     with next((tmp_path / "out").glob("*.csv")).open(newline="", encoding="utf-8") as file:
         records = list(csv.DictReader(file))
-    assert [record["t"] or None for record in records] == texts
+    assert [record["t"] for record in records] == [text or "" for text in texts]
     assert {record["even"] for record in records} == {"True", "False"}
 
 

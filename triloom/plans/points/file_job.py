@@ -45,6 +45,9 @@ def classify_files(
     lines = text.select(source.alias("file"), position.alias("point_id"), F.col("value").alias("line"))
     files = spark.read.text(parameter_path, wholetext=True, recursiveFileLookup=True)
     queries = first_line_queries(files.select(source.alias("file"), files.value.alias("content")), dimensions)
+    # A file of no bytes gives Spark no row, so it can't be quarantined like the other bad ones.
+    if strict and files.count() < len(files.inputFiles()):
+        raise BadInputError(f"empty parameter file in {parameter_path}")
 
     rejects = bad(queries).union(bad_training_lines(lines, dimensions).drop("point_id"))
     if strict and (reject := rejects.first()):

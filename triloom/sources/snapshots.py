@@ -35,7 +35,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     The files must share one layout; a header that differs from the others fails the read.
     """
     storage.require_path(spark, path, "results file")
-    texts = spark.read.options(**_CSV_OPTIONS, multiLine=True, enforceSchema=False).csv(path)
+    # With a null marker that never occurs, a bare empty field is null but a quoted one is the empty text.
+    texts = spark.read.options(**_CSV_OPTIONS, multiLine=True, enforceSchema=False, nullValue="\uffff").csv(path)
     return texts.select(*[F.col(field.name).try_cast(field.dataType) for field in schema])
 
 
