@@ -3,11 +3,12 @@
 import json
 import re
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from tests.support import assert_matches_sql, physical_plan, run_sql, tuples, write_tables
-from triloom.plans.hospital import database
+from triloom.plans.hospital import database, reports
 from triloom.plans.hospital import duckdb_sql as hospital_sql
 from triloom.plans.points.file_job import BadInputError, classify_files, read_predictions
 from triloom.plans.sweeps import duckdb_sql as sweeps_sql
@@ -35,6 +36,12 @@ def test_setting_up_the_database_again_changes_nothing(spark, hostile_dir, tmp_p
         assert spark.sql(f"SELECT * FROM {database.DELIVERY_DATABASE}.{name}").columns == schema.names
 
 
+def test_one_failing_report_fails_the_batch_and_publishes_nothing(spark, hostile_dir, tmp_path):
+    with mock.patch.object(reports, "claims_for_year", side_effect=OSError), pytest.raises(OSError):
+        JOBS["hospital_report_batch"](spark, hostile_dir, str(tmp_path))
+    assert not Output(spark, str(tmp_path / "reports")).exists()
+
+
 def test_an_analysts_script_sees_the_tables_by_name(spark, hostile_dir):
     script = "SELECT count(*) AS pairs FROM {} pr JOIN patients pa ON pr.patient = pa.id;"
     result = JOBS["hospital_sql_entry"](spark, hostile_dir, script.format("procedures"))
