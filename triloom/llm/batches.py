@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
@@ -167,3 +168,25 @@ def from_gaps(gaps: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The lists that `to_gaps` took apart."""
     totals = bounds_of(gaps)
     return totals[1:] - np.repeat(totals[bounds[:-1]], np.diff(bounds))
+
+
+def pack_columns(*columns: np.ndarray) -> bytes:
+    """Equally long columns of 64-bit integers, compressed byte plane by byte plane; planes of zeros are left out."""
+    widths = [-(-int(column.view(np.uint64).max(initial=0)).bit_length() // 8) or 1 for column in columns]
+    stream = zstandard.ZstdCompressor(level=1).compressobj(size=sum(widths) * len(columns[0]))
+    parts = [bytes([len(columns), *widths])]
+    for column, width in zip(columns, widths, strict=True):
+        for plane in np.ascontiguousarray(column).view(np.uint8).reshape(-1, 8).T[:width]:
+            parts += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+    return b"".join([*parts, stream.flush()])
+
+
+def unpack_columns(packed: bytes) -> np.ndarray:
+    """The columns that `pack_columns` packed, as the rows of a matrix."""
+    widths = packed[1 : 1 + packed[0]]
+    planes = np.frombuffer(zstandard.decompress(packed[1 + packed[0] :]), np.uint8).reshape(sum(widths), -1)
+    columns = np.zeros((len(widths), planes.shape[1], 8), np.uint8)
+    places = [(column, place) for column, width in enumerate(widths) for place in range(width)]
+    for (column, place), plane in zip(places, planes, strict=True):
+        columns[column, :, place] = plane
+    return columns.view(np.int64)[:, :, 0]

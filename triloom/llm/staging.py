@@ -1,14 +1,35 @@
 """Steps that several corpus operators share: stored intermediate tables, row identities and prefix scans."""
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import TaskContext, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triloom.operators.joins import fits_broadcast
 from triloom.sources.storage import checkpoint, fresh_folder
 
+T = TypeVar("T")
+
+
+def once_per_worker(spark: SparkSession, make: Callable[[], T]) -> Callable[[], T]:
+    """A function through which tasks share one result of ``make`` per Python worker, such as a loaded model."""
+    shelf = spark.sparkContext.broadcast({"recipe": cloudpickle.dumps(make)})
+
+    def get() -> T:
+        if "made" not in shelf.value:
+            shelf.value["made"] = cloudpickle.loads(shelf.value["recipe"])()
+        return shelf.value["made"]
+
+    return get
+
+
+def segment_id(number: int) -> int:
+    """A name for the running task's n-th batch that no other task of its stage uses, ascending with both."""
+    return TaskContext.get().partitionId() << 32 | number
+
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once into a table in the shared folder, where they outlive any executor."""
