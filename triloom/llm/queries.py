@@ -3,9 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triloom.llm.cross_entropy import cross_entropy_difference
+from triloom.llm.decontamination import contamination
 from triloom.llm.html_extraction import extract_main_text
+from triloom.llm.near_duplicates import Similarity, near_duplicate_groups
+from triloom.llm.positional_index import PositionalIndex
+from triloom.llm.quality_classifier import classify_quality, fit_quality_network, is_held_out
 from triloom.llm.quality_rules import apply_quality_rules
 from triloom.llm.secret_scan import RULES, find_secrets
+from triloom.llm.sentence_pieces import SentencePieces
+from triloom.llm.wordwise import tokenizer_path
+from triloom.operators.joins import lookup
+
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -13,6 +23,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that a model may learn from."""
+    return read_corpus_table(spark, data_dir, "labels").where(~is_held_out(F.col("doc_id")))
+
+
 def line_frequency_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, and whether enough is left without the lines that its source repeats."""
     return apply_quality_rules(read_corpus_table(spark, data_dir, "documents")).drop("clean_text")
@@ -36,6 +51,46 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality by the byte network, and whether its label was held out from training."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scores = classify_quality(docs, fit_quality_network(docs, training_labels(spark, data_dir)))
+    return scores.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page as plain text."""
     return extract_main_text(read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words come from benchmark items, with a digest of those items' ids."""
+    index = PositionalIndex.build(read_corpus_table(spark, data_dir, "documents"))
+    return contamination(index, read_corpus_table(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+        "n_near",
+    )
+
+
+def trusted_text_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's cross-entropy difference, with those labelled good and not toxic as the target."""
+    labels = read_corpus_table(spark, data_dir, "labels")
+    trusted = labels.where("quality = 1 AND toxic = 0").select("doc_id", F.lit(True).alias("trusted")).distinct()
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return cross_entropy_difference(lookup(docs, trusted, "doc_id"), F.col("trusted"))
+
+
+def sentence_piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    pieces = SentencePieces(spark, tokenizer_path(PIECE_MODEL, tokenizer_dir))
+    return pieces.encode_documents(read_corpus_table(spark, data_dir, "documents"))
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by four-word shingles."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), Similarity(words=4))
