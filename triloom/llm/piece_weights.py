@@ -82,7 +82,8 @@ class MergeWeights:
             fused = (across > in_left) & (across >= in_right)
             apart[pair[fused]] = False
             going = ~fused & np.isfinite(np.maximum(in_left, in_right))
-            pair, left, right = pair[going], (left + (in_left >= in_right))[going], (right + (in_left < in_right))[going]
+            left_moves = in_left >= in_right
+            pair, left, right = pair[going], (left + left_moves)[going], (right + ~left_moves)[going]
         return apart
 
 

@@ -4,6 +4,7 @@ The model is compiled once and broadcast. Texts are encoded where they are read,
 worker searches the lattice of a word only the first time it meets it.
 """
 
+import itertools
 import re
 from pathlib import Path
 
@@ -28,10 +29,11 @@ class PieceCodec:
 
     def __init__(self, model: PieceModel):
         normal = model.ids_of(Kind.NORMAL)
-        # No piece reaches from a word into the next, unless it ends with one of these bytes.
-        joiners = bytes({pair[0][0] for piece in normal for pair in re.finditer(rb"(?s).(?= )", piece.encode())})
+        # A text can be cut between two bytes that are neighbours in no piece.
+        joined = {pair for piece in normal for pair in itertools.pairwise(piece.encode())}
+        cuts = {bytes([byte]): bytes(left for left in range(256) if (left, byte) not in joined) for byte in b" \n.,"}
         self._normalise = Normaliser(model)
-        self._segment = WordwiseEncoder(PieceTransducer(model), b" ", joiners)
+        self._segment = WordwiseEncoder(PieceTransducer(model), cuts)
         self._unknown = model.kinds.index(Kind.UNKNOWN)
 
         surfaces = {number: piece.encode() for piece, number in normal.items()}

@@ -1,7 +1,9 @@
 """Tokenizing each distinct word once, for tokenizers whose tokens never reach back across white space."""
 
 import os
-from collections.abc import Callable
+import string
+from collections.abc import Callable, Mapping
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -13,15 +15,21 @@ from tokenizers import Tokenizer
 from triloom.llm import batches as arrays
 from triloom.llm.staging import once_per_worker
 
-CACHE_BYTES = 64 * 2**20
+CACHE_BYTES = 48 * 2**20
 BATCH_BYTES = 4 * 2**20
 
-# From texts to their ids as a ragged array.
+# From texts to their 32-bit ids as a ragged array.
 Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
+_ID_BYTES = 4
 _NEW_BYTES_PER_STEP = 2**18
 # The last bytes of the white space characters beyond ASCII, in UTF-8.
 _WIDE_SPACE_ENDS = bytes([*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
+_WORD_ENDS = bytes(range(256)).translate(None, arrays.WHITE_SPACE + _WIDE_SPACE_ENDS)
+_PRE_TOKEN_CUTS = {arrays.WHITE_SPACE: _WORD_ENDS, b".,": string.ascii_letters.encode()}
+# A call into the library costs as much as a word, so words are sent in groups, parted by this rare one.
+_DIVIDER = " ~"
+_WORDS_PER_CALL = 64
 _PROBE = " It's 12 345,  two\tWords.\nNext:\n\n  (x)\r\n\u00e9 \u00a0 \u03a3\u0391\u03a3 e \u0301 <s> end "
 
 
@@ -33,48 +41,59 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class WordwiseEncoder:
     """An `Encode` that cuts texts into words and asks ``encode`` only for those it doesn't remember.
 
-    A word begins at each byte of ``starters`` that doesn't follow one of ``joiners``. When the memory is full,
-    the words that came first stay, as they are mostly the frequent ones.
+    ``cuts`` has up to eight rules, each from the bytes that may begin a word to the bytes after which they do.
+    When the memory is full, the words that came first stay, as they are mostly the frequent ones.
     """
 
-    def __init__(self, encode: Encode, starters: bytes, joiners: bytes, cache_bytes: int = CACHE_BYTES):
-        self._encode, self._starters, self._joiners, self._cache_bytes = encode, starters, joiners, cache_bytes
-        self._words = pa.array([], pa.binary())
-        self._ids, self._bounds = np.empty(0, np.int32), np.zeros(1, np.int64)
+    def __init__(self, encode: Encode, cuts: Mapping[bytes, bytes], cache_bytes: int = CACHE_BYTES):
+        self._encode, self._cache_bytes = encode, cache_bytes
+        self._rule_bits = [
+            bytes(sum(1 << rule for rule, members in enumerate(side) if byte in members) for byte in range(256))
+            for side in (cuts.keys(), cuts.values())
+        ]
+        self._words = self._ids = pa.array([], pa.binary())
+        self._hashes, self._entry_by_hash = np.empty(0, np.uint64), np.empty(0, np.int32)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = arrays.ragged_bytes(texts)
-        begins = np.zeros(len(data) + 1, bool)
-        begins[1:-1] = arrays.is_among(data[1:], self._starters) & ~arrays.is_among(data[:-1], self._joiners)
+        raw, begins = data.tobytes(), np.zeros(len(data) + 1, bool)
+        may_begin, may_end = (np.frombuffer(raw.translate(bits), np.uint8) for bits in self._rule_bits)
+        begins[1:-1] = may_begin[1:] & may_end[:-1]
         begins[bounds] = True
         starts = np.flatnonzero(begins)
         coded = arrays.binary_array(data, starts).dictionary_encode()
-        entries, codes = self._entries(coded.dictionary), coded.indices.to_numpy()
-        firsts = self._bounds[entries]
-        lengths = (self._bounds[entries + 1] - firsts)[codes]
-        ids = self._ids[arrays.ranges(firsts[codes], lengths)]
-        return ids, arrays.bounds_of(lengths)[np.searchsorted(starts, bounds)]
+        entries = self._entries(coded.dictionary)
+        ids, id_bounds = arrays.ragged_bytes(self._ids.take(entries).take(coded.indices))
+        return ids.view(np.int32), id_bounds[np.searchsorted(starts, bounds)] // _ID_BYTES
 
     def _entries(self, words: pa.Array) -> np.ndarray:
-        while self._words.nbytes + self._ids.nbytes + self._bounds[1:].nbytes > self._cache_bytes:
-            kept = len(self._words) // 2
-            self._words, self._bounds = self._words[:kept], self._bounds[: kept + 1]
-            self._ids = self._ids[: self._bounds[-1]]
-        places = pc.index_in(self._words, words)
-        entries = np.full(len(words), -1)
-        entries[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
-        unknown = np.flatnonzero(entries < 0)
-        entries[unknown] = len(self._words) + np.arange(len(unknown))
-
-        new = words.take(unknown)
+        """Where the words are in the memory, after adding those that it lacks."""
+        self._make_room()
+        hashes = arrays.hash_words(words)
+        order = np.argsort(hashes)
+        places, entries = np.searchsorted(self._hashes, hashes[order]), np.full(len(words), -1, np.int32)
+        if len(self._words):
+            entries[order] = self._entry_by_hash.take(places, mode="clip")
+            entries[pc.not_equal(self._words.take(entries), words).to_numpy(zero_copy_only=False)] = -1
+        unknown = entries[order] < 0
+        new = words.take(order[unknown])
+        entries[order[unknown]] = numbers = len(self._words) + np.arange(len(new))
+
         steps = arrays.spans_of_weight(pc.binary_length(new).to_numpy(), _NEW_BYTES_PER_STEP)
-        encoded = [self._encode(new[step]) for step in steps]
-        lengths = np.concatenate([self._bounds[-1:], *(np.diff(bounds) for _, bounds in encoded)])
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = np.concatenate([self._ids, *(ids for ids, _ in encoded)])
-        self._bounds = np.concatenate([self._bounds[:-1], np.cumsum(lengths)])
+        encoded = (self._encode(new[step]) for step in steps)
+        packed = [arrays.binary_array(ids.view(np.uint8), _ID_BYTES * bounds) for ids, bounds in encoded]
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *packed])
+        self._hashes = np.insert(self._hashes, places[unknown], hashes[order[unknown]])
+        self._entry_by_hash = np.insert(self._entry_by_hash, places[unknown], numbers)
         return entries
 
+    def _make_room(self) -> None:
+        while len(self._words) and self._words.nbytes + self._ids.nbytes > self._cache_bytes:
+            count = len(self._words) // 2
+            kept = self._entry_by_hash < count
+            self._words, self._ids = self._words[:count], self._ids[:count]
+            self._hashes, self._entry_by_hash = self._hashes[kept], self._entry_by_hash[kept]
+
 
 def library_encoder(spark: SparkSession, path: str, special_as_text: bool = False) -> Callable[[], Encode]:
     """Gives tasks the `Encode` of a ``tokenizers`` file, which only the submitting machine needs to have."""
@@ -91,13 +110,37 @@ def load_encoder(definition: str, special_as_text: bool = False) -> Encode:
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = special_as_text
 
+    def ids_of(text: str) -> list[int]:
+        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        strings, ids = texts.cast(pa.string()).fill_null("").to_pylist(), []
-        for first in range(0, len(strings), 256):
-            ids += [one.ids for one in tokenizer.encode_batch_fast(strings[first : first + 256], add_special_tokens=False)]
-        lists = pa.array(ids, pa.list_(pa.int32()))
-        return lists.values.to_numpy(), lists.offsets.to_numpy().astype(np.int64)
+        ids = [np.array(ids_of(text), np.int32) for text in texts.cast(pa.string()).fill_null("").to_pylist()]
+        return np.concatenate([np.empty(0, np.int32), *ids]), arrays.bounds_of([len(one) for one in ids])
 
-    wordwise = WordwiseEncoder(encode, arrays.WHITE_SPACE, arrays.WHITE_SPACE + _WIDE_SPACE_ENDS)
+    wordwise = WordwiseEncoder(partial(_encode_in_groups, ids_of=ids_of), _PRE_TOKEN_CUTS)
     probe = pa.array([_PROBE])
-    return wordwise if np.array_equal(wordwise(probe)[0], encode(probe)[0]) else encode
+    return wordwise if len(ids_of(_DIVIDER)) == 1 and np.array_equal(wordwise(probe)[0], encode(probe)[0]) else encode
+
+
+def _encode_in_groups(words: pa.Array, ids_of: Callable[[str], list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Words go singly if they would fuse with the divider, or if one in their group holds it."""
+    data, bounds = arrays.ragged_bytes(words)
+    apart = arrays.is_among(data[bounds[:-1]], arrays.WHITE_SPACE) & arrays.is_among(data[bounds[1:] - 1], _WORD_ENDS)
+    order = np.argsort(~apart, kind="stable")
+    texts, grouped = words.take(order).cast(pa.string()).to_numpy(zero_copy_only=False).tolist(), int(apart.sum())
+    divider, parts = ids_of(_DIVIDER)[0], []
+
+    def singly(some: list[str]) -> np.ndarray:
+        return np.array([number for text in some for number in (*ids_of(text), -1)], np.int32)
+
+    for first in range(0, grouped, _WORDS_PER_CALL):
+        group = texts[first : min(first + _WORDS_PER_CALL, grouped)]
+        ids = np.array(ids_of(_DIVIDER.join(group) + _DIVIDER), np.int32)
+        ends = ids == divider
+        ids[ends] = -1
+        parts.append(ids if np.count_nonzero(ends) == len(group) else singly(group))
+    ids = np.concatenate([*parts, singly(texts[grouped:])])
+    ends, lengths = np.empty((2, len(words)), np.int64)
+    ends[order] = np.flatnonzero(ids < 0)
+    lengths[order] = np.diff(ends[order], prepend=-1) - 1
+    return ids[arrays.ranges(ends - lengths, lengths)], arrays.bounds_of(lengths)
