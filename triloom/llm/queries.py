@@ -12,10 +12,14 @@ from triloom.llm.quality_classifier import classify_quality, fit_quality_network
 from triloom.llm.quality_rules import apply_quality_rules
 from triloom.llm.secret_scan import RULES, find_secrets
 from triloom.llm.sentence_pieces import SentencePieces
+from triloom.llm.token_files import read_token_files, write_token_files
 from triloom.llm.wordwise import tokenizer_path
 from triloom.operators.joins import lookup
+from triloom.sources.storage import fresh_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_ID = 1
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -94,3 +98,13 @@ def sentence_piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, by four-word shingles."""
     return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), Similarity(words=4))
+
+
+def coded_token_files(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Write the documents as range-coded token files, and read back each one's place, length and checksum."""
+    folder = folder or fresh_folder(spark, "token-files")
+    docs = read_corpus_table(spark, data_dir, "documents")
+    write_token_files(docs, folder, tokenizer_path(WORD_TOKENIZER, tokenizer_dir), END_ID)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
