@@ -39,7 +39,13 @@ _MAGIC = re.compile(
     rb"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\x78[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9])|(?P<xz>\xfd7zXZ\x00)"
     rb"|(?P<zstd>\x28\xb5\x2f\xfd)"
 )
-_XZ_MEMORY = 2**27
+_INFLATERS = {
+    "gzip": lambda: zlib.decompressobj(zlib.MAX_WBITS + 16),
+    "zlib": zlib.decompressobj,
+    "bzip2": bz2.BZ2Decompressor,
+    "xz": lambda: lzma.LZMADecompressor(memlimit=2**27),
+    "zstd": lambda: zstandard.ZstdDecompressor().decompressobj(),
+}
 
 # A text in which this finds nothing has no layers.
 ENCODED = f"%[0-9a-fA-F]{{2}}|[A-Za-z0-9+/_-]{{16}}|\\x00|{_UNICODE.pattern}"
@@ -85,8 +91,8 @@ def as_bytes(text: str) -> bytes:
     return text.encode("utf-8", "surrogateescape")
 
 
-def _as_text(data: bytes) -> str:
-    return data.decode("utf-8", "surrogateescape")
+def _as_text(data: bytes | memoryview) -> str:
+    return str(data, "utf-8", "surrogateescape")
 
 
 def _plain_character(escape: str) -> str:
@@ -95,6 +101,8 @@ def _plain_character(escape: str) -> str:
     if escape[0] == "&":
         return html.unescape(escape)
     code = int(escape[2:].strip("{}"), 16)
+    if escape[1] == "x":
+        return _as_text(bytes([code]))
     return "\ufffd" if code > 0x10FFFF or 0xD800 <= code <= 0xDFFF else chr(code)
 
 
@@ -164,23 +172,28 @@ class _Base64Offsets:
 
 
 def _inflate(layer: Layer, most_bytes: int) -> Iterator[Layer]:
-    magic = _MAGIC.match(as_bytes(layer.text[:6]))
-    if not magic:
-        return
-    data, whole = as_bytes(layer.text), (0, len(layer.text))
-    inflaters = {
-        "gzip": partial(zlib.decompressobj, zlib.MAX_WBITS + 16),
-        "zlib": zlib.decompressobj,
-        "bzip2": bz2.BZ2Decompressor,
-        "xz": partial(lzma.LZMADecompressor, memlimit=_XZ_MEMORY),
-    }
-    try:
-        if magic.lastgroup == "zstd":
-            parts = [zstandard.ZstdDecompressor().stream_reader(data, read_across_frames=True).read(most_bytes)]
-        else:
-            inflater = inflaters[magic.lastgroup]()
-            parts = [inflater.decompress(data, most_bytes), inflater.unused_data]
-    except (OSError, EOFError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
-        return
-    for part in parts:
-        yield Layer(_as_text(part), magic.lastgroup, layer, lambda start, end: whole)
+    """Inflate every compressed stream. Whatever is found in one maps to all of it."""
+    data = memoryview(as_bytes(layer.text) if layer.parent else b"")
+    done_bytes = done_chars = 0
+    for magic in _MAGIC.finditer(data):
+        if magic.start() < done_bytes:
+            continue
+        try:
+            content, unused = _read_stream(magic.lastgroup, data[magic.start() :], most_bytes)
+        except (OSError, EOFError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
+            continue
+        start = done_chars + len(_as_text(data[done_bytes : magic.start()]))
+        done_bytes = len(data) - unused
+        done_chars = start + len(_as_text(data[magic.start() : done_bytes]))
+        stream = min(start, len(layer.text) - 1), min(done_chars, len(layer.text))
+        yield Layer(_as_text(content), magic.lastgroup, layer, lambda start, end, stream=stream: stream)
+
+
+def _read_stream(kind: str, data: memoryview, most_bytes: int) -> tuple[bytes, int]:
+    """The content of the stream that the data starts with, and how many bytes follow the stream."""
+    inflater = _INFLATERS[kind]()
+    if kind != "zstd":
+        return inflater.decompress(data, most_bytes), len(inflater.unused_data)
+    # Only Zstandard's reader can stop at a limit, and only its decompressor tells where the stream ends.
+    content = zstandard.ZstdDecompressor().stream_reader(data).read(most_bytes)
+    return (content, 0) if len(content) == most_bytes else (inflater.decompress(data), len(inflater.unused_data))
