@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
 def require_path(spark: SparkSession, path: str, role: str) -> None:
     """Stop with a message that names the path and what it was needed for."""
     if not path or not exists(spark, path):
@@ -34,7 +42,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # Joined in the JVM, since fetching the entries one by one costs three calls each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listed = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in listed.split("\0") if path)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -49,6 +60,17 @@ def make_marker(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+@contextmanager
+def appearing_at_once(spark: SparkSession, folder: str, staging: str) -> Iterator[str]:
+    """Yield a new path within ``staging``, which is renamed to ``folder`` if the block ends without an error."""
+    draft = f"{staging}/{uuid.uuid4().hex}"
+    yield draft
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
+        raise OSError(f"Could not move {draft!r} to {folder!r}")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as an absolute URI, which means the same to a catalog as to a reader."""
     file_system, location = _locate(spark, path)
@@ -79,14 +101,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """`checkpoint` as a Parquet table, which is compressed, can be read by column and has a measured size."""
+    folder = fresh_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def checkpoint_step(rows: DataFrame, step: int) -> DataFrame:
     """`checkpoint` for the state of a loop, with its steps numbered from 1.
 
     A checkpoint inherits Spark's estimate of its size, and every self-join squares that estimate, until
     the planner spends minutes multiplying. So every few steps go through Parquet, whose size is measured.
     """
-    if step % _STEPS_PER_MEASUREMENT:
-        return checkpoint(rows)
-    folder = fresh_folder(rows.sparkSession, "loop-state")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return checkpoint(rows) if step % _STEPS_PER_MEASUREMENT else store(rows, "loop-state")
