@@ -66,6 +66,7 @@ def test_usable_vectors_are_finite_and_of_the_right_length(check):
 
 def test_labels(check):
     durations = [(1.5, "1.50s"), (0.125, "0.12s"), (123.0, "2m 3.00s"), (60.0, "1m 0.00s"), (math.nan, None)]
+    durations += [(2.675, "2.68s"), (62.675, "1m 2.68s"), (122.665, "2m 2.66s")]
     check(labels.duration_label, "double", durations)
     sizes = [(512, "512B"), (1152, "1.12KB"), (119_432, "116.63KB"), (11_796_480, "11.25MB"), (None, None)]
     check(labels.byte_size_label, "long", sizes)

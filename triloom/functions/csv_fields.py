@@ -15,9 +15,9 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
 def as_declared(text: Column, field: StructField) -> Column:
-    """A field's text as the declared column: doubles parsed strictly, empty text as null."""
+    """A field's text as the declared column: doubles parsed strictly, empty and unreadable text as null."""
     value = parse_decimal(text) if isinstance(field.dataType, DoubleType) else empty_as_null(text)
-    return value.alias(field.name)
+    return value.try_cast(field.dataType).alias(field.name)
 
 
 def fields_by_position(fields: Column, schema: StructType) -> list[Column]:

@@ -19,8 +19,10 @@ def _two_decimals(value: Column, unit: str) -> Column:
 def duration_label(seconds: Column) -> Column:
     """Like ``1.50s`` below a minute, else like ``2m 3.00s``; null unless the time is finite."""
     minutes = F.format_string("%.0fm ", (seconds - seconds % 60) / 60)
+    # Taken in decimal, 62.675 leaves 2.675 and rounds like it; as doubles it would leave 2.67499...
+    rest = F.coalesce((seconds.try_cast("decimal(35, 15)") % 60).cast("double"), seconds % 60)
     label = F.when(seconds < 60, _two_decimals(seconds, "s"))
-    return F.when(is_finite(seconds), label.otherwise(F.concat(minutes, _two_decimals(seconds % 60, "s"))))
+    return F.when(is_finite(seconds), label.otherwise(F.concat(minutes, _two_decimals(rest, "s"))))
 
 
 def byte_size_label(size: Column) -> Column:

@@ -28,3 +28,15 @@ def epoch_seconds(text: Column | str) -> Column:
 def duration_seconds(start: Column | str = "start_time", stop: Column | str = "stop_time") -> Column:
     """Stop minus start in seconds, possibly negative; null unless both times are valid."""
     return (parse_time(stop) - parse_time(start)).cast("long")
+
+
+def parse_date(text: Column | str) -> Column:
+    """The date, or null unless the text is exactly a real ``yyyy-MM-dd``."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(text.rlike(r"\A\d{4}-\d\d-\d\d\z"), text.try_cast("date"))
+
+
+def completed_years(born: Column, day: Column) -> Column:
+    """The age on a day, null before birth. In other than leap years, 29 February's birthday is 1 March."""
+    before_birthday = 100 * F.month(day) + F.day(day) < 100 * F.month(born) + F.day(born)
+    return F.when(born <= day, F.year(day) - F.year(born) - before_birthday.cast("int"))
