@@ -6,7 +6,7 @@ import pytest
 from tests.hostile_tables import hostile_tables
 from tests.support import write_tables
 from triloom.operators import components, hot_keys, joins
-from triloom.operators.neighbours import partitioned, scans, tasks
+from triloom.operators.neighbours import blocked, partitioned, scans, tasks
 from triloom.session import build_session, session_settings
 
 
@@ -32,6 +32,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample tables in several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -53,6 +55,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(components, "FINISH_EDGES", 10)
     monkeypatch.setattr(scans, "FEW_ROWS", 3)
     monkeypatch.setattr(tasks, "SCAN_BLOCK_BYTES", 1)
+    monkeypatch.setattr(blocked, "BLOCK_ROWS", 70)
     monkeypatch.setattr(partitioned, "CELL_VALUES", 100)
     monkeypatch.setattr(partitioned, "SAMPLE_PER_CELL", 4)
     monkeypatch.setattr(partitioned, "TRUNK_DEPTH", 2)

@@ -21,13 +21,15 @@ from triloom.operators.neighbours import (
     search,
     search_few_points,
     search_few_queries,
+    search_in_blocks,
     selection,
     shortlist,
     split_tree,
+    tasks,
 )
 
 RULES = [Rule(ties, exclude) for ties in ("collapse", "rows") for exclude in (None, "self", "fold")]
-SEARCHES = [search, search_few_queries, search_few_points]
+SEARCHES = [search, search_few_queries, search_few_points, search_in_blocks]
 EXTREMES = [0.0, -0.0, 1e-200, 5e-324, 1e-160, 1.0, 1.0 + 2**-52, 1e9, 1e9 + 1e-6, 1e154, -1e200, 1.7e308]
 ANY_DOUBLE = st.sampled_from(EXTREMES) | st.floats(-4, 4, width=16) | st.floats(-1e300, 1e300)
 
@@ -85,6 +87,24 @@ def test_exact_when_a_scan_task_reads_many_blocks(as_if_large, monkeypatch, rule
     assert run(as_if_large, search_few_queries, *sides, rule) == brute_force.neighbours(*sides, rule)
 
 
+@pytest.mark.parametrize("rule", [Rule(), Rule("rows", "self")], ids=str)
+def test_queries_that_reach_too_many_cells_meet_the_points_in_blocks(as_if_large, monkeypatch, rule):
+    monkeypatch.setattr(partitioned, "MOST_VISITS", 3)
+    sides = make_sides(awkward_vectors(300, lengths=(2, 20)))
+    with mock.patch.object(partitioned.blocked, "find_candidates", wraps=partitioned.blocked.find_candidates) as blocks:
+        assert run(as_if_large, search, *sides, rule) == brute_force.neighbours(*sides, rule)
+    assert 0 < blocks.call_args.args[0].count() < 300
+
+
+def test_a_scan_task_never_holds_more_candidates_than_its_bound(monkeypatch):
+    monkeypatch.setattr(tasks, "MOST_HELD", 100)
+    monkeypatch.setattr(tasks, "SCAN_BLOCK_BYTES", 1)
+    queries, points = make_sides([[float(n)] for n in range(1000)], ks=(2**31 - 1,))
+    asking = mock.Mock(value=pa.Table.from_pylist(queries[:4]))
+    passed_on = list(tasks.scan_points(pa.Table.from_pylist(points).to_batches(20), asking, Rule("rows"), None))
+    assert max(map(len, passed_on)) <= 200 and sum(map(len, passed_on)) == 4000
+
+
 @pytest.mark.parametrize("method", SEARCHES)
 def test_exact_with_scaled_features(as_if_large, method):
     rule = Rule("rows", scale=(1e-4, 3.0, 700.0))

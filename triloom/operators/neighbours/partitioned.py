@@ -4,8 +4,8 @@
 2. Each query is shuffled to its own cell. What it finds there bounds its k-th distance.
 3. It then visits only the cells within that distance.
 
-In few dimensions a query visits a handful of cells however many there are. In many dimensions without
-clusters no cell can be ruled out, as for any exact method; tasks stay bounded, but the work is quadratic.
+In few dimensions a query visits a handful of cells however many there are. A query that can rule out too few
+of them, as happens in many dimensions, meets all points in packed blocks instead.
 """
 
 import math
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from triloom.operators.neighbours import split_tree, tasks
+from triloom.operators.neighbours import blocked, split_tree, tasks
 from triloom.operators.neighbours.rule import Rule
 from triloom.operators.neighbours.selection import result_schema
 from triloom.operators.neighbours.tasks import CELL, ONWARD, RADIUS, SHARD, SLOT, TIE
@@ -39,6 +39,8 @@ MAX_DEPTH = 22
 # A cell with more queries than this many per point, and than the minimum, is searched by several tasks.
 QUERIES_PER_POINT = 2
 SMALLEST_SHARD = 20_000
+# This bounds what a task lists per query, whatever the number of cells.
+MOST_VISITS = 127
 
 
 def find_candidates(queries: DataFrame, query_count: int, points: DataFrame, rule: Rule) -> DataFrame:
@@ -50,12 +52,16 @@ def find_candidates(queries: DataFrame, query_count: int, points: DataFrame, rul
     travel_fields = [field for field in queries.schema.toNullable() if field.name not in schema.names]
     home_schema = StructType(schema.fields + travel_fields)
     home_schema.add(RADIUS, "double").add(ONWARD, ArrayType(IntegerType()))
-    at_home = partial(tasks.search_home, tree=cells.tree, rule=rule)
+    at_home = partial(tasks.search_home, tree=cells.tree, rule=rule, most_visits=MOST_VISITS)
     home = checkpoint(cells.meet(_in_cells(queries, cells.tree), at_home, home_schema))
 
     visits = home.select(*queries.columns, RADIUS, F.explode(ONWARD).alias(CELL))
     away = cells.meet(visits, partial(tasks.search_away, rule=rule), schema)
-    return home.where(F.col(ONWARD).isNull()).select(*schema.names).union(away)
+    found = home.where(F.col(ONWARD).isNull()).select(*schema.names).union(away)
+    roaming = home.where(F.array_size(ONWARD) == 0).select(*queries.columns, RADIUS)
+    if len(cells.tree.value) > MOST_VISITS and not roaming.isEmpty():
+        return found.union(blocked.find_candidates(roaming, points, rule))
+    return found
 
 
 def _in_cells(rows: DataFrame, tree: Broadcast) -> DataFrame:
@@ -84,7 +90,7 @@ def _fit_tree(points: DataFrame, count: int, depth: int, rule: Rule) -> np.ndarr
 
 @dataclass(frozen=True)
 class _Cells:
-    """The points, divided by a tree. ``shard_size`` is None if there are too few queries to crowd a cell."""
+    """The points, stored with their cells. ``shard_size`` is None if there are too few queries to crowd a cell."""
 
     points: DataFrame
     tree: Broadcast
@@ -101,14 +107,14 @@ class _Cells:
         tree = spark.sparkContext.broadcast(_fit_tree(points, count, depth, rule))
         partitions = min(2**depth, max(4 * cores, shuffle_partitions(spark)))
         shard_size = max(SMALLEST_SHARD, QUERIES_PER_POINT * count // 2**depth)
-        return cls(points, tree, partitions, shard_size if query_count > shard_size else None)
+        located = checkpoint(_in_cells(points, tree))
+        return cls(located, tree, partitions, shard_size if query_count > shard_size else None)
 
     def meet(
         self, visits: DataFrame, task: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType
     ) -> DataFrame:
         """Call ``task`` with the visits and the points of each cell, copying the points of crowded cells."""
-        points = _in_cells(self.points, self.tree)
-        shards, partitions = F.lit(1), self.partitions
+        points, shards, partitions = self.points, F.lit(1), self.partitions
         if self.shard_size:
             load = visits.groupBy(CELL).agg(F.ceil(F.count("*") / self.shard_size).alias("_shards"))
             # At most one row per cell, so MAX_DEPTH bounds this broadcast.

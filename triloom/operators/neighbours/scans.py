@@ -1,14 +1,21 @@
 """Searches in which one side is small: it is broadcast, and the large side is scanned, not shuffled."""
 
+import math
+from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from triloom.operators.neighbours import tasks
 from triloom.operators.neighbours.rule import Rule
 from triloom.operators.neighbours.selection import result_schema, select_nearest
+from triloom.operators.neighbours.tasks import ASIDE, SCANNED
+from triloom.sources.storage import checkpoint
 
 FEW_ROWS = 4_096
 FEW_BYTES = 64 * 2**20
@@ -16,12 +23,32 @@ FEW_BYTES = 64 * 2**20
 MOST_SCAN_TASKS = 16_384
 
 
+class Scan(NamedTuple):
+    """A search's ``neighbours``, the values that were set ``aside``, and each set's ``point_count``."""
+
+    neighbours: DataFrame
+    aside: DataFrame
+    sizes: DataFrame
+
+
 def collect_if_few(rows: DataFrame) -> pa.Table | None:
     """All the rows if they are within the limits of a broadcast, else None."""
     table = rows.limit(FEW_ROWS + 1).toArrow()
     return table.combine_chunks() if len(table) <= FEW_ROWS and table.nbytes <= FEW_BYTES else None
 
 
+def in_shares(queries: DataFrame) -> Iterator[pa.Table]:
+    """All the queries, in as few parts as keep each near the limits of a broadcast."""
+    table = collect_if_few(queries)
+    if table is not None:
+        yield table
+        return
+    rows, values = queries.agg(F.count("*"), F.sum(F.size("features"))).first()
+    shares = math.ceil(max(rows / FEW_ROWS, 8 * values / FEW_BYTES))
+    for share in range(shares):
+        yield queries.where(F.pmod(F.hash("query_id"), shares) == share).toArrow()
+
+
 def over_points(few: pa.Table, queries: DataFrame, points: DataFrame, rule: Rule, per: str | None = None) -> DataFrame:
     """Scan the points for the queries, whose rows are ``few``. Each task passes on its k best per query."""
     shared = points.sparkSession.sparkContext.broadcast(few)
@@ -31,6 +58,21 @@ def over_points(few: pa.Table, queries: DataFrame, points: DataFrame, rule: Rule
     return select_nearest(candidates, rule, pc.max(few["k"]).as_py() or 1, keys)
 
 
+def over_parsed(few: pa.Table, queries: DataFrame, rows: DataFrame, rule: Rule, per: str | None) -> Scan:
+    """`over_points` for rows of which some have no ``features`` but an `ASIDE`, all in one pass."""
+    found, sets = result_schema(queries, rows).names, [per] if per else []
+    schema = result_schema(queries, rows).add(rows.schema[ASIDE]).add(SCANNED, "long").toNullable()
+    shared = rows.sparkSession.sparkContext.broadcast(few)
+    task = partial(tasks.scan_parsed, queries=shared, rule=rule, per=per, schema=to_arrow_schema(schema))
+    mixed = checkpoint(rows.coalesce(MOST_SCAN_TASKS).mapInArrow(task, schema))
+    candidates = mixed.where(F.col("distance").isNotNull()).select(*found)
+    return Scan(
+        select_nearest(candidates, rule, pc.max(few["k"]).as_py() or 1, ["query_id", *sets]),
+        mixed.where(F.col(ASIDE).isNotNull()).select(F.col(ASIDE).alias("aside")),
+        mixed.where(F.col(SCANNED) > 0).groupBy(*sets).agg(F.sum(SCANNED).alias("point_count")),
+    )
+
+
 def over_queries(few: pa.Table, queries: DataFrame, points: DataFrame, rule: Rule) -> DataFrame:
     """Scan the queries against the points, whose rows are ``few``."""
     shared = queries.sparkSession.sparkContext.broadcast(few)

@@ -1,17 +1,18 @@
-"""The three ways into a search. They give the same result and differ in which side they expect to be small.
+"""The ways into a search. They give the same result and differ in what they expect of the two sides.
 
 A side that is expected to be small is measured first. If it turns out large, the general join takes over.
 """
 
-import math
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triloom.operators.neighbours import copies, partitioned, scans
+from triloom.operators.neighbours import blocked, copies, partitioned, scans
 from triloom.operators.neighbours.rule import Rule
 from triloom.operators.neighbours.selection import select_nearest
+from triloom.operators.neighbours.tasks import ASIDE
 from triloom.sources.storage import checkpoint
 
 
@@ -26,6 +27,13 @@ def search(queries: DataFrame, points: DataFrame, rule: Rule = Rule()) -> DataFr
     return select_nearest(candidates, rule, largest_k)
 
 
+def search_in_blocks(queries: DataFrame, points: DataFrame, rule: Rule = Rule()) -> DataFrame:
+    """`search` for vectors of so many dimensions that dividing their space would rule nothing out."""
+    largest_k = queries.agg(F.coalesce(F.max("k"), F.lit(1))).first()[0]
+    points = checkpoint(copies.without_spare_points(points, rule, largest_k))
+    return select_nearest(blocked.find_candidates(queries, points, rule), rule, largest_k)
+
+
 def search_few_queries(queries: DataFrame, points: DataFrame, rule: Rule = Rule(), per: str | None = None) -> DataFrame:
     """The neighbours of a few queries, in one pass over any number of points.
 
@@ -37,12 +45,30 @@ def search_few_queries(queries: DataFrame, points: DataFrame, rule: Rule = Rule(
     if per is None:
         return search(queries, points, rule)
     # Every query must meet every set, which no partitioning avoids; so scan once per share of the queries.
-    passes = math.ceil(queries.count() / scans.FEW_ROWS)
-    shares = (queries.where(F.pmod(F.hash("query_id"), passes) == index) for index in range(passes))
-    results = (checkpoint(scans.over_points(share.toArrow(), share, points, rule, per)) for share in shares)
+    results = (checkpoint(scans.over_points(share, queries, points, rule, per)) for share in scans.in_shares(queries))
     return reduce(DataFrame.union, results)
 
 
+def search_parsed(
+    queries: DataFrame, rows: DataFrame, aside: Column, columns: Sequence[str], per: str | None = None
+) -> scans.Scan:
+    """`search_few_queries` among the ``columns`` of freshly parsed rows, which are too costly to read again.
+
+    Rows with null ``features`` are no points. The same pass counts the points and keeps the others' ``aside``.
+    """
+    rows = rows.select(*columns, F.when(F.col("features").isNull(), aside).alias(ASIDE))
+    table = scans.collect_if_few(queries)
+    if table is not None:
+        return scans.over_parsed(table, queries, rows, Rule(), per)
+    rows = checkpoint(rows)
+    points = rows.where(F.col("features").isNotNull()).drop(ASIDE)
+    return scans.Scan(
+        search_few_queries(queries, points, per=per),
+        rows.select(F.col(ASIDE).alias("aside")).dropna(),
+        points.groupBy(*[per] if per else []).agg(F.count("*").alias("point_count")),
+    )
+
+
 def search_few_points(queries: DataFrame, points: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """The neighbours of any number of queries among a few points, without a shuffle."""
     table = scans.collect_if_few(points)

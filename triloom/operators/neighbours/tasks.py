@@ -1,7 +1,9 @@
 """What the searches run inside Spark tasks, as functions of Arrow tables."""
 
+import itertools
 import sys
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +14,13 @@ from triloom.operators.neighbours import split_tree
 from triloom.operators.neighbours.rule import Rule, passed_on
 from triloom.operators.neighbours.shortlist import Shortlist, rows_by_value
 
-CELL, SHARD, SLOT = "_cell", "_shard", "_slot"
+CELL, SHARD, SLOT, BLOCK = "_cell", "_shard", "_slot", "_block"
 TIE, RADIUS, ONWARD = "_tie", "_radius", "_onward"
+ASIDE, SCANNED = "_aside", "_scanned"
 
 SCAN_BLOCK_BYTES = 16 * 2**20
+# A scan passes its candidates on early rather than hold more than this many.
+MOST_HELD = 2**20
 
 # These modules travel with the tasks, so executors need NumPy and Arrow but not this package.
 for _module in (__name__, split_tree.__name__, Rule.__module__, Shortlist.__module__):
@@ -71,22 +76,89 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(block)
 
 
+class _BestSoFar:
+    """The queries' best candidates in each set of points, among the blocks that a task has seen."""
+
+    def __init__(self, queries: pa.Table, rule: Rule, per: str | None):
+        self._queries, self._rule, self._per = queries, rule, per
+        self._best, self._held = {}, 0
+
+    def add(self, block: pa.Table) -> Iterator[pa.Table]:
+        """Take in a block, and yield the candidates that there is no room to hold."""
+        for name, points in self._sets(block).items():
+            _, radius, survivors = self._best.get(name, (None, None, points.slice(0, 0)))
+            points = pa.concat_tables([survivors, points])
+            self._held -= len(self._best.pop(name, [()])[0])
+            demand = np.minimum(self._queries["k"].to_numpy(), len(points)).cumsum()
+            if len(demand) and demand[-1] > MOST_HELD:
+                for rows in rows_by_value(demand // MOST_HELD).values():
+                    yield _match(self._queries.take(rows), points, self._rule)[0]
+                continue
+            self._best[name] = _match(self._queries, points, self._rule, radius)
+            self._held += len(self._best[name][0])
+            if self._held > MOST_HELD:
+                yield from self.release()
+
+    def release(self) -> Iterator[pa.Table]:
+        """Yield all candidates, and start afresh."""
+        yield from (neighbours for neighbours, _, _ in self._best.values())
+        self._best, self._held = {}, 0
+
+    def _sets(self, block: pa.Table) -> dict:
+        if not self._per:
+            return {None: block}
+        names = block[self._per].combine_chunks().dictionary_encode(null_encoding="encode")
+        groups = rows_by_value(names.indices.to_numpy())
+        return {names.dictionary[code].as_py(): block.take(rows) for code, rows in groups.items()}
+
+
 def scan_points(
     batches: Iterable[pa.RecordBatch], queries: Broadcast, rule: Rule, per: str | None
 ) -> Iterator[pa.RecordBatch]:
-    """The queries' neighbours within one partition, holding only the best points so far in memory."""
-    best = {}
-    for table in _blocks(batches):
-        sets = {None: table}
-        if per:
-            names = table[per].combine_chunks().dictionary_encode(null_encoding="encode")
-            groups = rows_by_value(names.indices.to_numpy())
-            sets = {names.dictionary[code].as_py(): table.take(rows) for code, rows in groups.items()}
-        for name, points in sets.items():
-            _, radius, survivors = best.get(name, (None, None, points.slice(0, 0)))
-            best[name] = _match(queries.value, pa.concat_tables([survivors, points]), rule, radius)
-    for neighbours, _, _ in best.values():
-        yield from neighbours.to_batches()
+    """Candidates that include the queries' neighbours within one partition."""
+    best = _BestSoFar(queries.value, rule, per)
+    found = itertools.chain(itertools.chain.from_iterable(map(best.add, _blocks(batches))), best.release())
+    return (batch for candidates in found for batch in candidates.to_batches())
+
+
+def scan_parsed(
+    batches: Iterable[pa.RecordBatch], queries: Broadcast, rule: Rule, per: str | None, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """`scan_points`, with rows in between for each `ASIDE` and for the number of points `SCANNED` per set."""
+    best = _BestSoFar(queries.value, rule, per)
+
+    def parts() -> Iterator[pa.Table]:
+        for block in _blocks(batches):
+            points = block.drop_columns(ASIDE).filter(block["features"].is_valid())
+            yield block.select([ASIDE]).drop_null()
+            if per:
+                yield pa.table(points[per].value_counts().flatten(), [per, SCANNED])
+            else:
+                yield pa.table({SCANNED: [len(points)]})
+            yield from best.add(points)
+        yield from best.release()
+
+    for part in parts():
+        columns = [part[one.name] if one.name in part.column_names else pa.nulls(len(part), one.type) for one in schema]
+        yield from pa.table(columns, schema=schema).to_batches()
+
+
+def count_near(batches: Iterable[pa.RecordBatch], queries: Broadcast, limit: float) -> Iterator[pa.RecordBatch]:
+    """For each batch of points, how many of each label lie within the limit of each query."""
+    asking = _by_length(queries.value)
+    for batch in batches:
+        labels = batch["label"].dictionary_encode(null_encoding="encode")
+        for length, (rows, vectors) in _by_length(pa.Table.from_batches([batch])).items():
+            axes, codes, found = vectors.T.copy(), labels.indices.to_numpy()[rows], []
+            for query, position in zip(*asking.get(length, ((), ())), strict=True):
+                with np.errstate(over="ignore"):
+                    distance = reduce(np.add, ((value - axis) ** 2 for value, axis in zip(position, axes, strict=True)))
+                present, counts = np.unique(codes[distance <= limit], return_counts=True)
+                found.append((np.full(len(present), query), present, counts))
+            if found:
+                asker, code, counts = map(np.concatenate, zip(*found, strict=True))
+                named = {"query_id": queries.value["query_id"].take(asker), "label": labels.dictionary.take(code)}
+                yield from pa.table({**named, "point_count": counts}).to_batches()
 
 
 def scan_queries(batches: Iterable[pa.RecordBatch], points: Broadcast, rule: Rule) -> Iterator[pa.RecordBatch]:
@@ -116,24 +188,49 @@ def assign_cells(batches: Iterable[pa.RecordBatch], tree: Broadcast) -> Iterator
         yield batch.append_column(CELL, pa.array(cells))
 
 
-def search_home(queries: pa.Table, points: pa.Table, *, tree: Broadcast, rule: Rule) -> pa.Table:
-    """The neighbours of queries in their own cell, then a row per query that must visit other cells too."""
+def search_home(queries: pa.Table, points: pa.Table, *, tree: Broadcast, rule: Rule, most_visits: int) -> pa.Table:
+    """The neighbours of queries in their own cell, then a row per query that must visit other cells too.
+
+    A query with more than ``most_visits`` cells in reach gets neither neighbours nor cells, just its row.
+    """
     neighbours, radius, _ = _match(queries, points, rule)
-    visits = [(np.zeros(0, int), np.zeros(0, np.int32))]
+    visits, counts = [(np.zeros(0, np.int32), np.zeros(0, np.int32))], np.zeros(len(queries), int)
     for rows, vectors in _by_length(queries).values():
-        reached = split_tree.cells_in_reach(tree.value, vectors, radius[rows], rule.reach, rule.scale)
-        home = queries[CELL][0].as_py()
+        home, reach = queries[CELL][0].as_py(), radius[rows]
         with np.errstate(all="ignore"):
-            visits += [(rows[near], np.full(len(near), cell, "i4")) for cell, near in reached if cell != home]
+            for cell, near in split_tree.cells_in_reach(tree.value, vectors, reach, rule.reach, rule.scale):
+                if cell != home:
+                    counts[rows[near]] += 1
+                    listed = counts[rows[near]] <= most_visits
+                    reach[near[~listed]] = -np.inf
+                    visits.append((rows[near[listed]].astype(np.int32), np.full(listed.sum(), cell, np.int32)))
 
     rows, cells = map(np.concatenate, zip(*visits, strict=True))
-    leaving, counts = np.unique(rows, return_counts=True)
-    onward = pa.ListArray.from_arrays(np.r_[0, counts.cumsum()], cells[np.argsort(rows, kind="stable")])
+    leaving, roaming = np.flatnonzero(counts), counts > most_visits
+    if roaming.any():
+        rows, cells, counts = rows[~roaming[rows]], cells[~roaming[rows]], counts * ~roaming
+        neighbours = neighbours.filter(pc.invert(pc.is_in(neighbours["query_id"], queries["query_id"].filter(roaming))))
+    onward = pa.ListArray.from_arrays(np.r_[0, counts[leaving].cumsum()], cells[np.argsort(rows, kind="stable")])
     travellers = queries.drop_columns([CELL, SHARD, SLOT]).take(leaving)
     travellers = travellers.append_column(RADIUS, pa.array(radius[leaving])).append_column(ONWARD, onward)
     return pa.concat_tables([neighbours, travellers], promote_options="default")
 
 
 def search_away(visitors: pa.Table, points: pa.Table, *, rule: Rule) -> pa.Table:
-    """The neighbours that a cell offers its visitors within the radius each of them brings."""
-    return _match(visitors, points, rule, visitors[RADIUS].to_numpy())[0]
+    """The neighbours that some points offer their visitors, within the radius that each may bring."""
+    radius = visitors[RADIUS].to_numpy() if RADIUS in visitors.column_names else None
+    return _match(visitors, points, rule, radius)[0]
+
+
+def pack_block(rows: pa.Table) -> pa.Table:
+    """The rows of one `BLOCK` as a single row."""
+    sink, content = pa.BufferOutputStream(), rows.drop_columns(BLOCK)
+    with pa.ipc.new_stream(sink, content.schema) as writer:
+        writer.write_table(content)
+    return pa.table({"block": rows[BLOCK][:1], "rows": [sink.getvalue().to_pybytes()]})
+
+
+def search_packed(queries: pa.Table, points: pa.Table, *, rule: Rule) -> pa.Table:
+    """`search_away` for one packed block of each side."""
+    sides = (pa.ipc.open_stream(side["rows"][0].as_buffer()).read_all() for side in (queries, points))
+    return search_away(*sides, rule=rule)
