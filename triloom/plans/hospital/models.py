@@ -6,7 +6,7 @@ Both are generalized linear models over a few dozen inputs, which MLlib fits in
 from datetime import UTC, datetime
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +20,8 @@ from triloom.sources.storage import checkpoint
 
 CUTOFF_YEAR = 2022
 ENCOUNTER_CLASSES = ("ambulatory", "outpatient", "wellness", "urgentcare", "emergency", "inpatient")
+# The tolerance ends a fit, usually within ten iterations. One that gets this far has failed.
+HOPELESS_ITERATIONS = 200
 
 _DAYS_PER_YEAR = 365.25
 # exp of anything within this bound is a finite, positive double.
@@ -45,13 +47,25 @@ def _log_days(seconds: Column) -> Column:
     return F.log1p(F.greatest(seconds, F.lit(0)) / SECONDS_PER_DAY)
 
 
+def fit_risk_model(examples: DataFrame) -> GeneralizedLinearRegressionModel:
+    """A converged logistic regression of ``readmitted`` on ``features``; an unfinished fit is an error."""
+    learner = GeneralizedLinearRegression(
+        family="binomial", regParam=0.01, maxIter=HOPELESS_ITERATIONS, predictionCol="risk"
+    )
+    model = learner.fit(examples.withColumn("label", F.col("readmitted").cast("double")))
+    if model.summary.numIterations >= HOPELESS_ITERATIONS:
+        raise ArithmeticError(f"The risk model did not converge in {HOPELESS_ITERATIONS} iterations")
+    return model
+
+
 def score_readmission_risk(
     encounters: DataFrame, patients: DataFrame, cutoff_year: int = CUTOFF_YEAR
 ) -> DataFrame:
     """For each discharge from the cutoff year on, whether a readmission followed and the predicted risk.
 
     A logistic regression on what is known at discharge: the stay itself, the patient's age, and how often
-    and how quickly the patient came back before. With nothing to learn from, every risk is one half.
+    and how quickly the patient came back before. Unless both outcomes occurred there is nothing to fit, and
+    every risk is their smoothed rate: one half without any past discharge.
     """
     sliced = timelines(encounters, _class_number(), (F.col("reasoncode") != "").alias("has_reason"))
     comeback = is_readmission_gap(F.col("gap_sec")).cast("int")
@@ -79,11 +93,10 @@ def score_readmission_risk(
     examples = checkpoint(outcomes.select("encounter_id", "readmitted", is_past, _as_features(inputs)))
 
     past, later = examples.where("is_past"), examples.where("NOT is_past")
-    if past.isEmpty():
-        return later.select("encounter_id", "readmitted", F.lit(0.5).alias("risk"))
-    learner = GeneralizedLinearRegression(family="binomial", regParam=0.01, maxIter=5, predictionCol="risk")
-    model = learner.fit(past.withColumn("label", F.col("readmitted").cast("double")))
-    return model.transform(later).select("encounter_id", "readmitted", "risk")
+    seen, readmitted = past.agg(F.count("*"), F.count_if("readmitted")).first()
+    if readmitted in (0, seen):
+        return later.select("encounter_id", "readmitted", F.lit((readmitted + 1) / (seen + 2)).alias("risk"))
+    return fit_risk_model(past).transform(later).select("encounter_id", "readmitted", "risk")
 
 
 def predict_claim_costs(

@@ -1,23 +1,26 @@
 """Compact stand-ins for neighbour search: k-means prototypes and a Gaussian classifier."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triloom.operators.neighbours.votes import winning_label
 from triloom.plans.points.common import DIMENSIONS, labelled
+from triloom.sources.storage import checkpoint, store
 from triloom.sources.tables import literal_table
 
 PROTOTYPES = 16
 ITERATIONS = 10
 HOLD_OUT_EVERY = 5
-# The size of the classifier: it has one component for each of this many most frequent labels.
-MOST_LABELS = 256
+# The classifier is a table of labels, of which about this many are broadcast and scored at a time.
+LABELS_PER_BLOCK = 20_000
 
 _SEED_SHORTLIST_FACTOR = 16
-# Larger features are clipped for the classifier, so that their squares can be summed.
-_LARGEST_FEATURE = 1e100
+# Sums of squares stay finite for values up to two to this power.
+_SAFE_EXPONENT = 480
 
 
 def _first_distinct_vectors(points: DataFrame, count: int) -> list[tuple[float, ...]]:
@@ -59,7 +62,7 @@ def prototypes(
     if iterations < 1:
         raise ValueError("k-means needs at least one iteration")
     names = [f"c{axis}" for axis in range(dimensions)]
-    training = labelled(points)
+    training = store(labelled(points), "training-points")
     centres = np.reshape(_first_distinct_vectors(training, count), (-1, dimensions))
 
     means = [F.sum(name) / F.sum("votes") for name in names]
@@ -82,57 +85,76 @@ def prototypes(
     return final.join(members, "centre_no", "left").fillna(0, "point_count")
 
 
-def _fit_gaussians(training: DataFrame, features: list[Column]) -> list[tuple]:
-    """Per label: the label, its mean, a matrix that whitens its points, and its log weight."""
-    upper = np.triu_indices(len(features))
-    moments = (
-        training.groupBy("label")
-        .agg(
-            F.count("*").alias("size"),
-            F.array(*map(F.avg, features)).alias("mean"),
-            F.array(*[F.covar_pop(features[i], features[j]) for i, j in zip(*upper, strict=True)]),
-        )
-        .orderBy(F.desc("size"), "label")
-        .take(MOST_LABELS)
+def _units(training: DataFrame, dimensions: int) -> np.ndarray:
+    """Per feature, the power of two to measure it in: 1 unless its squares would overflow."""
+    largest = training.agg(*[F.max(F.abs(F.get("features", axis))) for axis in range(dimensions)]).first()
+    return np.array([2.0 ** max(0, math.frexp(value or 0)[1] - _SAFE_EXPONENT) for value in largest])
+
+
+def _moments(training: DataFrame, units: np.ndarray) -> DataFrame:
+    """Per ``label``: its ``size``, its ``mean`` and the upper ``triangle`` of its covariance."""
+    features = [F.get("features", axis) / float(unit) for axis, unit in enumerate(units)]
+    pairs = zip(*np.triu_indices(len(units)), strict=True)
+    return training.groupBy("label").agg(
+        F.count("*").alias("size"),
+        F.array(*map(F.avg, features)).alias("mean"),
+        F.array(*[F.covar_pop(features[i], features[j]) for i, j in pairs]).alias("triangle"),
     )
-    if not moments:
-        return []
-    labels, sizes, means, triangles = zip(*moments, strict=True)
-    covariances = np.zeros((len(labels), len(features), len(features)))
-    covariances[:, upper[0], upper[1]] = covariances[:, upper[1], upper[0]] = triangles
-
-    # A few imagined points of the average spread keep the covariance of a rare label invertible.
-    spread = np.average(covariances, axis=0, weights=sizes).diagonal()
-    prior, prior_size = np.diag(np.where(spread > 0, spread, 1.0)), len(features)
-    model = []
-    for label, size, mean, covariance in zip(labels, sizes, means, covariances, strict=True):
-        share = max(prior_size / (size + prior_size), 1e-6)
-        root = np.linalg.cholesky((1 - share) * covariance + share * prior)
-        model.append((label, np.array(mean), np.linalg.inv(root), np.log(size) - np.log(root.diagonal()).sum()))
-    return model
+
+
+def _gaussians(moments: pa.Table, spread: np.ndarray) -> list[tuple]:
+    """Per label, in order: the label, its mean, a matrix that whitens its points, and its log weight."""
+    labels, sizes, means, triangles = moments.sort_by("label").to_pydict().values()
+    upper, sizes = np.triu_indices(len(spread)), np.array(sizes)
+    covariances = np.zeros((len(labels), len(spread), len(spread)))
+    covariances[:, upper[0], upper[1]] = covariances[:, upper[1], upper[0]] = np.reshape(triangles, (-1, len(upper[0])))
+
+    # A few imagined points of the typical spread keep the covariance of a rare label invertible.
+    share = np.maximum(len(spread) / (sizes + len(spread)), 1e-6)[:, None, None]
+    floor = np.maximum(spread, 1e-6 * covariances.diagonal(0, 1, 2))
+    roots = np.linalg.cholesky((1 - share) * covariances + share * floor[:, None] * np.eye(len(spread)))
+    weights = np.log(sizes) - np.log(roots.diagonal(0, 1, 2)).sum(axis=1)
+    return list(zip(labels, np.array(means), np.linalg.inv(roots), weights, strict=True))
+
+
+def _challenge(points: DataFrame, gaussians: list[tuple], units: np.ndarray) -> DataFrame:
+    """Replace each point's ``predicted_label`` and ``score`` if one of these labels is likelier."""
+    model = points.sparkSession.sparkContext.broadcast(gaussians)
+
+    def predict(batches):
+        labels = pa.array([label for label, *_ in model.value], pa.string())
+        for batch in batches:
+            x = batch["features"].flatten().to_numpy().reshape(-1, len(units)) / units
+            best, winner = batch["score"].to_numpy().copy(), np.full(len(batch), -1)
+            for number, (_, mean, white, weight) in enumerate(model.value):
+                with np.errstate(all="ignore"):
+                    score = np.fmax(weight - (((x - mean) @ white.T) ** 2).sum(axis=1) / 2, np.finfo(float).min)
+                winner[score > best] = number
+                np.maximum(best, score, out=best)
+            predicted = labels.take(pa.array(winner, mask=winner < 0)).fill_null(batch["predicted_label"])
+            yield pa.record_batch([*batch.columns[:-2], predicted, pa.array(best)], batch.column_names)
+
+    return points.mapInArrow(predict, points.schema.toNullable())
 
 
 def score_with_gaussian_classifier(
     points: DataFrame, hold_out_every: int = HOLD_OUT_EVERY, dimensions: int = DIMENSIONS
 ) -> DataFrame:
-    """Fit one normal distribution per label, and predict the held-out and the unlabelled points.
+    """Fit one normal distribution to every label, and predict the held-out and the unlabelled points.
 
-    This is quadratic discriminant analysis. Training is a single aggregation and scoring a single scan.
+    This is quadratic discriminant analysis, which a feature's unit doesn't affect. Training is one aggregation,
+    and scoring one scan per block of labels, in which each point keeps its best label so far.
     """
-    clipped = [
-        F.expr(f"greatest(least(features[{index}], {_LARGEST_FEATURE}), -{_LARGEST_FEATURE})")
-        for index in range(dimensions)
-    ]
     teaches = F.col("label").isNotNull() & (F.col("point_id") % hold_out_every != 0)
-    model = _fit_gaussians(points.where(teaches), clipped)
-
-    def predict(batches):
-        labels = pa.array([label for label, *_ in model])
-        for batch in batches:
-            x = batch["features"].flatten().to_numpy().reshape(-1, dimensions)
-            scores = [weight - (((x - mean) @ white.T) ** 2).sum(axis=1) / 2 for _, mean, white, weight in model]
-            predicted = labels.take(np.argmax(scores, axis=0))
-            yield batch.select(["point_id", "label"]).append_column("predicted_label", predicted)
-
-    others = points.where(~teaches & F.lit(bool(model))).withColumn("features", F.array(*clipped))
-    return others.mapInArrow(predict, "point_id long, label string, predicted_label string")
+    units = _units(points.where(teaches), dimensions)
+    model = checkpoint(_moments(points.where(teaches), units))
+    diagonal = np.flatnonzero(np.equal(*np.triu_indices(dimensions))).tolist()
+    typical = [F.exp(F.avg(F.log(F.get("triangle", at)))) for at in diagonal]
+    labels, *spread = model.agg(F.count("*"), *[F.coalesce(variance, F.lit(1.0)) for variance in typical]).first()
+
+    unscored = {"predicted_label": F.lit(None).cast("string"), "score": F.lit(-math.inf)}
+    scored, blocks = points.where(~teaches).withColumns(unscored), math.ceil(labels / LABELS_PER_BLOCK)
+    for block in range(blocks):
+        moments = model.where(F.pmod(F.xxhash64("label"), F.lit(blocks)) == block).toArrow()
+        scored = _challenge(checkpoint(scored) if block else scored, _gaussians(moments, np.array(spread)), units)
+    return scored.where(F.lit(labels > 0)).select("point_id", "label", "predicted_label")
