@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tests import brute_force
@@ -105,6 +106,28 @@ def test_the_approximate_graph_holds_up_with_tiny_cells_and_copies(as_if_large,
 
 
 def test_label_spreading_equals_brute_force(spark, data_dir):
+    assert_spreads_like_brute_force(spark, data_dir)
+
+
+def test_a_flood_of_unlabelled_copies_is_spread_over_tasks(as_if_large, tmp_path, monkeypatch):
+    vectors = np.random.default_rng(0).normal(size=(900, 6))
+    vectors[[1, 2, *range(600, 900)]] = vectors[0]
+    labels = [*np.resize(["a", None, None, "b", "b"], 600), *[None] * 300]
+    points = [{"point_id": n, "features": vectors[n], "label": labels[n]} for n in range(900)]
+    tasks_per_step, ballots = [], graphs.ballots
+
+    def watched(links, voters):
+        cast = ballots(links, voters)
+        tasks = cast.select("neighbour_id", F.spark_partition_id()).collect()
+        tasks_per_step.append(len({task for neighbour, task in tasks if neighbour == 0}))
+        return cast
+
+    monkeypatch.setattr(graphs, "ballots", watched)
+    assert_spreads_like_brute_force(as_if_large, write_tables(tmp_path, training_points=points))
+    assert tasks_per_step[0] > 3
+
+
+def assert_spreads_like_brute_force(spark, data_dir):
     points = brute_force.usable_points(data_dir)
     labels = {point["point_id"]: point["label"] for point in points if point["label"] is not None}
     queries = [{**point, "query_id": point["point_id"], "k": 3} for point in points if point["label"] is None]
@@ -179,6 +202,28 @@ def test_the_classifier_survives_constant_and_enormous_features(spark):
     assert len(scored) == 10 and all(label == predicted for _, label, predicted in scored)
 
 
+@pytest.mark.parametrize(("unit", "labels_per_block"), [(1.0, 20_000), (1e200, 150)])
+def test_the_classifier_predicts_every_one_of_many_labels_in_any_unit(spark, monkeypatch, unit, labels_per_block):
+    monkeypatch.setattr(point_models, "LABELS_PER_BLOCK", labels_per_block)
+    noise = np.random.default_rng(0).normal(size=(4000, 6))
+    points = [{"point_id": n, "features": (noise[n] + n // 10 * 50) * unit, "label": str(n // 10)} for n in range(4000)]
+    scored = tuples(point_models.score_with_gaussian_classifier(frame(spark, "training_points", points)))
+    assert len(scored) == 800 and all(label == predicted for _, label, predicted in scored)
+
+
+def test_the_risk_model_converges_or_says_that_it_did_not(spark, monkeypatch):
+    x = np.linspace(-3, 3, 400)
+    readmitted = x > 2.9
+    examples = spark.createDataFrame(pd.DataFrame({"x": x, "readmitted": readmitted}))
+    examples = examples.withColumn("features", array_to_vector(F.array("x")))
+    model = hospital_models.fit_risk_model(examples)
+    # At the optimum, the risks add up to the number of readmissions.
+    assert model.transform(examples).agg(F.sum("risk")).first()[0] == pytest.approx(readmitted.sum(), abs=1e-4)
+    monkeypatch.setattr(hospital_models, "HOPELESS_ITERATIONS", 5)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        hospital_models.fit_risk_model(examples)
+
+
 def test_every_later_discharge_gets_a_risk(as_if_large, hostile_dir):
     scored = JOBS["readmission_risk_model"](as_if_large, hostile_dir)
     sql = f"SELECT id AS encounter_id, is_readmitted AS readmitted FROM {TIMELINES} WHERE year(stopped) >= 2022"

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triloom.operators.components import connected_components
-from triloom.operators.joins import salted_join
+from triloom.operators.joins import lookup, salted_join
 from triloom.operators.neighbours import Rule, search
 from triloom.operators.ranking import top_k
 from triloom.plans.points.common import DEFAULT_K, as_queries, labelled
-from triloom.sources.storage import checkpoint, checkpoint_step
+from triloom.sources.storage import checkpoint, store
 
 RANKING_SIZE = 20
 APPROXIMATE_K = 10
@@ -61,25 +61,29 @@ def mutual_clusters(points: DataFrame, k: int = DEFAULT_K) -> DataFrame:
 def spread_labels(points: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """Let unlabelled points adopt the vote of their labelled neighbours, step by step, until none can.
 
-    A point is labelled in the step after the first of its neighbours, so only the points labelled last
-    ever vote. Each step joins those to the links of the points that are still waiting.
+    A point is labelled in the step after the first of its neighbours, so only the points labelled last ever
+    vote. The links are stored once, and a step stores only the points that those voters reach. While these are
+    few enough to broadcast, a step shuffles nothing but their ballots.
     """
     unlabelled = points.where(F.col("label").isNull())
-    waiting = checkpoint(_links(unlabelled, points, k).select("point_id", "neighbour_id"))
-    newest = labelled(points).select("point_id", "label")
-    layers = []
+    links = checkpoint(_links(unlabelled, points, k).select("point_id", "neighbour_id"))
+    newest, layers = labelled(points).select("point_id", "label"), []
     for step in itertools.count(1):
-        ballots = waiting.join(newest.withColumnRenamed("point_id", "neighbour_id"), "neighbour_id", "left")
-        tally = F.mode("label", deterministic=True).alias("label")
-        links = F.collect_list("neighbour_id").alias("k_neighbours")
-        voted = checkpoint_step(ballots.groupBy("point_id").agg(tally, links), step)
-        newest = labelled(voted).select("point_id", "label")
+        votes = ballots(links, newest).groupBy("point_id").agg(F.mode("label", deterministic=True).alias("label"))
+        if layers:
+            votes = checkpoint(votes)
+            earlier = reduce(DataFrame.union, layers).select("point_id")
+            votes = votes.join(lookup(earlier, votes.select("point_id"), "point_id", "inner"), "point_id", "left_anti")
+        newest = store(votes, "labels")
         layers.append(newest.withColumn("round_no", F.lit(step)))
         if newest.isEmpty():
             break
-        undecided = voted.where(voted.label.isNull())
-        waiting = undecided.select("point_id", F.explode("k_neighbours").alias("neighbour_id"))
         if len(layers) == _LAYERS_PER_UNION:
-            layers = [checkpoint(reduce(DataFrame.union, layers).hint("rebalance"))]
+            layers = [store(reduce(DataFrame.union, layers).hint("rebalance"), "labels")]
     spread = reduce(DataFrame.union, layers).withColumnRenamed("label", "spread_label")
     return unlabelled.select("point_id").join(spread, "point_id", "left")
+
+
+def ballots(links: DataFrame, voters: DataFrame) -> DataFrame:
+    """The links that end at a voter, with its label. All copies of a vector link to the same few, hot, points."""
+    return lookup(links, voters.withColumnRenamed("point_id", "neighbour_id"), "neighbour_id", "inner")
