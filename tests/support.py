@@ -49,10 +49,9 @@ def in_order(rows):
 def run_sql(data_dir, sql):
     """The column names and rows that DuckDB gives for the SQL over the folder's tables."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         result = connection.sql(sql)
         return list(result.columns), result.fetchall()
 

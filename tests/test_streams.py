@@ -1,6 +1,9 @@
 """Streams give the batch result after every restart, in any arrival order and after a crash."""
 
+import itertools
+import os
 import random
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,7 +14,7 @@ from tests.hostile_tables import hostile_tables
 from tests.support import arrow_table, assert_matches_sql, tuples
 from triloom.registry import JOBS
 from triloom.session import session_settings
-from triloom.sources import storage
+from triloom.sources import ledger, storage
 from triloom.sources.tables import stream_table
 from triloom.streaming import duckdb_sql, hospital, runner
 from triloom.streaming.runner import STATE_SETTINGS, StreamJob
@@ -121,10 +124,41 @@ def test_one_run_may_take_many_micro_batches_with_a_hot_patient(as_if_large, tmp
     job = StreamJob(as_if_large, feed.work_dir)
     file_by_file = stream_table(as_if_large, feed.data_dir, "encounters", bytes_per_batch=1)
     alerts = hospital.track_readmissions(file_by_file, job)
-    assert job.output("links").version() == ARRIVALS - 1
+    assert hospital.readmission_links(job).appends() == ARRIVALS
     assert_matches_sql(alerts, feed.data_dir, duckdb_sql.STREAM_READMISSION_ALERTS)
 
 
+def test_a_micro_batch_reads_and_lists_no_more_as_the_history_grows(spark, tmp_path, monkeypatch):
+    def visit(patient, day):
+        time = f"{date(2015, 1, 1) + timedelta(day)}T00:00Z"
+        return {"id": f"{patient}-{day}", "patient": patient, "start_time": time, "stop_time": time}
+
+    history = [visit("hot", day) for day in range(0, 2000, 2)] + [visit(f"p{n % 500}", n) for n in range(2000)]
+    (tmp_path / "encounters.parquet").mkdir()
+    for number, rows in enumerate([history, *([visit("hot", 200 * n + 1), visit(f"p{n}", 490)] for n in range(9))]):
+        path = tmp_path / "encounters.parquet" / f"{number}.parquet"
+        pq.write_table(arrow_table("encounters", rows), path)
+        os.utime(path, (number, number))
+
+    rows_read, listings = [], []
+    read_around, list_names = ledger.Ledger.read_around, storage.list_names
+
+    def watched(self, probes):
+        rows = read_around(self, probes)
+        rows_read.append((rows.count(), len(listings)))
+        return rows
+
+    monkeypatch.setattr(ledger, "ROWS_PER_FILE", 100)
+    monkeypatch.setattr(ledger.Ledger, "read_around", watched)
+    monkeypatch.setattr(storage, "list_names", lambda *where: listings.append(where) or list_names(*where))
+    file_by_file = stream_table(spark, str(tmp_path), "encounters", bytes_per_batch=1)
+    alerts = hospital.track_readmissions(file_by_file, StreamJob(spark, str(tmp_path / "work")))
+    counts, calls = zip(*rows_read, strict=True)
+    assert len(counts) == 9 and max(counts) < len(history) / 7
+    assert len({later - earlier for earlier, later in itertools.pairwise(calls)}) == 1
+    assert_matches_sql(alerts, str(tmp_path), duckdb_sql.STREAM_READMISSION_ALERTS)
+
+
 def test_a_late_encounter_changes_and_then_withdraws_an_alert(spark, tmp_path):
     (tmp_path / "encounters.parquet").mkdir()
 

@@ -80,7 +80,3 @@ class Output:
     def read_or_empty(self, schema: StructType, part: str = "") -> DataFrame:
         """`read`, but without rows before the first version is complete."""
         return self.read(schema, part) if self.exists() else self.spark.read.schema(schema).parquet()
-
-    def read_all(self, schema: StructType) -> DataFrame:
-        """The rows of all complete versions, for an output whose versions add to each other."""
-        return self.spark.read.schema(schema).parquet(*[folder for _, folder in self._complete()])

@@ -13,9 +13,10 @@ from triloom.plans.hospital.activity import class_summary
 from triloom.plans.hospital.common import ids, payer_names
 from triloom.plans.hospital.deliveries import parse_encounter_lines, sort_encounter_lines
 from triloom.plans.hospital.readmissions import TIMELINE, is_readmission_gap, stays, with_gaps
+from triloom.sources.ledger import Ledger
 from triloom.sources.storage import checkpoint
 from triloom.streaming.combine import combine_locally
-from triloom.streaming.runner import StreamJob, once_per_batch
+from triloom.streaming.runner import StreamJob, append_once_per_batch, once_per_batch
 
 _STAY = ["encounter_id", "patient_id", "start_sec", "stop_sec"]
 _ALERT = ["encounter_id", "patient_id", "previous_encounter_id", "gap_sec"]
@@ -23,6 +24,8 @@ _LINK_SCHEMA = """
     encounter_id string, patient_id string, start_sec bigint, stop_sec bigint,
     previous_encounter_id string, gap_sec bigint, is_new boolean, revision bigint
 """
+# Added to the epoch seconds of any four-digit year, this gives a positive number of thirteen digits.
+_THIRTEEN_DIGITS = 2 * 10**12
 _COST_SCHEMA = "payer_id string, payer_name string, procedure_count bigint, total_cost double, max_cost double"
 
 
@@ -119,25 +122,30 @@ def track_readmissions(encounters: DataFrame, job: StreamJob) -> DataFrame:
 
     Every micro-batch appends the link of each new encounter to the one before it, and a revised link for
     each known encounter that a late one has slipped in front of. A patient's whole history may be too
-    large for one state value, so it lives in that table; only the part that a batch touches is sorted.
+    large for one state value, so it lives in that table, sorted by patient and time. A batch reads only the
+    files next to its own encounters, also for a patient who fills many files.
     """
-    links = job.output("links")
+    links = readmission_links(job)
 
-    def link(batch: DataFrame, folder: str) -> None:
+    def link(batch: DataFrame, number: int) -> DataFrame:
         timeline = stays(batch).withColumn("is_new", F.lit(True))
-        written = links.version()
-        if written is not None:
-            known = links.read_all(StructType.fromDDL(_LINK_SCHEMA)).where("is_new").select(*_STAY)
-            timeline = checkpoint(_with_affected_history(timeline, known))
+        if number:
+            timeline = checkpoint(timeline)
+            timeline = checkpoint(_with_affected_history(timeline, links.read_around(timeline).select(*_STAY)))
         linked = with_gaps(TIMELINE.slice(timeline), "is_new").where(F.col("is_new") | F.col("previous_is_new"))
-        revision = F.lit(0 if written is None else written + 1).cast("long").alias("revision")
-        linked.select(*_STAY, "previous_encounter_id", "gap_sec", "is_new", revision).write.parquet(folder)
+        return linked.withColumn("revision", F.lit(number).cast("long")).select(*links.schema.names)
 
     arriving = encounters.select("id", "patient", "start_time", "stop_time")
-    job.run(links=arriving.writeStream.foreachBatch(once_per_batch(links, link)))
+    job.run(links=arriving.writeStream.foreachBatch(append_once_per_batch(links, link)))
     return current_readmissions(job)
 
 
+def readmission_links(job: StreamJob) -> Ledger:
+    """The table of `track_readmissions`. Its key is text of fixed width that sorts a patient's stays by start."""
+    key = F.concat(F.md5("patient_id"), (F.col("start_sec") + _THIRTEEN_DIGITS).cast("string"))
+    return Ledger(job.spark, f"{job.work_dir}/links", StructType.fromDDL(_LINK_SCHEMA), key)
+
+
 def _with_affected_history(arrivals: DataFrame, known: DataFrame) -> DataFrame:
     """Add each patient's known stays from their earliest arrival on, and the last one before that."""
     earliest = checkpoint(arrivals.groupBy("patient_id").agg(F.min("start_sec").alias("since")))
@@ -152,7 +160,7 @@ def _with_affected_history(arrivals: DataFrame, known: DataFrame) -> DataFrame:
 
 def current_readmissions(job: StreamJob) -> DataFrame:
     """The readmissions as of the last micro-batch of `track_readmissions`, also while it runs."""
-    links = job.output("links").read_all(StructType.fromDDL(_LINK_SCHEMA))
+    links = readmission_links(job).read()
     revised = latest_per_key(links.where(~links.is_new).select(*_ALERT, "revision"), "encounter_id", "revision")
     unrevised = links.where(links.is_new).select(*_ALERT).join(revised, "encounter_id", "left_anti")
     return unrevised.union(revised).where(is_readmission_gap(F.col("gap_sec")))

@@ -6,7 +6,8 @@ from pyspark.sql.types import StructType
 
 from triloom.operators.neighbours import Rule, majority_vote, search_few_queries, select_nearest
 from triloom.plans.points.common import is_usable_query, labelled, usable_points, usable_queries
-from triloom.streaming.runner import StreamJob, once_per_batch
+from triloom.sources.ledger import Ledger
+from triloom.streaming.runner import StreamJob, append_once_per_batch, once_per_batch
 
 _ANSWER_SCHEMA = "query_id bigint, status string, predicted_label string"
 _PREDICTION_SCHEMA = "query_id bigint, predicted_label string, votes int, radius double"
@@ -15,15 +16,15 @@ _PREDICTION_SCHEMA = "query_id bigint, predicted_label string, votes int, radius
 def score_arriving_queries(queries: DataFrame, points: DataFrame, job: StreamJob) -> DataFrame:
     """Append one answer per arriving query, ``rejected`` if it is unusable, and return all answers."""
     training = labelled(usable_points(points))
-    answers = job.output("answers")
+    answers = Ledger(job.spark, f"{job.work_dir}/answers", StructType.fromDDL(_ANSWER_SCHEMA))
 
-    def answer(batch: DataFrame, folder: str) -> None:
+    def answer(batch: DataFrame, number: int) -> DataFrame:
         votes = majority_vote(search_few_queries(usable_queries(batch), training), ["query_id"])
         checked = batch.select("query_id", F.when(is_usable_query(), "ok").otherwise("rejected").alias("status"))
-        checked.join(votes.select("query_id", "predicted_label"), "query_id", "left").write.parquet(folder)
+        return checked.join(votes.select("query_id", "predicted_label"), "query_id", "left")
 
-    job.run(answers=queries.writeStream.foreachBatch(once_per_batch(answers, answer)))
-    return answers.read_all(StructType.fromDDL(_ANSWER_SCHEMA))
+    job.run(answers=queries.writeStream.foreachBatch(append_once_per_batch(answers, answer)))
+    return answers.read()
 
 
 def refresh_standing_queries(queries: DataFrame, points: DataFrame, job: StreamJob) -> DataFrame:

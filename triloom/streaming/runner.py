@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from triloom.session import is_local, session_settings, shuffle_partitions
+from triloom.sources.ledger import Ledger
 from triloom.sources.outputs import Output
 
 # No row is ever dropped for being late, so state grows with the data and on a cluster has to live on disk.
@@ -17,6 +18,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
 }
 
 
@@ -88,3 +90,18 @@ def once_per_batch(output: Output, write: Callable[[DataFrame, str], None]) -> C
             raise RuntimeError(f"{output.root} is ahead of the stream's saved progress; use a new folder")
 
     return on_batch
+
+
+def append_once_per_batch(
+    ledger: Ledger, rows_of: Callable[[DataFrame, int], DataFrame]
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function for a stream without state that appends ``rows_of`` each micro-batch once."""
+
+    def on_batch(batch: DataFrame, number: int) -> None:
+        appended = ledger.appends()
+        if appended == number:
+            ledger.append(rows_of(batch, number))
+        elif appended != number + 1:
+            raise RuntimeError(f"{ledger.root} doesn't match the stream's saved progress; use a new folder")
+
+    return on_batch
