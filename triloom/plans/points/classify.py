@@ -5,13 +5,16 @@ smallest *distinct* distances votes once, so that a repeated point can't outvote
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from triloom.operators.neighbours import Rule, majority_vote, search, search_few_queries, tally_votes
+from triloom.operators.neighbours import Rule, count_in_range, majority_vote, search, search_few_queries, tally_votes
 from triloom.plans.points.common import DEFAULT_K, DIMENSIONS, as_queries, labelled
 
+SQUARED_RADIUS = 4.0
+
 
 def neighbours(queries: DataFrame, points: DataFrame) -> DataFrame:
     """Each query's k smallest distinct distances, with the point and label that stand for each."""
@@ -39,6 +42,12 @@ def label_shares(queries: DataFrame, points: DataFrame) -> DataFrame:
     )
 
 
+def labels_in_range(queries: DataFrame, points: DataFrame, limit: float = SQUARED_RADIUS) -> DataFrame:
+    """How many points of each label lie within a squared distance of each query; a null label and 0 if none do."""
+    counts = count_in_range(queries, labelled(points), limit)
+    return queries.select("query_id").join(counts, "query_id", "left").fillna(0, "point_count")
+
+
 def classify_standardized(queries: DataFrame, points: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
     """The conventional vote with each squared difference divided by its feature's variance.
 
@@ -64,10 +73,10 @@ def fill_missing_labels(points: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     return votes.select(F.col("query_id").alias("point_id"), "predicted_label", "votes", "nearest_distance")
 
 
-def predict_from_others(points: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+def predict_from_others(points: DataFrame, k: int = DEFAULT_K, method: Callable[..., DataFrame] = search) -> DataFrame:
     """Every point's own label beside the one that the other labelled points of its length vote for."""
     queries = as_queries(points, k, F.col("label").alias("own_label"))
-    votes = majority_vote(search(queries, labelled(points), Rule(exclude="self")), ["query_id", "own_label"])
+    votes = majority_vote(method(queries, labelled(points), Rule(exclude="self")), ["query_id", "own_label"])
     return votes.selectExpr(
         "query_id AS point_id", "own_label AS label", "predicted_label", "votes", "nearest_distance"
     )

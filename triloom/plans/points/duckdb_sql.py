@@ -94,6 +94,19 @@ SELECT query_id AS file_id, predicted_label, votes, voters
 FROM {vote(nearest_distances(pairs(_FILE_QUERIES, _FILE_POINTS)))}
 """
 
+_ONE_QUERY = "(SELECT 1 AS query_id, 3 AS k, [0.5, -1.2, 0.3, 0.1, 0.8, -0.5]::DOUBLE[] AS features)"
+KNN_CLASSIFY_ONE_QUERY = f"""
+SELECT predicted_label, votes, nearest_distance, radius, (SELECT count(*) FROM {_FILE_POINTS}) AS training_rows
+FROM {vote(nearest_distances(pairs(_ONE_QUERY, _FILE_POINTS)))}
+"""
+
+KNN_RADIUS_COUNTS = f"""
+WITH asking AS (SELECT * FROM query_points WHERE len(features) = 6 AND {_FINITE})
+SELECT query_id, label, count(label) AS point_count
+FROM asking LEFT JOIN (SELECT * FROM {pairs("asking", TRAINING)} WHERE distance <= 4) USING (query_id)
+GROUP BY query_id, label
+"""
+
 KNN_CLASSIFY_PER_FILE = f"""
 WITH points AS {_FILE_POINTS}, questions AS (
     SELECT struct_pack(data_file, file_id, training_rows) AS query_id, k, features

@@ -1,16 +1,20 @@
 """The classifier as a job over files: training text and parameter files in, predicted labels out."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triloom.functions.text import BYTE_ORDER_MARK
-from triloom.operators.neighbours import majority_vote, search_few_queries
+from triloom.operators.neighbours import majority_vote, search_parsed
+from triloom.operators.neighbours.scans import Scan
 from triloom.plans.points.common import DIMENSIONS
-from triloom.plans.points.text_format import bad, bad_training_lines, first_line_queries, good, parse_training_lines
+from triloom.plans.points.text_format import bad, first_line_queries, good, parse_training_lines
 from triloom.session import side_by_side
 from triloom.sources import storage
-from triloom.sources.landing import encode_name
+from triloom.sources.landing import folder_name
 from triloom.sources.outputs import Output
+from triloom.sources.tables import literal_table
 
 # A line of output: the parameter file, the label, its votes and all voters. Only a path can hold commas.
 _PREDICTION_LINE = r"(?s)\A(.*),([^,]*),([0-9]+),([0-9]+)\z"
@@ -34,39 +38,84 @@ def classify_files(
     bad parameter files in ``quarantine``; if ``strict``, any of those fails the run instead. At equal
     distance the later line wins, taking the files in order of their paths.
     """
-    storage.require_path(spark, input_path, "training input")
-    storage.require_path(spark, parameter_path, "parameter file")
-    if not output_path:
-        raise ValueError("An output path is required")
-
-    source = F.col("_metadata.file_path")
-    position = F.struct(source, "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-    text = spark.read.text(input_path, lineSep="\n", recursiveFileLookup=True)
-    lines = text.select(source.alias("file"), position.alias("point_id"), F.col("value").alias("line"))
-    files = spark.read.text(parameter_path, wholetext=True, recursiveFileLookup=True)
-    queries = first_line_queries(files.select(source.alias("file"), files.value.alias("content")), dimensions)
-    # A file of no bytes gives Spark no row, so it can't be quarantined like the other bad ones.
-    if strict and files.count() < len(files.inputFiles()):
-        raise BadInputError(f"empty parameter file in {parameter_path}")
-
-    rejects = bad(queries).union(bad_training_lines(lines, dimensions).drop("point_id"))
-    if strict and (reject := rejects.first()):
-        raise BadInputError(f"{reject.status} line in {reject.file}: {reject.line!r}")
+    _require_paths(spark, input_path, output_path, parameter_path)
+    queries = _read_queries(spark, parameter_path, dimensions)
+    scan = _search_files(queries, input_path, dimensions)
+    rejects = bad(queries).union(scan.aside.select("aside.*"))
+    if strict:
+        _refuse(rejects)
 
-    found = search_few_queries(
-        good(queries).select(queries.file.alias("query_id"), "k", "features"),
-        good(parse_training_lines(lines, dimensions)).select("point_id", "features", "label"),
-    )
     line = F.concat_ws(",", "query_id", "predicted_label", "votes", "voters")
     with Output(spark, output_path).replacing() as folder:
         side_by_side(
             spark,
-            lambda: majority_vote(found, ["query_id"]).select(line).write.text(f"{folder}/predictions"),
+            lambda: majority_vote(scan.neighbours, ["query_id"]).select(line).write.text(f"{folder}/predictions"),
             lambda: rejects.write.json(f"{folder}/quarantine"),
         )
     return read_predictions(spark, output_path)
 
 
+def classify_one_query(
+    spark: SparkSession, input_path: str, output_path: str, parameter_path: str, dimensions: int = DIMENSIONS
+) -> DataFrame:
+    """Classify the point of one parameter file, and make its label the only line of the output.
+
+    Returns the vote and the number of good training lines; without any, there is no row and no line. Bad
+    training lines are passed over, but a bad parameter file fails the run.
+    """
+    _require_paths(spark, input_path, output_path, parameter_path)
+    query = _read_queries(spark, parameter_path, dimensions)
+    if len(query.inputFiles()) != 1:
+        raise BadInputError(f"{parameter_path} must be exactly one parameter file")
+    _refuse(bad(query))
+    scan = _search_files(query, input_path, dimensions)
+    vote = majority_vote(scan.neighbours, ["query_id"]).drop("query_id", "voters")
+    answer = storage.checkpoint(vote.withColumn("training_rows", scan.sizes.scalar()))
+    with Output(spark, output_path).replacing() as folder:
+        answer.select("predicted_label").write.text(folder)
+    return answer
+
+
+def _require_paths(spark: SparkSession, input_path: str, output_path: str, parameter_path: str) -> None:
+    storage.require_path(spark, input_path, "training input")
+    storage.require_path(spark, parameter_path, "parameter file")
+    if not output_path:
+        raise ValueError("An output path is required")
+
+
+def _refuse(rejects: DataFrame) -> None:
+    if reject := rejects.first():
+        raise BadInputError(f"{reject.status} line in {reject.file}: {reject.line!r}")
+
+
+def _read_queries(spark: SparkSession, path: str, dimensions: int) -> DataFrame:
+    """The parsed first line of every file. A file of no bytes gives Spark no row, so those are added by name."""
+    text = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    files = text.select(F.input_file_name().alias("file"), text.value.alias("content"))
+    if empty := [(file, "") for file in text.inputFiles() if not storage.file_size(spark, unquote(file))]:
+        files = files.union(literal_table(spark, empty, "file string, content string"))
+    return first_line_queries(files, dimensions)
+
+
+def _search_files(queries: DataFrame, path: str, dimensions: int) -> Scan:
+    """One pass over the training text. A line's id is the rank of its file, its split and its row."""
+    spark = queries.sparkSession
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    place = "_metadata.file_block_start", F.monotonically_increasing_id().alias("row")
+    lines = text.select(F.input_file_name().alias("file"), *place, text.value.alias("line"))
+    ranks = list(enumerate(sorted(text.inputFiles())))
+    if len(ranks) > 1:
+        # No larger than the listing that Spark holds to plan the scan.
+        lines = lines.join(F.broadcast(literal_table(spark, ranks, "rank int, file string")), "file", "left")
+    point_id = F.struct("rank" if len(ranks) > 1 else F.lit(0), "file_block_start", "row")
+    return search_parsed(
+        good(queries).select(F.col("file").alias("query_id"), "k", "features"),
+        parse_training_lines(lines.withColumn("point_id", point_id), dimensions),
+        aside=F.struct("file", "line", "status"),
+        columns=["point_id", "features", "label"],
+    )
+
+
 def read_predictions(spark: SparkSession, output_path: str) -> DataFrame:
     """The predictions of the last successful run of `classify_files`."""
     lines = spark.read.text(f"{Output(spark, output_path).path()}/predictions", lineSep="\n")
@@ -106,21 +155,17 @@ def classify_per_file(
 ) -> DataFrame:
     """Classify every parameter file's point against each ``data_file`` on its own, all in one search.
 
-    The output gets one folder of predictions per training file.
+    The output gets one folder of predictions per training file, named by `folder_name`.
     """
-    queries = good(first_line_queries(parameter_files, dimensions))
-    points = good(parse_training_lines(training_lines, dimensions))
-    found = search_few_queries(
-        queries.select(queries.file_id.alias("query_id"), "k", "features"),
-        points.select(points.line_id.alias("point_id"), "data_file", "features", "label"),
-        per="data_file",
-    )
-    sizes = points.groupBy("data_file").agg(F.count("*").alias("training_rows"))
+    queries = good(first_line_queries(parameter_files, dimensions)).selectExpr("file_id AS query_id", "k", "features")
+    parsed = parse_training_lines(training_lines.withColumnRenamed("line_id", "point_id"), dimensions)
+    columns = ["point_id", "data_file", "features", "label"]
+    scan = search_parsed(queries, parsed, F.lit(None).cast("string"), columns, per="data_file")
     predictions = (
-        majority_vote(found, ["data_file", "query_id"])
-        .join(sizes, "data_file")
-        .selectExpr("data_file", "query_id AS file_id", "predicted_label", "votes", "training_rows")
-        .withColumn("training_set", encode_name(F.col("data_file")))
+        majority_vote(scan.neighbours, ["data_file", "query_id"])
+        .join(scan.sizes, "data_file")
+        .selectExpr("data_file", "query_id AS file_id", "predicted_label", "votes", "point_count AS training_rows")
+        .withColumn("training_set", folder_name("data_file"))
         .hint("rebalance", "training_set")
     )
     return output.replace(predictions, ["training_set"]).drop("training_set")

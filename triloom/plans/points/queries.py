@@ -7,12 +7,17 @@ a folder it works in a fresh one under ``spark.checkpoint.dir``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triloom.functions.vectors import is_usable_vector
+from triloom.operators.neighbours import search_in_blocks
 from triloom.plans.points import classify, evaluate, file_job, graphs, models, text_format
-from triloom.plans.points.common import usable_points, usable_queries
+from triloom.plans.points.common import DIMENSIONS, usable_points, usable_queries
 from triloom.session import side_by_side
 from triloom.sources.outputs import Output
 from triloom.sources.storage import fresh_folder
-from triloom.sources.tables import read_table, read_tables
+from triloom.sources.tables import literal_table, read_table, read_tables
+
+# K and the point that the timed job classifies unless it is given another.
+STANDARD_QUERY = "3,0.5,-1.2,0.3,0.1,0.8,-0.5"
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +59,21 @@ def knn_classify_files(
     return predictions.select(file_id.alias("file_id"), "predicted_label", "votes", "voters")
 
 
+def knn_classify_one_query(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, query: str = STANDARD_QUERY
+) -> DataFrame:
+    """Land all training text and one parameter line, classify that point and write its label."""
+    work_dir = work_dir or fresh_folder(spark, "knn-one-query")
+    with Output(spark, f"{work_dir}/input").replacing() as landed:
+        training, parameters = f"{landed}/training", f"{landed}/parameters"
+        side_by_side(
+            spark,
+            lambda: file_job.land_training_lines(read_table(spark, data_dir, "training_lines"), training),
+            lambda: literal_table(spark, [(query,)], "line string").write.text(parameters),
+        )
+    return file_job.classify_one_query(spark, training, f"{work_dir}/output", parameters)
+
+
 def knn_classify_per_file(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Classify every parameter file's point against each training file on its own."""
     tables = read_tables(spark, data_dir, "training_lines", "parameter_files")
@@ -75,6 +95,12 @@ def knn_classify_by_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify.label_shares(_queries(spark, data_dir), _points(spark, data_dir))
 
 
+def knn_radius_counts(spark: SparkSession, data_dir: str, limit: float = classify.SQUARED_RADIUS) -> DataFrame:
+    """Count the training points of each label within a squared distance of each query point."""
+    queries = read_table(spark, data_dir, "query_points").where(is_usable_vector("features", DIMENSIONS))
+    return classify.labels_in_range(queries, _points(spark, data_dir), limit)
+
+
 def knn_classify_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify the query points with every feature scaled to the same spread."""
     return classify.classify_standardized(_queries(spark, data_dir), _points(spark, data_dir))
@@ -90,7 +116,7 @@ def knn_classify_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     points = read_table(spark, data_dir, "embeddings").selectExpr(
         "vec_id AS point_id", "cast(embedding AS array<double>) AS features", "label"
     )
-    predictions = classify.predict_from_others(usable_points(points, dimensions=None))
+    predictions = classify.predict_from_others(usable_points(points, dimensions=None), method=search_in_blocks)
     return predictions.withColumnRenamed("point_id", "vec_id")
 
 

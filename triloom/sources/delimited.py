@@ -14,39 +14,40 @@ from triloom.functions.text import drop_carriage_return
 from triloom.operators.filters import where_computed
 from triloom.operators.joins import lookup
 from triloom.sources import storage
-from triloom.sources.landing import LANDED_FILE, decode_name
+from triloom.sources.landing import LANDED_FILE, read_manifest
 
 # Spark's CSV source knows which line of a split file is its first. With LF as separator and quote, which
 # no line can contain, it does nothing else: it skips each header and hands over the other lines whole.
 BODY_LINE_OPTIONS = {"header": "true", "sep": "\n", "quote": "\n", "lineSep": "\n"}
 
 
-def _file_name(files: DataFrame) -> Column:
-    landed = LANDED_FILE in files.columns
-    return (decode_name(F.col(LANDED_FILE)) if landed else F.col("_metadata.file_name")).alias("file_name")
-
-
 def _file_key(files: DataFrame) -> Column:
     return F.col(LANDED_FILE if LANDED_FILE in files.columns else "_metadata.file_path").alias("file_key")
 
 
-def _body_lines(spark: SparkSession, folder: str) -> DataFrame:
+def _open(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame | None]:
+    """The lines after each header, and the manifest if the folder is a landing; else they have ``file_name``."""
     storage.require_path(spark, folder, "input folder")
     files = spark.read.schema("line string").options(**BODY_LINE_OPTIONS).csv(folder)
-    return files.select(_file_key(files), _file_name(files), drop_carriage_return(files.line).alias("line"))
+    columns = _file_key(files), drop_carriage_return(files.line).alias("line")
+    if LANDED_FILE in files.columns:
+        return files.select(*columns), read_manifest(spark, folder).withColumnRenamed(LANDED_FILE, "file_key")
+    return files.select(*columns, "_metadata.file_name"), None
 
 
 def _header_lines(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.text(folder, lineSep="\n")
     opening = files.where((F.col("_metadata.file_block_start") == 0) & files.value.rlike(r"[^\x00-\x20]"))
     numbered = opening.select(_file_key(files), "value", F.monotonically_increasing_id().alias("position"))
-    first = numbered.groupBy("file_key").agg(F.min_by("value", "position").alias("line"))
-    return first.withColumn("line", drop_carriage_return(first.line))
+    return numbered.groupBy("file_key").agg(F.min_by("value", "position").alias("header"))
 
 
 def read_by_position(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """``file_name`` and the schema's columns, splitting at every comma and ignoring what headers say."""
-    split = _body_lines(spark, folder).select("file_name", F.split("line", ",").alias("fields"))
+    lines, manifest = _open(spark, folder)
+    if manifest is not None:
+        lines = lookup(lines, manifest.drop("header"), "file_key")
+    split = lines.select("file_name", F.split("line", ",").alias("fields"))
     return split.select("file_name", *fields_by_position(split.fields, schema))
 
 
@@ -57,11 +58,12 @@ def read_by_name(spark: SparkSession, folder: str, columns: Mapping[str, StructF
     ``has_all_columns`` tells such files apart. Malformed lines, and files with a malformed header, are
     skipped. Spark's own reader would apply the layout of one file to all of them.
     """
-    lines = _body_lines(spark, folder)
-    headers = _header_lines(spark, folder).withColumn("fields", quoted_fields(F.col("line")))
+    lines, manifest = _open(spark, folder)
+    headers = storage.checkpoint(_header_lines(spark, folder)) if manifest is None else manifest
+    headers = headers.withColumn("fields", quoted_fields(drop_carriage_return(F.col("header"))))
     names = headers.where(F.col("fields").isNotNull()).withColumn("names", F.transform("fields", unquote))
     positions = F.array(*[F.array_position("names", name).cast("int") - 1 for name in columns])
-    layouts = storage.checkpoint(names.select("file_key", positions.alias("positions")))
+    layouts = names.withColumn("positions", positions).drop("header", "fields", "names")
 
     records = lookup(lines, layouts, "file_key", "inner").withColumn("fields", quoted_fields(lines.line))
     texts = where_computed(records, records.fields.isNotNull()).select(

@@ -1,8 +1,9 @@
 """Turn a delivery that arrived as a table of lines back into folders of CSV files."""
 
+import posixpath
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triloom.functions.text import drop_carriage_return
@@ -11,18 +12,15 @@ from triloom.sources import storage
 LANDED_FILE = "landed_file"
 LINES_PER_PART = 1_000_000
 
+_MANIFEST = "_manifest/files"
+_MANIFEST_SCHEMA = f"{LANDED_FILE} string, file_name string, header string, parts array<long>"
 # Stands in for a missing or blank first line. Its open quote makes it malformed, so it names no column.
 _NO_HEADER = '"no header'
 
 
-def encode_name(name: Column) -> Column:
-    """Any text, even the empty one, as a portable folder name that Spark won't take for a number."""
-    return F.concat(F.lit("n-"), F.url_encode(name))
-
-
-def decode_name(name: Column) -> Column:
-    """The inverse of `encode_name`."""
-    return F.url_decode(F.substr(name, F.lit(3)))
+def folder_name(name: Column | str) -> Column:
+    """Any text, however long, as a portable folder name of fixed length that Spark won't take for a number."""
+    return F.concat(F.lit("n-"), F.sha2(name, 256))
 
 
 def table_folder(root: str, table: str) -> str:
@@ -30,50 +28,68 @@ def table_folder(root: str, table: str) -> str:
     return f"{root}/folder={table}"
 
 
+def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """For a `table_folder`, each file's `LANDED_FILE` with its delivered ``file_name`` and its ``header``."""
+    root, table = posixpath.split(folder.rstrip("/"))
+    return spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{root}/{_MANIFEST}/{table}").drop("parts")
+
+
 def body_lines(delivery: DataFrame) -> DataFrame:
     """The non-empty lines after each file's first, without their trailing CR."""
     lines = delivery.where(F.col("line_no") != 1).withColumn("line", drop_carriage_return(F.col("line")))
     return lines.where(F.col("line") != "")
 
 
+def fingerprint(delivery: DataFrame) -> str:
+    """A name for a delivery's content that doesn't depend on how its rows are ordered or stored."""
+    hashed = F.xxhash64("line_id", "folder", "file_name", "line_no", "line").cast("decimal(28)")
+    lines, total = delivery.agg(F.count("*"), F.sum(hashed)).first()
+    return f"{lines}-{int(total or 0) % 2**64:016x}"
+
+
 def land_delivery(
     delivery: DataFrame, root: str, tables: Sequence[str], lines_per_part: int = LINES_PER_PART
 ) -> None:
     """Write the delivered lines of the given tables below the new folder ``root``, in line order.
 
     A delivered file is cut into parts that each start with its header, so that one huge file is written
-    by many tasks and every part is a CSV file in its own right.
+    by many tasks and every part is a CSV file in its own right. Its folder is named by `folder_name`; a
+    manifest keeps its real name and its header, so that readers need not open the files for them.
     """
-    file = ["folder", "file_name"]
-    line = F.col("line")
+    spark, line = delivery.sparkSession, F.col("line")
+    is_first, part = F.col("line_no") == 1, F.floor(F.col("line_no") / lines_per_part)
     delivery = delivery.where(F.col("folder").isin(list(tables)))
 
+    header = F.max(F.when(is_first & line.rlike("[^\\x00-\\x20\ufeff]"), line))
+    files = delivery.groupBy("folder", "file_name").agg(
+        F.coalesce(header, F.lit(_NO_HEADER)).alias("header"), F.collect_set(F.when(~is_first, part)).alias("parts")
+    )
+    files = files.withColumn(LANDED_FILE, folder_name("file_name"))
+    files.write.partitionBy("folder").parquet(f"{root}/{_MANIFEST}")
+    manifest = spark.read.schema(files.schema).parquet(f"{root}/{_MANIFEST}")
+    headers = manifest.select("folder", LANDED_FILE, F.explode("parts").alias("part"), F.col("header").alias("line"))
+
     # Spark's CSV source skips lines of blanks, so those are given an empty second field.
     blanks = line.rlike(r"\A[\x00-\x20]++\z") & (line != "\r")
-    body = delivery.where(F.col("line_no") != 1).select(
-        *file,
-        F.floor(F.col("line_no") / lines_per_part).alias("part"),
+    body = delivery.where(~is_first).select(
+        "folder",
+        folder_name("file_name").alias(LANDED_FILE),
+        part.alias("part"),
         "line_no",
         F.when(blanks, F.concat(drop_carriage_return(line), F.lit(","))).otherwise(line).alias("line"),
     )
-    first_lines = delivery.where((F.col("line_no") == 1) & line.rlike("[^\\x00-\\x20\ufeff]"))
-    headers = (
-        body.select(*file, "part")
-        .distinct()
-        .join(first_lines.select(*file, "line"), file, "left")
-        .fillna(_NO_HEADER, "line")
-    )
 
     # A header has no line number here, and nulls sort first.
-    part = ["folder", LANDED_FILE, "part"]
+    place = ["folder", LANDED_FILE, "part"]
     (
         body.unionByName(headers, allowMissingColumns=True)
-        .select("folder", encode_name(F.col("file_name")).alias(LANDED_FILE), "part", "line_no", "line")
-        .repartition(*part)
-        .sortWithinPartitions(*part, "line_no")
+        .repartition(*place)
+        .sortWithinPartitions(*place, "line_no")
         .drop("line_no")
-        .write.partitionBy(*part)
+        .write.partitionBy(*place)
+        .mode("append")
         .text(root)
     )
     for table in tables:
-        storage.make_folder(delivery.sparkSession, table_folder(root, table))
+        for parent in (root, f"{root}/{_MANIFEST}"):
+            storage.make_folder(spark, table_folder(parent, table))
