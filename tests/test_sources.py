@@ -1,20 +1,23 @@
 """Files in and out. The delivered lines are made up for the tests."""
 
 import csv
+import random
 from functools import partial
 from pathlib import Path
 from unittest import mock
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests.support import frame, in_order, tuples
 from triloom.session import session_settings
-from triloom.sources import storage
+from triloom.sources import ledger, storage
 from triloom.sources.catalog import create_csv_database, run_script, split_statements
 from triloom.sources.delimited import read_by_name, read_by_position, text_column
 from triloom.sources.landing import land_delivery, table_folder
 from triloom.sources.outputs import Output
+from triloom.sources.records import read_records
 from triloom.sources.schemas import ORGANIZATIONS
 from triloom.sources.snapshots import Snapshots, read_csv, write_csv
 
@@ -55,6 +58,40 @@ def test_reading_by_name_follows_each_files_own_header(small_splits, files):
     assert ("other.csv", "a,b", None, 2.5, False) in rows
 
 
+def test_records_of_many_lines_are_read_across_splits(as_if_large, tmp_path):
+    generator, pieces = random.Random(0), ['"', ",", "\n", "\r\n", "a", " "]
+    texts = ["".join(generator.choices(pieces, k=generator.randrange(9))) for _ in range(3000)]
+    records = list(enumerate([*texts[:1000], "line\n" * 3000, *texts[1000:]]))
+    for name, order in {"a.csv": 1, "b.csv": -1}.items():
+        with (tmp_path / name).open("w", newline="") as file:
+            csv.writer(file).writerows(record[::order] for record in [("Id", "TEXT"), *records])
+    rows = read_records(as_if_large, str(tmp_path), {"Id": text_column("id"), "TEXT": text_column("text")})
+    assert tuples(rows) == in_order([(str(number), text or None) for number, text in records] * 2)
+
+
+@pytest.mark.parametrize(
+    ("content", "complaint"),
+    [("", "lacks"), ("id\n1", "lacks the columns Id"), ('Id\n"1', "inside a quoted"), ('Id\n1""', "Malformed")],
+)
+def test_a_csv_that_can_not_be_trusted_is_refused(spark, tmp_path, content, complaint):
+    (tmp_path / "a.csv").write_text(content)
+    with pytest.raises(Exception, match=complaint):
+        read_records(spark, str(tmp_path / "a.csv"), {"Id": text_column("id")}).collect()
+
+
+def test_a_ledger_has_few_runs_and_reads_only_around_the_keys_asked_for(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "ROWS_PER_FILE", 50)
+    table = ledger.Ledger(spark, str(tmp_path), spark.range(0).schema, F.lpad(F.col("id").cast("string"), 9, "0"))
+    for number in range(6):
+        table.append(spark.range(number, 3000, 10))
+    assert list(table.runs()) == [4, 6] and table.read().count() == 1800
+    for key in (0, 121, 1507, 9999):
+        around = {row.id for row in table.read_around(spark.range(key, key + 1)).collect()}
+        stored = [n for n in range(3000) if n % 10 < 6]
+        assert around >= {*[n for n in stored if n <= key][-2:], *[n for n in stored if n > key][:1]}
+        assert len(around) <= 300
+
+
 def test_a_missing_folder_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="input folder does not exist.*nowhere"):
         read_by_name(spark, str(tmp_path / "nowhere"), {"Id": text_column("id")})
