@@ -3,9 +3,10 @@
 import pytest
 from pyspark.errors import NumberFormatException
 
-from tests.support import assert_matches_sql, tuples
+from tests.support import assert_matches_sql, tuples, write_tables
 from triloom.cli import main
 from triloom.plans.hospital.duckdb_sql import PAYER_CLAIMS_FOR_YEAR
+from triloom.plans.sweeps.results_file import REPORTS, read_results
 from triloom.registry import JOBS
 from triloom.sources.outputs import Output
 
@@ -22,8 +23,10 @@ def hospital_files(spark, tmp_path):
     for table, line in lines.items():
         (tmp_path / table).mkdir()
         (tmp_path / table / f"{table}.csv").write_text(f"HEADER\r\n{line}")
+    spark.sql("DROP DATABASE IF EXISTS hospital_db CASCADE")
     yield str(tmp_path)
     spark.sql("USE default")
+    spark.sql("DROP DATABASE IF EXISTS hospital_db CASCADE")
 
 
 def test_list_describes_every_job(capsys):
@@ -45,7 +48,7 @@ def test_wrong_arguments_end_with_a_usage_error(command):
 
 
 def test_sql_runs_on_csv_folders(hospital_files, capsys):
-    script = "USE hospital_db; SELECT pa.last, code, int(description) FROM procedures JOIN patients pa ON patient = id;"
+    script = "SELECT pa.last, code, int(description) FROM hospital_db.procedures JOIN patients pa ON patient = id;"
     with pytest.raises(NumberFormatException):
         main(["sql", "--files", hospital_files, "-e", script])
     main(["sql", "--files", hospital_files, "--lenient", "-e", script])
@@ -66,3 +69,35 @@ def test_classify_takes_vectors_of_any_length(spark, tmp_path, capsys):
     (tmp_path / "query.txt").write_text("3,0.2,0")
     main(["classify", *(str(tmp_path / name) for name in ("train.csv", "out", "query.txt")), "--dimensions", "2"])
     assert "|near           |2    |3     |" in capsys.readouterr().out
+
+
+def test_sql_opens_the_refreshed_database(spark, tmp_path, capsys):
+    data_dir = write_tables(tmp_path, patient_procedures=[{"code": "007"}])
+    JOBS["hospital_db_refresh"](spark, data_dir, str(tmp_path / "db"))
+    main(["sql", "--work-dir", str(tmp_path / "db"), "--database", "reopened", "-e", "SELECT code FROM procedures"])
+    assert "|007 |" in capsys.readouterr().out
+
+
+def test_classes_summarizes_one_file_from_another_tool(spark, tmp_path):
+    records = ['1,"a\r\n""b"", c",wellness', "n/a,,wellness", "9,,", '4,,"x\ny"']
+    content = "\r\n".join(["TOTAL_CLAIM_COST,NOTE,ENCOUNTERCLASS", *records])
+    (tmp_path / "encounters.csv").write_bytes(content.encode("utf-8-sig"))
+    main(["classes", str(tmp_path / "encounters.csv"), "--save", str(tmp_path / "out")])
+    assert tuples(spark.read.parquet(str(tmp_path / "out"))) == [("wellness", 2, 1.0, 1), ("x\ny", 1, 4.0, 2)]
+
+
+def test_results_reports_on_a_hand_written_file(spark, tmp_path):
+    lines = [
+        "error,success,execution_time_sec,test_id,data_size,block_size,num_mappers,num_reducers",
+        ",True,10,1,1000,64MB,2,2",
+        '"Failed:\n,True,1,9,1000,64MB,2,2",False,0.3,2,1000,64MB,2,4',
+        ",True,30,3,1000,,2,4",
+        ",True,20,4,1000,64MB,2,4",
+    ]
+    (tmp_path / "results.csv").write_text("\n".join(lines))
+    main(["results", str(tmp_path / "results.csv"), "--save", str(tmp_path / "out")])
+    reports = tuples(spark.read.parquet(str(tmp_path / "out")))
+    assert ("overall", None, None, None, None, 3, 20.0, 10.0, 30.0, 10.0, 1, 3) in reports
+    assert [row[2:7] for row in reports if row[0] == "block_size"] == [("64MB", None, None, 2, 15.0)]
+    runs = read_results(spark, str(tmp_path / "results.csv"))
+    assert all(report(runs).isEmpty() == (name == "outliers") for name, report in REPORTS.items())

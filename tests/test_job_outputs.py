@@ -10,7 +10,8 @@ import pytest
 from tests.support import assert_matches_sql, physical_plan, run_sql, tuples, write_tables
 from triloom.plans.hospital import database, reports
 from triloom.plans.hospital import duckdb_sql as hospital_sql
-from triloom.plans.points.file_job import BadInputError, classify_files, read_predictions
+from triloom.plans.points import file_job
+from triloom.plans.points.file_job import BadInputError, classify_files, classify_one_query, read_predictions
 from triloom.plans.sweeps import duckdb_sql as sweeps_sql
 from triloom.registry import JOBS
 from triloom.session import session_settings
@@ -46,13 +47,15 @@ def test_an_analysts_script_sees_the_tables_by_name(spark, hostile_dir):
     script = "SELECT count(*) AS pairs FROM {} pr JOIN patients pa ON pr.patient = pa.id;"
     result = JOBS["hospital_sql_entry"](spark, hostile_dir, script.format("procedures"))
     assert_matches_sql(result, hostile_dir, script.format("patient_procedures"))
+    patients = JOBS["hospital_sql_entry"](spark, hostile_dir, "SELECT * FROM patients")
+    assert patients.columns == HOSPITAL_TABLES["patients"].names
 
 
 @pytest.mark.parametrize(
     ("job", "sql", "stop_at"),
     [
         *[("encounter_delivery_upsert", hospital_sql.ENCOUNTER_DELIVERY_UPSERT, step) for step in (1, 2, 3)],
-        *[("hospital_report_batch", hospital_sql.HOSPITAL_REPORT_BATCH, step) for step in (1, 2)],
+        *[("hospital_report_batch", hospital_sql.HOSPITAL_REPORT_BATCH, step) for step in (2, 3)],
         *[("run_history_merge", sweeps_sql.RUN_HISTORY_MERGE, step) for step in (1, 2)],
     ],
     ids=lambda value: "sql" if "SELECT" in str(value) else None,
@@ -78,11 +81,12 @@ def test_a_restart_after_any_step_reaches_the_same_result(
     ("job", "table", "schema"),
     [("encounter_delivery_upsert", "encounters", ENCOUNTERS), ("run_history_merge", "", SWEEP_RUNS)],
 )
-def test_merging_again_leaves_the_stored_values(spark, hostile_dir, tmp_path, job, table, schema):
+def test_merging_again_changes_neither_the_table_nor_the_report(spark, hostile_dir, tmp_path, job, table, schema):
     states = []
     for _ in range(2):
-        JOBS[job](spark, hostile_dir, str(tmp_path))
-        states.append(tuples(Output(spark, str(tmp_path / table)).read().select(*schema.names)))
+        result, stored = JOBS[job](spark, hostile_dir, str(tmp_path)), Output(spark, str(tmp_path / table)).read()
+        assert stored.columns == schema.names
+        states.append((tuples(result), tuples(stored)))
     assert states[0] == states[1]
 
 
@@ -151,11 +155,36 @@ class TestFileJob:
         (reject,) = json_lines(f"{Output(spark, paths[1]).path()}/quarantine")
         assert (reject["line"], reject["status"]) == ("1,,0,0,0,0,gap", "bad_number")
 
-    def test_an_empty_parameter_file_fails_a_strict_run(self, spark, paths):
+    def test_an_empty_parameter_file_is_quarantined_or_fails_a_strict_run(self, spark, paths):
         Path(paths[2]).write_text("")
-        with pytest.raises(BadInputError, match="empty parameter file"):
+        with pytest.raises(BadInputError, match="short line in .*query,1.txt"):
             classify_files(spark, *paths, strict=True)
         assert tuples(classify_files(spark, *paths)) == []
+        (reject,) = json_lines(f"{Output(spark, paths[1]).path()}/quarantine")
+        assert reject["file"].endswith("query,1.txt") and reject["status"] == "short"
+
+    def test_the_training_text_is_read_once(self, spark, paths, monkeypatch):
+        lines_read, parse = spark.sparkContext.accumulator(0), file_job.parse_training_lines
+
+        def counted(batches):
+            for batch in batches:
+                lines_read.add(len(batch))
+                yield batch
+
+        def parse_counted(lines, dimensions):
+            return parse(lines.mapInArrow(counted, lines.schema), dimensions)
+
+        monkeypatch.setattr(file_job, "parse_training_lines", parse_counted)
+        classify_files(spark, *paths, strict=True).collect()
+        assert lines_read.value == 901 + 402
+
+    def test_one_query_leaves_just_its_label(self, spark, paths):
+        Path(paths[0], "z 100%.csv").write_text("1,0,0,0,0,0,last file\nbad line")
+        assert tuples(classify_one_query(spark, *paths)) == [("last file", 1, 1.0, 1.0, 1302)]
+        assert tuples(spark.read.text(Output(spark, paths[1]).path())) == [("last file",)]
+        Path(paths[2]).write_text("0,0,0,0,0,0,0")
+        with pytest.raises(BadInputError, match="bad_k"):
+            classify_one_query(spark, *paths)
 
     @pytest.mark.parametrize("missing", range(3))
     def test_a_missing_path_is_rejected(self, spark, paths, missing):

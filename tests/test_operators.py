@@ -13,7 +13,7 @@ from triloom.operators import hot_keys, joins
 from triloom.operators.components import connected_components
 from triloom.operators.filters import where_computed
 from triloom.operators.heavy_hitters import heavy_hitters
-from triloom.operators.merge import latest_per_key, upsert
+from triloom.operators.merge import latest_per_key, upsert, with_origin
 from triloom.operators.ordering import SLICE, SlicedWindow, number_rows
 from triloom.operators.quantiles import QUARTILES, exact_quantiles
 from triloom.operators.ranking import Join, nulls_last, top_k, top_k_after_joins, top_k_per_group
@@ -119,7 +119,8 @@ def test_where_computed_keeps_an_expression_from_being_copied(spark):
 def test_the_latest_change_replaces_the_whole_row(spark):
     target = spark.createDataFrame([(1, "old"), (2, "old")], "id int, text string")
     log = spark.createDataFrame([(2, 8, "first"), (2, 9, None), (3, 1, "new")], "id int, at int, text string")
-    merged = upsert(target, latest_per_key(log, "id", "at"), "id")
+    changes = latest_per_key(log, "id", "at")
+    merged = with_origin(upsert(target, changes, "id"), target, changes.select("id"), "id")
     assert tuples(merged) == [(1, "old", "kept"), (2, None, "updated"), (3, "new", "inserted")]
 
 

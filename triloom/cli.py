@@ -7,24 +7,28 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from triloom.plans.hospital import database
+from triloom.plans.hospital import database, refresh
+from triloom.plans.hospital.deliveries import summarize_encounter_export
 from triloom.plans.hospital.reports import CLAIMS_YEAR
 from triloom.plans.points.common import DIMENSIONS
-from triloom.plans.points.file_job import classify_files
+from triloom.plans.points.file_job import classify_files, classify_one_query
+from triloom.plans.sweeps.results_file import REPORTS, analyse_results
 from triloom.registry import JOBS
 from triloom.session import build_session, session_settings
-from triloom.sources.schemas import HOSPITAL_TABLES
+from triloom.sources.catalog import create_csv_database, run_script
+from triloom.sources.delimited import read_by_position
+from triloom.sources.schemas import DATABASE_TABLES, HOSPITAL_TABLES, STORED_NAMES
 from triloom.sources.snapshots import write_csv
 from triloom.sources.storage import exists, fresh_folder
 
-FILE_DATABASE = "hospital_db"
-
 # The options of ``run`` that are handed to jobs with a parameter of that name.
 _JOB_OPTIONS = {
     "work_dir": {"help": "folder for the job's outputs and progress; reuse it to resume or replace"},
     "interval": {"help": "keep a stream running with this trigger, such as '5 minutes'"},
     "year": {"type": int, "help": "the year of a claims list"},
     "factor": {"help": "the setting that a box plot is drawn by"},
+    "limit": {"type": float, "help": "the squared distance within which points are counted"},
+    "query": {"help": "K and the point to classify, with commas"},
     "strict": {"action": "store_true", "default": None, "help": "fail on a bad input line"},
 }
 
@@ -50,7 +54,9 @@ def _parser() -> argparse.ArgumentParser:
     sql = commands.add_parser("sql", parents=[result], help="run SQL against the five hospital tables")
     tables = sql.add_mutually_exclusive_group(required=True)
     tables.add_argument("--data-dir", help="folder of Parquet tables")
-    tables.add_argument("--files", help=f"{files_help}; they become the database {FILE_DATABASE}")
+    tables.add_argument("--files", help=f"{files_help}, to be read in place as the database")
+    tables.add_argument("--work-dir", help="the work folder of hospital_db_refresh, to be opened as the database")
+    sql.add_argument("--database", default=refresh.HOSPITAL_DATABASE, help="the name of that database")
     script = sql.add_mutually_exclusive_group(required=True)
     script.add_argument("-e", dest="statements", help="the statements")
     script.add_argument("-f", dest="script", type=Path, help="a local file of statements")
@@ -61,11 +67,20 @@ def _parser() -> argparse.ArgumentParser:
     reports.add_argument("output")
     reports.add_argument("--year", type=int, default=CLAIMS_YEAR)
 
+    classes = commands.add_parser("classes", parents=[result], help="summarize an encounters CSV by class")
+    classes.add_argument("path", help="a CSV file, or a folder of them")
+
+    results = commands.add_parser("results", parents=[result], help="report on the results CSV of a test sweep")
+    results.add_argument("path", help="a CSV file, or a folder of them")
+    results.add_argument("--report", choices=REPORTS, default="timings")
+
     classify = commands.add_parser("classify", parents=[result], help="classify points from text files")
     classify.add_argument("input", help="a training file, or a folder of them")
     classify.add_argument("output")
     classify.add_argument("parameters", help="a parameter file, or a folder of them")
-    classify.add_argument("--strict", action="store_true", help="fail on a bad input line")
+    mode = classify.add_mutually_exclusive_group()
+    mode.add_argument("--strict", action="store_true", help="fail on a bad input line")
+    mode.add_argument("--label-only", action="store_true", help="write just the label of one parameter file")
     classify.add_argument("--dimensions", type=int, default=DIMENSIONS)
     return parser
 
@@ -74,25 +89,50 @@ def _job_options(arguments: argparse.Namespace) -> dict:
     return {name: value for name in _JOB_OPTIONS if (value := getattr(arguments, name)) is not None}
 
 
-def _file_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    folders = {name: f"{root}/{name}" for name in HOSPITAL_TABLES}
-    if not exists(spark, folders["patient_procedures"]):
-        folders["patient_procedures"] = f"{root}/procedures"
-    return database.create_database(spark, FILE_DATABASE, fresh_folder(spark, "database"), folders)
+def _table_folders(spark: SparkSession, root: str) -> dict[str, str]:
+    """The folder of each table of the database, which may bear its declared or its stored name."""
+    return {
+        name: f"{root}/{stored if exists(spark, f'{root}/{stored}') else name}" for name, stored in STORED_NAMES.items()
+    }
+
+
+def _run_reports(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    folders = _table_folders(spark, arguments.files)
+    tables = {
+        stored: read_by_position(spark, folders[name], HOSPITAL_TABLES[stored]).drop("file_name")
+        for name, stored in STORED_NAMES.items()
+    }
+    return database.publish_reports(tables, arguments.output, arguments.year)
+
+
+def _run_sql(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    script = arguments.script.read_text(encoding="utf-8-sig") if arguments.script else arguments.statements
+    if arguments.data_dir:
+        return JOBS["hospital_sql_entry"](spark, arguments.data_dir, script)
+    if arguments.work_dir:
+        refresh.open_database(spark, arguments.work_dir, arguments.database)
+    else:
+        folders = _table_folders(spark, arguments.files)
+        tables = {name: (folders[name], schema) for name, schema in DATABASE_TABLES.items()}
+        create_csv_database(spark, arguments.database, fresh_folder(spark, "database"), tables)
+    return run_script(spark, script)
+
+
+def _classify(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    paths = arguments.input, arguments.output, arguments.parameters
+    if arguments.label_only:
+        return classify_one_query(spark, *paths, arguments.dimensions)
+    return classify_files(spark, *paths, arguments.strict, arguments.dimensions)
 
 
 def _execute(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     if arguments.command == "run":
         return JOBS[arguments.job](spark, arguments.data_dir, **_job_options(arguments))
-    if arguments.command == "reports":
-        return database.publish_reports(_file_tables(spark, arguments.files), arguments.output, arguments.year)
-    if arguments.command == "classify":
-        paths = arguments.input, arguments.output, arguments.parameters
-        return classify_files(spark, *paths, arguments.strict, arguments.dimensions)
-    script = arguments.script.read_text(encoding="utf-8-sig") if arguments.script else arguments.statements
-    if arguments.files:
-        return database.run_sql(_file_tables(spark, arguments.files), script)
-    return JOBS["hospital_sql_entry"](spark, arguments.data_dir, script)
+    if arguments.command == "classes":
+        return summarize_encounter_export(spark, arguments.path)
+    if arguments.command == "results":
+        return analyse_results(spark, arguments.path, arguments.report)
+    return {"reports": _run_reports, "sql": _run_sql, "classify": _classify}[arguments.command](spark, arguments)
 
 
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:

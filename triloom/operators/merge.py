@@ -16,11 +16,18 @@ def latest_per_key(rows: DataFrame, key: str, sequence: str, totals: Sequence[Co
 def upsert(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Replace whole rows of ``target`` by those of ``changes`` and add the rest. Keys must be unique.
 
-    ``origin`` says whether a row was ``kept``, ``updated`` or ``inserted``. Columns that only the changes
-    have are null in kept rows. Only keys cross to the other side, so when Spark measures the changes
-    small, the target's rows are rewritten without being shuffled.
+    Only keys cross to the other side, so when Spark measures the changes small, the target's rows are
+    rewritten without being shuffled.
     """
-    kept = target.join(changes.select(key), key, "left_anti").withColumn("origin", F.lit("kept"))
-    stored = target.select(key, F.lit("updated").alias("origin"))
+    return target.join(changes.select(key), key, "left_anti").unionByName(changes.select(*target.columns))
+
+
+def with_origin(merged: DataFrame, original: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """Add whether each merged row was ``kept``, ``updated`` or ``inserted``, and the other columns of ``changes``.
+
+    This compares with the ``original`` table, not with the last merge, so repeating a merge repeats its report.
+    """
+    stored = original.select(key, F.lit("updated").alias("origin")).distinct()
     changed = changes.join(stored, key, "left").fillna("inserted", "origin")
-    return kept.unionByName(changed, allowMissingColumns=True)
+    described = merged.join(changed, key, "left").fillna("kept", "origin")
+    return described.select(*merged.columns, "origin", *changes.drop(key).columns)

@@ -40,6 +40,18 @@ def number_rows(rows: DataFrame, order: Order) -> DataFrame:
     return sliced.join(F.broadcast(shifts), SLICE).select(place.alias("place"), *rows.columns)
 
 
+def _preceding(value: Column, window: WindowSpec) -> Column:
+    return F.lag(value).over(window)
+
+
+def _following(value: Column, window: WindowSpec) -> Column:
+    return F.lead(value).over(window)
+
+
+def _greatest_earlier(value: Column, window: WindowSpec) -> Column:
+    return F.max(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+
 @dataclass(frozen=True)
 class SlicedWindow:
     """``PARTITION BY keys ORDER BY order``, ascending, for groups of any size.
@@ -68,11 +80,15 @@ class SlicedWindow:
 
     def with_previous(self, sliced: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
         """Add a struct of the given columns of the group's previous row; null for its first row."""
-        return self._with_adjacent(sliced, name, columns, F.lag, F.max)
+        return self._with_adjacent(sliced, name, columns, _preceding, F.max, self.order)
 
     def with_next(self, sliced: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
         """Add a struct of the given columns of the group's next row; null for its last row."""
-        return self._with_adjacent(sliced, name, columns, F.lead, F.min)
+        return self._with_adjacent(sliced, name, columns, _following, F.min, self.order)
+
+    def with_greatest_earlier(self, sliced: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
+        """Add the greatest struct of the given columns among the group's earlier rows; null for its first row."""
+        return self._with_adjacent(sliced, name, columns, _greatest_earlier, F.max, columns, F.greatest)
 
     def with_sums(
         self, sliced: DataFrame, running: Mapping[str, str], totals: Mapping[str, str] | None = None
@@ -115,17 +131,19 @@ class SlicedWindow:
         sliced: DataFrame,
         name: str,
         columns: Sequence[str],
-        shift: Callable[..., Column],
+        pick: Callable[[Column, WindowSpec], Column],
         outermost: Callable[..., Column],
+        ranked_by: Sequence[str],
+        merge: Callable[..., Column] = F.coalesce,
     ) -> DataFrame:
         group, value = F.struct(*self.keys), F.struct(*columns)
-        row = F.struct(group.alias("group"), F.struct(*self.order).alias("order"), value.alias("value"))
+        row = F.struct(group.alias("group"), F.struct(*ranked_by).alias("rank"), value.alias("value"))
         edges = sliced.where(F.col(SLICE) != _UNCUT).groupBy(SLICE).agg(outermost(row).alias("edge"))
-        carried = edges.select(SLICE, shift("edge").over(Window.orderBy(SLICE)).alias("_carried"))
+        carried = edges.select(SLICE, pick(F.col("edge"), Window.orderBy(SLICE)).alias("_carried"))
         from_outside = F.when(F.col("_carried.group") == group, F.col("_carried.value"))
         return (
-            sliced.withColumn(name, shift(value).over(self._in_slice()))
+            sliced.withColumn(name, pick(value, self._in_slice()))
             .join(F.broadcast(carried), SLICE, "left")
-            .withColumn(name, F.coalesce(name, from_outside))
+            .withColumn(name, merge(name, from_outside))
             .drop("_carried")
         )

@@ -19,10 +19,17 @@ def exact_quantiles(rows: DataFrame, key: str, value: str, shares: Mapping[str,
     Spark's ``percentile`` gathers a group's distinct values in one task's memory. This counts equal
     values first and ranks the counts in slices, so neither ties nor hot groups pile up anywhere.
     """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count("*").alias("_copies"))
+    return _quantiles(value_counts(rows, key, value), key, value, shares)
+
+
+def value_counts(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """A stored row per key and non-null value, with its number of ``copies``."""
+    return checkpoint(rows.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count("*").alias("copies")))
+
+
+def _quantiles(counts: DataFrame, key: str, value: str, shares: Mapping[str, float]) -> DataFrame:
     window = SlicedWindow([key], [value])
-    sliced = window.slice(checkpoint(counts))
-    ranked = window.with_sums(sliced, {"_through": "_copies"}, totals={"value_count": "_copies"})
+    ranked = window.with_sums(window.slice(counts), {"_through": "copies"}, totals={"value_count": "copies"})
 
     def quantile(share: float) -> Column:
         position = (F.col("value_count") - 1) * share
@@ -34,12 +41,16 @@ def exact_quantiles(rows: DataFrame, key: str, value: str, shares: Mapping[str,
     return ranked.groupBy(key, "value_count").agg(*quantiles)
 
 
-def mark_outliers(rows: DataFrame, key: str, value: str, tolerance: float) -> DataFrame:
+def mark_outliers(
+    rows: DataFrame, key: str, value: str, tolerance: float, counts: DataFrame | None = None
+) -> DataFrame:
     """Add the `QUARTILES` of each row's key and its ``side``, for rows with a non-null key.
 
     ``side`` is ``low`` or ``high`` for a value more than ``tolerance`` beyond a box-plot fence, else null.
+    ``counts`` are the `value_counts` that set the quartiles, if they are at hand.
     """
-    quartiles = checkpoint(exact_quantiles(rows, key, value, QUARTILES).drop("value_count"))
+    counts = value_counts(rows, key, value) if counts is None else counts
+    quartiles = checkpoint(_quantiles(counts, key, value, QUARTILES).drop("value_count"))
     q1, q3 = F.col("q1"), F.col("q3")
     reach = FENCE_WIDTH * (q3 - q1)
     low, high = F.col(value) < q1 - reach - tolerance, F.col(value) > q3 + reach + tolerance

@@ -11,7 +11,7 @@ from triloom.sources.storage import checkpoint
 
 Order = Sequence[Column | str]
 
-SHORTLIST_FACTOR = 20
+SHORTLIST_FACTORS = (20, 400)
 
 
 class Join(NamedTuple):
@@ -56,23 +56,23 @@ def top_k_after_joins(rows: DataFrame, order: Order, k: int, joins: Sequence[Joi
     """`top_k` of the joined rows, where the joins may drop and multiply rows.
 
     ``order`` uses only columns of ``rows``; the joined columns break its ties, in the order listed. So the
-    leading rows are tried first: if they yield ``k`` results, no later row can displace one and no large
-    table is shuffled. Otherwise all rows are joined. Either way a row meets only its first ``k`` partners
-    in each table, since a later partner has ``k`` results ahead of it.
+    leading rows are tried first, then more of them: once they yield ``k`` results, no later row can displace
+    one and no large table is shuffled. Otherwise all rows are joined. Either way a row meets only its first
+    ``k`` partners in each table, since a later partner has ``k`` results ahead of it.
     """
     tie_breaks = [nulls_last(*join.table.drop(join.key).columns) for join in joins]
     full_order = [*order, *(column for columns in tie_breaks for column in columns)]
 
-    size = SHORTLIST_FACTOR * k
-    # The default frame ends at a row's last tie. Ties of the last row are cut, as they may go on past it.
-    leading = rows.orderBy(*order).limit(size).withColumn("_reach", F.count("*").over(Window.orderBy(*order)))
-    joined = shortlist = checkpoint(leading.where(F.col("_reach") < size).drop("_reach"))
-    for (table, key, how), tie_break in zip(joins, tie_breaks, strict=True):
-        partners = top_k_per_group(_matching(table, shortlist, key), [key], tie_break, k).drop("place")
-        joined = joined.join(F.broadcast(partners), key, how)
-    found = checkpoint(top_k(joined, full_order, k))
-    if not found.where(F.col("place") == k).isEmpty():
-        return found
+    for size in (factor * k for factor in SHORTLIST_FACTORS):
+        # The default frame ends at a row's last tie. Ties of the last row are cut, as they may go on past it.
+        leading = rows.orderBy(*order).limit(size).withColumn("_reach", F.count("*").over(Window.orderBy(*order)))
+        joined = shortlist = checkpoint(leading.where(F.col("_reach") < size).drop("_reach"))
+        for (table, key, how), tie_break in zip(joins, tie_breaks, strict=True):
+            partners = top_k_per_group(_matching(table, shortlist, key), [key], tie_break, k).drop("place")
+            joined = joined.join(F.broadcast(partners), key, how)
+        found = checkpoint(top_k(joined, full_order, k))
+        if not found.where(F.col("place") == k).isEmpty():
+            return found
 
     joined = rows
     for (table, key, how), tie_break in zip(joins, tie_breaks, strict=True):

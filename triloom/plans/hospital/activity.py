@@ -10,6 +10,7 @@ from triloom.functions.times import SECONDS_PER_DAY, duration_seconds, parse_tim
 from triloom.operators.filters import where_computed
 from triloom.operators.quantiles import QUARTILES, exact_quantiles
 from triloom.plans.hospital.common import each_once, ids, start_year
+from triloom.sources.storage import checkpoint
 
 # 2**14 registers give a standard error of 0.8%, in at most 16 KB per period.
 SKETCH_BITS = 14
@@ -62,22 +63,30 @@ def length_of_stay(encounters: DataFrame) -> DataFrame:
 
 
 def midnight_census(encounters: DataFrame) -> DataFrame:
-    """Per organization and day on which a stay began or ended: both counts, and the stays left open.
+    """Per organization and day: admissions, discharges, and the stays still open at the day's end.
 
-    A stay adds one at its start and takes one away at its stop, so a long stay costs no more than a short
-    one. Stays without two valid times in order are left out. The window holds one row per calendar day.
+    Every day from an organization's first admission to the last event anywhere has a row. A stay without a stop
+    stays open; one with a broken time or a stop before its start is left out. A stay adds one at its start and
+    takes one away at its stop, and quiet days are filled in after that, so a long stay costs no more than a short.
     """
     times = [parse_time(name).alias(name) for name in ("start_time", "stop_time")]
-    stays = each_once(encounters, *ids("organization"), *times)
-    ends = where_computed(stays, stays.start_time <= stays.stop_time).unpivot(
-        "organization_id", ["start_time", "stop_time"], "end", "time"
+    stays = each_once(encounters, *ids("organization"), *times, (F.col("stop_time") != "").alias("has_stop"))
+    usable = F.when(stays.has_stop, stays.start_time <= stays.stop_time).otherwise(stays.start_time.isNotNull())
+    ends = where_computed(stays, usable).unpivot("organization_id", ["start_time", "stop_time"], "end", "time")
+    busy = ends.dropna(subset="time").groupBy("organization_id", ends.time.cast("date").alias("busy_day"))
+    counts = {"admissions": F.count_if(ends.end == "start_time"), "discharges": F.count_if(ends.end == "stop_time")}
+    days = checkpoint(busy.agg(*[count.alias(name) for name, count in counts.items()]))
+
+    so_far = Window.partitionBy("organization_id").orderBy("busy_day")
+    quiet_until = F.coalesce(F.lead("busy_day").over(so_far) - 1, days.agg(F.max("busy_day")).scalar())
+    still_open = F.sum(F.col("admissions") - F.col("discharges")).over(so_far)
+    calendar = days.withColumns({"open_at_midnight": still_open, "until": quiet_until})
+    return calendar.withColumn("day", F.explode(F.sequence("busy_day", "until"))).select(
+        "organization_id",
+        "day",
+        *[F.when(F.col("day") == F.col("busy_day"), F.col(name)).otherwise(0).alias(name) for name in counts],
+        "open_at_midnight",
     )
-    days = ends.groupBy("organization_id", ends.time.cast("date").alias("day")).agg(
-        F.count_if(ends.end == "start_time").alias("admissions"),
-        F.count_if(ends.end == "stop_time").alias("discharges"),
-    )
-    so_far = Window.partitionBy("organization_id").orderBy("day")
-    return days.withColumn("open_at_midnight", F.sum(days.admissions - days.discharges).over(so_far))
 
 
 def _admissions(encounters: DataFrame, classes: Sequence[str] | None) -> DataFrame:

@@ -2,15 +2,21 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
+from triloom.functions.numbers import parse_decimal
 from triloom.plans.hospital.reports import CLAIMS_YEAR, all_reports
-from triloom.sources.catalog import create_csv_database, run_script
-from triloom.sources.landing import land_delivery, table_folder
+from triloom.sources import storage
+from triloom.sources.catalog import create_external_tables, run_script
+from triloom.sources.landing import body_lines, fingerprint, table_folder
 from triloom.sources.outputs import Output
 from triloom.sources.schemas import HOSPITAL_TABLES
 
 DELIVERY_DATABASE = "hospital_delivery"
+# No line holds an LF, so with that as the quote, quotes are plain text.
+_PLAIN_CSV = {"quote": "\n", "lineSep": "\n"}
 
 # The script that runs when an analyst gives none: what each organization billed to each payer.
 BILLING_SCRIPT = """
@@ -28,25 +34,41 @@ LEFT JOIN payers ON payers.id = billing.payer;
 """
 
 
-def create_database(
-    spark: SparkSession, database: str, location: str, folders: Mapping[str, str]
-) -> dict[str, DataFrame]:
-    """Create the database over one folder of CSV files per hospital table, and return its tables."""
-    tables = {name: (folders[name], schema) for name, schema in HOSPITAL_TABLES.items()}
-    create_csv_database(spark, database, location, tables)
-    return {name: spark.table(f"`{database}`.{name}") for name in HOSPITAL_TABLES}
-
-
 def set_up_database(delivery: DataFrame, root: str, database: str = DELIVERY_DATABASE) -> dict[str, DataFrame]:
-    """Land a delivery below ``root`` and create the database over it, each unless already done."""
-    spark = delivery.sparkSession
+    """Land a delivery below ``root``, create five external tables over it, and select their database.
+
+    The same delivery again changes nothing. Another one is landed as a new version, and the tables move to it.
+    """
+    spark, marker = delivery.sparkSession, f"_DELIVERY-{fingerprint(delivery)}"
     files = Output(spark, f"{root}/files")
-    if not files.exists():
+    if not (files.exists() and storage.exists(spark, f"{files.path()}/{marker}")):
         with files.replacing() as folder:
-            land_delivery(delivery, folder, list(HOSPITAL_TABLES))
+            _land_clean_copy(spark, delivery, folder)
+            storage.make_marker(spark, f"{folder}/{marker}")
     landed = files.path()
-    folders = {name: table_folder(landed, name) for name in HOSPITAL_TABLES}
-    return create_database(spark, database, f"{root}/database", folders)
+    tables = {name: (table_folder(landed, name), schema) for name, schema in HOSPITAL_TABLES.items()}
+    return create_external_tables(spark, database, f"{root}/database", tables, "csv", _PLAIN_CSV)
+
+
+def _land_clean_copy(spark: SparkSession, delivery: DataFrame, folder: str) -> None:
+    """Write headerless CSV with exactly the declared fields, so that a typed table reads it as it was meant.
+
+    Invalid doubles are blanked, since Spark's CSV source would accept ``NaN``, ``Infinity`` and ``12d``.
+    """
+
+    def clean(schema: StructType) -> Column:
+        texts = [F.get("fields", at) for at in range(len(schema))]
+        kept = (
+            F.when(parse_decimal(text).isNotNull(), F.trim(text)) if isinstance(field.dataType, DoubleType) else text
+            for text, field in zip(texts, schema, strict=True)
+        )
+        return F.array_join(F.array(*kept), ",", "")
+
+    lines = body_lines(delivery.where(F.col("folder").isin(list(HOSPITAL_TABLES))))
+    line = F.coalesce(*[F.when(lines.folder == name, clean(schema)) for name, schema in HOSPITAL_TABLES.items()])
+    lines.withColumn("fields", F.split("line", ",")).select("folder", line).write.partitionBy("folder").text(folder)
+    for name in HOSPITAL_TABLES:
+        storage.make_folder(spark, table_folder(folder, name))
 
 
 def publish_reports(tables: Mapping[str, DataFrame], output_path: str, year: int = CLAIMS_YEAR) -> DataFrame:
@@ -56,12 +78,15 @@ def publish_reports(tables: Mapping[str, DataFrame], output_path: str, year: int
 
 
 def run_sql(tables: Mapping[str, DataFrame], script: str) -> DataFrame:
-    """Run a statement or script that names the hospital tables.
+    """Run a statement or script that names the hospital tables; ``procedures`` is short for the longest name.
 
-    ``procedures`` is a short name for ``patient_procedures``, and a patient's names also answer to ``first``
-    and ``last``, as the delivered headers call them.
+    The names last only as long as the script, so that they never hide the tables of a selected database.
     """
-    patients = tables["patients"].selectExpr("*", "first_name AS first", "last_name AS last")
-    for name, table in {**tables, "patients": patients, "procedures": tables["patient_procedures"]}.items():
+    spark, named = tables["encounters"].sparkSession, {**tables, "procedures": tables["patient_procedures"]}
+    for name, table in named.items():
         table.createOrReplaceTempView(name)
-    return run_script(tables["encounters"].sparkSession, script)
+    try:
+        return run_script(spark, script)
+    finally:
+        for name in named:
+            spark.catalog.dropTempView(name)

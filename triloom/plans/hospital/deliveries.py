@@ -1,6 +1,6 @@
 """Inspecting and applying a delivery: CSV files of the hospital tables, held as one row per line."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triloom.functions.csv_fields import fields_by_position, plain_field_count, quoted_fields, unquote
@@ -8,13 +8,16 @@ from triloom.functions.numbers import finite, parse_decimal
 from triloom.functions.text import BYTE_ORDER_MARK, drop_byte_order_mark, drop_carriage_return
 from triloom.operators.filters import where_computed
 from triloom.operators.joins import lookup
-from triloom.operators.merge import latest_per_key, upsert
+from triloom.operators.merge import latest_per_key, upsert, with_origin
+from triloom.operators.ordering import number_rows
 from triloom.operators.ranking import top_k_per_group
 from triloom.plans.hospital.activity import class_summary
 from triloom.sources.delimited import read_by_name, text_column
 from triloom.sources.landing import body_lines
 from triloom.sources.outputs import Output
+from triloom.sources.records import read_records
 from triloom.sources.schemas import ENCOUNTERS, HOSPITAL_TABLES, PATIENTS
+from triloom.sources.storage import checkpoint
 
 # What delivered headers call the columns that are read by name.
 PATIENT_HEADERS = {
@@ -42,9 +45,19 @@ def read_patient_contacts(spark: SparkSession, folder: str) -> DataFrame:
 
 def summarize_encounter_files(spark: SparkSession, folder: str) -> DataFrame:
     """Encounter classes by their number of lines, from the files that name both a class and a claim."""
-    lines = read_by_name(spark, folder, CLASS_HEADERS).where("has_all_columns")
-    order = Window.orderBy(F.desc("encounter_count"), "encounterclass")
-    return class_summary(lines).withColumn("place", F.row_number().over(order))
+    return _ranked_classes(read_by_name(spark, folder, CLASS_HEADERS).where("has_all_columns"))
+
+
+def summarize_encounter_export(spark: SparkSession, path: str) -> DataFrame:
+    """Encounter classes by their number of records, from anyone's CSV file or folder; both columns must be there."""
+    return _ranked_classes(read_records(spark, path, CLASS_HEADERS))
+
+
+def _ranked_classes(encounters: DataFrame) -> DataFrame:
+    """A shifted column can make a class of every line, so the classes are not assumed to be few."""
+    classes = checkpoint(class_summary(encounters))
+    ranked = number_rows(classes, [F.desc("encounter_count"), "encounterclass"])
+    return ranked.select(*classes.columns, ranked.place.cast("int"))
 
 
 def audit_files(delivery: DataFrame) -> DataFrame:
@@ -54,7 +67,8 @@ def audit_files(delivery: DataFrame) -> DataFrame:
         "line_no",
         drop_carriage_return(F.col("line")).alias("line"),
     )
-    headers = lines.where(lines.line_no == 1).select("file", drop_byte_order_mark(lines.line).alias("header"))
+    first_lines = lines.where(lines.line_no == 1)
+    headers = checkpoint(first_lines.select("file", drop_byte_order_mark(lines.line).alias("header")))
 
     line, fields = F.col("line"), F.col("fields")
     widths = F.map_from_arrays(F.lit(list(HOSPITAL_TABLES)), F.lit(list(map(len, HOSPITAL_TABLES.values()))))
@@ -139,12 +153,14 @@ def apply_encounter_delivery(
 ) -> DataFrame:
     """Merge the last accepted line of each id into the target, which starts as the ``stored`` encounters.
 
-    Every step replaces its output at once and can be repeated, so a restart reaches the same table.
+    Every step replaces its output at once and can be repeated, so a restart reaches the same table. The
+    result is that table with each row's ``origin`` beside it.
     """
     if not target.exists():
         unique = top_k_per_group(stored, ["id"], ["id"], 1).drop("place")
         target.replace(unique.withColumns({name: finite(name) for name in ENCOUNTER_AMOUNTS}))
     accepted, rejected = sort_encounter_lines(delivery)
     quarantine.replace(rejected)
-    latest = latest_per_key(accepted.select(_encounter_id(), "line_id", "line"), "id", "line_id")
-    return target.replace(upsert(target.read(ENCOUNTERS), parse_encounter_lines(latest), "id"))
+    latest = checkpoint(latest_per_key(accepted.select(_encounter_id(), "line_id", "line"), "id", "line_id"))
+    merged = target.replace(upsert(target.read(ENCOUNTERS), parse_encounter_lines(latest), "id"))
+    return with_origin(merged, stored, latest.select("id"), "id")

@@ -1,7 +1,7 @@
 """The hospital jobs' results in plain DuckDB SQL, written for clarity. The tests compare the two."""
 
 from triloom.functions.duckdb_sql import cleaned, decimal, finite, time
-from triloom.sources.schemas import HOSPITAL_TABLES
+from triloom.sources.schemas import DATABASE_TABLES, HOSPITAL_TABLES, STORED_NAMES
 
 START, STOP = time("start_time"), time("stop_time")
 DURATION = f"date_diff('second', {START}, {STOP})"
@@ -38,7 +38,6 @@ TIMELINES = f"""(
     FROM (
         SELECT *,
             lag(id) OVER timeline AS previous_id, lag(payer) OVER timeline AS previous_payer,
-            lag(organization) OVER timeline AS previous_organization,
             date_diff('second', lag(stopped) OVER timeline, started) AS gap_sec,
             date_diff('second', stopped, lead(started) OVER timeline) AS next_gap_sec
         FROM (SELECT *, {START} AS started, {STOP} AS stopped FROM {UNIQUE_ENCOUNTERS})
@@ -469,9 +468,13 @@ QUALIFY place <= 3
 """
 
 OVERLAPPING_STAYS = f"""
-SELECT id AS encounter_id, patient AS patient_id, previous_id AS previous_encounter_id,
-    -gap_sec AS overlap_sec, organization = previous_organization AS same_organization
-FROM {TIMELINES} WHERE gap_sec < 0
+WITH stays AS MATERIALIZED {TIMELINES}
+SELECT later.id AS encounter_id, later.patient AS patient_id, earlier.id AS previous_encounter_id,
+    greatest(0, date_diff('second', later.started, least(later.stopped, earlier.stopped))) AS overlap_sec,
+    later.organization = earlier.organization AS same_organization
+FROM stays later JOIN stays earlier USING (patient)
+WHERE (earlier.started, earlier.id) < (later.started, later.id) AND earlier.stopped > later.started
+QUALIFY row_number() OVER (PARTITION BY later.id ORDER BY earlier.stopped DESC, earlier.id DESC) = 1
 """
 
 PAYER_SWITCHES = f"""
@@ -499,11 +502,100 @@ WHERE stay >= 0 GROUP BY encounterclass
 MIDNIGHT_CENSUS = f"""
 WITH stays AS MATERIALIZED (
     SELECT organization, {START}::DATE AS first_day, {STOP}::DATE AS last_day
-    FROM {UNIQUE_ENCOUNTERS} WHERE {START} <= {STOP}
+    FROM {UNIQUE_ENCOUNTERS} WHERE {START} <= {STOP} OR {START} IS NOT NULL AND coalesce(stop_time, '') = ''
+), calendar AS (
+    SELECT organization AS organization_id, unnest(generate_series(
+        min(first_day), (SELECT max(coalesce(last_day, first_day)) FROM stays), INTERVAL 1 DAY
+    ))::DATE AS "day"
+    FROM stays GROUP BY organization
 )
 SELECT organization_id, "day", count(*) FILTER (first_day = "day") AS admissions,
-    count(*) FILTER (last_day = "day") AS discharges, count(*) FILTER (last_day > "day") AS open_at_midnight
-FROM (SELECT DISTINCT organization AS organization_id, unnest([first_day, last_day]) AS "day" FROM stays)
-JOIN stays ON organization IS NOT DISTINCT FROM organization_id AND "day" BETWEEN first_day AND last_day
+    count(*) FILTER (last_day = "day") AS discharges,
+    count(*) FILTER (last_day > "day" OR last_day IS NULL) AS open_at_midnight
+FROM calendar JOIN stays ON organization IS NOT DISTINCT FROM organization_id AND "day" >= first_day
 GROUP BY organization_id, "day"
 """
+
+
+def _refreshed(table: str) -> str:
+    stored, delivered, folder = [], [], STORED_NAMES[table]
+    for old, new in zip(HOSPITAL_TABLES[folder], DATABASE_TABLES[table], strict=True):
+        is_amount = new.dataType.typeName() == "double"
+        stored.append(f'{finite(old.name) if is_amount else old.name} AS "{new.name}"')
+        delivered.append(decimal(_named(new.name)) if is_amount else _named(new.name))
+    keyed = table != "procedures"
+    return f"""(
+        SELECT * FROM (
+            SELECT {", ".join(stored)}, NULL AS line_id FROM {folder}
+            UNION ALL
+            SELECT {", ".join(delivered)}, line_id FROM fitting
+            WHERE folder = '{folder}' AND {_named("id") if keyed else "line"} IS NOT NULL
+        )
+        {"QUALIFY row_number() OVER (PARTITION BY id ORDER BY line_id DESC NULLS LAST) = 1" if keyed else ""}
+    )"""
+
+
+HOSPITAL_DB_REFRESH = (
+    f"""
+    WITH fitting AS MATERIALIZED (
+        SELECT body.*, list_transform(
+            head.fields, lambda f: lower(f) || CASE WHEN lower(f) IN ('start', 'stop') THEN '_time' ELSE '' END
+        ) AS names
+        FROM {_QUOTED_LINES} body JOIN {_QUOTED_LINES} head USING (folder, file_name)
+        WHERE head.line_no = 1 AND body.line <> head.line AND len(body.fields) = len(head.fields)
+    ), """
+    + ", ".join(f"current_{table} AS MATERIALIZED {_refreshed(table)}" for table in DATABASE_TABLES)
+    + " UNION ALL ".join(
+        f"""
+        SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS row_count,
+            count("{name}") AS filled_count, count(DISTINCT "{name}") AS distinct_count
+        FROM current_{table}
+        """
+        for table, schema in DATABASE_TABLES.items()
+        for name in schema.names
+    )
+)
+
+DIAGNOSIS_BURDEN = rf"""
+SELECT reasoncode,
+    CASE WHEN born <= seen THEN (strftime(seen, '%Y%m%d')::INT - strftime(born, '%Y%m%d')::INT) // 100000 * 10 END
+        AS age_band,
+    gender, count(*) AS encounter_count, count(DISTINCT patient) AS patient_count,
+    coalesce(sum({CLAIM}), 0) AS claim_cost, coalesce(sum({COVERAGE}), 0) AS covered_cost
+FROM (
+    SELECT en.*, gender, {START}::DATE AS seen,
+        CASE WHEN regexp_full_match(birthdate, '\d\d\d\d-\d\d-\d\d') THEN try_cast(birthdate AS DATE) END AS born
+    FROM {UNIQUE_ENCOUNTERS} en LEFT JOIN patients pa ON patient = pa.id WHERE reasoncode IS NOT NULL
+)
+GROUP BY ALL
+"""
+
+PATIENT_COHORT_RETENTION = f"""
+WITH visits AS (
+    SELECT patient, started, date_trunc('quarter', min(started) OVER (PARTITION BY patient)) AS joined
+    FROM (SELECT patient, {START} AS started FROM encounters) WHERE patient IS NOT NULL AND started IS NOT NULL
+)
+SELECT strftime(joined, '%Y-Q') || quarter(joined) AS cohort,
+    (4 * (year(started) - year(joined)) + quarter(started) - quarter(joined))::INT AS quarters_since, cohort_size,
+    count(DISTINCT patient) AS active_patients, 100.0::DOUBLE * count(DISTINCT patient) / cohort_size AS retained_pct
+FROM visits JOIN (SELECT joined, count(DISTINCT patient) AS cohort_size FROM visits GROUP BY joined) USING (joined)
+GROUP BY cohort, quarters_since, cohort_size
+"""
+
+PROCEDURE_BUNDLES = """
+WITH RECURSIVE items AS MATERIALIZED (
+    SELECT DISTINCT encounter, code FROM patient_procedures WHERE encounter IS NOT NULL AND code IS NOT NULL
+), singles AS MATERIALIZED (
+    SELECT code, list(encounter) AS baskets, (SELECT count(DISTINCT encounter) FROM items) AS total
+    FROM items GROUP BY code HAVING count(*) >= 5
+), bundles AS (
+    SELECT [code] AS codes, baskets, len(baskets) / total AS by_chance, total FROM singles
+    UNION ALL
+    SELECT list_append(codes, code), list_intersect(b.baskets, s.baskets) AS common,
+        by_chance * len(s.baskets) / s.total, s.total
+    FROM bundles b JOIN singles s ON code > codes[-1] WHERE len(common) >= greatest(5, s.total / 1000)
+)
+SELECT row_number() OVER (ORDER BY len(baskets) DESC, codes) AS place, codes, len(baskets) AS encounter_count,
+    len(baskets) / total / by_chance AS lift
+FROM bundles WHERE len(codes) > 1
+"""

@@ -10,7 +10,7 @@ from triloom.functions.numbers import finite, sum_or_zero
 from triloom.functions.times import epoch_seconds, parse_time
 from triloom.operators.joins import lookup, salted_join
 from triloom.plans.hospital.common import each_once, ids
-from triloom.plans.hospital.readmissions import timelines, with_gaps
+from triloom.plans.hospital.readmissions import TIMELINE, timelines, with_gaps
 from triloom.sources.outputs import Output
 
 # Each table's foreign keys, with the table whose id they hold.
@@ -95,17 +95,20 @@ def audit_links(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def overlapping_stays(encounters: DataFrame) -> DataFrame:
-    """The encounters that began before the patient's previous one stopped: double billing, or bad times.
+    """The encounters that began while an earlier one of the patient was going on: double billing, or bad times.
 
-    ``overlap_sec`` runs from this encounter's start to the previous one's stop.
+    ``previous_encounter_id`` is the earlier one that stopped last, and ``overlap_sec`` the time that both lasted.
+    An encounter without a valid stop overlaps until that one's stop, and is itself overlapped by none.
     """
-    linked = with_gaps(timelines(encounters, "organization"), "organization")
-    return linked.where(linked.gap_sec < 0).select(
+    once = with_gaps(timelines(encounters, "organization"))
+    linked = TIMELINE.with_greatest_earlier(once, "longest", ["stop_sec", "encounter_id", "organization"])
+    start, busy_until = F.col("start_sec"), F.col("longest.stop_sec")
+    return linked.where(start < busy_until).select(
         "encounter_id",
         "patient_id",
-        "previous_encounter_id",
-        (-linked.gap_sec).alias("overlap_sec"),
-        (linked.organization == linked.previous_organization).alias("same_organization"),
+        F.col("longest.encounter_id").alias("previous_encounter_id"),
+        (F.greatest(F.least("stop_sec", busy_until), start) - start).alias("overlap_sec"),
+        (F.col("organization") == F.col("longest.organization")).alias("same_organization"),
     )
 
 

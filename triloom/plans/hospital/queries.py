@@ -9,14 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from triloom.operators.profile import profile_columns
 from triloom.plans.hospital import (
     activity,
+    bundles,
     claims,
     database,
     deliveries,
     models,
     patients,
+    populations,
     procedures,
     quality,
     readmissions,
+    refresh,
     reports,
 )
 from triloom.sources.delimited import read_by_position
@@ -43,6 +46,13 @@ def hospital_database_setup(spark: SparkSession, data_dir: str, work_dir: str |
     return profile_columns(database.set_up_database(read_table(spark, data_dir, "export_lines"), work_dir))
 
 
+def hospital_db_refresh(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply a delivery to all five tables of the database hospital_db, once, and count what they then hold."""
+    work_dir, delivery = work_dir or fresh_folder(spark, "hospital-db"), read_table(spark, data_dir, "export_lines")
+    tables = refresh.refresh_database(_hospital_tables(spark, data_dir), delivery, work_dir)
+    return profile_columns(tables).drop("column_position", "data_type")
+
+
 def hospital_report_batch(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Go from delivered files to the three standing reports; can be restarted after a stop."""
     work_dir = work_dir or fresh_folder(spark, "reports")
@@ -112,7 +122,7 @@ def hospital_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overlapping_stays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the encounters that began before the same patient's previous one had stopped."""
+    """List the encounters that began while an earlier one of the same patient was going on."""
     return quality.overlapping_stays(read_table(spark, data_dir, "encounters"))
 
 
@@ -194,6 +204,16 @@ def approx_patients_per_quarter(spark: SparkSession, data_dir: str) -> DataFrame
     return activity.estimated_patients_per_period(read_table(spark, data_dir, "encounters"))
 
 
+def patient_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group patients by the quarter of their first encounter, and count who comes back in each later one."""
+    return populations.cohort_retention(read_table(spark, data_dir, "encounters"))
+
+
+def diagnosis_burden(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total encounters, patients, claims and coverage per diagnosis, age band and gender."""
+    return populations.diagnosis_burden(*read_tables(spark, data_dir, "encounters", "patients"))
+
+
 def zero_coverage_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the encounters that no payer covered, and give their percentage."""
     return claims.zero_coverage_share(read_table(spark, data_dir, "encounters"))
@@ -240,6 +260,11 @@ def costliest_procedures_per_payer(spark: SparkSession, data_dir: str) -> DataFr
     return procedures.costliest_per_payer(*tables)
 
 
+def procedure_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the sets of procedures often performed together, and how much more often than by chance."""
+    return bundles.frequent_bundles(read_table(spark, data_dir, "patient_procedures"))
+
+
 def procedure_cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List procedures whose cost lies outside the box-plot fences of their own code."""
     return procedures.cost_outliers(read_table(spark, data_dir, "patient_procedures"))

@@ -30,9 +30,10 @@ def _milliseconds(tasks: str) -> str:
 
 
 def _duration_label(seconds: str) -> str:
+    rest = f"coalesce(try_cast({seconds}::VARCHAR AS DECIMAL(35, 15)) % 60, {seconds} % 60)"
     return f"""
         CASE WHEN {seconds} < 60 THEN printf('%.2fs', round_even({seconds}, 2))
-            ELSE printf('%.0fm %.2fs', floor({seconds} / 60), round_even({seconds} % 60, 2)) END
+            ELSE printf('%.0fm %.2fs', floor({seconds} / 60), round_even({rest}, 2)) END
     """
 
 
@@ -220,3 +221,19 @@ FROM (
     FROM {_TIMED} GROUP BY ALL
 )
 """
+
+_SIDE = """
+    SELECT data_size, block_size_bytes, num_mappers, num_reducers, count(*) AS runs, avg(seconds) AS mean,
+        var_samp(seconds) / count(*) AS squared_error, count(DISTINCT seconds) > 1 AS varies
+"""
+RUN_REGRESSION_CHECK = f"""
+SELECT data_size, block_size_bytes, num_mappers, num_reducers, coalesce(a.runs, 0) AS old_runs,
+    coalesce(b.runs, 0) AS new_runs, a.mean AS old_avg, b.mean AS new_avg,
+    CASE WHEN a.varies OR b.varies THEN (b.mean - a.mean) / sqrt(a.squared_error + b.squared_error) END AS t_score,
+    CASE WHEN t_score IS NULL THEN 'undecided' WHEN t_score > 2 THEN 'slower' WHEN t_score < -2 THEN 'faster'
+        ELSE 'no_clear_change' END AS verdict
+FROM ({_SIDE} FROM (SELECT *, {_TIME} AS seconds FROM {_TIMED}) GROUP BY ALL) a
+FULL JOIN (
+    {_SIDE} FROM (SELECT *, {ELAPSED} AS seconds FROM job_logs WHERE {SUCCEEDED}) WHERE seconds IS NOT NULL GROUP BY ALL
+) b USING (data_size, block_size_bytes, num_mappers, num_reducers)
+"""

@@ -13,13 +13,16 @@ from triloom.functions.labels import (
 )
 from triloom.functions.numbers import finite, sum_or_zero
 from triloom.functions.text import empty_as_null, trim_white_space
-from triloom.operators.merge import latest_per_key, upsert
-from triloom.plans.sweeps.common import TIME, launch_succeeded
+from triloom.operators.merge import latest_per_key, upsert, with_origin
+from triloom.plans.sweeps.common import TIME, launch_succeeded, timed_runs
 from triloom.sources.outputs import Output
 from triloom.sources.schemas import SWEEP_RUNS
+from triloom.sources.storage import checkpoint
 
 # A run record keeps this many characters from the end of a failed launch's log.
 ERROR_LENGTH = 500
+# A change of the mean time counts from this many standard errors on.
+CLEAR_CHANGE = 2
 
 
 def counters(logs: DataFrame) -> DataFrame:
@@ -118,12 +121,40 @@ def settings_check(logs: DataFrame) -> DataFrame:
     )
 
 
+def compare_with_history(stored: DataFrame, logs: DataFrame) -> DataFrame:
+    """Per setting, whether later launches are ``slower`` or ``faster`` than the stored runs, by Welch's t.
+
+    The verdict is ``undecided`` unless both sides have two good times and one side has two different ones.
+    """
+    setting = ["data_size", "block_size_bytes", "num_mappers", "num_reducers"]
+    old = timed_runs(stored).select(*setting, F.col(TIME).alias("old"))
+    new = logs.where(launch_succeeded()).select(*setting, finite("elapsed_sec").alias("new")).dropna(subset="new")
+    sides = ("old", "new")
+    squared_error = sum(F.try_divide(F.var_samp(side), F.count(side)) for side in sides)
+    varies = (F.min("old") < F.max("old")) | (F.min("new") < F.max("new"))
+    settings = old.unionByName(new, allowMissingColumns=True).groupBy(*setting)
+    compared = settings.agg(
+        *[F.count(side).alias(f"{side}_runs") for side in sides],
+        *[F.avg(side).alias(f"{side}_avg") for side in sides],
+        F.when(varies, F.try_divide(F.avg("new") - F.avg("old"), F.sqrt(squared_error))).alias("t_score"),
+    )
+    verdict = (
+        F.when(compared.t_score.isNull(), "undecided")
+        .when(compared.t_score > CLEAR_CHANGE, "slower")
+        .when(compared.t_score < -CLEAR_CHANGE, "faster")
+        .otherwise("no_clear_change")
+    )
+    return compared.withColumn("verdict", verdict)
+
+
 def merge_into_history(stored: DataFrame, logs: DataFrame, target: Output) -> DataFrame:
     """Merge each test's latest launch into the target, which starts as the ``stored`` runs.
 
-    Both steps replace the target at once and can be repeated, so a restart reaches the same table.
+    Both steps replace the target at once and can be repeated, so a restart reaches the same table. The result
+    is that table with each test's ``origin`` and number of ``launches`` beside it.
     """
     if not target.exists():
         target.replace(stored.withColumn(TIME, finite(TIME)))
-    latest = latest_per_key(run_records(logs), "test_id", "log_id", [F.count("*").alias("launches")])
-    return target.replace(upsert(target.read(SWEEP_RUNS), latest, "test_id").fillna(0, "launches"))
+    latest = checkpoint(latest_per_key(run_records(logs), "test_id", "log_id", [F.count("*").alias("launches")]))
+    merged = target.replace(upsert(target.read(SWEEP_RUNS), latest, "test_id"))
+    return with_origin(merged, stored, latest.select("test_id", "launches"), "test_id").fillna(0, "launches")

@@ -69,11 +69,8 @@ def publish_report(runs: DataFrame, snapshots: Snapshots) -> None:
         F.array_distinct(blocks["block_size"]).alias("block_sizes"),
         ascending("data_size").alias("data_sizes"),
     )
-    header = runs.agg(
-        F.lit(timestamp).alias("timestamp"),
-        parameters.alias("test_parameters"),
-        F.struct(*outcome_counts("tests")).alias("summary"),
-    )
+    summary = F.struct(*outcome_counts("tests")).alias("summary")
+    header = checkpoint(runs.agg(F.lit(timestamp).alias("timestamp"), parameters.alias("test_parameters"), summary))
 
     def write(folder: str) -> None:
         runs.write.json(f"{folder}/results", ignoreNullFields=False)

@@ -58,6 +58,11 @@ def run_history_merge(spark: SparkSession, data_dir: str, work_dir: str | None =
     return merged.drop("data_file", "block_size", "map_time_ms", "reduce_time_ms", "error")
 
 
+def run_regression_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare later launches with the stored runs, setting by setting, to find what got slower or faster."""
+    return launches.compare_with_history(_runs(spark, data_dir), _logs(spark, data_dir))
+
+
 def run_report_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every run the display labels used in result tables and charts."""
     return publishing.display_labels(_runs(spark, data_dir))

@@ -1,17 +1,29 @@
 """How execution time varies with the settings of a sweep."""
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triloom.functions.numbers import percent, sum_or_zero
-from triloom.operators.quantiles import QUARTILES, mark_outliers
+from triloom.operators.quantiles import QUARTILES, mark_outliers, value_counts
 from triloom.plans.sweeps.common import FACTORS, TIME, outcome_counts, timed_runs
 
 # The mapper and reducer counts that get a pivot column of their own.
 GRID = (2, 4, 8)
 OUTLIER_TOLERANCE = 1e-9
+# The settings that each timing report groups by.
+TIMING_REPORTS = {
+    "overall": (),
+    **{factor: (factor,) for factor in FACTORS},
+    "mappers_reducers": ("num_mappers", "num_reducers"),
+    "size_reducers": ("data_size", "num_reducers"),
+    "detail": FACTORS,
+}
+
+_MEASURES = {"avg_time": F.avg, "min_time": F.min, "max_time": F.max, "std_time": F.stddev_samp}
 
 
 def status_counts(runs: DataFrame) -> DataFrame:
@@ -34,10 +46,30 @@ def per_level(runs: DataFrame, *aggregates: Column) -> DataFrame:
 
 def factor_stats(runs: DataFrame) -> DataFrame:
     """Count, mean, extremes and sample deviation of the time at every level of each factor."""
-    measures = {"avg_time": F.avg, "min_time": F.min, "max_time": F.max, "std_time": F.stddev_samp}
-    rounded = [F.bround(measure(TIME), 2).alias(name) for name, measure in measures.items()]
+    rounded = [F.bround(measure(TIME), 2).alias(name) for name, measure in _MEASURES.items()]
     levels = per_level(timed_runs(runs), F.count("*").alias("runs"), *rounded)
-    return levels.select("factor", "factor_level", "runs", *measures)
+    return levels.select("factor", "factor_level", "runs", *_MEASURES)
+
+
+def timing_reports(runs: DataFrame) -> DataFrame:
+    """All `TIMING_REPORTS` in one scan: unrounded measures of the time, and each group's best and worst test.
+
+    A run is left out of the reports that group by a setting that it lacks. The earlier test wins a tie.
+    """
+
+    def is_report(keys: Sequence[str]) -> Column:
+        rolled_up = sum(1 << place for place, factor in enumerate(reversed(FACTORS)) if factor not in keys)
+        return reduce(operator.and_, [F.col(key).isNotNull() for key in keys], F.grouping_id() == rolled_up)
+
+    groups = timed_runs(runs).groupingSets([list(keys) for keys in TIMING_REPORTS.values()], *FACTORS)
+    reports = groups.agg(
+        F.coalesce(*[F.when(is_report(keys), name) for name, keys in TIMING_REPORTS.items()]).alias("report"),
+        F.count("*").alias("runs"),
+        *[measure(TIME).alias(name) for name, measure in _MEASURES.items()],
+        F.min(F.struct(F.col(TIME), "test_id")).test_id.alias("best_test_id"),
+        F.min(F.struct(-F.col(TIME), "test_id")).test_id.alias("worst_test_id"),
+    )
+    return reports.dropna(subset="report").select("report", *reports.drop("report").columns)
 
 
 def tested_levels(runs: DataFrame) -> DataFrame:
@@ -89,15 +121,16 @@ def sizes_by_task_counts(runs: DataFrame, grid: Sequence[int] = GRID) -> DataFra
 
 def box_plot(runs: DataFrame, factor: str = "num_reducers") -> DataFrame:
     """The numbers behind a box plot of time per level: exact quartiles, whiskers and outlier counts."""
-    marked = mark_outliers(timed_runs(runs).select(factor, TIME), factor, TIME, OUTLIER_TOLERANCE)
+    counts = value_counts(timed_runs(runs), factor, TIME)
+    marked = mark_outliers(counts, factor, TIME, OUTLIER_TOLERANCE, counts)
     inside = F.when(marked.side.isNull(), marked[TIME])
     return marked.groupBy(factor).agg(
-        F.count("*").alias("runs"),
+        F.sum("copies").alias("runs"),
         *[F.any_value(name).alias(name) for name in QUARTILES],
         F.min(inside).alias("whisker_low"),
         F.max(inside).alias("whisker_high"),
-        F.count_if(marked.side == "low").alias("low_outliers"),
-        F.count_if(marked.side == "high").alias("high_outliers"),
+        sum_or_zero(F.when(marked.side == "low", F.col("copies"))).alias("low_outliers"),
+        sum_or_zero(F.when(marked.side == "high", F.col("copies"))).alias("high_outliers"),
     )
 
 

@@ -33,41 +33,71 @@ def _column_sql(position: int, field: StructField) -> str:
     return f"{value} AS {_identifier(field.name)}"
 
 
+def create_external_tables(
+    spark: SparkSession,
+    database: str,
+    location: str,
+    tables: Mapping[str, tuple[str, StructType]],
+    source: str,
+    options: Mapping[str, str] | None = None,
+) -> dict[str, DataFrame]:
+    """Create a database of tables over folders, select it, and return them. Dropping one leaves its files.
+
+    ``tables`` maps a name to its folder and schema. What exists is kept, except that a table is pointed at its
+    folder if that has moved. A name that belongs to another kind of table is an error.
+    """
+    settings = {**(options or {}), "recursiveFileLookup": "true"}
+    listed = ", ".join(f"{name} {_literal(value)}" for name, value in settings.items())
+    home = _literal(storage.qualified(spark, location))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {home}")
+    for name, (folder, schema) in tables.items():
+        storage.require_path(spark, folder, f"folder of table {name}")
+        table, place = _full_name(database, name), _literal(storage.qualified(spark, folder))
+        if _exists_as(spark, table, "EXTERNAL"):
+            spark.sql(f"ALTER TABLE {table} SET LOCATION {place}")
+        else:
+            spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING {source} OPTIONS ({listed}) LOCATION {place}")
+    spark.sql(f"USE {_identifier(database)}")
+    return {name: spark.table(_full_name(database, name)) for name in tables}
+
+
 def create_csv_database(
     spark: SparkSession, database: str, location: str, tables: Mapping[str, tuple[str, StructType]]
 ) -> None:
-    """Expose folders of plain CSV files to SQL. ``tables`` maps a name to its folder and schema.
+    """Expose folders of dirty CSV files to SQL where they lie, and select the database.
 
     ``<name>_lines`` is an external table over the folder, and ``<name>`` a view that gives its lines the
-    declared columns exactly as `read_by_position` does. Dropping either leaves the files in place. What
-    exists is kept, except that a table is pointed at its folder if that has moved.
+    declared columns exactly as `read_by_position` does.
     """
-    prefix = _identifier(database)
-    settings = {**BODY_LINE_OPTIONS, "recursiveFileLookup": "true"}
-    options = ", ".join(f"{name} {_literal(value)}" for name, value in settings.items())
-    home = _literal(storage.qualified(spark, location))
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix} LOCATION {home}")
-    for name, (folder, schema) in tables.items():
-        storage.require_path(spark, folder, f"folder of table {name}")
-        lines = f"{prefix}.{_identifier(name + '_lines')}"
-        place = _literal(storage.qualified(spark, folder))
-        if spark.catalog.tableExists(lines):
-            spark.sql(f"ALTER TABLE {lines} SET LOCATION {place}")
-        else:
-            spark.sql(f"CREATE TABLE {lines} (line string) USING csv OPTIONS ({options}) LOCATION {place}")
-        columns = ", ".join(_column_sql(position, field) for position, field in enumerate(schema))
+    missing = [name for name in tables if not _exists_as(spark, _full_name(database, name), "VIEW")]
+    lines = {f"{name}_lines": (folder, StructType.fromDDL("line string")) for name, (folder, _) in tables.items()}
+    create_external_tables(spark, database, location, lines, "csv", BODY_LINE_OPTIONS)
+    for name in missing:
+        columns = ", ".join(_column_sql(position, field) for position, field in enumerate(tables[name][1]))
         spark.sql(
             rf"""
-            CREATE VIEW IF NOT EXISTS {prefix}.{_identifier(name)} AS
+            CREATE VIEW {_full_name(database, name)} AS
             SELECT {columns}
             FROM (
                 SELECT split(if(endswith(line, '\r'), left(line, length(line) - 1), line), ',') AS fields
-                FROM {lines}
+                FROM {_full_name(database, name + "_lines")}
             )
             """
         )
 
 
+def _full_name(database: str, name: str) -> str:
+    return f"{_identifier(database)}.{_identifier(name)}"
+
+
+def _exists_as(spark: SparkSession, table: str, kind: str) -> bool:
+    if not spark.catalog.tableExists(table):
+        return False
+    if (found := spark.catalog.getTable(table).tableType) != kind:
+        raise ValueError(f"{table} exists as {found}, not as {kind}; choose another database")
+    return True
+
+
 def split_statements(script: str) -> list[str]:
     """Cut a script at the semicolons that are outside quotes and comments."""
     pieces = re.findall(rf"(?:{_COMMENT}|{_QUOTED}|[^;])+", script, flags=re.DOTALL)

@@ -120,6 +120,12 @@ HOSPITAL_TABLES = {
     "encounters": ENCOUNTERS,
     "patient_procedures": PATIENT_PROCEDURES,
 }
+# The hospital database declares shorter names for one table and two columns.
+STORED_NAMES = {name.removeprefix("patient_"): name for name in HOSPITAL_TABLES}
+DATABASE_TABLES = {
+    name: _schema(**{field.name.removesuffix("_name"): field.dataType for field in HOSPITAL_TABLES[stored]})
+    for name, stored in STORED_NAMES.items()
+}
 TABLES = {
     **HOSPITAL_TABLES,
     "export_lines": EXPORT_LINES,
