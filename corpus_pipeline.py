@@ -13,8 +13,8 @@ from triloom.llm.quality_classifier import THRESHOLD, fit_quality_network, quali
 from triloom.llm.queries import PIECE_MODEL, read_corpus_table, training_labels
 from triloom.llm.secret_scan import redact_secrets
 from triloom.llm.sentence_pieces import SentencePieces
-from triloom.llm.staging import store
 from triloom.llm.wordwise import tokenizer_path
+from triloom.sources.storage import store
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
