@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triloom.llm.positional_index import PositionalIndex
-from triloom.llm.staging import broadcast_if_small, store
+from triloom.llm.staging import broadcast_if_small
+from triloom.sources.storage import store
 
 WINDOW_WORDS = 10
 SLOP_WORDS = 2

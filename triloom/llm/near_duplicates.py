@@ -18,9 +18,10 @@ from pyspark.sql.types import ArrayType, LongType, StructType
 from triloom.llm.batches import bounds_of, list_array, sized_batches
 from triloom.llm.circulant_minhash import CirculantMinHash, band_keys, shingle_sets
 from triloom.llm.similarity_links import spanning_links
-from triloom.llm.staging import broadcast_if_small, document_key, once_per_worker, store
+from triloom.llm.staging import broadcast_if_small, document_key, once_per_worker
 from triloom.operators.components import connected_components
 from triloom.operators.joins import lookup
+from triloom.sources.storage import store
 
 _BATCH_BYTES = 2**21
 

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from triloom.llm import batches as arrays
-from triloom.llm.staging import once_per_worker, segment_id, store
+from triloom.llm.staging import once_per_worker, segment_id
 from triloom.session import shuffle_partitions
-from triloom.sources.storage import fresh_folder
+from triloom.sources.storage import fresh_folder, store
 
 # All of ASCII but digits and lower-case letters.
 SEPARATORS = bytes([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])

@@ -9,9 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triloom.llm.staging import document_key, store
+from triloom.llm.staging import document_key
 from triloom.llm.text_statistics import STATISTICS, with_text_statistics
 from triloom.operators.joins import lookup
+from triloom.sources.storage import store
 
 
 @dataclass(frozen=True)

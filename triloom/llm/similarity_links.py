@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triloom.llm.batches import bounds_of, owners, run_starts
-from triloom.llm.staging import broadcast_if_small, store
+from triloom.llm.staging import broadcast_if_small
 from triloom.operators.joins import lookup
 from triloom.session import shuffle_partitions
+from triloom.sources.storage import store
 
 BLOCK_SHINGLES = 2**19
 BLOCK_SETS = 2**10

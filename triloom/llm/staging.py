@@ -1,4 +1,4 @@
-"""Steps that several corpus operators share: stored intermediate tables, row identities and prefix scans."""
+"""Steps that several corpus operators share: models held per worker, row identities and prefix scans."""
 
 import operator
 from collections.abc import Callable, Mapping, Sequence
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triloom.operators.joins import fits_broadcast
-from triloom.sources.storage import checkpoint, fresh_folder
+from triloom.sources.storage import checkpoint
 
 T = TypeVar("T")
 
@@ -31,13 +31,6 @@ def segment_id(number: int) -> int:
     return TaskContext.get().partitionId() << 32 | number
 
 
-def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute the rows once into a table in the shared folder, where they outlive any executor."""
-    folder = fresh_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if it measures small; a larger one is left to a shuffle join."""
     return F.broadcast(stored) if fits_broadcast(stored) else stored
@@ -48,12 +41,6 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
-def match_documents(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """Semi or anti join of documents to a stored table whose ``document`` column holds `document_key`."""
-    keyed = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
-    return keyed.join(broadcast_if_small(keys.select("document")), "document", how).select("row.*")
-
-
 def exclusive_scan(
     rows: DataFrame, order: Sequence[str], sums: Mapping[str, str], maxima: Mapping[str, str] | None = None
 ) -> DataFrame:
