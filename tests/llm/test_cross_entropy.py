@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, documents, prose, table_rows
 from tests.support import assert_same_rows, tuples
-from triloom.llm import queries
+from triloom.llm import cross_entropy, queries
 from triloom.llm.cross_entropy import Smoothing, cross_entropy_difference
 
 
@@ -47,9 +47,11 @@ def check(spark, rows, smoothing):
     assert_same_rows(tuples(scored), list(scores(rows, smoothing)))
 
 
-@pytest.mark.parametrize("order", [1, 4])
-def test_scores_equal_brute_force_across_segments_and_shards(spark, order):
-    rows = [(key, prose(key, key % 17, vocabulary=4 + key % 9), ["wanted", "other", None][key % 3]) for key in range(90)]
+@pytest.mark.parametrize("order, fan_out", [(1, 100), (4, 100), (2, 2)])
+def test_scores_equal_brute_force_across_segments_relays_and_shards(spark, monkeypatch, order, fan_out):
+    monkeypatch.setattr(cross_entropy, "FAN_OUT", fan_out)
+    sources = ["wanted", "other", None] * 30
+    rows = [(key, prose(key, key % 17, vocabulary=4 + key % 9), source) for key, source in enumerate(sources)]
     check(spark, rows, Smoothing(order, doubt=2))
 
 

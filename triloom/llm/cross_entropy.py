@@ -6,9 +6,11 @@ token by token.
 
 The models are never in one place. Each segment of the corpus sends its counts of distinct n-grams to the shards
 that own them, and the shards send back the totals in the same order. So the commonest n-gram costs one entry
-per segment, an answer carries no keys, and no count is pruned or sampled.
+per segment, an answer carries no keys, and no count is pruned or sampled. With more shards than `FAN_OUT`, the
+counts pass through relays that merge those of many senders, so that no message shrinks to a few entries.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -26,9 +28,11 @@ from triloom.sources.storage import checkpoint
 
 SEGMENT_BYTES = 8 * 2**20
 TOKENS_PER_SHARD = 2**21
+FAN_OUT = 2**12
 
 _SEGMENT = "segment long, doc_ids array<long>, documents binary, words binary, codes binary, target long, tokens long"
-_TOTALS = "shard long, segment long, totals binary, words long"
+_COUNTS = "shard long, sender long, counts binary"
+_TOTALS = "shard long, sender long, totals binary, words long"
 _SCORE = "doc_id long, in_target boolean, n_tokens long, target_bits double, background_bits double"
 
 
@@ -68,10 +72,11 @@ def cross_entropy_difference(
     segments = checkpoint(texts.mapInArrow(partial(_tokenize, segment_bytes=segment_bytes), _SEGMENT))
     target_tokens, tokens = segments.agg(F.zeroifnull(F.sum("target")), F.zeroifnull(F.sum("tokens"))).first()
     shards = max(shuffle_partitions(spark), tokens * max(smoothing.order - 1, 1) // TOKENS_PER_SHARD)
+    levels = max(1, math.ceil(math.log(shards, FAN_OUT)))
+    fan_out = math.ceil(shards ** (1 / levels))
 
-    send = partial(_send_counts, order=smoothing.order, shards=shards)
-    counts = segments.mapInArrow(send, "shard long, segment long, counts binary").repartition(shards, "shard")
-    totals = checkpoint(counts.groupBy("shard").applyInArrow(_add_up, _TOTALS))
+    counts = segments.mapInArrow(partial(_send_counts, order=smoothing.order, shards=fan_out), _COUNTS)
+    totals = checkpoint(_totals(counts, fan_out, levels)).withColumnRenamed("sender", "segment")
     sizes = _Sizes(target_tokens, tokens, totals.agg(F.sum("words")).first()[0])
 
     def score(segment: pa.Table, answers: pa.Table) -> pa.Table:
@@ -102,34 +107,70 @@ def _tokenize(batches: Iterator[pa.RecordBatch], segment_bytes: int) -> Iterator
         )
 
 
+def _totals(counts: DataFrame, fan_out: int, levels: int, level: int = 1) -> DataFrame:
+    """One answer per message of counts. Each level cuts the range of keys ``fan_out`` times finer."""
+    partitions = shuffle_partitions(counts.sparkSession)
+    if level == levels:
+        return counts.repartition(partitions, "shard").groupBy("shard").applyInArrow(_add_up, _TOTALS)
+
+    def pass_on(messages: pa.Table) -> pa.Table:
+        inbox = _Inbox(messages)
+        return pa.table(_messages(messages["relay"][0].as_py(), inbox.keys, inbox.sums, fan_out ** (level + 1)))
+
+    def hand_back(messages: pa.Table, answers: pa.Table) -> pa.Table:
+        return _Inbox(messages).answer(_joined(answers), sum(answers["words"].to_pylist()))
+
+    relay = F.pmod(F.xxhash64("sender"), F.lit(fan_out ** (levels - level)))
+    relays = counts.withColumn("relay", relay).repartition(partitions, "shard", "relay").groupBy("shard", "relay")
+    answers = _totals(relays.applyInArrow(pass_on, _COUNTS), fan_out, levels, level + 1)
+    returned = answers.withColumn("parent", F.floor(F.col("shard") / fan_out)).groupBy("parent", "sender")
+    return relays.cogroup(returned).applyInArrow(hand_back, _TOTALS)
+
+
 def _send_counts(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
-    """One row per segment and shard. Shards own ranges of keys, so sorted keys travel as small steps."""
     for batch in batches:
         for row in range(len(batch)):
             stored = batch.slice(row, 1).to_pylist()[0]
-            keys, target, background = _Segment(stored).counts(order)
-            shard = (keys >> 32) * shards >> 31
-            firsts = arrays.run_starts(shard)
-            columns = arrays.to_gaps(keys, np.append(firsts, len(keys))), target, background
-            parts = zip(*(np.split(column, firsts[1:]) for column in columns), strict=True)
-            packed = [arrays.pack_columns(*part) for part in parts]
-            sender = [stored["segment"]] * len(packed)
-            yield pa.record_batch({"shard": shard[firsts], "segment": sender, "counts": packed})
-
-
-def _add_up(shard: pa.Table) -> pa.Table:
-    """Answer each segment with the totals of its n-grams. The first answer also counts the shard's words."""
-    parts = [arrays.unpack_columns(packed.as_py()) for packed in shard["counts"]]
-    bounds = arrays.bounds_of([part.shape[1] for part in parts])
-    gaps, target, background = np.concatenate(parts, axis=1)
-    parts.clear()
-    coded = pa.array(np.concatenate([np.cumsum(part) for part in np.split(gaps, bounds[1:-1])])).dictionary_encode()
-    gram = coded.indices.to_numpy()
-    totals = [np.split(np.bincount(gram, own).astype(np.int64)[gram], bounds[1:-1]) for own in (target, background)]
-    words = np.zeros(len(shard), np.int64)
-    words[0] = np.count_nonzero(coded.dictionary.to_numpy() & 1)
-    packed = [arrays.pack_columns(*part) for part in zip(*totals, strict=True)]
-    return pa.table({"shard": shard["shard"], "segment": shard["segment"], "totals": packed, "words": words})
+            keys, *counts = _Segment(stored).counts(order)
+            yield _messages(stored["segment"], keys, counts, shards)
+
+
+def _messages(sender: int, keys: np.ndarray, counts: list[np.ndarray], shards: int) -> pa.RecordBatch:
+    """One row per shard. Shards own ranges of keys, so sorted keys travel as small steps."""
+    shard = (keys >> 32) * shards >> 31
+    firsts = arrays.run_starts(shard)
+    columns = arrays.to_gaps(keys, np.append(firsts, len(keys))), *counts
+    parts = zip(*(np.split(column, firsts[1:]) for column in columns), strict=True)
+    packed = [arrays.pack_columns(*part) for part in parts]
+    return pa.record_batch({"shard": shard[firsts], "sender": [sender] * len(packed), "counts": packed})
+
+
+def _add_up(messages: pa.Table) -> pa.Table:
+    inbox = _Inbox(messages)
+    return inbox.answer(inbox.sums, np.count_nonzero(inbox.keys & 1))
+
+
+def _joined(answers: pa.Table) -> np.ndarray:
+    """The target and background totals of all keys that a sender sent, in their order."""
+    return np.hstack([arrays.unpack_columns(packed.as_py()) for packed in answers.sort_by("shard")["totals"]])
+
+
+class _Inbox:
+    """The messages that reached a shard or relay, as their distinct ``keys``, ascending, and both ``sums``."""
+
+    def __init__(self, messages: pa.Table):
+        parts = [arrays.unpack_columns(packed.as_py()) for packed in messages["counts"]]
+        keys = np.concatenate([np.cumsum(part[0]) for part in parts])
+        self._senders, self._ends = messages.select(["shard", "sender"]), np.cumsum([len(part[0]) for part in parts])
+        self.keys, self._gram = _ranked(keys)
+        counts = (np.concatenate([part[column] for part in parts]) for column in (1, 2))
+        self.sums = [np.bincount(self._gram, own).astype(np.int64) for own in counts]
+
+    def answer(self, totals: list[np.ndarray], words: int) -> pa.Table:
+        """Tell each sender the totals of its keys. The first answer also carries the count of distinct words."""
+        parts = zip(*(np.split(total[self._gram], self._ends[:-1]) for total in totals), strict=True)
+        answers = self._senders.append_column("totals", [[arrays.pack_columns(*part) for part in parts]])
+        return answers.append_column("words", [[words, *[0] * (len(answers) - 1)]])
 
 
 class _Segment:
@@ -157,8 +198,7 @@ class _Segment:
 
     def score(self, answers: pa.Table, sizes: _Sizes, smoothing: Smoothing) -> pa.Table:
         """The documents' losses, given the shards' totals for the keys that `counts` sent."""
-        totals = np.hstack([arrays.unpack_columns(packed.as_py()) for packed in answers.sort_by("shard")["totals"]])
-        grams = _dense_ranks(self._keys(smoothing.order))
+        totals, grams = _joined(answers), _ranked(self._keys(smoothing.order))[1]
         own = [self._in_own_document(gram) for gram in grams]
         depth = np.arange(len(self._doc)) - self._bounds[self._doc]
 
@@ -203,9 +243,7 @@ class _Segment:
         return counts
 
 
-def _dense_ranks(keys: np.ndarray) -> np.ndarray:
-    order = np.argsort(keys, axis=None)
-    ordered = keys.ravel()[order]
-    ranks = np.zeros(keys.size, np.int32)
-    ranks[order[1:]] = np.cumsum(ordered[1:] != ordered[:-1], dtype=np.int32)
-    return ranks.reshape(keys.shape)
+def _ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, ascending, and each key's place among them."""
+    distinct, places = np.unique(keys, return_inverse=True)
+    return distinct, places.astype(np.int32).reshape(keys.shape)
