@@ -38,8 +38,8 @@ ODD_ROWS = [
 def documents(spark, rows, partitions=3):
     """Rows of id, text and perhaps source as a table, with extra columns whose names clash."""
     ids, texts, sources = ([row[at] if at < len(row) else None for row in rows] for at in range(3))
-    table = pa.table([pa.array(ids, pa.int64()), pa.array(texts, pa.string()), pa.array(sources, pa.string())], list("abc"))
-    docs = spark.createDataFrame(table).toDF("doc_id", "text", "source").coalesce(partitions)
+    schema = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()})
+    docs = spark.createDataFrame(pa.table([ids, texts, sources], schema=schema)).coalesce(partitions)
     return docs.withColumns({name: F.lit("extra") for name in CLASHING})
 
 
@@ -50,7 +50,8 @@ def bag(rows):
 
 
 def table_rows(data_dir, name, *columns):
-    return list(zip(*pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns)).to_pydict().values(), strict=True))
+    table = pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns))
+    return list(zip(*table.to_pydict().values(), strict=True))
 
 
 def assert_equals_sql(rows, data_dir, sql):

@@ -64,7 +64,8 @@ def test_phrase_and_proximity_matches_equal_brute_force(spark, monkeypatch, tmp_
 
 def test_odd_rows_and_items_equal_brute_force(spark):
     passage = prose("passage", 14).split()
-    items = [(10, " ".join(passage)), (9, " ".join(passage[2:])), (9, LONG_TEXT[-200:]), (3, "STRA\u00dfe\u00a0\u0130"), (4, None)]
+    items = [(10, " ".join(passage)), (9, " ".join(passage[2:])), (9, LONG_TEXT[-200:]), (4, None)]
+    items += [(3, "STRA\u00dfe\u00a0\u0130")]
     items += [(5, "?!"), (6, prose("repeated", 12)), (6, prose("repeated", 12)), (None, prose("one id", 10))]
     rows = [(1, "So: " + ", ".join(passage).upper()), (2, " ".join(passage[:7])), (3, " ".join(passage[7:]))]
     rows += [(4, " ".join([*passage[:7], "inserted", *passage[7:]])), *ODD_ROWS]
@@ -75,7 +76,8 @@ def test_odd_rows_and_items_equal_brute_force(spark):
     assert {row.doc_id: row.n_near for row in result if row.n_near} == {4: 15}
     clean = drop_contaminated(docs, benchmark(spark, items))
     assert clean.columns == docs.columns
-    assert bag(clean.select("doc_id", "text")) == bag(row for row, found in zip(rows, expected, strict=True) if not found[-1])
+    untouched = [row for row, found in zip(rows, expected, strict=True) if not found[-1]]
+    assert bag(clean.select("doc_id", "text")) == bag(untouched)
 
 
 def test_either_side_may_be_empty(spark):

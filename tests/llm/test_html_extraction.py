@@ -7,13 +7,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import LONG_TEXT, bag, prose, table_rows
-from triloom.llm import queries
+from triloom.llm.__main__ import main
 from triloom.llm.html_extraction import cluster_threshold, extract_main_text, main_text, smoothed
 
 FIRST, SECOND = prose(1, 60), prose(2, 80)
 STORY = f"<h1>A title</h1><p>{FIRST}</p><p>Yes.<ul><li>one<li>two</ul><p>{SECOND}</p>"
 STORY_TEXT = f"A title\n{FIRST}\nYes.\none\ntwo\n{SECOND}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(6)) + "</ul>"
+FRAGMENTS = "<p> </p> <div </div> <article> <nav> <![x <!-- &#99999999; <td> <li> a < > <br/>".split()
 CHATTER = f"<p>{prose(3, 300)}</p>"
 
 
@@ -22,13 +23,17 @@ CHATTER = f"<p>{prose(3, 300)}</p>"
     [
         f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{STORY}</article><aside>{CHATTER}</aside>",
         f'<div>{LINKS}</div><div><b>Buy</b> now</div><div>{STORY}</div><div>{LINKS}<p>Imprint</p></div>',
-        f'<div id="cookieNotice">{CHATTER}</div><div class="post">{STORY}</div><div class="user-comments">{CHATTER}</div>',
-        f'<main>{STORY}<form><label>Mail</label></form><section id="comments"><article>{CHATTER}</article></section></main>',
+        f'<div id="cookieNotice">{CHATTER}</div><div>{STORY}</div><div class="user-comments">{CHATTER}</div>',
+        f'<main>{STORY}<form>Mail</form><section id="comments"><article>{CHATTER}</article></section></main>',
         f'<body class="sidebar"><form><div class="has-sidebar">{STORY}</div><footer>Fine print</footer></form></body>',
         f"<table><tr><td>{LINKS}<td>{STORY}<tr><td><i>2001</i></table>",
         f'<title>T</title><script>"</p>{FIRST}"</script>{LINKS}{STORY}<p hidden>unseen</p><!-- {FIRST} -->{LINKS}',
         f'<article>{STORY.replace("<h1>", "<header><h1>").replace("</h1>", "</h1><p>By me</p></header>")}</article>',
         f'<article>{STORY.replace("<ul>", "<div class=ad-slot>Buy now</div><ul>")}</article><div>{CHATTER}</div>',
+        f"<main><article>{STORY}{LINKS}<article>{CHATTER}</article></article><article>{CHATTER}</article></main>",
+        f'<div class="a">{STORY}</div><div class="b"><h3>Said</h3><div class="c"><p>{SECOND}</p></div></div>',
+        f'<div>{STORY.replace("</h1>", "</h1><div class=text>")}</div></div><div class="x"><p>Fine print</p></div>',
+        f'<main><section>{STORY.replace("<p>", "</section><section><p>")}</section></main><div>{CHATTER}</div>',
     ],
 )
 def test_the_article_is_found_in_many_layouts(page):
@@ -47,7 +52,7 @@ def test_smoothing_and_clustering_bridge_a_short_line():
     assert smoothed(np.full(2, 5.0), 1.0) == pytest.approx(5)
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div </div> <article> <nav> <![x <!-- &#99999999; <td> <li> a < > <br/>".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 @settings(deadline=None)
 def test_no_markup_breaks_the_parser(pieces):
     assert "" not in (main_text("".join(pieces)) or "none").split("\n")
@@ -61,7 +66,7 @@ def test_odd_pages_each_get_a_text(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
-def test_the_job_returns_exactly_the_article_elements(spark, sample_dir):
+def test_the_job_returns_exactly_the_article_elements(spark, sample_dir, tmp_path):
     def article(page):
         blocks = re.split("<(?:p|h1)>", re.search("(?s)<article>(.*)</article>", page)[1])
         texts = (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
@@ -69,4 +74,5 @@ def test_the_job_returns_exactly_the_article_elements(spark, sample_dir):
 
     pages = table_rows(sample_dir, "pages", "page_id", "url", "html")
     expected = [(key, url, text := article(page), len(text)) for key, url, page in pages]
-    assert bag(queries.page_main_texts(spark, sample_dir)) == bag(expected)
+    main(["page_main_texts", sample_dir, str(tmp_path / "texts")])
+    assert bag(spark.read.parquet(str(tmp_path / "texts"))) == bag(expected)

@@ -1,6 +1,7 @@
 import itertools
 import random
 import re
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -52,15 +53,16 @@ def test_signatures_agree_as_often_as_the_sets_do():
 def test_odd_rows_chains_and_the_exact_threshold(spark):
     words = prose("chain", 140).split()
     rows = [(key, " ".join(words[start : start + 94])) for key, start in {7: 0, 3: 10, 5: 20, 1: 31}.items()]
-    rows += [(20, "Two Words"), (21, "two\twords"), (22, "two words more"), (23, "\u00c9"), (24, "\u00e9"), (25, LONG_TEXT[500:])]
-    rows += [(990, prose("no id", 60)), (None, "nameless"), (None, "nameless"), *ODD_ROWS]
+    rows += [(20, "Two Words"), (21, "two\twords"), (22, "two words more"), (23, "\u00c9"), (24, "\u00e9")]
+    rows += [(25, LONG_TEXT[500:]), (990, prose("no id", 60)), (None, "nameless"), (None, "nameless"), *ODD_ROWS]
     docs, expected = documents(spark, rows), list(groups(rows))
     assert [row[2] for row in expected[:4]] == [3, 3, 3, 1]
     assert bag(near_duplicate_groups(docs)) == bag(expected)
 
     survivors = drop_near_duplicates(docs)
     assert survivors.columns == docs.columns
-    assert bag(survivors.select("doc_id", "text")) == bag({row for row, one in zip(rows, expected, strict=True) if one[3]})
+    keepers = {row for row, result in zip(rows, expected, strict=True) if result[3]}
+    assert bag(survivors.select("doc_id", "text")) == bag(keepers)
 
 
 def test_crowded_neighbourhoods_lose_no_link(as_if_large, monkeypatch):
@@ -81,10 +83,10 @@ def test_tight_groups_and_boilerplate_need_no_tiles(spark, monkeypatch):
     sets = [(node, [*range(50), 100 + node], 51, 1, [1]) for node in range(100)]
     sets += [(node, [*range(50), *range(20 * node, 20 * node + 20)], 70, 0, [1]) for node in range(100, 200)]
     schema = "node long, shingles array<long>, n_shingles long, centrality long, neighbourhoods array<long>"
-    tiled, verify = [], similarity_links._verify
-    monkeypatch.setattr(similarity_links, "_verify", lambda tiles, percent: tiled.append(tiles) or verify(tiles, percent))
-    assert bag(similarity_links.spanning_links(spark.createDataFrame(sets, schema), 80)) == bag((99, n) for n in range(99))
-    assert tiled[0].isEmpty()
+    with mock.patch.object(similarity_links, "_verify", wraps=similarity_links._verify) as verify:
+        links = similarity_links.spanning_links(spark.createDataFrame(sets, schema), 80)
+    assert bag(links) == bag((99, node) for node in range(99))
+    assert verify.call_args.args[0].isEmpty()
 
 
 def test_an_empty_table_has_no_groups(spark):

@@ -64,7 +64,8 @@ def test_odd_rows_and_labels_are_scored_by_their_whole_text(spark):
 def test_the_sample_keeps_both_bounds(spark, monkeypatch):
     seen = []
     monkeypatch.setattr(ByteNetwork, "fit", lambda self, data, bounds, *rest: seen.append((len(bounds) - 1, len(data))))
-    docs, labels = documents(spark, [(key, "x" * 10) for key in range(50)]), labelled(spark, [(key, 1) for key in range(99)])
+    docs = documents(spark, [(key, "x" * 10) for key in range(50)])
+    labels = labelled(spark, [(key, 1) for key in range(99)])
     fit_quality_network(docs, labels, sample_rows=7)
     fit_quality_network(docs, labels, sample_bytes=35)
     assert seen == [(7, 70), (3, 30)]

@@ -40,7 +40,8 @@ def test_a_line_goes_only_from_the_host_that_repeats_it(as_if_large):
     rows += [page(number, "quiet") for number in range(200, 205)] + [page(200, "quiet")] * 3
     judged = apply_quality_rules(documents(as_if_large, rows)).select("doc_id", "clean_text", "n_removed_lines", "kept")
     assert bag(judged) == bag(
-        (key, text, 0, True) if host == "quiet" else (key, text.rpartition("\n")[0], 1, True) for key, text, host in rows
+        (key, text, 0, True) if host == "quiet" else (key, text.rpartition("\n")[0], 1, True)
+        for key, text, host in rows
     )
 
 

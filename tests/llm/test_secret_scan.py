@@ -42,9 +42,12 @@ ENCODERS = {
 
 def plain_spans(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [(match.start(), 0, "assign", match.end()) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) > 5]
-    found += [(match.start(), 1, "access", match.end()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) > 19]
-    found += [(match.start(), 2, "hex", match.end()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) > 23]
+    matches = {
+        "assign": [match for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) > 5],
+        "access": [match for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) > 19],
+        "hex": [match for match in re.finditer("[0-9a-f]+", text) if len(match[0]) > 23],
+    }
+    found = [(match.start(), rank, kind, match.end()) for rank, kind in enumerate(matches) for match in matches[kind]]
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
 
 

@@ -50,7 +50,8 @@ def test_any_text_gets_the_ids_of_the_library(public, texts):
 
 
 def test_long_runs_and_tied_merges_get_the_ids_of_the_library(public):
-    runs = [unit * count for unit in (" ", "a", "-=", "acgt", "\u65e5\u672c", "\U00013000") for count in (2, 3, 17, 33, 1500)]
+    units = " ", "a", "-=", "acgt", "\u65e5\u672c", "\U00013000"
+    runs = [unit * count for unit in units for count in (2, 3, 17, 33, 1500)]
     assert_agree(*public, [*runs, "<s> <unk> <0x41>"])
 
 

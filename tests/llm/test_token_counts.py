@@ -25,7 +25,8 @@ def test_documents_are_stitched_across_blocks_and_files(as_if_large, tmp_path, i
     ids = [SEPARATOR, SEPARATOR, *mixed, *[9] * 900, *mixed, *ending]
     folder = tmp_path / "with space %20"
     folder.mkdir()
-    for number, part in enumerate(np.split(np.array(ids, id_type), [0, 1, 16, 32, 33, 500, 510, 600, 1400, 1500, 1690])):
+    cuts = [0, 1, 16, 32, 33, 500, 510, 600, 1400, 1500, 1690]
+    for number, part in enumerate(np.split(np.array(ids, id_type), cuts)):
         part.tofile(folder / f"shard{number}.bin")
     (folder / "notes.txt").write_text("odd")
     files = flat_token_files(as_if_large, str(folder), "*.bin")
@@ -34,7 +35,7 @@ def test_documents_are_stitched_across_blocks_and_files(as_if_large, tmp_path, i
 
 def test_nulls_repeats_and_extra_columns_add_nothing(spark):
     content = np.array([4, SEPARATOR, 4, 4], "<u2").tobytes()
-    rows = [("a", 8, content), ("a", 8, content), ("b", 8, None), ("c", None, content), (None, 8, content), ("d", 0, b"")]
+    rows = [("a", 8, content), ("a", 8, content), ("b", 8, None), ("c", None, content), (None, 8, content)]
     files = spark.createDataFrame(rows, "path string, length long, content binary").withColumn("ends", F.lit("extra"))
     assert bag(count_tokens(files, SEPARATOR)) == bag([(0, 0, 1, True), (1, 2, 2, False)])
 

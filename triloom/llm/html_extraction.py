@@ -2,8 +2,9 @@
 
 A streaming parser cuts a page into lines at block elements, so that minified pages have lines too. Each line's
 ratio of text to tags is smoothed with its neighbours', and the smoothed ratios fall into a high and a low
-cluster. The elements that hold the high lines are the content regions. They are kept whole, so that headings
-and short paragraphs stay although their own ratios are low.
+cluster. The element that holds most of the high lines is the content region. It is kept whole, so that headings
+and short paragraphs stay although their own ratios are low. Links, and whatever the page itself declares to be
+furniture, count as markup rather than text: a long comment is as dense as an article.
 """
 
 import re
@@ -57,7 +58,7 @@ _FEED_CHARS = 2**16
 
 @dataclass(frozen=True)
 class Selection:
-    """``sigma`` is the smoothing width in lines; a region needs ``least_share`` of the best one's dense text."""
+    """``sigma`` is the smoothing width in lines; a part needs ``least_share`` of its rival's text to count."""
 
     sigma: float = 1.0
     least_share: float = 0.25
@@ -69,6 +70,7 @@ class _Element:
 
     tag: str
     first: int
+    name: str = ""
     last: int = 0
     unseen: bool = False
     linked: bool = False
@@ -85,6 +87,10 @@ class _Line(NamedTuple):
     tags: int
     block: _Element
 
+    def is_menu(self) -> bool:
+        """Whether the line is mostly links, and not set as prose."""
+        return 2 * self.plain_chars < len(self.text) and self.block.tag not in _HEADINGS | {"p", "blockquote", "pre"}
+
 
 class _LineParser(HTMLParser):
     """Turns parser events into lines, holding only the stack of open elements instead of a tree."""
@@ -131,7 +137,7 @@ class _LineParser(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def _push(self, tag: str, attributes: dict[str, str]) -> None:
-        parent, element = self._stack[-1], _Element(tag, len(self.lines))
+        parent, element = self._stack[-1], _Element(tag, len(self.lines), attributes.get("class", ""))
         hidden = "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style", ""))
         element.unseen = parent.unseen or tag in _UNSEEN or bool(hidden)
         element.linked = parent.linked or tag == "a" and "href" in attributes
@@ -139,7 +145,9 @@ class _LineParser(HTMLParser):
         element.container, element.around = element if tag in _CONTAINERS else parent.container, parent.container
         element.article = parent.article or (element if tag == "article" else None)
         element.main = element if "main" in (tag, attributes.get("role")) else parent.main
-        if tag in _FURNITURE_TAGS or attributes and tag not in ("html", "body") and _names_furniture(attributes):
+        is_comment = tag == "article" and parent.article and len(self.lines) > parent.article.first
+        is_named = attributes and tag not in ("html", "body") and _names_furniture(attributes)
+        if tag in _FURNITURE_TAGS or is_comment or is_named:
             self.furniture.append(element)
         self._stack.append(element)
         self._open[tag] += 1
@@ -183,21 +191,23 @@ def main_text(html: str, selection: Selection = Selection()) -> str:
     lines = parser.lines
     if not lines:
         return ""
-    wanted = ~_furniture_lines(lines, parser.furniture)
-    chars = np.array([line.plain_chars for line in lines]) * wanted
+    wanted = ~_furniture_lines(lines, parser.furniture) & ~np.array([line.is_menu() for line in lines])
+    chars = np.array([line.plain_chars for line in lines])
+    titles = np.array([line.block.tag == "h1" for line in lines])
+    for declared in np.array([(line.block.main, line.block.article) for line in lines], bool).T:
+        inside = wanted & declared
+        if (titles & inside).any() or chars @ inside > selection.least_share * (chars @ (wanted & ~declared)):
+            wanted = inside
+    chars *= wanted
     if not chars.any():
         return ""
+
     ratios = smoothed(chars / np.maximum([line.tags for line in lines], 1), selection.sigma) * (chars > 0)
-    dense = np.flatnonzero(ratios >= cluster_threshold(ratios))
-    selected = np.zeros(len(lines), bool)
-    for region in _content_regions([lines[number] for number in dense], selection.least_share):
-        selected[region.first : region.last] = True
-        if region.tag != "article":
-            # Outside an article, lines that are mostly links count as content only between other lines.
-            prose = [n for n in range(region.first, region.last) if 2 * chars[n] >= len(lines[n].text)]
-            selected[region.first : min(prose, default=region.last)] = False
-            selected[max(prose, default=region.last) + 1 : region.last] = False
-    return "\n".join(lines[number].text for number in np.flatnonzero(selected & wanted))
+    dense = [lines[number] for number in np.flatnonzero(ratios >= cluster_threshold(ratios))]
+    first, last = _content_region(lines, dense, titles & wanted, selection.least_share)
+    while first and (not wanted[first - 1] or lines[first - 1].block.tag in _HEADINGS) and not titles[first]:
+        first -= 1
+    return "\n".join(lines[number].text for number in range(first, last) if wanted[number])
 
 
 def smoothed(ratios: np.ndarray, sigma: float) -> np.ndarray:
@@ -241,13 +251,23 @@ def _furniture_lines(lines: list[_Line], furniture: list[_Element]) -> np.ndarra
     return marked
 
 
-def _content_regions(dense: list[_Line], least_share: float) -> list[_Element]:
-    """The elements that hold most of the dense text. Those that a page declares as its content come first."""
+def _content_region(lines: list[_Line], dense: list[_Line], titles: np.ndarray, least_share: float) -> tuple[int, int]:
+    """The lines of the element with the title or else the most dense text, and of its siblings of the same kind."""
     weights = Counter()
     for line in dense:
-        block = line.block
-        alone = block.container.last - block.container.first == 1 and block.container is block
-        weights[block.article or block.main or (block.around if alone else block.container)] += line.plain_chars
-    least = least_share * max(weights.values())
-    regions = [region for region, weight in weights.items() if weight >= least]
-    return [region for region in regions if region.article] or [region for region in regions if region.main] or regions
+        weights[_holder(line.block)] += line.plain_chars
+    titles_before = bounds_of(titles)
+    best = max(weights, key=lambda one: (titles_before[one.last] > titles_before[one.first], weights[one]))
+
+    def continues(other: _Element) -> bool:
+        alike = (other.tag, other.name, other.around) == (best.tag, best.name, best.around) and best.tag != "article"
+        return alike and (bool(best.name) or best.tag == "section" or weights[other] >= least_share * weights[best])
+
+    parts = [best, *filter(continues, (_holder(line.block) for line in lines))]
+    return min(part.first for part in parts), max(part.last for part in parts)
+
+
+def _holder(block: _Element) -> _Element:
+    """The element whose text a block is part of. A division of one line stands for a paragraph."""
+    is_paragraph = block.container is block and block.last - block.first == 1
+    return block.article or (block.around if is_paragraph else block.container)
