@@ -1,3 +1,3 @@
-"""Hospital reporting, nearest-neighbour search and test-sweep analysis on Apache Spark."""
+"""Hospital reporting, nearest-neighbour search, test-sweep analysis and corpus preparation on Apache Spark."""
 
 __version__ = "0.1.0"
