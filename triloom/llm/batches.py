@@ -3,6 +3,8 @@
 A *ragged* array is a flat array with ``bounds``: item ``i`` is ``flat[bounds[i]:bounds[i + 1]]``.
 """
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -32,6 +34,7 @@ def sized_batches(batches: Iterable[pa.RecordBatch], limit: int, column: str = "
     """Regroup rows, in order, into batches that end with the text that brings them to ``limit`` bytes."""
     held, room = [], limit
     for batch in batches:
+        _return_freed_memory()
         bounds = bounds_of(pc.binary_length(batch[column]).fill_null(0).to_numpy() + np.int64(_ROW_BYTES))
         first = 0
         while first < len(batch):
@@ -44,6 +47,14 @@ def sized_batches(batches: Iterable[pa.RecordBatch], limit: int, column: str = "
                 held, room = [], limit
     if held:
         yield pa.concat_batches(held)
+    _return_freed_memory()
+
+
+def _return_freed_memory() -> None:
+    """Spark reuses its Python workers, and both allocators would keep the peak of every job that one has run."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:

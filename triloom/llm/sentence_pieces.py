@@ -19,7 +19,11 @@ from triloom.llm.piece_model import Kind, PieceModel
 from triloom.llm.piece_normaliser import Normaliser
 from triloom.llm.piece_transducer import PieceTransducer
 from triloom.llm.staging import once_per_worker
-from triloom.llm.wordwise import BATCH_BYTES, WordwiseEncoder
+from triloom.llm.wordwise import WordwiseEncoder
+
+# Searching a word costs little, so a small memory and small batches do.
+CACHE_BYTES = 12 * 2**20
+BATCH_BYTES = 2 * 2**20
 
 _STRAY_BYTES = re.compile("[\udc80-\udcff]")
 
@@ -33,7 +37,7 @@ class PieceCodec:
         joined = {pair for piece in normal for pair in itertools.pairwise(piece.encode())}
         cuts = {bytes([byte]): bytes(left for left in range(256) if (left, byte) not in joined) for byte in b" \n.,"}
         self._normalise = Normaliser(model)
-        self._segment = WordwiseEncoder(PieceTransducer(model), cuts)
+        self._segment = WordwiseEncoder(PieceTransducer(model), cuts, CACHE_BYTES)
         self._unknown = model.kinds.index(Kind.UNKNOWN)
 
         surfaces = {number: piece.encode() for piece, number in normal.items()}

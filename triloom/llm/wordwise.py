@@ -22,7 +22,7 @@ BATCH_BYTES = 4 * 2**20
 Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 _ID_BYTES = 4
-_NEW_BYTES_PER_STEP = 2**18
+_NEW_BYTES_PER_STEP = 2**17
 # The last bytes of the white space characters beyond ASCII, in UTF-8.
 _WIDE_SPACE_ENDS = bytes([*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
 _WORD_ENDS = bytes(range(256)).translate(None, arrays.WHITE_SPACE + _WIDE_SPACE_ENDS)
