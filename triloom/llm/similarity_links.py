@@ -27,6 +27,8 @@ from triloom.sources.storage import store
 
 BLOCK_SHINGLES = 2**19
 BLOCK_SETS = 2**10
+# Blocks shrink as far as this while a tile would hold more than an average task's share of all sets.
+SMALLEST_BLOCK_SETS = 2**6
 
 _MATRIX_CELLS = 2**22
 
@@ -38,13 +40,17 @@ def spanning_links(sets: DataFrame, percent: int) -> DataFrame:
     ``neighbourhoods``. Two sets are linked if their intersection is at least ``percent`` of their union.
     """
     members = _by_neighbourhood(sets)
-    crowded = store(members.groupBy("neighbourhood").agg(_blocks(F.lit(True)).alias("n")).where("n > 1"), "crowded")
+    share = members.count() // shuffle_partitions(sets.sparkSession)
+    block_sets = min(BLOCK_SETS, max(SMALLEST_BLOCK_SETS, share // 2))
+    sizes = members.groupBy("neighbourhood").agg(_blocks(F.lit(True), block_sets).alias("blocks"))
+    crowded = store(sizes.where("blocks > 1"), "crowded")
     if crowded.isEmpty():
         return _verify(_single_tiles(members), percent)
 
     crowded = broadcast_if_small(crowded)
     settled = _settle(_without_loners(sets, crowded, percent), percent)
-    tiles = _single_tiles(members.join(crowded, "neighbourhood", "anti")).unionByName(_block_tiles(settled))
+    uncrowded = members.join(crowded, "neighbourhood", "anti")
+    tiles = _single_tiles(uncrowded).unionByName(_block_tiles(settled, block_sets))
     stars = settled.where(F.col("settled") & (F.col("node") != F.col("anchor"))).select("anchor", "node")
     return _verify(tiles, percent).union(stars)
 
@@ -57,9 +63,9 @@ def _by_neighbourhood(sets: DataFrame) -> DataFrame:
     return sets.withColumn("neighbourhood", F.explode("neighbourhoods")).drop("neighbourhoods")
 
 
-def _blocks(chosen: Column) -> Column:
+def _blocks(chosen: Column, block_sets: int) -> Column:
     """The number of blocks that a group's chosen sets fill."""
-    filled = F.greatest(F.least(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1.0)), F.lit(1 / BLOCK_SETS))
+    filled = F.greatest(F.least(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1.0)), F.lit(1 / block_sets))
     return F.ceil(F.sum(F.when(chosen, filled).otherwise(0.0)))
 
 
@@ -88,11 +94,11 @@ def _single_tiles(members: DataFrame) -> DataFrame:
     return members.select("neighbourhood", zero.alias("block"), zero.alias("partner"), "node", "shingles")
 
 
-def _block_tiles(members: DataFrame) -> DataFrame:
+def _block_tiles(members: DataFrame, block_sets: int) -> DataFrame:
     """Send each set to its block's tiles. Open blocks come first and meet all blocks; settled ones meet only those."""
     settled, n_open, n_settled = F.col("settled"), F.col("open_blocks"), F.col("settled_blocks")
     counts = members.groupBy("neighbourhood").agg(
-        _blocks(~settled).alias("open_blocks"), _blocks(settled).alias("settled_blocks")
+        _blocks(~settled, block_sets).alias("open_blocks"), _blocks(settled, block_sets).alias("settled_blocks")
     )
     luck = F.xxhash64("node")
     block = F.when(settled, n_open + F.pmod(luck, n_settled)).otherwise(F.pmod(luck, n_open))
