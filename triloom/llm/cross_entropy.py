@@ -88,19 +88,21 @@ def cross_entropy_difference(
 
 
 def _tokenize(batches: Iterator[pa.RecordBatch], segment_bytes: int) -> Iterator[pa.RecordBatch]:
-    """One row per segment. Code 0 is the boundary, whose hash is that of the empty word."""
+    """One row per segment. The boundary is the empty word."""
     for number, batch in enumerate(arrays.sized_batches(batches, segment_bytes)):
         words = arrays.split_words(batch["text"])
         codes = np.insert(words.codes + np.int64(1), words.bounds[1:], 0)
         lengths, in_target = np.diff(words.bounds) + 1, batch["in_target"].cast(pa.int64()).to_numpy()
         hashes = arrays.hash_words(pa.concat_arrays([pa.array([b""]), words.distinct]))
+        # Frequent words get small codes, and words of like frequency ascending hashes; both compress better.
+        order = np.lexsort([hashes, -np.log2(np.bincount(codes)).astype(np.int8)])
         yield pa.record_batch(
             {
                 "segment": [segment_id(number)],
                 "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
                 "documents": [arrays.pack_columns(lengths, in_target)],
-                "words": [arrays.pack_columns(hashes)],
-                "codes": [arrays.pack_columns(codes)],
+                "words": [arrays.pack_columns(np.diff(hashes[order], prepend=np.uint64(0)))],
+                "codes": [arrays.pack_columns(np.argsort(order)[codes])],
                 "target": [int(lengths @ in_target)],
                 "tokens": [len(codes)],
             }
@@ -180,7 +182,7 @@ class _Segment:
         self._doc_ids = pa.array(stored["doc_ids"], pa.int64())
         self._lengths, self._in_target = arrays.unpack_columns(stored["documents"])
         (words,), (codes,) = arrays.unpack_columns(stored["words"]), arrays.unpack_columns(stored["codes"])
-        self._hashes = words.view(np.uint64)[codes]
+        self._hashes = np.cumsum(words.view(np.uint64))[codes]
         self._bounds = arrays.bounds_of(self._lengths)
         self._doc = arrays.owners(self._bounds)
         # A text's closing boundary also stands before its first word.
