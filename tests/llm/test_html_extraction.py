@@ -66,12 +66,21 @@ def test_odd_pages_each_get_a_text(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
-def test_the_job_returns_exactly_the_article_elements(spark, sample_dir, tmp_path):
-    def article(page):
-        blocks = re.split("<(?:p|h1)>", re.search("(?s)<article>(.*)</article>", page)[1])
-        texts = (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
-        return "\n".join(filter(None, texts))
+def article(page):
+    blocks = re.split("<(?:p|h1)>", re.search("(?s)<article>(.*)</article>", page)[1])
+    texts = (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
+    return "\n".join(filter(None, texts))
+
+
+def test_ratios_alone_find_the_article_when_a_page_declares_nothing(sample_dir):
+    def anonymous(page):
+        return re.sub("<(/?)(?:article|nav|footer|div)[^>]*>", r"<\1div>", page).replace("h1>", "p>")
 
+    pages = [page for (page,) in table_rows(sample_dir, "pages", "html")]
+    assert np.mean([main_text(anonymous(page)) == article(page) for page in pages]) > 0.9
+
+
+def test_the_job_returns_exactly_the_article_elements(spark, sample_dir, tmp_path):
     pages = table_rows(sample_dir, "pages", "page_id", "url", "html")
     expected = [(key, url, text := article(page), len(text)) for key, url, page in pages]
     main(["page_main_texts", sample_dir, str(tmp_path / "texts")])
