@@ -106,7 +106,7 @@ class ContextMixture:
         return self._by_place.take((rest / unit).astype(np.int64), mode="clip")
 
     def learn(self, last: np.ndarray, pairs: np.ndarray, situations: np.ndarray, symbols: np.ndarray) -> None:
-        """Adapt all three orders and their weights to the symbols coded since the last call."""
+        """Adapt all three orders and their weights to symbols coded since the last call."""
         self._counts += np.bincount(symbols, minlength=len(self._counts))
         narrow = symbols.astype(np.int32)
         first, second = self._orders[0].learn(last, narrow), self._orders[1].learn(pairs, narrow)

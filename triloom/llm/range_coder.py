@@ -9,6 +9,7 @@ holds as varints each lane's count of words and the gaps between the distinct id
 
 import struct
 import zlib
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,7 @@ _HEADER_BYTES = struct.calcsize(_HEADER)
 _WORD_BITS = 32
 _KEPT_BITS = 30
 _MOST_STEPS_UNLEARNT = 64
+_MOST_STEPS_LEARNT = 16
 
 
 class CorruptBlock(ValueError):
@@ -103,20 +105,20 @@ def _shape(count: int) -> tuple[int, int]:
 def _predictions(model: ContextMixture, symbols: np.ndarray) -> Iterator[tuple]:
     """Yield each step with its prediction; ``symbols[step]`` must be filled before the next is asked for.
 
-    The model learns after every step at first, and then ever more rarely as it settles.
+    The model learns after every step at first, and then ever more rarely, from the latest steps, as it settles.
     """
     first = 2
     while first < len(symbols):
         end = min(first + min(first // 2, _MOST_STEPS_UNLEARNT), len(symbols))
-        pairs, situations = [], []
+        pairs, situations = deque(maxlen=_MOST_STEPS_LEARNT), deque(maxlen=_MOST_STEPS_LEARNT)
         for step in range(first, end):
             pairs.append(model.pair_contexts(symbols[step - 2], symbols[step - 1]))
             prediction = model.predict(symbols[step - 1], pairs[-1])
             situations.append(prediction.situation)
             yield step, prediction
         if end < len(symbols):
-            seen = symbols[first - 1 : end - 1].ravel(), np.concatenate(pairs), np.concatenate(situations)
-            model.learn(*seen, symbols[first:end].ravel())
+            recent = symbols[end - len(pairs) - 1 : end]
+            model.learn(recent[:-1].ravel(), np.concatenate(pairs), np.concatenate(situations), recent[1:].ravel())
         first = end
 
 
