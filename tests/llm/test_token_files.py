@@ -17,7 +17,7 @@ from triloom.llm.range_coder import BLOCK_IDS, CorruptBlock, decode_block, encod
 from triloom.llm.token_files import read_token_files, write_token_files
 from triloom.llm.wordwise import WordwiseEncoder, load_encoder, tokenizer_path
 
-FRAGMENTS = [*" \n\t\r.,'s~aB1\u03a3\u00e9\u0301\u00a0\u2003\x85\x1c\x00", "<|endoftext|>", "the", " ~"]
+FRAGMENTS = [*" \n\t\r.,'s~aB1\u03a3\u00e9\u0301\u00a0\u2003\x85\x1c\x00", "<|endoftext|>", "the", "!", "\u0130"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])

@@ -13,7 +13,6 @@ from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 
 from triloom.llm.batches import bounds_of, from_varints, to_varints
 from triloom.llm.context_mixture import LEAST_REST, PROBABILITY_BITS, ContextMixture
@@ -38,11 +37,9 @@ def encode_block(ids: np.ndarray) -> bytes:
     """Code from 1 to `BLOCK_IDS` ids, each below 2**32."""
     ids = ids.astype("<u4")
     steps, lanes = _shape(len(ids))
-    coded = pa.array(ids).dictionary_encode()
-    alphabet, ranks = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+    alphabet, ranked = _rank(ids)
     # Two rows of zeros are the context of every lane's first symbols; the last lane is padded likewise.
     symbols = np.zeros((2 + steps, lanes), np.int64)
-    ranked = ranks.astype(np.int32).take(coded.indices.to_numpy())
     symbols[2:] = np.pad(ranked, (0, steps * lanes - len(ids))).reshape(lanes, steps).T
 
     model = ContextMixture(len(alphabet))
@@ -96,6 +93,15 @@ def decode_block(block: bytes) -> np.ndarray:
     return ids
 
 
+def _rank(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids, ascending, and each id's place among them. Any real vocabulary is ranked without sorting."""
+    if ids.max() >= BLOCK_IDS:
+        return np.unique(ids, return_inverse=True)
+    present = np.zeros(ids.max() + 1, bool)
+    present[ids] = True
+    return np.flatnonzero(present), (np.cumsum(present, dtype=np.int32) - 1)[ids]
+
+
 def _shape(count: int) -> tuple[int, int]:
     """Steps and lanes. The count of lanes is odd, as a power of two would make transposing thrash the cache."""
     lanes = count // LANE_IDS | 1

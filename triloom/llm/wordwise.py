@@ -3,7 +3,6 @@
 import os
 import string
 from collections.abc import Callable, Mapping
-from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -25,12 +24,9 @@ _ID_BYTES = 4
 _NEW_BYTES_PER_STEP = 2**17
 # The last bytes of the white space characters beyond ASCII, in UTF-8.
 _WIDE_SPACE_ENDS = bytes([*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
-_WORD_ENDS = bytes(range(256)).translate(None, arrays.WHITE_SPACE + _WIDE_SPACE_ENDS)
-_PRE_TOKEN_CUTS = {arrays.WHITE_SPACE: _WORD_ENDS, b".,": string.ascii_letters.encode()}
-# A call into the library costs as much as a word, so words are sent in groups, parted by this rare one.
-_DIVIDER = " ~"
-_WORDS_PER_CALL = 64
-_PROBE = " It's 12 345,  two\tWords.\nNext:\n\n  (x)\r\n\u00e9 \u00a0 \u03a3\u0391\u03a3 e \u0301 <s> end "
+# Latin and Cyrillic letters, which are normalised each by itself. The dotted capital I is not.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x130), *range(0x400, 0x460)])))
+_PROBE = " It's 12 345,  two\tWords.\nNext:\n\n  (x)\r\n\u00e9\u00a0 \u2003\u03a3\u0391\u03a3 e \u0301 a!b?c;d#e "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -117,30 +113,33 @@ def load_encoder(definition: str, special_as_text: bool = False) -> Encode:
         ids = [np.array(ids_of(text), np.int32) for text in texts.cast(pa.string()).fill_null("").to_pylist()]
         return np.concatenate([np.empty(0, np.int32), *ids]), arrays.bounds_of([len(one) for one in ids])
 
-    wordwise = WordwiseEncoder(partial(_encode_in_groups, ids_of=ids_of), _PRE_TOKEN_CUTS)
-    probe = pa.array([_PROBE])
-    return wordwise if len(ids_of(_DIVIDER)) == 1 and np.array_equal(wordwise(probe)[0], encode(probe)[0]) else encode
-
-
-def _encode_in_groups(words: pa.Array, ids_of: Callable[[str], list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    """Words go singly if they would fuse with the divider, or if one in their group holds it."""
-    data, bounds = arrays.ragged_bytes(words)
-    apart = arrays.is_among(data[bounds[:-1]], arrays.WHITE_SPACE) & arrays.is_among(data[bounds[1:] - 1], _WORD_ENDS)
-    order = np.argsort(~apart, kind="stable")
-    texts, grouped = words.take(order).cast(pa.string()).to_numpy(zero_copy_only=False).tolist(), int(apart.sum())
-    divider, parts = ids_of(_DIVIDER)[0], []
-
-    def singly(some: list[str]) -> np.ndarray:
-        return np.array([number for text in some for number in (*ids_of(text), -1)], np.int32)
-
-    for first in range(0, grouped, _WORDS_PER_CALL):
-        group = texts[first : min(first + _WORDS_PER_CALL, grouped)]
-        ids = np.array(ids_of(_DIVIDER.join(group) + _DIVIDER), np.int32)
-        ends = ids == divider
-        ids[ends] = -1
-        parts.append(ids if np.count_nonzero(ends) == len(group) else singly(group))
-    ids = np.concatenate([*parts, singly(texts[grouped:])])
-    ends, lengths = np.empty((2, len(words)), np.int64)
-    ends[order] = np.flatnonzero(ids < 0)
-    lengths[order] = np.diff(ends[order], prepend=-1) - 1
-    return ids[arrays.ranges(ends - lengths, lengths)], arrays.bounds_of(lengths)
+    drops_space = not ids_of(" \n\u00a0")
+    plain_word = ("^[ \n]*" if drops_space else "^ ?") + f"[{_PLAIN_LETTERS}]+$"
+    spellings, tokenize = _spellings(tokenizer), tokenizer.model.tokenize
+
+    def encode_words(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """A word of plain letters is one pre-token, so it goes straight to the model, which is thrice as fast."""
+        texts, ids, bounds = words.cast(pa.string()), [], [0]
+        are_plain = pc.match_substring_regex(texts, plain_word)
+        for text, is_plain in zip(*(np.asarray(column).tolist() for column in (texts, are_plain)), strict=True):
+            ids += [token.id for token in tokenize(text.translate(spellings))] if is_plain else ids_of(text)
+            bounds.append(len(ids))
+        return np.array(ids, np.int32), np.array(bounds)
+
+    word_ends = bytes(range(256)).translate(None, arrays.WHITE_SPACE + (b"" if drops_space else _WIDE_SPACE_ENDS))
+    cuts = {arrays.WHITE_SPACE: word_ends, b".,;:!?#$%&*": string.ascii_letters.encode()}
+    wordwise = WordwiseEncoder(encode_words, cuts)
+    added = [f"a {token.content} b" for token in tokenizer.get_added_tokens_decoder().values()]
+    probe = pa.array([_PROBE, _PLAIN_LETTERS, *added])
+    return wordwise if np.array_equal(wordwise(probe)[0], encode(probe)[0]) else encode
+
+
+def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the model is shown for each plain letter and for white space."""
+
+    def spelt(text: str) -> str:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        parts = tokenizer.pre_tokenizer.pre_tokenize_str(text) if tokenizer.pre_tokenizer else [(text, None)]
+        return "".join(part for part, _ in parts)
+
+    return {ord(character): spelt(character) for character in f" \n{_PLAIN_LETTERS}"}
