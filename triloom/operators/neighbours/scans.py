@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -22,6 +22,8 @@ FEW_BYTES = 64 * 2**20
 # Every scan task sends k candidates per query, so this bounds what one query's merge receives.
 MOST_SCAN_TASKS = 16_384
 
+_EARLY_WORKERS = 4
+
 
 class Scan(NamedTuple):
     """A search's ``neighbours``, the values that were set ``aside``, and each set's ``point_count``."""
@@ -31,6 +33,12 @@ class Scan(NamedTuple):
     sizes: DataFrame
 
 
+def start_workers(spark: SparkSession) -> None:
+    """Have some Python workers start and load Arrow, which takes seconds that a job can spend on other steps."""
+    rows = spark.range(0, _EARLY_WORKERS, numPartitions=_EARLY_WORKERS)
+    rows.mapInArrow(lambda batches: (pa.record_batch(batch.to_pydict()) for batch in batches), rows.schema).count()
+
+
 def collect_if_few(rows: DataFrame) -> pa.Table | None:
     """All the rows if they are within the limits of a broadcast, else None."""
     table = rows.limit(FEW_ROWS + 1).toArrow()

@@ -1,13 +1,13 @@
 """Inspecting and applying a delivery: CSV files of the hospital tables, held as one row per line."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triloom.functions.csv_fields import fields_by_position, plain_field_count, quoted_fields, unquote
 from triloom.functions.numbers import finite, parse_decimal
 from triloom.functions.text import BYTE_ORDER_MARK, drop_byte_order_mark, drop_carriage_return
 from triloom.operators.filters import where_computed
-from triloom.operators.joins import lookup
+from triloom.operators.joins import fits_broadcast, lookup
 from triloom.operators.merge import latest_per_key, upsert, with_origin
 from triloom.operators.ordering import number_rows
 from triloom.operators.ranking import top_k_per_group
@@ -54,10 +54,12 @@ def summarize_encounter_export(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _ranked_classes(encounters: DataFrame) -> DataFrame:
-    """A shifted column can make a class of every line, so the classes are not assumed to be few."""
+    """A shifted column can make a class of every line, so one task ranks the classes only if they measure few."""
     classes = checkpoint(class_summary(encounters))
-    ranked = number_rows(classes, [F.desc("encounter_count"), "encounterclass"])
-    return ranked.select(*classes.columns, ranked.place.cast("int"))
+    order = [F.desc("encounter_count"), "encounterclass"]
+    if fits_broadcast(classes):
+        return classes.coalesce(1).withColumn("place", F.row_number().over(Window.orderBy(*order)))
+    return number_rows(classes, order).select(*classes.columns, F.col("place").cast("int"))
 
 
 def audit_files(delivery: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from triloom.functions.text import BYTE_ORDER_MARK
 from triloom.operators.neighbours import majority_vote, search_parsed
-from triloom.operators.neighbours.scans import Scan
+from triloom.operators.neighbours.scans import Scan, start_workers
 from triloom.plans.points.common import DIMENSIONS
 from triloom.plans.points.text_format import bad, first_line_queries, good, parse_training_lines
 from triloom.session import side_by_side
@@ -39,9 +39,13 @@ def classify_files(
     distance the later line wins, taking the files in order of their paths.
     """
     _require_paths(spark, input_path, output_path, parameter_path)
-    queries = _read_queries(spark, parameter_path, dimensions)
-    scan = _search_files(queries, input_path, dimensions)
-    rejects = bad(queries).union(scan.aside.select("aside.*"))
+
+    def search() -> tuple[Scan, DataFrame]:
+        queries = _read_queries(spark, parameter_path, dimensions)
+        scan = _search_files(queries, input_path, dimensions)
+        return scan, bad(queries).union(scan.aside.select("aside.*"))
+
+    (scan, rejects), _ = side_by_side(spark, search, lambda: start_workers(spark))
     if strict:
         _refuse(rejects)
 
