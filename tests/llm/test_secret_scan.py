@@ -4,10 +4,14 @@ import base64
 import bz2
 import gzip
 import hashlib
+import io
 import itertools
+import json
 import lzma
 import re
+import zipfile
 import zlib
+from urllib.parse import quote_plus
 
 import pytest
 import zstandard
@@ -32,6 +36,7 @@ ENCODERS = {
     "base64": base64_of(bytes),
     "gzip": base64_of(gzip.compress),
     "zlib": base64_of(zlib.compress),
+    "bare deflate": base64_of(lambda data: zlib.compress(data, wbits=-zlib.MAX_WBITS)),
     "bzip2": base64_of(bz2.compress),
     "xz": base64_of(lzma.compress),
     "zstd": base64_of(zstandard.compress),
@@ -90,6 +95,48 @@ def test_disguised_and_wrapped_secrets_are_found():
     assert scan_text("to\u200bken\uff1dabcdef") == [("assign", 0, 13, ["unicode"])]
 
 
+@pytest.mark.parametrize(
+    "text, covered",
+    [
+        ("q=" + quote_plus('my token = "made-up" here'), "token+%3D+%22made-up"),
+        ("q=token%3Dmade+up&x", "token%3Dmade+up"),
+        (json.dumps(json.dumps({"token": "made-up"})), r"token\": \"made-up"),
+        (json.dumps(json.dumps(json.dumps({"token": "made-up"}))), r"token\\\": \\\"made-up"),
+        (json.dumps("a \U0001d42doken=made-up b"), r"\ud835\udc2doken=made-up"),
+    ],
+)
+def test_forms_and_nested_json_are_decoded(text, covered):
+    assert [text[start:end] for _, start, end, _ in scan_text(text)] == [covered]
+
+
+@pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2])
+def test_every_member_of_an_archive_is_scanned(method):
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as archive:
+        for name, content in {"notes": "nothing", "settings": SECRET, "keys": ACCESS_KEY}.items():
+            archive.writestr(zipfile.ZipInfo(name), f"{'padding ' * 9}{content}\n", method)
+    assert [finding.kind for finding in scan_text(base64.b64encode(packed.getvalue()).decode())] == ["assign", "access"]
+
+
+def test_a_stream_behind_a_binary_header_is_inflated():
+    framed = base64_of(lambda data: bytes(range(6)) + gzip.compress(data))(SECRET)
+    assert scan_text(framed) == [("assign", 8, len(framed), ["base64", "gzip"])]
+
+
+def test_deep_escapes_in_a_long_line_leave_the_rest_of_it_alone():
+    hidden = f"token {' ' * 500}&{'amp;' * 200}#61; made-up"
+    text = f"{LONG_TEXT} {hidden} {LONG_TEXT}"
+    assert [(kind, text[start:end]) for kind, start, end, _ in scan_text(text)] == [("assign", hidden)]
+
+
+@pytest.mark.parametrize("words", range(0, 40, 3))
+@pytest.mark.parametrize("space", " \n")
+def test_escaped_secrets_are_found_at_any_distance_from_each_other(words, space):
+    hidden = "token %3D made-up"
+    text = f"{'word ' * words}{hidden}{space}" * 3
+    assert [text[start:end] for _, start, end, _ in scan_text(text)] == [hidden] * 3
+
+
 def test_a_cycle_of_layers_ends(monkeypatch):
     def mirror(layer, most_bytes):
         yield Layer(layer.text[::-1], "mirror", layer, lambda start, end: (len(SECRET) - end, len(SECRET) - start))

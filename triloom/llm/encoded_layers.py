@@ -7,8 +7,10 @@ compressed stream can be recognized whether base64 or percent signs carried it.
 import base64
 import bz2
 import html
+import json
 import lzma
 import re
+import struct
 import unicodedata
 import zlib
 from array import array
@@ -16,32 +18,45 @@ from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import zstandard
 
 Span = tuple[int, int]
 
+# Escapes are decoded together with this many words on either side, since a secret may be escaped only in part.
+CONTEXT_WORDS = 16
+
+_WORDS_AFTER = re.compile(rf"([^ \n]*)(?: +[^ \n]*){{0,{CONTEXT_WORDS}}}")
 _PERCENT = re.compile(r"%(?:[0-7][0-9a-f]|[89a-f][0-9a-f](?:%[89a-f][0-9a-f])*)", re.I | re.A)
+# In a web form a plus sign is a space, while elsewhere in a URL it is itself. Both readings are tried.
+_FORM = re.compile(rf"\+|{_PERCENT.pattern}", _PERCENT.flags)
 # Soft hyphens and zero-width marks, then full-width and mathematical forms of ASCII.
 _INVISIBLE = "\u00ad\u200b-\u200f\u2060\ufeff"
 _DISGUISED = _INVISIBLE + "\uff01-\uff5e\U0001d400-\U0001d7ff"
 _UNICODE = re.compile(
-    r"[\\%]u[0-9a-fA-F]{4}|\\U[0-9a-fA-F]{8}|\\u\{[0-9a-fA-F]{1,6}\}|\\x[0-9a-fA-F]{2}"
+    r"""\\["'\\/nr]|\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}"""
+    r"|[\\%]u[0-9a-fA-F]{4}|\\U[0-9a-fA-F]{8}|\\u\{[0-9a-fA-F]{1,6}\}|\\x[0-9a-fA-F]{2}"
     rf"|&#[0-9]{{1,7}};|&#[xX][0-9a-fA-F]{{1,6}};|&[a-z]{{2,8}};|[{_DISGUISED}]"
 )
 # Sixteen characters carry twelve bytes, the length of the shortest secret. Long runs may be wrapped as in mail.
 _BASE64 = re.compile(r"(?:[A-Za-z0-9+/]{60,}\r?\n)+[A-Za-z0-9+/]+={0,2}|[A-Za-z0-9+/_-]{16,}={0,2}")
 _READABLE = re.compile(r"[\t\n\r\x20-\x7e]{12}")
+_PROBE_BYTES = 4096
 _UTF16 = re.compile(r"(?:[\t\n\r\x20-\x7e]\x00){11,}[\x20-\x7e]?")
-# The first bytes of gzip, zlib, bzip2, xz and Zstandard streams.
+# The first bytes of gzip, zlib, bzip2, xz and Zstandard streams, and the header of a deflated ZIP member.
 _MAGIC = re.compile(
     rb"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\x78[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9])|(?P<xz>\xfd7zXZ\x00)"
-    rb"|(?P<zstd>\x28\xb5\x2f\xfd)"
+    rb"|(?P<zstd>\x28\xb5\x2f\xfd)|(?P<zip>PK\x03\x04.{4}\x08\x00.{20})",
+    re.S,
 )
+# A ZIP member's header ends with the lengths of the name and the extra field that follow it.
+_ZIP_HEADER = "<26xHH"
 _INFLATERS = {
     "gzip": lambda: zlib.decompressobj(zlib.MAX_WBITS + 16),
     "zlib": zlib.decompressobj,
+    "deflate": lambda: zlib.decompressobj(-zlib.MAX_WBITS),
     "bzip2": bz2.BZ2Decompressor,
     "xz": lambda: lzma.LZMADecompressor(memlimit=2**27),
     "zstd": lambda: zstandard.ZstdDecompressor().decompressobj(),
@@ -79,8 +94,12 @@ class Layer:
 
 def unwrap(layer: Layer, most_bytes: int) -> Iterator[Layer]:
     """The layers directly below one. Inflation stops after ``most_bytes``."""
-    yield from _unescape(layer, "url", _PERCENT, lambda escape: _as_text(bytes.fromhex(escape.replace("%", ""))))
-    yield from _unescape(layer, "unicode", _UNICODE, _plain_character)
+    for stretch in _escaped_stretches(layer.text, _PERCENT):
+        yield _unescape(layer, stretch, "url", _PERCENT, _unquoted)
+        if layer.text.find("+", *stretch) >= 0:
+            yield _unescape(layer, stretch, "form", _FORM, _unquoted)
+    for stretch in _escaped_stretches(layer.text, _UNICODE):
+        yield _unescape(layer, stretch, "unicode", _UNICODE, _plain_character)
     yield from _narrow_utf16(layer)
     yield from _decode_base64(layer)
     yield from _inflate(layer, most_bytes)
@@ -95,32 +114,53 @@ def _as_text(data: bytes | memoryview) -> str:
     return str(data, "utf-8", "surrogateescape")
 
 
+def _unquoted(escape: str) -> str:
+    return " " if escape == "+" else _as_text(bytes.fromhex(escape.replace("%", "")))
+
+
 def _plain_character(escape: str) -> str:
     if len(escape) == 1:
         return "" if unicodedata.category(escape) == "Cf" else unicodedata.normalize("NFKC", escape)
     if escape[0] == "&":
         return html.unescape(escape)
+    if len(escape) == 2:
+        return {"n": "\n", "r": "\r"}.get(escape[1], escape[1])
+    if escape.count("\\u") == 2:
+        return _plain_character(json.loads(f'"{escape}"'))
     code = int(escape[2:].strip("{}"), 16)
     if escape[1] == "x":
         return _as_text(bytes([code]))
     return "\ufffd" if code > 0x10FFFF or 0xD800 <= code <= 0xDFFF else chr(code)
 
 
-def _unescape(layer: Layer, encoding: str, escapes: re.Pattern, decode: Callable[[str], str]) -> Iterator[Layer]:
-    """Decode each line that has escapes as a whole, since a secret may be escaped only in part."""
-    text, line_end = layer.text, 0
-    while first := escapes.search(text, line_end):
-        done = text.rfind("\n", 0, first.start()) + 1
-        line_end = text.find("\n", first.end())
-        line_end = len(text) if line_end < 0 else line_end
-        pieces, inner, outer = [], array("q", [0]), array("q", [done])
-        for escape in escapes.finditer(text, done, line_end):
-            for piece, end in ((text[done : escape.start()], escape.start()), (decode(escape[0]), escape.end())):
-                pieces.append(piece)
-                inner.append(inner[-1] + len(piece))
-                outer.append(end)
-            done = escape.end()
-        yield Layer("".join(pieces) + text[done:line_end], encoding, layer, partial(_through_escapes, inner, outer))
+def _escaped_stretches(text: str, escapes: re.Pattern) -> Iterator[Span]:
+    """The words that have escapes, each with its context on its line; stretches that touch are one."""
+    start = end = done = 0
+    while escape := escapes.search(text, done):
+        first = max(done, text.rfind("\n", done, escape.start()) + 1)
+        before = text[first : escape.end()].rsplit(None, CONTEXT_WORDS + 1)
+        if len(before) > CONTEXT_WORDS + 1:
+            first += len(before[0])
+        if first > end:
+            if end:
+                yield start, end
+            start = first
+        after = _WORDS_AFTER.match(text, escape.end())
+        done, end = after.end(1), after.end()
+    if end:
+        yield start, end
+
+
+def _unescape(layer: Layer, stretch: Span, encoding: str, escapes: re.Pattern, decode: Callable[[str], str]) -> Layer:
+    text, (done, stop) = layer.text, stretch
+    pieces, inner, outer = [], array("q", [0]), array("q", [done])
+    for escape in escapes.finditer(text, done, stop):
+        for piece, end in ((text[done : escape.start()], escape.start()), (decode(escape[0]), escape.end())):
+            pieces.append(piece)
+            inner.append(inner[-1] + len(piece))
+            outer.append(end)
+        done = escape.end()
+    return Layer("".join(pieces) + text[done:stop], encoding, layer, partial(_through_escapes, inner, outer))
 
 
 def _through_escapes(inner: array, outer: array, start: int, end: int) -> Span:
@@ -150,7 +190,8 @@ def _decode_base64(layer: Layer) -> Iterator[Layer]:
             usable = digits[skipped : len(digits) - ((len(digits) - skipped) % 4 == 1)]
             data = base64.urlsafe_b64decode(usable + "==")
             text = _as_text(data)
-            if text.isprintable() or _READABLE.search(text) or _MAGIC.match(data) or _UTF16.search(text):
+            is_text = text.isprintable() or _READABLE.search(text) or _UTF16.search(text)
+            if is_text or _MAGIC.search(data) or _is_bare_deflate(data):
                 yield Layer(text, "base64", layer, _Base64Offsets(run, skipped, text))
 
 
@@ -171,26 +212,38 @@ class _Base64Offsets:
         return first, int(self._digits[(self._bytes_before[end] * 8 - 1) // 6]) + 1
 
 
+def _is_bare_deflate(data: bytes | memoryview) -> bool:
+    """A stream without a header, as in sign-on links, is known only by inflating to something readable."""
+    try:
+        return bool(_READABLE.search(_as_text(_INFLATERS["deflate"]().decompress(data, _PROBE_BYTES))))
+    except zlib.error:
+        return False
+
+
 def _inflate(layer: Layer, most_bytes: int) -> Iterator[Layer]:
     """Inflate every compressed stream. Whatever is found in one maps to all of it."""
     data = memoryview(as_bytes(layer.text) if layer.parent else b"")
+    bare = [("deflate", 0)] if layer.encoding == "base64" and _is_bare_deflate(data) else []
     done_bytes = done_chars = 0
-    for magic in _MAGIC.finditer(data):
-        if magic.start() < done_bytes:
+    for kind, first in chain(bare, ((magic.lastgroup, magic.start()) for magic in _MAGIC.finditer(data))):
+        if first < done_bytes:
             continue
         try:
-            content, unused = _read_stream(magic.lastgroup, data[magic.start() :], most_bytes)
+            content, unused = _read_stream(kind, data[first:], most_bytes)
         except (OSError, EOFError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
             continue
-        start = done_chars + len(_as_text(data[done_bytes : magic.start()]))
+        start = done_chars + len(_as_text(data[done_bytes:first]))
         done_bytes = len(data) - unused
-        done_chars = start + len(_as_text(data[magic.start() : done_bytes]))
+        done_chars = start + len(_as_text(data[first:done_bytes]))
         stream = min(start, len(layer.text) - 1), min(done_chars, len(layer.text))
-        yield Layer(_as_text(content), magic.lastgroup, layer, lambda start, end, stream=stream: stream)
+        yield Layer(_as_text(content), kind, layer, lambda start, end, stream=stream: stream)
 
 
 def _read_stream(kind: str, data: memoryview, most_bytes: int) -> tuple[bytes, int]:
     """The content of the stream that the data starts with, and how many bytes follow the stream."""
+    if kind == "zip":
+        header_bytes = struct.calcsize(_ZIP_HEADER) + sum(struct.unpack_from(_ZIP_HEADER, data))
+        return _read_stream("deflate", data[header_bytes:], most_bytes)
     inflater = _INFLATERS[kind]()
     if kind != "zstd":
         return inflater.decompress(data, most_bytes), len(inflater.unused_data)

@@ -30,7 +30,8 @@ _FINDING = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(
 class Rule:
     """A kind of secret: the leftmost non-overlapping matches whose ``group`` has at least ``least_chars``.
 
-    The pattern must mean the same to Python's ``re`` in ASCII mode and to RE2.
+    The pattern must mean the same to Python's ``re`` in ASCII mode and to RE2. To be found when partly escaped,
+    a match must lie on one line and within `CONTEXT_WORDS` words; those of `RULES` have at most three.
     """
 
     kind: str
