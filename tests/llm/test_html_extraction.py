@@ -40,6 +40,47 @@ def test_the_article_is_found_in_many_layouts(page):
     assert main_text(page) == STORY_TEXT
 
 
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+@pytest.mark.parametrize(
+    "extra",
+    [
+        '<ins class="adslot">Buy now</ins>',
+        '<small class="copyright">All rights <b>reserved</b></small>',
+        '<div aria-label="Advertisement">Buy now</div>',
+        '<div aria-hidden="true">Loading</div>',
+        f'<ol class="commentlist"><li>{CHATTER}</ol>',
+        f'<div itemprop="comment">{CHATTER}</div>',
+        f"<div><h3>3 Comments</h3><div><h4>A reader</h4>{CHATTER}</div></div>",
+        f"<h2>Leave a reply</h2>{CHATTER}",
+    ],
+)
+def test_furniture_inside_the_content_region_is_left_out(wrapper, extra):
+    assert main_text(f"<{wrapper}>{STORY}{extra}</{wrapper}>") == STORY_TEXT
+
+
+@pytest.mark.parametrize("opening, closing", [("<header>", "</header>"), ('<div class="post-header">', "</div>")])
+def test_a_post_keeps_the_title_in_its_header(opening, closing):
+    post = STORY.replace("<h1>", f"{opening}<h1>").replace("</h1>", f"</h1><p>By me</p>{closing}")
+    page = f'<body class="single-post"><header><h1>Site</h1></header><div class="post">{post}</div>'
+    assert main_text(page) == STORY_TEXT
+
+
+@pytest.mark.parametrize(
+    "part, text",
+    [
+        ('<p>Tea <span class="ad">Buy now</span> is hot', "Tea is hot"),
+        ('<p>Tea <span class="share">is hot</span>', "Tea is hot"),
+        ('<pre><span class="comment"># boil it</span></pre>', "# boil it"),
+        ('<section id="social-history-of-tea"><p>Tea is old</section>', "Tea is old"),
+        ("<h2>Comments on tea</h2><p>It is hot", "Comments on tea\nIt is hot"),
+        ("<h2>Related posts</h2><p>Coffee<h2>Brewing</h2><p>Boil it", "Brewing\nBoil it"),
+        ("<div><h2>Related posts</h2><p>Coffee</div><p>Boil it", "Boil it"),
+    ],
+)
+def test_text_beside_furniture_or_named_like_it_stays(part, text):
+    assert main_text(f"<article>{STORY}{part}</article>") == f"{STORY_TEXT}\n{text}"
+
+
 def test_references_are_decoded_and_white_space_is_collapsed():
     page = "<p>\n Fish &amp;amp; ch<b>ip</b>s&nbsp;&#x1F600;\t&lt;b&gt; <a href=x>here</a> </p><p> </p><p>a<br>b"
     assert main_text(page) == "Fish &amp; chips \U0001f600 <b> here\na\nb"

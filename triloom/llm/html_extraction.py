@@ -44,12 +44,23 @@ _ENDS = {
 
 # Elements, and words in a class, id or role, by which a page declares what surrounds its content.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
+_ADVERT_WORDS = frozenset("ad adbox ads adsbygoogle adslot advert advertisement advertising adverts".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs comment commentlist comments "
     "complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr header masthead menu "
     "modal nav navbar navigation newsletter notice notification pagination popup promo related replies reply share "
     "sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Words in a class by which a page without article elements declares its content.
+_ARTICLE_WORDS = frozenset("article entry hentry post story".split())
+# Headings that announce readers' comments or further reading.
+_APPENDIX = re.compile(
+    r"(?:(?:readers?'? |user )?comments(?: \(\d+\))?|\d+ (?:comments?|repl(?:y|ies)|responses?)"
+    r"|leave a (?:comment|reply)|related (?:articles|posts|stories)):?",
+    re.I,
+)
+# A section's id of this many words is its heading spelt out, like "social-history-of-tea".
+_SLUG_WORDS = 4
 # Classes that describe the layout or the topic, like "has-sidebar" and "tag-cookies".
 _DESCRIPTIVE = re.compile(r"\S*\b(?:has|no|with|without|tag|category)[-_]\S*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
@@ -74,6 +85,8 @@ class _Element:
     last: int = 0
     unseen: bool = False
     linked: bool = False
+    # The furniture words of the inline elements that are open since the block began.
+    inline_names: frozenset[str] = frozenset()
     block: "_Element | None" = None
     container: "_Element | None" = None
     around: "_Element | None" = None
@@ -102,7 +115,7 @@ class _LineParser(HTMLParser):
         self.lines: list[_Line] = []
         self.furniture: list[_Element] = []
         self._stack, self._open = [root], Counter()
-        self._pieces, self._plain_chars, self._tags = [], 0, 0
+        self._pieces, self._plain_chars, self._tags, self._has_content = [], 0, 0, False
 
     def read(self, html: str) -> None:
         for start in range(0, len(html), _FEED_CHARS):
@@ -128,8 +141,9 @@ class _LineParser(HTMLParser):
 
     def handle_data(self, data):
         element = self._stack[-1]
-        if not element.unseen:
+        if not element.unseen and element.inline_names.isdisjoint(_ADVERT_WORDS):
             self._pieces.append(data)
+            self._has_content |= not (element.inline_names or data.isspace())
             self._plain_chars += 0 if element.linked else len(data.strip())
 
     def parse_marked_section(self, i, report=True):
@@ -146,8 +160,10 @@ class _LineParser(HTMLParser):
         element.article = parent.article or (element if tag == "article" else None)
         element.main = element if "main" in (tag, attributes.get("role")) else parent.main
         is_comment = tag == "article" and parent.article and len(self.lines) > parent.article.first
-        is_named = attributes and tag not in ("html", "body") and _names_furniture(attributes)
-        if tag in _FURNITURE_TAGS or is_comment or is_named:
+        names = _furniture_names(tag, attributes) if attributes and tag not in ("html", "body") else frozenset()
+        if tag not in _BLOCKS and not (self._open["pre"] or self._open["code"] or element.block.tag in _HEADINGS):
+            element.inline_names = parent.inline_names | names
+        if tag in _FURNITURE_TAGS or is_comment or names or attributes.get("aria-hidden") == "true":
             self.furniture.append(element)
         self._stack.append(element)
         self._open[tag] += 1
@@ -163,10 +179,11 @@ class _LineParser(HTMLParser):
                 return
 
     def _end_line(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
+        """Inline furniture is dropped where it is a line by itself; within a sentence, only adverts are."""
+        if self._has_content and (text := " ".join("".join(self._pieces).split())):
             self.lines.append(_Line(text, min(self._plain_chars, len(text)), self._tags, self._stack[-1].block))
             self._tags = 0
-        self._pieces, self._plain_chars = [], 0
+        self._pieces, self._plain_chars, self._has_content = [], 0, False
 
 
 def extract_main_text(pages: DataFrame, selection: Selection = Selection()) -> DataFrame:
@@ -191,7 +208,8 @@ def main_text(html: str, selection: Selection = Selection()) -> str:
     lines = parser.lines
     if not lines:
         return ""
-    wanted = ~_furniture_lines(lines, parser.furniture) & ~np.array([line.is_menu() for line in lines])
+    menus = np.array([line.is_menu() for line in lines])
+    wanted = ~(_furniture_lines(lines, parser.furniture) | _appendix_lines(lines) | menus)
     chars = np.array([line.plain_chars for line in lines])
     titles = np.array([line.block.tag == "h1" for line in lines])
     for declared in np.array([(line.block.main, line.block.article) for line in lines], bool).T:
@@ -225,9 +243,32 @@ def cluster_threshold(ratios: np.ndarray) -> float:
     return threshold
 
 
-def _names_furniture(attributes: dict[str, str]) -> bool:
-    names = _DESCRIPTIVE.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "role")))
-    return any(word.lower() in _FURNITURE_WORDS for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names))
+def _name_words(names: str) -> list[str]:
+    return [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", _DESCRIPTIVE.sub("", names))]
+
+
+def _furniture_names(tag: str, attributes: dict[str, str]) -> frozenset[str]:
+    """The furniture words among an element's names. A label or id that reads like a title is no name."""
+    found = []
+    for attribute in attributes.keys() & {"class", "id", "role", "itemprop", "aria-label"}:
+        words = _name_words(attributes[attribute])
+        may_be_title = attribute == "aria-label" or attribute == "id" and (tag == "section" or tag in _HEADINGS)
+        if not may_be_title or len(words) < _SLUG_WORDS:
+            found += words
+    return _FURNITURE_WORDS.intersection(found)
+
+
+def _appendix_lines(lines: list[_Line]) -> np.ndarray:
+    """Which lines stand under a heading like "3 comments", up to its container's end or a heading as high."""
+    marked, heading = np.zeros(len(lines), bool), None
+    for number, line in enumerate(lines):
+        tag = line.block.tag
+        if heading and (number >= heading.container.last or tag in _HEADINGS and tag <= heading.tag):
+            heading = None
+        if not heading and tag in _HEADINGS and tag != "h1" and _APPENDIX.fullmatch(line.text):
+            heading = line.block
+        marked[number] = heading is not None
+    return marked
 
 
 def _furniture_lines(lines: list[_Line], furniture: list[_Element]) -> np.ndarray:
@@ -246,11 +287,17 @@ def _furniture_lines(lines: list[_Line], furniture: list[_Element]) -> np.ndarra
         central = titles[last] > titles[first] or element.main in (None, element) and mains[last] > mains[first]
         if central and element.tag in _CONTAINERS and 2 * (chars[last] - chars[first]) > chars[-1]:
             continue
-        heads_content = (element.article or element.main) and (central or element.tag == "header")
+        in_post = central and not _ARTICLE_WORDS.isdisjoint(_name_words(_post_names(element)))
+        heads_content = in_post or (element.article or element.main) and (central or element.tag == "header")
         marked[first:last] |= ~headings[first:last] if heads_content else True
     return marked
 
 
+def _post_names(element: _Element) -> str:
+    """The classes of an element and its container. Those of the body describe the whole page and don't count."""
+    return element.name if element.around.tag in ("html", "body") else f"{element.name} {element.around.name}"
+
+
 def _content_region(lines: list[_Line], dense: list[_Line], titles: np.ndarray, least_share: float) -> tuple[int, int]:
     """The lines of the element with the title or else the most dense text, and of its siblings of the same kind."""
     weights = Counter()
