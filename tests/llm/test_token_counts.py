@@ -3,7 +3,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import bag
+from triloom.llm.__main__ import main
 from triloom.llm.token_counts import count_tokens, flat_token_files
+from triloom.session import session_settings
 
 SEPARATOR = 256
 
@@ -33,6 +35,23 @@ def test_documents_are_stitched_across_blocks_and_files(as_if_large, tmp_path, i
     assert bag(count_tokens(files, SEPARATOR, id_type, block_ids=16, whole_file_bytes=500)) == bag(counts(ids))
 
 
+def test_large_files_are_counted_in_a_store_that_only_spark_can_open(spark, tmp_path):
+    ids = np.random.default_rng(1).choice([0, 1, 7, SEPARATOR], 1000).tolist()
+    np.array(ids, "<u2").tofile(tmp_path / "shard.bin")
+    with session_settings(spark, {"fs.viewfs.mounttable.tokens.link./flat": tmp_path.as_uri()}):
+        files = flat_token_files(spark, "viewfs://tokens/flat")
+        assert bag(count_tokens(files, SEPARATOR, block_ids=16, whole_file_bytes=500)) == bag(counts(ids))
+
+
+def test_the_command_counts_a_folder_of_token_files(spark, tmp_path):
+    ids = [70_000, 5, SEPARATOR, SEPARATOR, 9]
+    np.array(ids, "<u4").tofile(tmp_path / "shard.bin")
+    (tmp_path / "notes.txt").write_text("odd")
+    options = ["--separator", str(SEPARATOR), "--id-bytes", "4", "--pattern", "*.bin"]
+    main(["count_tokens", str(tmp_path), str(tmp_path / "counts"), *options])
+    assert bag(spark.read.parquet(str(tmp_path / "counts"))) == bag(counts(ids))
+
+
 def test_nulls_repeats_and_extra_columns_add_nothing(spark):
     content = np.array([4, SEPARATOR, 4, 4], "<u2").tobytes()
     rows = [("a", 8, content), ("a", 8, content), ("b", 8, None), ("c", None, content), (None, 8, content)]

@@ -1,4 +1,4 @@
-"""Run a corpus job on a folder of Parquet tables, and save its result as Parquet."""
+"""Run a corpus job on a folder of Parquet tables or token files, and save its result as Parquet."""
 
 import argparse
 from collections.abc import Sequence
@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from triloom.llm import queries
+from triloom.llm.token_counts import count_tokens, flat_token_files
 from triloom.session import build_session
 
 JOBS = {
@@ -26,13 +27,30 @@ JOBS = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job. Any failure ends the process with a non-zero status."""
-    parser = argparse.ArgumentParser(prog="python -m triloom.llm", description=__doc__)
-    parser.add_argument("job", choices=JOBS)
-    parser.add_argument("data_dir", help="the folder of documents, pages, labels and benchmark")
-    parser.add_argument("output", help="a new folder")
-    arguments = parser.parse_args(argv)
+    arguments = _parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session()
-    JOBS[arguments.job](spark, arguments.data_dir).write.parquet(arguments.output)
+    if arguments.job in JOBS:
+        result = JOBS[arguments.job](spark, arguments.data_dir)
+    else:
+        files = flat_token_files(spark, arguments.folder, arguments.pattern)
+        result = count_tokens(files, arguments.separator, f"<u{arguments.id_bytes}")
+    result.write.parquet(arguments.output)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="python -m triloom.llm", description=__doc__)
+    commands = parser.add_subparsers(dest="job", metavar="job", required=True)
+    for name, job in JOBS.items():
+        command = commands.add_parser(name, help=job.__doc__)
+        command.add_argument("data_dir", help="the folder of documents, pages, labels and benchmark")
+    counting = commands.add_parser("count_tokens", help="The place and length of each document in flat token files.")
+    counting.add_argument("folder", help="the folder of the token files")
+    counting.add_argument("--separator", type=int, required=True, help="the id that ends a document")
+    counting.add_argument("--id-bytes", type=int, choices=(1, 2, 4, 8), default=2, help="ids are little-endian")
+    counting.add_argument("--pattern", default="*", help="which file names to read")
+    for command in commands.choices.values():
+        command.add_argument("output", help="a new folder")
+    return parser
 
 
 if __name__ == "__main__":

@@ -5,6 +5,7 @@ it ends, so a prefix scan over the blocks tells each how many ids and documents
 those ended. Only the separators' positions are shuffled, never the ids.
 """
 
+import re
 from collections.abc import Iterator
 from functools import partial
 from urllib.parse import quote
@@ -45,6 +46,9 @@ def count_tokens(
     and ``terminated``, which is false only for ids after the last separator. Two separators in a row enclose
     an empty document. Empty files and rows with nulls add nothing, a file listed twice counts once, and other
     columns are ignored. A file that ends in the middle of an id is refused.
+
+    Files above ``whole_file_bytes`` are read in blocks by many tasks. In a store that only Spark can open, each
+    is read whole by one task instead, which Spark allows up to 2 GB a file. The result is the same.
     """
     width = np.dtype(id_type).itemsize
     files = files.select("path", "length", "content").where(F.col("path").isNotNull() & (F.col("length") > 0))
@@ -52,16 +56,33 @@ def count_tokens(
         raise ValueError(f"{torn.path} does not hold a whole number of {width}-byte ids")
 
     scan = partial(_scan_block, separator=separator, id_type=id_type)
-    small = files.where(F.col("length") <= whole_file_bytes)
-    offsets = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(block_ids * width))
-    ranges = files.where(F.col("length") > whole_file_bytes).select("path", F.explode(offsets).alias("offset"))
-    blocks = small.mapInArrow(partial(_scan_contents, scan=scan, size=block_ids * width), _BLOCK)
-    if not ranges.isEmpty():
+    is_large = F.col("length") > whole_file_bytes
+    example = files.where(is_large).select("path").first()
+    in_ranges = example is not None and _can_open(example.path)
+    whole = files.where(~is_large) if in_ranges else files
+    blocks = whole.mapInArrow(partial(_scan_contents, scan=scan, size=block_ids * width), _BLOCK)
+    if in_ranges:
+        offsets = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(block_ids * width))
+        ranges = files.where(is_large).select("path", F.explode(offsets).alias("offset"))
         dealt = ranges.repartition(shuffle_partitions(files.sparkSession), "path", "offset")
         blocks = blocks.union(dealt.mapInArrow(partial(_scan_ranges, scan=scan, size=block_ids * width), _BLOCK))
     return _stitch(store(blocks.dropDuplicates(["path", "first"]), "separators"))
 
 
+def _open(path: str) -> pa.NativeFile:
+    """A file by the name that Spark lists it under. PyArrow knows Hadoop's schemes for S3 as plain ``s3``."""
+    file_system, location = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe=":/@"))
+    return file_system.open_input_file(location)
+
+
+def _can_open(path: str) -> bool:
+    try:
+        _open(path).close()
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
 def _scan_block(path: str, offset: int, data: pa.Buffer, separator: int, id_type: str) -> pa.RecordBatch:
     ids = np.frombuffer(data, id_type)
     ends = np.flatnonzero(ids == separator) + 1
@@ -79,8 +100,7 @@ def _scan_contents(batches: Iterator[pa.RecordBatch], scan: partial, size: int)
 def _scan_ranges(batches: Iterator[pa.RecordBatch], scan: partial, size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, offset in zip(batch["path"].to_pylist(), batch["offset"].to_pylist(), strict=True):
-            file_system, location = FileSystem.from_uri(quote(path, safe=":/@"))
-            with file_system.open_input_file(location) as file:
+            with _open(path) as file:
                 yield scan(path, offset, file.read_at(size, offset))
 
 
