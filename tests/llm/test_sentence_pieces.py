@@ -22,8 +22,9 @@ def field(number, content):
     return bytes([number << 3 | 2, len(content)]) + content
 
 
-def made_up_model(pieces, algorithm, kind=Kind.NORMAL):
+def made_up_model(pieces, algorithm, kind=Kind.NORMAL, symbols=()):
     entries = [("<unk>", 0, Kind.UNKNOWN), *((piece, score, kind) for piece, score in pieces.items())]
+    entries += [(symbol, 0, Kind.USER_DEFINED) for symbol in symbols]
     spelt = (field(1, piece.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for piece, score, kind in entries)
     return b"".join(field(1, entry) for entry in spelt) + field(2, bytes([0x18, algorithm]))
 
@@ -81,9 +82,29 @@ def test_a_character_map_is_applied_as_in_the_library():
     assert_agree(*both(model + rules.serialized_model_proto()), texts)
 
 
+@pytest.mark.parametrize(
+    "algorithm, symbols",
+    [
+        (UNIGRAM, ["<A>", "<A>b", "\u2581<b>"]),
+        (BPE, ["<A>", "<A>b", "\u2581<b>"]),
+        (BPE, ["<<", "<a", "a<", ">", "A.b", "A\u2581A"]),
+    ],
+)
+@pytest.mark.parametrize("rule_name", ["identity", "nmt_nfkc_cf"])
+def test_user_defined_pieces_stay_whole_as_in_the_library(algorithm, symbols, rule_name):
+    generator = random.Random(rule_name)
+    rules = sentencepiece.SentencePieceNormalizer(
+        rule_name=rule_name, add_dummy_prefix=True, escape_whitespaces=True, remove_extra_whitespaces=True
+    )
+    pieces = {piece: -1 - 8 * generator.random() for piece in [*"ab<\u2581", "ab", "ba", "aab", "\u2581a", "b<", "<b"]}
+    model = made_up_model(pieces, algorithm, symbols=symbols) + rules.serialized_model_proto()
+    parts = [*"aabbA<>. ", *symbols]
+    assert_agree(*both(model), ["".join(generator.choices(parts, k=generator.randrange(15))) for _ in range(500)])
+
+
 def test_a_model_with_unsupported_pieces_is_refused():
-    with pytest.raises(ValueError, match="user-defined"):
-        PieceModel.parse(made_up_model({"<mask>": 0}, UNIGRAM, Kind.USER_DEFINED))
+    with pytest.raises(ValueError, match="unused"):
+        PieceModel.parse(made_up_model({"ab": 0}, UNIGRAM, Kind.UNUSED))
 
 
 def test_odd_rows_are_encoded_and_come_back(spark, public):

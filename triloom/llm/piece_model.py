@@ -46,8 +46,8 @@ class PieceModel:
         kinds = [Kind(entry.get(3, Kind.NORMAL)) for entry in entries]
         if algorithm not in (_UNIGRAM, _BPE) or space_as_suffix or not escapes_spaces or denormalizer.get(2):
             raise ValueError("Only BPE and unigram models that mark the starts of words are supported")
-        if {Kind.USER_DEFINED, Kind.UNUSED} & set(kinds):
-            raise ValueError("Models with user-defined or unused pieces are not supported")
+        if Kind.UNUSED in kinds:
+            raise ValueError("Models with unused pieces are not supported")
         return cls(
             pieces=[entry[1].decode().replace(SPACE_MARK, " ") for entry in entries],
             scores=[struct.unpack("<f", entry.get(2, bytes(4)))[0] for entry in entries],

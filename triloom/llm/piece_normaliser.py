@@ -5,13 +5,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from triloom.llm.batches import owners, ragged_bytes
-from triloom.llm.piece_model import SPACE_MARK, PieceModel
+from triloom.llm.piece_model import SPACE_MARK, Kind, PieceModel
+from triloom.llm.piece_symbols import Symbols
+
+_UNCHANGED = -1
 
 
 class Normaliser:
     """A deterministic transducer without weights, so composing it with a text is just running it.
 
     Its rules are the model's character map: an automaton stored as a double array, then the replacements.
+    User-defined pieces come before all rules and pass unchanged.
     """
 
     def __init__(self, model: PieceModel):
@@ -19,6 +23,7 @@ class Normaliser:
         size = int.from_bytes(model.character_map[:4], "little")
         self._units = np.frombuffer(model.character_map[4 : 4 + size], "<u4").astype(np.int64)
         self._replacements = model.character_map[4 + size :]
+        self._symbols = Symbols(piece.replace(" ", SPACE_MARK) for piece in model.ids_of(Kind.USER_DEFINED))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """The texts as the pieces spell them; null is empty."""
@@ -37,17 +42,21 @@ class Normaliser:
     def _rewrite(self, texts: pa.Array) -> pa.Array:
         data, bounds = ragged_bytes(texts)
         ends, replacements = self._longest_rules(data, bounds[1:][owners(bounds)])
+        for start, end in self._symbols.spans(data, bounds, overlapping=True):
+            ends[start], replacements[start] = end, _UNCHANGED
         rewritten = []
         for done, stop in zip(bounds[:-1], bounds[1:], strict=True):
             parts = []
             for at in np.flatnonzero(ends[done:stop]) + done:
                 if at >= done:
-                    first = replacements[at]
-                    parts += [data[done:at], self._replacements[first : self._replacements.index(0, first)]]
+                    parts += [data[done:at], self._output(replacements[at], data[at : ends[at]])]
                     done = ends[at]
             rewritten.append(b"".join([*parts, data[done:stop]]))
         return pa.array(rewritten, pa.string())
 
+    def _output(self, first: int, matched: np.ndarray) -> bytes | np.ndarray:
+        return matched if first == _UNCHANGED else self._replacements[first : self._replacements.index(0, first)]
+
     def _longest_rules(self, data: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each byte, the end of the longest rule that starts there (0 if none) and where its output lies."""
 

@@ -13,6 +13,7 @@ import pyarrow as pa
 
 from triloom.llm.batches import bounds_of, ragged_bytes, ranges
 from triloom.llm.piece_model import Kind, PieceModel
+from triloom.llm.piece_symbols import Symbols
 from triloom.llm.piece_weights import MergeWeights, UnigramWeights
 
 # Few stretches are longer than this, too few to fill an array step.
@@ -36,12 +37,15 @@ class PieceTransducer:
     def __init__(self, model: PieceModel):
         self._weights = MergeWeights(model) if model.is_bpe else UnigramWeights(model)
         self._unknown = model.kinds.index(Kind.UNKNOWN)
+        symbols = model.ids_of(Kind.USER_DEFINED)
+        # BPE takes a user-defined piece as one character that never merges; a unigram model only favours it.
+        self._frozen = Symbols(symbols if model.is_bpe else [])
         bytes_ids = model.ids_of(Kind.BYTE)
         self._byte_ids = np.array([bytes_ids[f"<0x{byte:02X}>"] for byte in range(256 * model.byte_fallback)], np.int32)
 
         # A state is numbered like the transition that enters it; the root is -1.
         transitions, emitted = {}, {}
-        for piece, number in self._weights.usable.items():
+        for piece, number in (self._weights.usable | symbols).items():
             state = -1
             for byte in piece.encode():
                 state = transitions.setdefault(state * 256 + byte, len(transitions))
@@ -67,8 +71,10 @@ class PieceTransducer:
         inside = np.ones(len(data) + 1, bool)
         inside[bounds] = False
         widths = _CHARACTER_BYTES.take(data)
-        start = np.flatnonzero(widths)
-        reach, is_piece = np.arange(len(data)) + widths, widths == 0
+        is_piece = widths == 0
+        for first, end in self._frozen.spans(data, bounds):
+            widths[first + 1 : end], is_piece[first:end], inside[[first, end]] = 0, True, False
+        start, reach = np.flatnonzero(widths), np.arange(len(data)) + widths
         state, length, arcs = np.full(len(start), -1), 0, []
         while len(start):
             state = self._transitions.get_indexer(state * 256 + data[length:][start])

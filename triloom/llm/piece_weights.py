@@ -11,9 +11,11 @@ import numpy as np
 import pandas as pd
 
 from triloom.llm.batches import GOLDEN
-from triloom.llm.piece_model import Kind, PieceModel
+from triloom.llm.piece_model import SPACE_MARK, Kind, PieceModel
 
 _UNKNOWN_PENALTY = 10.0
+# What a user-defined piece of a unigram model gains for each byte after its first.
+_SYMBOL_BONUS = 0.1
 _MEMORY_BITS = 21
 
 
@@ -24,6 +26,8 @@ class UnigramWeights:
         self.usable = model.ids_of(Kind.NORMAL)
         self._costs = -np.array(model.scores)
         self._costs[model.kinds.index(Kind.UNKNOWN)] = self._costs[list(self.usable.values())].max() + _UNKNOWN_PENALTY
+        for piece, number in model.ids_of(Kind.USER_DEFINED).items():
+            self._costs[number] = -_SYMBOL_BONUS * (len(piece.replace(" ", SPACE_MARK).encode()) - 1)
 
     def __call__(self, previous: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         return self._costs[pieces]

@@ -1,7 +1,8 @@
 """Encoding texts as SentencePiece ids and decoding them again, with the ids that the ``sentencepiece`` library gives.
 
 The model is compiled once and broadcast. Texts are encoded where they are read, so nothing is shuffled, and each
-worker searches the lattice of a word only the first time it meets it.
+worker searches the lattice of a word only the first time it meets it. Where two paths of a unigram model have the
+same weight, the library's choice depends on its rounding, and the other one may be taken here.
 """
 
 import itertools
@@ -32,21 +33,21 @@ class PieceCodec:
     """A compiled model, which encodes and decodes Arrow arrays. Null stays null in both directions."""
 
     def __init__(self, model: PieceModel):
-        normal = model.ids_of(Kind.NORMAL)
+        spelt = model.ids_of(Kind.NORMAL) | model.ids_of(Kind.USER_DEFINED)
         # A text can be cut between two bytes that are neighbours in no piece.
-        joined = {pair for piece in normal for pair in itertools.pairwise(piece.encode())}
+        joined = {pair for piece in spelt for pair in itertools.pairwise(piece.encode())}
         cuts = {bytes([byte]): bytes(left for left in range(256) if (left, byte) not in joined) for byte in b" \n.,"}
         self._normalise = Normaliser(model)
         self._segment = WordwiseEncoder(PieceTransducer(model), cuts, CACHE_BYTES)
         self._unknown = model.kinds.index(Kind.UNKNOWN)
 
-        surfaces = {number: piece.encode() for piece, number in normal.items()}
+        surfaces = {number: piece.encode() for piece, number in spelt.items()}
         surfaces |= {number: bytes.fromhex(piece[3:5]) for piece, number in model.ids_of(Kind.BYTE).items()}
         surfaces[self._unknown] = model.unknown_surface
         self._surfaces = pa.array([surfaces.get(number, b"") for number in range(len(model.pieces))])
-        self._opens_word = np.zeros(len(model.pieces), bool)
+        self._opens_word, self._collapse_spaces = np.zeros(len(model.pieces), bool), model.collapse_spaces
         if model.dummy_prefix or model.collapse_spaces:
-            self._opens_word[[number for piece, number in normal.items() if piece[0] == " "]] = True
+            self._opens_word[[number for piece, number in spelt.items() if piece[0] == " "]] = True
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
@@ -73,9 +74,8 @@ class PieceCodec:
         ids = lists.flatten().fill_null(-1).to_numpy()
         ids = np.where((ids < 0) | (ids >= len(self._surfaces)), self._unknown, ids)
         data, piece_bounds = arrays.ragged_bytes(self._surfaces.take(ids))
+        prefixes = piece_bounds[self._leading_words(ids, bounds, piece_bounds)]
         bounds = piece_bounds[bounds]
-        firsts = bounds[:-1][np.diff(bounds) > 0]
-        prefixes = firsts[self._opens_word[ids[np.searchsorted(piece_bounds, firsts, "right") - 1]]]
         raw = arrays.binary_array(np.delete(data, prefixes), bounds - np.searchsorted(prefixes, bounds))
         try:
             texts = raw.cast(pa.string())
@@ -83,6 +83,13 @@ class PieceCodec:
             texts = pa.array([_STRAY_BYTES.sub("\ufffd", one.decode(errors="surrogateescape")) for one in raw.tolist()])
         return pc.if_else(lists.is_valid(), texts, None)
 
+    def _leading_words(self, ids: np.ndarray, bounds: np.ndarray, piece_bounds: np.ndarray) -> np.ndarray:
+        """The pieces that lose their space: a text's first, and where spaces collapse all until something shows."""
+        shown = piece_bounds - arrays.bounds_of(self._opens_word[ids]) if self._collapse_spaces else piece_bounds
+        ends = np.minimum(np.searchsorted(shown, shown[bounds[:-1]], "right"), bounds[1:])
+        leading = arrays.ranges(bounds[:-1], ends - bounds[:-1])
+        return leading[self._opens_word[ids[leading]]]
+
 
 class SentencePieces:
     """Column functions for the model in a file, which only the submitting machine needs to have."""
