@@ -40,6 +40,41 @@ def test_the_article_is_found_in_many_layouts(page):
     assert main_text(page) == STORY_TEXT
 
 
+@pytest.mark.parametrize("wrapper", ["body", "div", "main"])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=intro>{title}{0}</div><div class=body>{1}{2}</div>",
+        "<section class=lead>{title}{0}</section><section class=text>{1}</section><div class=end>{2}</div>",
+        "{title}<div><div class=text>{0}</div></div><div><div class=text>{1}</div></div><div><div>{2}</div></div>",
+        "<div>{title}{0}</div><aside>{chatter}</aside><div>{1}</div>{links}<div>{2}</div>",
+    ],
+)
+def test_a_story_in_several_regions_is_kept_whole(wrapper, layout):
+    texts = [prose(seed, 80) for seed in range(23)]
+    parts = ["".join(f"<p>{text}</p>" for text in part) for part in (texts[:1], texts[1:21], texts[21:])]
+    story = layout.format(*parts, title="<h1>A title</h1>", chatter=CHATTER, links=LINKS)
+    page = f"<{wrapper}>{LINKS}{story}</{wrapper}><div><p>Fine print</p></div>"
+    assert main_text(page).split("\n") == ["A title", *texts]
+
+
+def test_short_blocks_at_both_ends_of_a_separately_wrapped_story_stay():
+    texts = [FIRST, "Yes.", SECOND, FIRST, "So it was.", "The end."]
+    blocks = "".join(f"<div class=row><div class=text><p>{text}</p></div></div>" for text in texts)
+    page = f"<div class=intro><h1>A title</h1><p>In short</p></div>{blocks}<div><p>Fine print</p></div>"
+    assert main_text(page).split("\n") == ["A title", "In short", *texts]
+
+
+def test_a_closing_block_stays_unless_it_is_a_copyright_notice():
+    assert main_text(f"<div>{STORY}</div><div>{FIRST}</div>") == f"{STORY_TEXT}\n{FIRST}"
+    assert main_text(f"<div>{STORY}</div><div>&copy; {FIRST}</div>") == STORY_TEXT
+
+
+def test_articles_of_equal_standing_are_all_kept():
+    assert main_text(f"<article><p>{FIRST}</article><article><p>{SECOND}</article>") == f"{FIRST}\n{SECOND}"
+    assert main_text(f"<article>{STORY}</article>" * 2) == f"{STORY_TEXT}\n{STORY_TEXT}"
+
+
 @pytest.mark.parametrize("wrapper", ["article", "div"])
 @pytest.mark.parametrize(
     "extra",

@@ -2,15 +2,16 @@
 
 A streaming parser cuts a page into lines at block elements, so that minified pages have lines too. Each line's
 ratio of text to tags is smoothed with its neighbours', and the smoothed ratios fall into a high and a low
-cluster. The element that holds most of the high lines is the content region. It is kept whole, so that headings
-and short paragraphs stay although their own ratios are low. Links, and whatever the page itself declares to be
-furniture, count as markup rather than text: a long comment is as dense as an article.
+cluster. Every element that holds high lines is a content region. The regions are kept whole, with what lies between
+them, so that headings and short paragraphs stay although their own ratios are low. Links, and whatever the page
+itself declares to be furniture, count as markup rather than text: a long comment is as dense as an article.
 """
 
 import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -56,14 +57,17 @@ _ARTICLE_WORDS = frozenset("article entry hentry post story".split())
 # Headings that announce readers' comments or further reading.
 _APPENDIX = re.compile(
     r"(?:(?:readers?'? |user )?comments(?: \(\d+\))?|\d+ (?:comments?|repl(?:y|ies)|responses?)"
-    r"|leave a (?:comment|reply)|related (?:articles|posts|stories)):?",
+    r"|(?:readers |users )?said|leave a (?:comment|reply)|related (?:articles|posts|stories)):?",
     re.I,
 )
+_COPYRIGHT = re.compile(r"(?:copyright )?(?:\u00a9|\(c\) \d{4})|copyright \d{4}", re.I)
 # A section's id of this many words is its heading spelt out, like "social-history-of-tea".
 _SLUG_WORDS = 4
 # Classes that describe the layout or the topic, like "has-sidebar" and "tag-cookies".
 _DESCRIPTIVE = re.compile(r"\S*\b(?:has|no|with|without|tag|category)[-_]\S*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+# Text of this length is more than a few words, however long the paragraphs beside it are.
+_SENTENCE_CHARS = 80
 _FEED_CHARS = 2**16
 
 
@@ -83,6 +87,8 @@ class _Element:
     first: int
     name: str = ""
     last: int = 0
+    # Equal for containers whose tags and classes are the same all the way up to the root.
+    path: int = 0
     unseen: bool = False
     linked: bool = False
     # The furniture words of the inline elements that are open since the block began.
@@ -114,7 +120,7 @@ class _LineParser(HTMLParser):
         root.block = root.container = root.around = root
         self.lines: list[_Line] = []
         self.furniture: list[_Element] = []
-        self._stack, self._open = [root], Counter()
+        self._stack, self._open, self._paths = [root], Counter(), {}
         self._pieces, self._plain_chars, self._tags, self._has_content = [], 0, 0, False
 
     def read(self, html: str) -> None:
@@ -157,6 +163,8 @@ class _LineParser(HTMLParser):
         element.linked = parent.linked or tag == "a" and "href" in attributes
         element.block = element if tag in _BLOCKS else parent.block
         element.container, element.around = element if tag in _CONTAINERS else parent.container, parent.container
+        if tag in _CONTAINERS:
+            element.path = self._paths.setdefault((element.around.path, tag, element.name), len(self._paths) + 1)
         element.article = parent.article or (element if tag == "article" else None)
         element.main = element if "main" in (tag, attributes.get("role")) else parent.main
         is_comment = tag == "article" and parent.article and len(self.lines) > parent.article.first
@@ -221,8 +229,11 @@ def main_text(html: str, selection: Selection = Selection()) -> str:
         return ""
 
     ratios = smoothed(chars / np.maximum([line.tags for line in lines], 1), selection.sigma) * (chars > 0)
-    dense = [lines[number] for number in np.flatnonzero(ratios >= cluster_threshold(ratios))]
-    first, last = _content_region(lines, dense, titles & wanted, selection.least_share)
+    titles_before = bounds_of(titles & wanted)
+    regions = _without_other_articles(_dense_regions(lines, ratios), titles_before)
+    first, last = _extent(lines, regions)
+    if titles_before[last] == titles_before[first] > 0:
+        first = np.flatnonzero((titles & wanted)[:first])[-1]
     while first and (not wanted[first - 1] or lines[first - 1].block.tag in _HEADINGS) and not titles[first]:
         first -= 1
     return "\n".join(lines[number].text for number in range(first, last) if wanted[number])
@@ -298,23 +309,40 @@ def _post_names(element: _Element) -> str:
     return element.name if element.around.tag in ("html", "body") else f"{element.name} {element.around.name}"
 
 
-def _content_region(lines: list[_Line], dense: list[_Line], titles: np.ndarray, least_share: float) -> tuple[int, int]:
-    """The lines of the element with the title or else the most dense text, and of its siblings of the same kind."""
-    weights = Counter()
-    for line in dense:
-        weights[_holder(line.block)] += line.plain_chars
-    titles_before = bounds_of(titles)
-    best = max(weights, key=lambda one: (titles_before[one.last] > titles_before[one.first], weights[one]))
+def _dense_regions(lines: list[_Line], ratios: np.ndarray) -> list[_Element]:
+    """The elements that hold lines of the high cluster.
 
-    def continues(other: _Element) -> bool:
-        alike = (other.tag, other.name, other.around) == (best.tag, best.name, best.around) and best.tag != "article"
-        return alike and (bool(best.name) or best.tag == "section" or weights[other] >= least_share * weights[best])
+    Smoothing also lifts the fine print beside a long paragraph. A copyright notice, or words too few to be dense
+    even without any markup, make no region of their own unless the page has no other.
+    """
+    threshold, weights = cluster_threshold(ratios), Counter()
+    for line in compress(lines, ratios >= threshold):
+        weights[_holder(line.block)] += 0 if _COPYRIGHT.match(line.text) else line.plain_chars
+    least = min(threshold, _SENTENCE_CHARS, max(weights.values()))
+    return [region for region, weight in weights.items() if weight >= least]
+
+
+def _without_other_articles(regions: list[_Element], titles_before: np.ndarray) -> list[_Element]:
+    """An article element is a work by itself, so those without a title are no part of one that has a title."""
+    articles = {region for region in regions if region.tag == "article"}
+    untitled = {article for article in articles if titles_before[article.last] == titles_before[article.first]}
+    return regions if untitled == articles else [region for region in regions if region not in untitled]
 
-    parts = [best, *filter(continues, (_holder(line.block) for line in lines))]
+
+def _extent(lines: list[_Line], regions: list[_Element]) -> tuple[int, int]:
+    """The lines from the first region to the last, with sparse parts of the same kind as a region.
+
+    Such a part is a region's sibling, or is wrapped in the same way as several regions are.
+    """
+    named = [region for region in regions if region.tag == "section" or region.name and region.tag != "article"]
+    siblings = {(region.path, region.around) for region in named}
+    paths = Counter(region.path for region in named)
+    holders = {_holder(line.block) for line in lines}
+    parts = regions + [part for part in holders if (part.path, part.around) in siblings or paths[part.path] > 1]
     return min(part.first for part in parts), max(part.last for part in parts)
 
 
 def _holder(block: _Element) -> _Element:
     """The element whose text a block is part of. A division of one line stands for a paragraph."""
     is_paragraph = block.container is block and block.last - block.first == 1
-    return block.article or (block.around if is_paragraph else block.container)
+    return block.article or block.main or (block.around if is_paragraph else block.container)
