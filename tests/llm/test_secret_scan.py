@@ -123,6 +123,20 @@ def test_a_stream_behind_a_binary_header_is_inflated():
     assert scan_text(framed) == [("assign", 8, len(framed), ["base64", "gzip"])]
 
 
+@pytest.mark.parametrize("opening", ["\u0436".encode(), "\u65e5".encode(), bytes(range(128, 160))])
+def test_a_bare_stream_is_judged_on_all_of_its_content(opening):
+    hidden = base64.b64encode(zlib.compress(opening * 50_000 + SECRET.encode(), wbits=-zlib.MAX_WBITS)).decode()
+    assert scan_text(hidden) == [("assign", 0, len(hidden), ["base64", "deflate"])]
+    assert (UNSCANNED, 0, len(hidden), ["base64", "deflate"]) in scan_text(hidden, most_bytes=1000)
+
+
+def test_a_bare_stream_is_scanned_up_to_its_damage():
+    deflater = zlib.compressobj(wbits=-zlib.MAX_WBITS)
+    # Corrupted on purpose, made up for the test: the second block is of no known type.
+    damaged = deflater.compress(SECRET.encode()) + deflater.flush(zlib.Z_FULL_FLUSH) + b"\xff" * 9
+    assert [finding.kind for finding in scan_text(base64.b64encode(damaged).decode())] == ["assign"]
+
+
 def test_deep_escapes_in_a_long_line_leave_the_rest_of_it_alone():
     hidden = f"token {' ' * 500}&{'amp;' * 200}#61; made-up"
     text = f"{LONG_TEXT} {hidden} {LONG_TEXT}"

@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import zstandard
@@ -42,8 +43,8 @@ _UNICODE = re.compile(
 )
 # Sixteen characters carry twelve bytes, the length of the shortest secret. Long runs may be wrapped as in mail.
 _BASE64 = re.compile(r"(?:[A-Za-z0-9+/]{60,}\r?\n)+[A-Za-z0-9+/]+={0,2}|[A-Za-z0-9+/_-]{16,}={0,2}")
-_READABLE = re.compile(r"[\t\n\r\x20-\x7e]{12}")
-_PROBE_BYTES = 4096
+_SHORTEST_SECRET = 12
+_READABLE = re.compile(rf"[\t\n\r\x20-\x7e]{{{_SHORTEST_SECRET}}}")
 _UTF16 = re.compile(r"(?:[\t\n\r\x20-\x7e]\x00){11,}[\x20-\x7e]?")
 # The first bytes of gzip, zlib, bzip2, xz and Zstandard streams, and the header of a deflated ZIP member.
 _MAGIC = re.compile(
@@ -61,6 +62,8 @@ _INFLATERS = {
     "xz": lambda: lzma.LZMADecompressor(memlimit=2**27),
     "zstd": lambda: zstandard.ZstdDecompressor().decompressobj(),
 }
+# Zstandard can't stop at a limit, but makes no more than 8 MB of this much input.
+_STEP_BYTES = 256
 
 # A text in which this finds nothing has no layers.
 ENCODED = f"%[0-9a-fA-F]{{2}}|[A-Za-z0-9+/_-]{{16}}|\\x00|{_UNICODE.pattern}"
@@ -92,6 +95,14 @@ class Layer:
         return names[::-1]
 
 
+class _Stream(NamedTuple):
+    """What a compressed stream gave, how many bytes were read for that, and whether they reached its end."""
+
+    content: bytes
+    size: int
+    ended: bool
+
+
 def unwrap(layer: Layer, most_bytes: int) -> Iterator[Layer]:
     """The layers directly below one. Inflation stops after ``most_bytes``."""
     for stretch in _escaped_stretches(layer.text, _PERCENT):
@@ -101,7 +112,7 @@ def unwrap(layer: Layer, most_bytes: int) -> Iterator[Layer]:
     for stretch in _escaped_stretches(layer.text, _UNICODE):
         yield _unescape(layer, stretch, "unicode", _UNICODE, _plain_character)
     yield from _narrow_utf16(layer)
-    yield from _decode_base64(layer)
+    yield from _decode_base64(layer, most_bytes)
     yield from _inflate(layer, most_bytes)
 
 
@@ -182,16 +193,15 @@ def _through_utf16(run: Span, start: int, end: int) -> Span:
     return run[0] + 2 * start, min(run[0] + 2 * end, run[1])
 
 
-def _decode_base64(layer: Layer) -> Iterator[Layer]:
+def _decode_base64(layer: Layer, most_bytes: int) -> Iterator[Layer]:
     """Try every run at all four alignments, since a path or a name may be glued to its front."""
     for run in _BASE64.finditer(layer.text):
         digits = "".join(run[0].rstrip("=").split())
         for skipped in range(min(4, len(digits) - 15)):
             usable = digits[skipped : len(digits) - ((len(digits) - skipped) % 4 == 1)]
             data = base64.urlsafe_b64decode(usable + "==")
-            text = _as_text(data)
-            is_text = text.isprintable() or _READABLE.search(text) or _UTF16.search(text)
-            if is_text or _MAGIC.search(data) or _is_bare_deflate(data):
+            if _may_hold_secret(data) or _is_bare_deflate(data, most_bytes):
+                text = _as_text(data)
                 yield Layer(text, "base64", layer, _Base64Offsets(run, skipped, text))
 
 
@@ -212,41 +222,57 @@ class _Base64Offsets:
         return first, int(self._digits[(self._bytes_before[end] * 8 - 1) // 6]) + 1
 
 
-def _is_bare_deflate(data: bytes | memoryview) -> bool:
-    """A stream without a header, as in sign-on links, is known only by inflating to something readable."""
-    try:
-        return bool(_READABLE.search(_as_text(_INFLATERS["deflate"]().decompress(data, _PROBE_BYTES))))
-    except zlib.error:
-        return False
+def _may_hold_secret(data: bytes) -> bool:
+    text = _as_text(data)
+    return bool(text and text.isprintable() or _READABLE.search(text) or _UTF16.search(text) or _MAGIC.search(data))
+
+
+def _is_bare_deflate(data: bytes | memoryview, most_bytes: int) -> bool:
+    """A stream without a header, as in sign-on links, is known only by inflating to something readable.
+
+    One that is too large to be read to its end may be readable further on.
+    """
+    content = _read_stream("deflate", data, most_bytes).content
+    return len(content) == most_bytes or len(content) >= _SHORTEST_SECRET and _may_hold_secret(content)
 
 
 def _inflate(layer: Layer, most_bytes: int) -> Iterator[Layer]:
     """Inflate every compressed stream. Whatever is found in one maps to all of it."""
     data = memoryview(as_bytes(layer.text) if layer.parent else b"")
-    bare = [("deflate", 0)] if layer.encoding == "base64" and _is_bare_deflate(data) else []
+    bare = [("deflate", 0)] if layer.encoding == "base64" and _is_bare_deflate(data, most_bytes) else []
     done_bytes = done_chars = 0
     for kind, first in chain(bare, ((magic.lastgroup, magic.start()) for magic in _MAGIC.finditer(data))):
         if first < done_bytes:
             continue
-        try:
-            content, unused = _read_stream(kind, data[first:], most_bytes)
-        except (OSError, EOFError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
-            continue
-        start = done_chars + len(_as_text(data[done_bytes:first]))
-        done_bytes = len(data) - unused
-        done_chars = start + len(_as_text(data[first:done_bytes]))
-        stream = min(start, len(layer.text) - 1), min(done_chars, len(layer.text))
-        yield Layer(_as_text(content), kind, layer, lambda start, end, stream=stream: stream)
-
-
-def _read_stream(kind: str, data: memoryview, most_bytes: int) -> tuple[bytes, int]:
-    """The content of the stream that the data starts with, and how many bytes follow the stream."""
+        stream = _read_stream(kind, data[first:], most_bytes)
+        start, end = done_chars + len(_as_text(data[done_bytes:first])), len(layer.text)
+        # A stream that doesn't end may be none at all, so the search goes on within it.
+        done_bytes, done_chars = first, start
+        if stream.ended:
+            done_bytes += stream.size
+            end = done_chars = start + len(_as_text(data[first:done_bytes]))
+        elif len(stream.content) == most_bytes:
+            done_bytes = len(data)
+        span = min(start, len(layer.text) - 1), min(end, len(layer.text))
+        yield Layer(_as_text(stream.content), kind, layer, lambda start, end, span=span: span)
+
+
+def _read_stream(kind: str, data: bytes | memoryview, most_bytes: int, failing_step: int | None = None) -> _Stream:
+    """Inflate the stream that the data starts with until it ends, fails or has given ``most_bytes``.
+
+    A step that fails loses its output, so it is taken again byte by byte.
+    """
+    inflater, content, done = _INFLATERS["deflate" if kind == "zip" else kind](), bytearray(), 0
     if kind == "zip":
-        header_bytes = struct.calcsize(_ZIP_HEADER) + sum(struct.unpack_from(_ZIP_HEADER, data))
-        return _read_stream("deflate", data[header_bytes:], most_bytes)
-    inflater = _INFLATERS[kind]()
-    if kind != "zstd":
-        return inflater.decompress(data, most_bytes), len(inflater.unused_data)
-    # Only Zstandard's reader can stop at a limit, and only its decompressor tells where the stream ends.
-    content = zstandard.ZstdDecompressor().stream_reader(data).read(most_bytes)
-    return (content, 0) if len(content) == most_bytes else (inflater.decompress(data), len(inflater.unused_data))
+        done = struct.calcsize(_ZIP_HEADER) + sum(struct.unpack_from(_ZIP_HEADER, data))
+    while done < len(data) and len(content) < most_bytes and not inflater.eof:
+        step = data[done : done + (_STEP_BYTES if failing_step is None or done < failing_step else 1)]
+        limit = [] if kind == "zstd" else [most_bytes - len(content)]
+        try:
+            content += inflater.decompress(step, *limit)
+        except (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
+            if failing_step is None:
+                return _read_stream(kind, data, most_bytes, done)
+            break
+        done += len(step)
+    return _Stream(bytes(content[:most_bytes]), done - len(inflater.unused_data), inflater.eof)
