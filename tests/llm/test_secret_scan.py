@@ -16,7 +16,7 @@ from urllib.parse import quote_plus
 import pytest
 import zstandard
 
-from tests.llm.corpora import LONG_TEXT, ODD_ROWS, bag, documents, table_rows
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, bag, documents, prose, table_rows
 from triloom.llm import queries, secret_scan
 from triloom.llm.encoded_layers import Layer
 from triloom.llm.secret_scan import UNSCANNED, find_secrets, redact_secrets, scan_text
@@ -45,6 +45,10 @@ ENCODERS = {
 }
 
 
+def wrapped(digits, width, line_break):
+    return line_break.join(digits[at : at + width] for at in range(0, len(digits), width))
+
+
 def plain_spans(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     matches = {
@@ -137,6 +141,51 @@ def test_a_bare_stream_is_scanned_up_to_its_damage():
     assert [finding.kind for finding in scan_text(base64.b64encode(damaged).decode())] == ["assign"]
 
 
+@pytest.mark.parametrize("width", [4, 15, 32, 57, 76])
+@pytest.mark.parametrize("line_break", ["\n", "\n    ", " \r\n\t"])
+def test_base64_is_joined_at_any_width_and_indent(width, line_break):
+    for shift in range(0, 60, 3):
+        block = wrapped(ENCODERS["base64"](f"{' ' * shift}{ACCESS_KEY}77777777Z0, more"), width, line_break)
+        text = f"content: |{line_break}{block}\nowner: root"
+        covered = [base64.b64decode(text[start:end]).decode() for _, start, end, _ in scan_text(text)]
+        assert covered == [f"{ACCESS_KEY}77777777Z0"]
+    for name, words in itertools.product(["gzip", "bare deflate"], range(200, 206)):
+        block = wrapped(ENCODERS[name](f"{prose(1, words)} {SECRET}"), width, line_break)
+        text = f"see the attachment{line_break}{block}\nowner: root"
+        assert [(kind, text[start:end]) for kind, start, end, _ in scan_text(text)] == [("assign", block)]
+
+
+def test_separate_lines_of_equal_width_are_still_decoded_one_by_one():
+    line = ENCODERS["bare deflate"](f"{SECRET}23")
+    assert "=" not in line
+    assert [finding.kind for finding in scan_text(f"{line}\n{line}")] == ["assign"] * 2
+
+
+@pytest.mark.parametrize("name", ["gzip", "zlib", "bare deflate", "xz"])
+def test_a_stream_that_never_ends_is_reported(name):
+    whole = ENCODERS[name](prose(1, 400))
+    # Cut off on purpose, made up for the test.
+    assert [finding[:3] for finding in scan_text(whole[:600])] == [(UNSCANNED, 0, 600)]
+    for text in (quote_plus(whole), json.dumps(wrapped(whole, 400, "\n")), wrapped(whole, 400, "\n  ")):
+        assert scan_text(text) == []
+
+
+@pytest.mark.parametrize("name", ["gzip", "bzip2", "xz", "zstd"])
+def test_a_stream_whose_lines_cannot_be_joined_is_reported(name):
+    quoted = wrapped(ENCODERS[name](f"{prose(1, 400)} {SECRET}"), 40, "\n> ")
+    assert [finding[:3] for finding in scan_text(quoted)] == [(UNSCANNED, 0, 40)]
+
+
+def test_repeated_letters_are_no_unfinished_stream():
+    runs = " ".join("".join(pair) * 100 for pair in itertools.product("abcdefxyzAXZ01-_", repeat=2))
+    assert UNSCANNED not in {finding.kind for finding in scan_text(runs)}
+
+
+def test_a_narrow_block_is_redacted(spark):
+    block = wrapped(ENCODERS["gzip"](SECRET), 8, "\n  ")
+    assert redact_secrets(documents(spark, [(1, f"data: |\n  {block}\n")]), mask="#").first().text == "data: |\n  #\n"
+
+
 def test_deep_escapes_in_a_long_line_leave_the_rest_of_it_alone():
     hidden = f"token {' ' * 500}&{'amp;' * 200}#61; made-up"
     text = f"{LONG_TEXT} {hidden} {LONG_TEXT}"

@@ -18,7 +18,7 @@ from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from itertools import chain, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -43,6 +43,15 @@ _UNICODE = re.compile(
 )
 # Sixteen characters carry twelve bytes, the length of the shortest secret. Long runs may be wrapped as in mail.
 _BASE64 = re.compile(r"(?:[A-Za-z0-9+/]{60,}\r?\n)+[A-Za-z0-9+/]+={0,2}|[A-Za-z0-9+/_-]{16,}={0,2}")
+_MAIL_WIDTH = 60
+_DIGIT = "[A-Za-z0-9+/_-]"
+_BREAK = r"[ \t\r]*\n[ \t]*"
+_DIGITS = re.compile(f"{_DIGIT}+")
+_LINES = re.compile(rf"(?<!{_DIGIT}){_DIGIT}++(?:{_BREAK}{_DIGIT}++)++")
+_PADDING = re.compile(rf"(?:(?:{_BREAK})?=){{0,2}}")
+_WORD = re.compile(r"[A-Z]?[a-z]+")
+# More digits on the next line, perhaps behind quotes or the marks of a comment.
+_MORE_DIGITS = re.compile(rf"[^\w\n]*\n[^\w\n]*{_DIGIT}{{2}}")
 _SHORTEST_SECRET = 12
 _READABLE = re.compile(rf"[\t\n\r\x20-\x7e]{{{_SHORTEST_SECRET}}}")
 _UTF16 = re.compile(r"(?:[\t\n\r\x20-\x7e]\x00){11,}[\x20-\x7e]?")
@@ -64,19 +73,30 @@ _INFLATERS = {
 }
 # Zstandard can't stop at a limit, but makes no more than 8 MB of this much input.
 _STEP_BYTES = 256
+# Any bytes may pass for the start of a stream, above all of these kinds, but hardly for so long.
+_UNMARKED = frozenset({"deflate", "zlib"})
+_BEYOND_CHANCE_BYTES = 48
+_REPEATS = re.compile(rb"(.{1,8}?)\1{2,}", re.S)
 
 # A text in which this finds nothing has no layers.
-ENCODED = f"%[0-9a-fA-F]{{2}}|[A-Za-z0-9+/_-]{{16}}|\\x00|{_UNICODE.pattern}"
+ENCODED = f"%[0-9a-fA-F]{{2}}|(?:{_DIGIT}(?:{_BREAK})?){{16}}|\\x00|{_UNICODE.pattern}"
 
 
 @dataclass(frozen=True, eq=False)
 class Layer:
-    """A document, or what one encoding hid in part of another layer."""
+    """A document, or what one encoding hid in part of another layer.
+
+    An ``excerpt`` stems from part of a base64 block that is also decoded whole. The digits of a ``continued``
+    layer may go on in the next line, and an ``unfinished`` one is what a stream gave before it broke off.
+    """
 
     text: str
     encoding: str = ""
     parent: "Layer | None" = None
     to_parent: Callable[[int, int], Span] | None = None
+    excerpt: bool = False
+    continued: bool = False
+    unfinished: bool = False
 
     def locate(self, start: int, end: int) -> Span:
         """The span of the document that encodes this span of the layer."""
@@ -94,6 +114,13 @@ class Layer:
             layer = layer.parent
         return names[::-1]
 
+    def in_excerpt(self) -> bool:
+        """Whether this layer or one above it is an excerpt."""
+        layer = self
+        while layer.parent and not layer.excerpt:
+            layer = layer.parent
+        return layer.excerpt
+
 
 class _Stream(NamedTuple):
     """What a compressed stream gave, how many bytes were read for that, and whether they reached its end."""
@@ -193,27 +220,60 @@ def _through_utf16(run: Span, start: int, end: int) -> Span:
     return run[0] + 2 * start, min(run[0] + 2 * end, run[1])
 
 
+def _wrapped_blocks(text: str) -> Iterator[Span]:
+    """Consecutive lines of base64 digits of one width, or all as long as in mail, and a shorter last one."""
+    for run in _LINES.finditer(text):
+        lines = (line.span() for line in _DIGITS.finditer(text, *run.span()))
+        groups = [list(group) for _, group in groupby(lines, lambda line: min(line[1] - line[0], _MAIL_WIDTH))]
+        for number, block in enumerate(groups):
+            if number + 1 < len(groups) and _is_last_line(text, block, groups[number + 1][0]):
+                block = [*block, groups[number + 1][0]]
+            end = _PADDING.match(text, block[-1][1]).end()
+            if len(block) > 1:
+                yield block[0][0], end
+            # A block that starts behind a name has a first line of another width.
+            if number and not _WORD.fullmatch(text, *groups[number - 1][-1]):
+                yield groups[number - 1][-1][0], end
+
+
+def _is_last_line(text: str, block: list[Span], line: Span) -> bool:
+    """Whether the digits after a block end it, rather than being the next key or word of the text."""
+    widths = [end - start for start, end in (*block, line)]
+    is_word = sum(widths) % 4 and _WORD.fullmatch(text, *line) and not text.startswith("=", line[1])
+    return widths[-1] < widths[-2] and not is_word and not text.startswith(":", line[1])
+
+
+def _base64_runs(text: str) -> Iterator[tuple[Span, bool]]:
+    """Each run of digits, and whether it lies within another. Lines that look like a block may be separate values."""
+    runs, reach = {*_wrapped_blocks(text), *(run.span() for run in _BASE64.finditer(text))}, 0
+    for start, end in sorted(runs, key=lambda run: (run[0], -run[1])):
+        yield (start, end), end <= reach
+        reach = max(reach, end)
+
+
 def _decode_base64(layer: Layer, most_bytes: int) -> Iterator[Layer]:
     """Try every run at all four alignments, since a path or a name may be glued to its front."""
-    for run in _BASE64.finditer(layer.text):
-        digits = "".join(run[0].rstrip("=").split())
+    for (start, end), excerpt in _base64_runs(layer.text):
+        run = layer.text[start:end]
+        digits = "".join(run.split()).rstrip("=")
         for skipped in range(min(4, len(digits) - 15)):
-            usable = digits[skipped : len(digits) - ((len(digits) - skipped) % 4 == 1)]
-            data = base64.urlsafe_b64decode(usable + "==")
+            spare = (len(digits) - skipped) % 4 == 1
+            data = base64.urlsafe_b64decode(digits[skipped : len(digits) - spare] + "==")
             if _may_hold_secret(data) or _is_bare_deflate(data, most_bytes):
-                text = _as_text(data)
-                yield Layer(text, "base64", layer, _Base64Offsets(run, skipped, text))
+                text, continued = _as_text(data), run[-1] != "=" and bool(_MORE_DIGITS.match(layer.text, end))
+                offsets = _Base64Offsets(run[:-1] if excerpt and spare else run, start, skipped, text)
+                yield Layer(text, "base64", layer, offsets, excerpt, continued)
 
 
 class _Base64Offsets:
     """Maps decoded characters to the base64 digits that hold their bits."""
 
-    def __init__(self, run: re.Match, skipped: int, text: str):
+    def __init__(self, run: str, start: int, skipped: int, text: str):
         codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
         widths = np.where((codes >= 0xDC80) & (codes <= 0xDCFF), 1, np.digitize(codes, [0, 0x80, 0x800, 0x10000]))
         self._bytes_before = np.concatenate([[0], np.cumsum(widths)])
-        self._digits = np.flatnonzero(np.frombuffer(run[0].encode(), np.uint8) > 32)[skipped:] + run.start()
-        self._end = run.end()
+        self._digits = np.flatnonzero(np.frombuffer(run.encode(), np.uint8) > 32)[skipped:] + start
+        self._end = start + len(run)
 
     def __call__(self, start: int, end: int) -> Span:
         first = int(self._digits[self._bytes_before[start] * 8 // 6])
@@ -230,10 +290,15 @@ def _may_hold_secret(data: bytes) -> bool:
 def _is_bare_deflate(data: bytes | memoryview, most_bytes: int) -> bool:
     """A stream without a header, as in sign-on links, is known only by inflating to something readable.
 
-    One that is too large to be read to its end may be readable further on.
+    One that is too large to be read to its end may be readable further on. Noise inflates to repeats and then
+    soon fails, so repeats don't count for a stream that does the same.
     """
-    content = _read_stream("deflate", data, most_bytes).content
-    return len(content) == most_bytes or len(content) >= _SHORTEST_SECRET and _may_hold_secret(content)
+    content, size, ended = _read_stream("deflate", data, most_bytes)
+    if len(content) == most_bytes:
+        return True
+    if not ended and size < min(len(data), _STEP_BYTES):
+        content = _REPEATS.sub(rb"\1", content)
+    return len(content) >= _SHORTEST_SECRET and _may_hold_secret(content)
 
 
 def _inflate(layer: Layer, most_bytes: int) -> Iterator[Layer]:
@@ -254,7 +319,27 @@ def _inflate(layer: Layer, most_bytes: int) -> Iterator[Layer]:
         elif len(stream.content) == most_bytes:
             done_bytes = len(data)
         span = min(start, len(layer.text) - 1), min(end, len(layer.text))
-        yield Layer(_as_text(stream.content), kind, layer, lambda start, end, span=span: span)
+        unfinished = _is_unfinished(kind, data[first:], stream, layer.continued)
+        yield Layer(_as_text(stream.content), kind, layer, lambda start, end, span=span: span, unfinished=unfinished)
+
+
+def _is_unfinished(kind: str, data: memoryview, stream: _Stream, continued: bool) -> bool:
+    """Whether a real stream broke off, as against a few bytes that only began like one."""
+    if stream.ended:
+        return False
+    is_long = min(stream.size, len(stream.content)) >= _BEYOND_CHANCE_BYTES
+    if kind not in _UNMARKED:
+        return is_long or continued and stream.size >= len(data)
+    # A few digits over and over may inflate for ever, but real compressed bytes vary.
+    varies = 2 * len(set(data[:_STEP_BYTES])) >= _BEYOND_CHANCE_BYTES
+    return is_long and varies and _is_mostly_text(stream.content)
+
+
+def _is_mostly_text(data: bytes) -> bool:
+    """Noise inflates to runs of one byte, which are readable too, so each run counts once."""
+    codes = np.frombuffer(_as_text(data).encode("utf-32-le", "surrogatepass"), np.uint32)
+    codes = codes[np.append(True, codes[1:] != codes[:-1])]
+    return bool(((codes < 9) | (codes >= 0xDC80) & (codes <= 0xDCFF)).mean() < 0.05)
 
 
 def _read_stream(kind: str, data: bytes | memoryview, most_bytes: int, failing_step: int | None = None) -> _Stream:

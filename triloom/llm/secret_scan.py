@@ -6,7 +6,7 @@ texts that hold neither a secret nor anything encoded; the others go through a w
 
 import hashlib
 import re
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -22,6 +22,8 @@ UNSCANNED = "unscanned"
 MOST_DECODED_BYTES = 32 * 2**20
 
 _GROWTH_PER_CHARACTER = 32
+# Streams within another all map to one span, and are told apart by how their content opens.
+_OPENING_CHARS = 256
 _FINDINGS = "array<struct<kind: string, start: long, end: long, encodings: array<string>>>"
 _FINDING = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "encodings": pa.list_(pa.string())})
 
@@ -63,6 +65,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, most_bytes: int
     as they are; other columns are ignored. Nesting may be of any depth. Only a document that unfolds to more
     than 32 times its size plus ``most_bytes``, like a compression bomb, is not followed to the end: what is
     left of it is reported with the kind `UNSCANNED`, so that it is treated as a secret instead of passing.
+    So is a compressed stream that breaks off before its end, unless it is a scrap of a few bytes.
     """
     return docs.select("doc_id", _findings(F.col("text"), rules, most_bytes).alias("findings"))
 
@@ -84,8 +87,11 @@ def scan_text(text: str, rules: Sequence[Rule] = RULES, most_bytes: int = MOST_D
 
     A layer is new unless the same content was already reached from the same span. That ends cycles, such as
     an archive that holds itself, and joins the paths that undo the same encodings in another order.
+    A stream that breaks off is reported only if no other path reads it to its end.
     """
     found: dict[tuple, Finding] = {}
+    parts: dict[tuple, Finding] = {}
+    unfinished, finished = [], defaultdict(list)
     room = most_bytes + _GROWTH_PER_CHARACTER * len(text)
     waiting, seen = deque([Layer(text)]), set()
     while waiting:
@@ -94,12 +100,17 @@ def scan_text(text: str, rules: Sequence[Rule] = RULES, most_bytes: int = MOST_D
             for match in re.finditer(rule.pattern, layer.text, re.ASCII):
                 if len(match[rule.group]) >= rule.least_chars:
                     start, end = layer.locate(*match.span())
-                    found.setdefault((start, rank, end), Finding(rule.kind, start, end, layer.encodings()))
+                    findings = parts if layer.in_excerpt() else found
+                    findings.setdefault((start, rank, end), Finding(rule.kind, start, end, layer.encodings()))
         for inner in unwrap(layer, room + 1):
+            if inner.unfinished:
+                unfinished.append((*inner.locate(0, 1), inner.encodings(), inner.text[:_OPENING_CHARS]))
             if not inner.text:
                 continue
             content = as_bytes(inner.text)
             start, end = inner.locate(0, len(inner.text))
+            if not inner.unfinished:
+                finished[start, inner.encoding].append((end, inner.encodings(), inner.text[:_OPENING_CHARS]))
             identity = start, end, hashlib.blake2b(content, digest_size=16).digest()
             if identity in seen:
                 continue
@@ -109,7 +120,23 @@ def scan_text(text: str, rules: Sequence[Rule] = RULES, most_bytes: int = MOST_D
             else:
                 room -= len(content)
                 waiting.append(inner)
-    return [found[place] for place in sorted(found)]
+    for start, end, encodings, opening in unfinished:
+        if not any(
+            reach >= end and whole.startswith(opening) and path.count(path[-1]) == encodings.count(path[-1])
+            for reach, path, whole in finished[start, encodings[-1]]
+        ):
+            parts.setdefault((start, len(rules), end), Finding(UNSCANNED, start, end, encodings))
+    return _without_fragments(found, parts)
+
+
+def _without_fragments(found: dict[tuple, Finding], parts: dict[tuple, Finding]) -> list[Finding]:
+    """All findings in order, but for those of ``parts`` that lie within another of their kind."""
+    findings, reach = parts | found, defaultdict(int)
+    for start, rank, end in sorted(findings, key=lambda place: (place[0], -place[2])):
+        if end <= reach[rank] and (start, rank, end) not in found:
+            del findings[start, rank, end]
+        reach[rank] = max(reach[rank], end)
+    return [findings[place] for place in sorted(findings)]
 
 
 def _findings(text: Column, rules: Sequence[Rule], most_bytes: int) -> Column:
