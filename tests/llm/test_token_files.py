@@ -13,6 +13,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose, table_rows
 from triloom.llm import queries, token_files
 from triloom.llm.batches import ragged_bytes
+from triloom.llm.context_mixture import ContextMixture
 from triloom.llm.range_coder import BLOCK_IDS, CorruptBlock, decode_block, encode_block
 from triloom.llm.token_files import read_token_files, write_token_files
 from triloom.llm.wordwise import WordwiseEncoder, load_encoder, tokenizer_path
@@ -85,6 +86,25 @@ def test_each_order_is_learnt():
     assert bits[0] < 2.5 and bits[1] < 0.5 and bits[2] < 1
 
 
+def test_the_model_learns_from_every_id_coded_so_far(monkeypatch):
+    predict, learn = ContextMixture.predict, ContextMixture.learn
+    unlearnt, complete = [], []
+
+    def watched_predict(model, last, pairs):
+        unlearnt.extend(last.tolist())
+        return predict(model, last, pairs)
+
+    def watched_learn(model, last, *rest):
+        complete.append(last.tolist() == unlearnt)
+        unlearnt.clear()
+        learn(model, last, *rest)
+
+    monkeypatch.setattr(ContextMixture, "predict", watched_predict)
+    monkeypatch.setattr(ContextMixture, "learn", watched_learn)
+    encode_block(np.random.default_rng(0).integers(0, 50, 5000))
+    assert complete and all(complete)
+
+
 def test_a_damaged_block_never_gives_other_ids():
     ids, generator = np.arange(60) % 7 * 1000, random.Random(0)
     block = encode_block(ids)

@@ -28,7 +28,7 @@ from triloom.llm.staging import broadcast_if_small, exclusive_scan, segment_id
 from triloom.llm.wordwise import BATCH_BYTES, Encode, library_encoder
 from triloom.session import shuffle_partitions
 
-MAGIC = b"TOKENS\x00\x01"
+MAGIC = b"TOKENS\x00\x02"
 TRAILER = "\x00END"
 SHARD_IDS = 2**22
 
