@@ -1,6 +1,7 @@
 """The neighbour searches against brute force. Distances must agree to the last bit."""
 
 import random
+import tracemalloc
 from unittest import mock
 
 import numpy as np
@@ -57,6 +58,28 @@ def run(spark, method, queries, points, rule):
     return sorted(tuples(method(*sides, rule).select("query_id", "place", "point_id", "distance")))
 
 
+def cloud(count, length, k):
+    vectors = np.random.default_rng(0).normal(size=(count, length))
+    ids, features = np.arange(count), pa.array(list(vectors))
+    queries = pa.table({"query_id": ids, "k": np.full(count, k), "features": features})
+    return queries, pa.table({"point_id": ids, "features": features})
+
+
+def with_peak_bytes(step):
+    tracemalloc.start()
+    try:
+        return step(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def assert_exact_for_some(found, queries, points, rule):
+    some = queries.take(np.linspace(0, len(queries) - 1, 5, dtype=int))
+    theirs = found.filter(np.isin(found["query_id"], some["query_id"])).to_pylist()
+    expected = brute_force.neighbours(some.to_pylist(), points.to_pylist(), rule)
+    assert sorted((row["query_id"], row["place"], row["point_id"], row["distance"]) for row in theirs) == expected
+
+
 @pytest.mark.parametrize("rule", RULES, ids=str)
 @pytest.mark.parametrize("method", SEARCHES)
 def test_every_search_is_exact(spark, method, rule):
@@ -105,6 +128,29 @@ def test_a_scan_task_never_holds_more_candidates_than_its_bound(monkeypatch):
     assert max(map(len, passed_on)) <= 200 and sum(map(len, passed_on)) == 4000
 
 
+def test_searching_two_blocks_of_long_vectors_takes_less_working_memory_than_the_blocks():
+    sides, rule = cloud(4_000, 256, k=3), Rule(exclude="self")
+    packed = [tasks.pack_block(side.append_column(tasks.BLOCK, pa.repeat(0, len(side)))) for side in sides]
+    found, peak = with_peak_bytes(lambda: tasks.search_packed(*packed, rule=rule))
+    assert len(found) == 3 * 4_000
+    assert_exact_for_some(found, *sides, rule)
+    assert peak < sum(side.nbytes for side in sides)
+
+
+def test_packed_vectors_are_searched_where_they_lie():
+    sides = (side.append_column(tasks.BLOCK, pa.repeat(0, len(side))) for side in cloud(100, 8, k=3))
+    packed = [tasks.pack_block(pa.Table.from_batches(side.to_batches(30))) for side in sides]
+    with mock.patch.object(tasks, "Shortlist", wraps=shortlist.Shortlist) as step:
+        tasks.search_packed(*packed, rule=Rule("rows"))
+    for matrix, block in zip(step.call_args.args[:2], packed, strict=True):
+        assert np.shares_memory(matrix, np.frombuffer(block["rows"].chunk(0).buffers()[2], np.uint8))
+
+
+def test_a_block_without_a_partner_finds_nothing(spark):
+    queries, points = map(spark.createDataFrame, cloud(10, 2, k=3))
+    assert search_in_blocks(queries, points.where("point_id < 0")).collect() == []
+
+
 @pytest.mark.parametrize("method", SEARCHES)
 def test_exact_with_scaled_features(as_if_large, method):
     rule = Rule("rows", scale=(1e-4, 3.0, 700.0))

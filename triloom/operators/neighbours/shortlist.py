@@ -1,7 +1,5 @@
 """The NumPy step of every search: one task's queries against one bounded block of points."""
 
-from functools import reduce
-
 import numpy as np
 
 from triloom.operators.neighbours import split_tree
@@ -11,6 +9,7 @@ _LEAF_POINTS = 128
 _TILE_POINTS = 1024
 _TILE_PAIRS = 2**17
 _PENDING_VALUES = 2**22
+_MEASURED_VALUES = 2**16
 
 
 def rows_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
@@ -98,11 +97,19 @@ class Shortlist:
         found = position < len(columns)
         return np.where(found, scores[np.arange(len(rows)), position * found], np.inf)
 
+    def _measure(self, rows, columns) -> np.ndarray:
+        """The exact distances, a slice at a time, since every pair needs a copy of both its vectors."""
+        distance, step = np.empty(len(rows)), max(1, _MEASURED_VALUES // self.points.shape[1])
+        for start in range(0, len(rows), step):
+            part = slice(start, start + step)
+            differences = self.queries.take(rows[part], axis=0) - self.points.take(columns[part], axis=0)
+            # NumPy's sum would not add in index order, and ties depend on the last bit.
+            distance[part] = (differences**2 / self._scale).cumsum(axis=1)[:, -1]
+        return distance
+
     def _settle(self) -> tuple[np.ndarray, ...]:
         rows, columns = map(np.concatenate, zip(*self._pending, strict=True))
-        differences = self.queries.take(rows, axis=0) - self.points.take(columns, axis=0)
-        # NumPy's sum would not add in index order, and ties depend on the last bit.
-        distance = reduce(np.add, (differences**2 / self._scale).T)
+        distance = self._measure(rows, columns)
         eligible = distance <= self.radius[rows]
         if self._folds:
             eligible &= self._folds[0][rows] != self._folds[1][columns]

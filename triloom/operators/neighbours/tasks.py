@@ -28,18 +28,26 @@ for _module in (__name__, split_tree.__name__, Rule.__module__, Shortlist.__modu
 
 
 def _by_length(table: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """For each vector length, the rows that have it and their features as a matrix."""
-    features = table["features"]
-    return {
-        length: (rows, pc.list_flatten(features.take(rows)).to_numpy().reshape(-1, length))
-        for length, rows in rows_by_value(pc.list_value_length(features).to_numpy()).items()
-    }
+    """For each vector length, the rows that have it and their features as a matrix, which may be a read-only view."""
+    features, groups = table["features"], {}
+    for length, rows in rows_by_value(pc.list_value_length(features).to_numpy()).items():
+        vectors = features if len(rows) == len(table) else features.take(rows)
+        groups[length] = rows, pc.list_flatten(vectors).to_numpy().reshape(-1, length)
+    return groups
+
+
+def _preferred_first(points: pa.Table, rule: Rule) -> pa.Table:
+    """The points in the order that breaks ties. They are copied only if they come in another."""
+    order = pc.sort_indices(points, [("point_id", "descending" if rule.ties == "collapse" else "ascending")])
+    return points if np.array_equal(order, np.arange(len(points))) else points.take(order)
 
 
 def _match(queries: pa.Table, points: pa.Table, rule: Rule, radius=None):
-    """The neighbours as result rows, each query's k-th distance or infinity, and the points in use."""
-    direction = "descending" if rule.ties == "collapse" else "ascending"
-    points = points.sort_by([("point_id", direction)])
+    """The neighbours as result rows, each query's k-th distance or infinity, and which points are in use.
+
+    That mask is in the order of `_preferred_first`.
+    """
+    points = _preferred_first(points, rule)
     k = queries["k"].to_numpy().astype(np.int64)
     radius = np.full(len(queries), np.inf) if radius is None else radius.copy()
     query_key, point_key = ("fold", "fold") if rule.exclude == "fold" else ("query_id", "point_id")
@@ -61,7 +69,7 @@ def _match(queries: pa.Table, points: pa.Table, rule: Rule, radius=None):
     result = {name: queries[name].take(rows) for name in passed_on(queries.column_names)}
     result |= {name: points[name].take(columns) for name in passed_on(points.column_names)}
     result |= {"distance": distance, "place": place.astype(np.int32)}
-    return pa.table(result), radius, points.filter(np.bincount(columns, minlength=len(points)) > 0)
+    return pa.table(result), radius, np.bincount(columns, minlength=len(points)) > 0
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -87,15 +95,16 @@ class _BestSoFar:
         """Take in a block, and yield the candidates that there is no room to hold."""
         for name, points in self._sets(block).items():
             _, radius, survivors = self._best.get(name, (None, None, points.slice(0, 0)))
-            points = pa.concat_tables([survivors, points])
+            points = _preferred_first(pa.concat_tables([survivors, points]), self._rule)
             self._held -= len(self._best.pop(name, [()])[0])
             demand = np.minimum(self._queries["k"].to_numpy(), len(points)).cumsum()
             if len(demand) and demand[-1] > MOST_HELD:
                 for rows in rows_by_value(demand // MOST_HELD).values():
                     yield _match(self._queries.take(rows), points, self._rule)[0]
                 continue
-            self._best[name] = _match(self._queries, points, self._rule, radius)
-            self._held += len(self._best[name][0])
+            neighbours, radius, in_use = _match(self._queries, points, self._rule, radius)
+            self._best[name] = neighbours, radius, points.filter(in_use)
+            self._held += len(neighbours)
             if self._held > MOST_HELD:
                 yield from self.release()
 
@@ -223,14 +232,25 @@ def search_away(visitors: pa.Table, points: pa.Table, *, rule: Rule) -> pa.Table
 
 
 def pack_block(rows: pa.Table) -> pa.Table:
-    """The rows of one `BLOCK` as a single row."""
-    sink, content = pa.BufferOutputStream(), rows.drop_columns(BLOCK)
+    """The rows of one `BLOCK` as a single row, in one piece so that they can be searched where they lie."""
+    sink, content = pa.BufferOutputStream(), rows.drop_columns(BLOCK).combine_chunks()
     with pa.ipc.new_stream(sink, content.schema) as writer:
         writer.write_table(content)
-    return pa.table({"block": rows[BLOCK][:1], "rows": [sink.getvalue().to_pybytes()]})
+    packed = sink.getvalue()
+    offsets = pa.py_buffer(np.array([0, packed.size], np.int32))
+    return pa.table({"block": rows[BLOCK][:1], "rows": pa.Array.from_buffers(pa.binary(), 1, [None, offsets, packed])})
+
+
+def _unpacked(block: pa.Table) -> pa.Table:
+    """A view of the rows that `pack_block` packed. Reading the value as a scalar would copy it."""
+    (value,) = filter(len, block["rows"].chunks)
+    _, offsets, content = value.cast(pa.large_binary()).buffers()
+    start, end = np.frombuffer(offsets, np.int64)[value.offset : value.offset + 2]
+    return pa.ipc.open_stream(content[start:end]).read_all()
 
 
 def search_packed(queries: pa.Table, points: pa.Table, *, rule: Rule) -> pa.Table:
     """`search_away` for one packed block of each side."""
-    sides = (pa.ipc.open_stream(side["rows"][0].as_buffer()).read_all() for side in (queries, points))
-    return search_away(*sides, rule=rule)
+    if not (len(queries) and len(points)):
+        return pa.table({})
+    return search_away(_unpacked(queries), _unpacked(points), rule=rule)
