@@ -151,6 +151,24 @@ def test_a_block_without_a_partner_finds_nothing(spark):
     assert search_in_blocks(queries, points.where("point_id < 0")).collect() == []
 
 
+def test_searching_a_large_cell_takes_working_memory_in_proportion_to_its_result():
+    sides, rule = cloud(30_000, 6, k=3), Rule(exclude="self")
+    found, peak = with_peak_bytes(lambda: tasks.search_away(*sides, rule=rule))
+    assert len(found) == 3 * 30_000
+    assert_exact_for_some(found, *sides, rule)
+    assert peak < 6 * found.nbytes
+
+
+@pytest.mark.parametrize("rule", RULES, ids=str)
+@pytest.mark.parametrize("size", [1, 50])
+def test_exact_when_candidates_are_measured_and_ranked_in_many_slices(rule, size):
+    sides = make_sides(awkward_vectors(200, lengths=(1, 3, 3, 20)))
+    with mock.patch.multiple(shortlist, _RANKED_PAIRS=size, _MEASURED_VALUES=size, _PENDING_VALUES=500):
+        found = tasks.search_away(*map(pa.Table.from_pylist, sides), rule=rule).to_pylist()
+    expected = brute_force.neighbours(*sides, rule)
+    assert sorted((row["query_id"], row["place"], row["point_id"], row["distance"]) for row in found) == expected
+
+
 @pytest.mark.parametrize("method", SEARCHES)
 def test_exact_with_scaled_features(as_if_large, method):
     rule = Rule("rows", scale=(1e-4, 3.0, 700.0))

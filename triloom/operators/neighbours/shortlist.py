@@ -10,6 +10,7 @@ _TILE_POINTS = 1024
 _TILE_PAIRS = 2**17
 _PENDING_VALUES = 2**22
 _MEASURED_VALUES = 2**16
+_RANKED_PAIRS = 2**14
 
 
 def rows_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
@@ -21,7 +22,7 @@ def rows_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
 
 def _order(rows: np.ndarray, distance: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """The order by all three keys. Folding them into one by their ranks is much faster than ``lexsort``."""
-    key = rows * len(rows) + np.unique(distance, return_inverse=True)[1]
+    key = rows.astype(np.int64) * len(rows) + np.unique(distance, return_inverse=True)[1]
     return np.argsort(np.unique(key, return_inverse=True)[1] * (columns.max(initial=0) + 1) + columns)
 
 
@@ -37,7 +38,7 @@ class Shortlist:
         self.queries, self.points, self.k, self.radius = queries, points, k, radius
         self._rule, self._folds = rule, folds
         self._scale = np.array(rule.scale or 1.0)
-        self._pending = [(np.zeros(0, int), np.zeros(0, int))]
+        self._pending = [(np.zeros(0, np.int32), np.zeros(0, np.int32))]
         self._room = _PENDING_VALUES
 
     def search(self) -> tuple[np.ndarray, ...]:
@@ -81,7 +82,7 @@ class Shortlist:
             self.radius[rows[loose]] = np.fmin(self.radius[rows[loose]], kth + query_norms[loose])
             passed[loose] &= ~(scores[loose] > (kth + error[loose])[:, None])
         down, across = np.divmod(np.flatnonzero(passed), len(columns))
-        self._pending.append((rows[down], columns[across]))
+        self._pending.append((rows[down].astype(np.int32), columns[across].astype(np.int32)))
         self._room -= len(down) * points.shape[1]
 
     def _kth_score(self, scores, rows, columns, error) -> np.ndarray:
@@ -108,7 +109,18 @@ class Shortlist:
         return distance
 
     def _settle(self) -> tuple[np.ndarray, ...]:
+        """Cut the pending pairs to each query's best. Ranking takes many arrays, so it gets few queries at a time."""
         rows, columns = map(np.concatenate, zip(*self._pending, strict=True))
+        self._pending.clear()
+        ends = np.bincount(rows).cumsum()
+        cuts = ends[np.flatnonzero(np.diff(ends // _RANKED_PAIRS))]
+        best = [self._rank(rows[part], columns[part]) for part in np.split(np.argsort(rows), cuts)]
+
+        rows, columns, distance, place = map(np.concatenate, zip(*best, strict=True))
+        self._pending, self._room = [(rows, columns)], _PENDING_VALUES + len(rows) * self.points.shape[1]
+        return rows, columns, distance, place
+
+    def _rank(self, rows, columns) -> tuple[np.ndarray, ...]:
         distance = self._measure(rows, columns)
         eligible = distance <= self.radius[rows]
         if self._folds:
@@ -125,5 +137,4 @@ class Shortlist:
         rows, columns, distance = rows[keep], columns[keep], distance[keep]
         last = place == self.k[rows]
         self.radius[rows[last]] = distance[last]
-        self._pending, self._room = [(rows, columns)], _PENDING_VALUES + len(rows) * self.points.shape[1]
-        return rows, columns, distance, place
+        return rows, columns, distance, place.astype(np.int32)

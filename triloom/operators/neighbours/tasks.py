@@ -52,7 +52,7 @@ def _match(queries: pa.Table, points: pa.Table, rule: Rule, radius=None):
     radius = np.full(len(queries), np.inf) if radius is None else radius.copy()
     query_key, point_key = ("fold", "fold") if rule.exclude == "fold" else ("query_id", "point_id")
 
-    found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0), np.zeros(0, int))]
+    found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0), np.zeros(0, np.int32))]
     point_groups = _by_length(points)
     for length, (rows, vectors) in _by_length(queries).items():
         if length not in point_groups:
@@ -68,7 +68,7 @@ def _match(queries: pa.Table, points: pa.Table, rule: Rule, radius=None):
     rows, columns, distance, place = map(np.concatenate, zip(*found, strict=True))
     result = {name: queries[name].take(rows) for name in passed_on(queries.column_names)}
     result |= {name: points[name].take(columns) for name in passed_on(points.column_names)}
-    result |= {"distance": distance, "place": place.astype(np.int32)}
+    result |= {"distance": distance, "place": place}
     return pa.table(result), radius, np.bincount(columns, minlength=len(points)) > 0
 
 
