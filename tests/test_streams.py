@@ -1,8 +1,10 @@
 """Streams give the batch result after every restart, in any arrival order and after a crash."""
 
 import itertools
+import math
 import os
 import random
+from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -107,6 +109,68 @@ def test_a_crash_inside_a_batch_loses_and_repeats_nothing(spark, tmp_path, monke
     feed.run_and_check(spark, job)
 
 
+def has_join_state(work_dir):
+    return any(Path(work_dir).rglob("*keyToNumValues"))
+
+
+def test_deliveries_of_procedures_are_matched_without_join_state(as_if_large, tmp_path):
+    feed = Feed(tmp_path, STREAMED["stream_procedure_payer_costs"])
+    for number in range(ARRIVALS):
+        feed.deliver(number)
+        feed.run_and_check(as_if_large, "stream_procedure_payer_costs")
+    assert not has_join_state(feed.work_dir)
+
+
+@pytest.mark.parametrize("first_interval", [None, "1 second"])
+def test_odd_procedures_count_once_whichever_side_arrives_first(spark, tmp_path, monkeypatch, first_interval):
+    run = StreamJob.run
+    monkeypatch.setattr(StreamJob, "run", lambda job, **writers: run(replace(job, interval=None), **writers))
+    numbers = itertools.count()
+
+    def deliver(name, columns, rows):
+        (tmp_path / f"{name}.parquet").mkdir(exist_ok=True)
+        table = arrow_table(name, [dict(zip(columns, row, strict=True)) for row in rows])
+        pq.write_table(table, tmp_path / f"{name}.parquet" / f"{next(numbers)}.parquet")
+
+    def arrive(encounters, procedures, interval=None):
+        deliver("encounters", ["id", "payer"], encounters)
+        deliver("patient_procedures", ["encounter", "base_cost"], procedures)
+        return set(tuples(JOBS["stream_procedure_payer_costs"](spark, str(tmp_path), str(tmp_path / "work"), interval)))
+
+    deliver("payers", ["id", "name"], [("p", "P")])
+    procedures = [("a", 1.0), ("a", 1.0), ("b", math.nan), ("", 4.0), (None, 8.0), ("A", 16.0)]
+    totals = arrive([("a", "p"), ("a", "p"), ("c", "q"), (None, "r")], procedures, first_interval)
+    assert totals == {("p", "P", 2, 2.0, 1.0)}
+    totals = arrive([("a", "p"), ("b", None)], [("a", 2.0), ("b", None), (None, 8.0), ("", math.inf)])
+    assert totals == {("p", "P", 3, 4.0, 2.0), (None, None, 2, None, None)}
+    assert arrive([], []) == totals
+    assert arrive([("b", None), ("", "q")], [("c", -1.0)]) == totals | {("q", None, 3, 3.0, 4.0)}
+    assert has_join_state(tmp_path / "work") == bool(first_interval)
+
+
+@pytest.mark.parametrize("marked", [False, True], ids=["before the totals are complete", "after they are"])
+def test_a_crash_after_the_arrivals_are_stored_loses_and_repeats_nothing(spark, tmp_path, monkeypatch, marked):
+    monkeypatch.setattr(runner, "is_local", lambda session: False)
+    feed = Feed(tmp_path, STREAMED["stream_procedure_payer_costs"])
+    feed.deliver(0)
+    feed.run_and_check(spark, "stream_procedure_payer_costs")
+    make_marker = storage.make_marker
+
+    def crash(session, path):
+        is_totals = path.startswith(f"{feed.work_dir}/totals")
+        if marked or not is_totals:
+            make_marker(session, path)
+        if is_totals:
+            raise OSError("crash made up for the test")
+
+    feed.deliver(1)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
+        patch.setattr(storage, "make_marker", crash)
+        feed.run_and_check(spark, "stream_procedure_payer_costs")
+    feed.deliver(2)
+    feed.run_and_check(spark, "stream_procedure_payer_costs")
+
+
 def test_ingest_repeats_no_line_when_its_last_commit_was_lost(spark, tmp_path):
     feed = Feed(tmp_path, ["export_lines"])
     feed.deliver(0)

stream_procedure_payer_costs: match deliveries without join state

Symptom: Matching 1 million procedures with 400,000 encounters took 648 CPU seconds a GB, and the state stores took 0.31 GB of disk on even the smallest input.
Evidence: The stateful stage used 27 of 31 JVM seconds, mostly in RocksDB gets and puts; the stream-stream join makes several per row and owns four of the five stores in each partition.
Fix: A run without an interval groups each batch by encounter, appends it to an arrivals table and looks up late matches there. Folders begun with an interval or by an earlier version keep the join, which is cheaper for tiny batches.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 672 -> 306 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.23 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 4126 -> 940 s, shuffle 1.95 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.35 GB, longest task 35 -> 12 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 819 -> 372 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.23 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -1,7 +1,11 @@
 """Hospital results that stay current while encounters and procedures arrive, repeated and late."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from triloom.functions.numbers import finite, sum_or_zero
@@ -14,7 +18,7 @@ from triloom.plans.hospital.common import ids, payer_names
 from triloom.plans.hospital.deliveries import parse_encounter_lines, sort_encounter_lines
 from triloom.plans.hospital.readmissions import TIMELINE, is_readmission_gap, stays, with_gaps
 from triloom.sources.ledger import Ledger
-from triloom.sources.storage import checkpoint
+from triloom.sources.storage import checkpoint, exists, make_folder
 from triloom.streaming.combine import combine_locally
 from triloom.streaming.runner import StreamJob, append_once_per_batch, once_per_batch
 
@@ -27,6 +31,11 @@ _LINK_SCHEMA = """
 # Added to the epoch seconds of any four-digit year, this gives a positive number of thirteen digits.
 _THIRTEEN_DIGITS = 2 * 10**12
 _COST_SCHEMA = "payer_id string, payer_name string, procedure_count bigint, total_cost double, max_cost double"
+_COST_MEASURES = {"procedure_count": "sum", "total_cost": "sum", "max_cost": "max"}
+_ARRIVAL_SCHEMA = """
+    encounter_id string, has_encounter boolean, payer_id string,
+    procedure_count bigint, total_cost double, max_cost double, batch bigint
+"""
 
 
 def ingest_encounters(delivery: DataFrame, job: StreamJob) -> DataFrame:
@@ -87,7 +96,10 @@ def total_procedure_costs(
 ) -> DataFrame:
     """Keep procedure costs per payer current, whether a procedure or its encounter arrives first.
 
-    A stream-stream join emits each match once, and every micro-batch adds its matches to the stored totals.
+    Each match is found once, and every micro-batch adds its matches to the stored totals. A stream-stream join
+    suits the small batches of a job that keeps running, but it takes several state reads and writes per row, and
+    every start restores all its state. So a job without an ``interval`` matches through the table ``arrivals``.
+    A work folder stays with the way in which it was begun.
     """
     cost = finite("base_cost")
     line_items = procedures.where(F.col("encounter").isNotNull()).select(
@@ -96,27 +108,73 @@ def total_procedure_costs(
         cost.alias("total_cost"),
         cost.alias("max_cost"),
     )
-    measures = {"procedure_count": "sum", "total_cost": "sum", "max_cost": "max"}
-    matches = combine_locally(line_items, ["encounter_id"], measures).join(
-        _first_arrivals(encounters, *ids("payer")), "encounter_id"
-    )
+    costs = combine_locally(line_items, ["encounter_id"], _COST_MEASURES)
+    billed = _first_arrivals(encounters, *ids("payer"))
     output, schema = job.output("totals"), StructType.fromDDL(_COST_SCHEMA)
 
     def add_to_totals(batch: DataFrame, folder: str) -> None:
         (
             batch.union(output.read_or_empty(schema).drop("payer_name"))
             .groupBy("payer_id")
-            .agg(*[F.call_function(how, F.col(name)).alias(name) for name, how in measures.items()])
+            .agg(*_merged_costs())
             .join(payer_names(payers), "payer_id", "left")
             .select(*schema.names)
             .write.parquet(folder)
         )
 
-    writer = matches.select("payer_id", *measures).writeStream
-    job.run(totals=writer.foreachBatch(once_per_batch(output, add_to_totals)))
+    on_matches = once_per_batch(output, add_to_totals)
+    arrivals = Ledger(job.spark, f"{job.work_dir}/arrivals", StructType.fromDDL(_ARRIVAL_SCHEMA))
+    if not (job.interval or job.has_progress()):
+        make_folder(job.spark, arrivals.root)
+    if exists(job.spark, arrivals.root):
+        job.run(totals=_match_through(arrivals, costs, billed, on_matches))
+    else:
+        matches = costs.join(billed, "encounter_id").select("payer_id", *_COST_MEASURES)
+        job.run(totals=matches.writeStream.foreachBatch(on_matches))
     return output.read_or_empty(schema)
 
 
+def _merged_costs() -> list[Column]:
+    return [F.call_function(how, F.col(name)).alias(name) for name, how in _COST_MEASURES.items()]
+
+
+def _match_through(
+    arrivals: Ledger, costs: DataFrame, billed: DataFrame, on_matches: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """Append one row per micro-batch and encounter id to ``arrivals``, and pass on the matches that they complete."""
+
+    def per_encounter(batch: DataFrame, number: int) -> DataFrame:
+        rows = batch.groupBy("encounter_id").agg(
+            F.bool_or(F.col("procedure_count").isNull()).alias("has_encounter"),
+            F.max("payer_id").alias("payer_id"),
+            *_merged_costs(),
+        )
+        return rows.withColumn("batch", F.lit(number).cast("long"))
+
+    append = append_once_per_batch(arrivals, per_encounter, has_state=True)
+
+    def on_batch(batch: DataFrame, number: int) -> None:
+        append(batch, number)
+        on_matches(_completed_matches(arrivals.read(), number), number)
+
+    # The encounters come partitioned by id. With the costs likewise, grouping both takes no further shuffle.
+    arriving = costs.repartition("encounter_id").unionByName(billed, allowMissingColumns=True)
+    return arriving.writeStream.foreachBatch(on_batch)
+
+
+def _completed_matches(arrivals: DataFrame, number: int) -> DataFrame:
+    """The payer and costs of each match whose later side arrived in micro-batch ``number``."""
+    encounters, lone_procedures = arrivals.where("has_encounter"), arrivals.where("NOT has_encounter")
+    now, before = F.col("batch") == number, F.col("batch") < number
+    payer, costs = ["encounter_id", "payer_id"], ["encounter_id", *_COST_MEASURES]
+    matches = [encounters.where(now & F.col("procedure_count").isNotNull())]
+    if number:
+        late_procedures = encounters.where(before).select(*payer), lone_procedures.where(now).select(*costs)
+        late_encounters = lone_procedures.where(before).select(*costs), encounters.where(now).select(*payer)
+        matches += [lookup(known, new, "encounter_id", "inner") for known, new in (late_procedures, late_encounters)]
+    return reduce(DataFrame.union, (rows.select("payer_id", *_COST_MEASURES) for rows in matches))
+
+
 def track_readmissions(encounters: DataFrame, job: StreamJob) -> DataFrame:
     """Keep the list of 30-day readmissions current, and return it.
 

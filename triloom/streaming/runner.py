@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from triloom.session import is_local, session_settings, shuffle_partitions
 from triloom.sources.ledger import Ledger
 from triloom.sources.outputs import Output
+from triloom.sources.storage import exists
 
 # No row is ever dropped for being late, so state grows with the data and on a cluster has to live on disk.
 # These apply there unless the session says otherwise.
@@ -38,6 +39,10 @@ class StreamJob:
         """One of the job's outputs. Its version numbers are micro-batch numbers."""
         return Output(self.spark, f"{self.work_dir}/{name}")
 
+    def has_progress(self) -> bool:
+        """Whether a stream was ever started in the job's folder."""
+        return exists(self.spark, f"{self.work_dir}/progress")
+
     def run(self, **writers: DataStreamWriter) -> None:
         """Run the named streams side by side. If one fails, all are stopped and its error is raised."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -93,9 +98,12 @@ def once_per_batch(output: Output, write: Callable[[DataFrame, str], None]) -> C
 
 
 def append_once_per_batch(
-    ledger: Ledger, rows_of: Callable[[DataFrame, int], DataFrame]
+    ledger: Ledger, rows_of: Callable[[DataFrame, int], DataFrame], has_state: bool = False
 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function for a stream without state that appends ``rows_of`` each micro-batch once."""
+    """A ``foreachBatch`` function that appends ``rows_of`` each micro-batch once.
+
+    If the stream ``has_state``, a batch that Spark repeats is still read, which rebuilds that state.
+    """
 
     def on_batch(batch: DataFrame, number: int) -> None:
         appended = ledger.appends()
@@ -103,5 +111,7 @@ def append_once_per_batch(
             ledger.append(rows_of(batch, number))
         elif appended != number + 1:
             raise RuntimeError(f"{ledger.root} doesn't match the stream's saved progress; use a new folder")
+        elif has_state:
+            batch.write.format("noop").mode("append").save()
 
     return on_batch
