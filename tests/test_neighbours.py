@@ -12,10 +12,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import physical_plan, tuples
+from tests.support import physical_plan, tuples, write_tables
 from triloom.operators import hot_keys
 from triloom.operators.neighbours import (
     Rule,
+    blocked,
     majority_vote,
     partitioned,
     scans,
@@ -28,6 +29,7 @@ from triloom.operators.neighbours import (
     split_tree,
     tasks,
 )
+from triloom.registry import JOBS
 
 RULES = [Rule(ties, exclude) for ties in ("collapse", "rows") for exclude in (None, "self", "fold")]
 SEARCHES = [search, search_few_queries, search_few_points, search_in_blocks]
@@ -151,6 +153,48 @@ def test_a_block_without_a_partner_finds_nothing(spark):
     assert search_in_blocks(queries, points.where("point_id < 0")).collect() == []
 
 
+def test_vectors_reach_their_pair_of_blocks_in_one_shuffle_per_side(as_if_large):
+    queries, points = map(as_if_large.createDataFrame, cloud(200, 8, k=3))
+    assert physical_plan(blocked.find_candidates(queries, points, Rule())).count("Exchange") == 2
+
+
+def float_vectors(count):
+    """Vectors that floats hold, but whose squared differences round, vanish or overflow in floats."""
+    draw = np.random.default_rng(0)
+    sizes = draw.choice([0.0, 1e-42, 1e-22, 1.0, 1e37], size=(count, 1))
+    return (draw.normal(size=(count, 3)) * sizes).astype(np.float32).tolist()
+
+
+@pytest.mark.parametrize(("doubles_in", "element"), [(None, "float"), (0, "double"), (1, "double")])
+def test_vectors_travel_as_floats_only_if_that_changes_none(as_if_large, doubles_in, element):
+    sides, rule = make_sides(float_vectors(200)), Rule(exclude="self")
+    if doubles_in is not None:
+        sides[doubles_in][-1]["features"] = [0.1, 0.2, 0.3]
+    with mock.patch.object(blocked, "find_candidates", wraps=blocked.find_candidates) as join:
+        assert run(as_if_large, search_in_blocks, *sides, rule) == brute_force.neighbours(*sides, rule)
+    assert [dict(side.dtypes)["features"] for side in join.call_args.args[:2]] == [f"array<{element}>"] * 2
+
+
+@pytest.mark.parametrize("rule", [*RULES, Rule(scale=(1e-4, 3.0, 700.0))], ids=str)
+def test_vectors_held_as_floats_are_measured_in_doubles(rule):
+    sides = make_sides(float_vectors(300))
+    tables = [pa.Table.from_pylist(side) for side in sides]
+    floats = tables[0]["features"].cast(pa.list_(pa.float32()))
+    tables = [table.drop_columns("features").append_column("features", floats) for table in tables]
+    with mock.patch.object(shortlist, "_LEAF_POINTS", 4):
+        found = tasks.search_away(*tables, rule=rule).to_pylist()
+    expected = brute_force.neighbours(*sides, rule)
+    assert sorted((row["query_id"], row["place"], row["point_id"], row["distance"]) for row in found) == expected
+
+
+def test_odd_and_repeated_embeddings_worked_by_hand(spark, tmp_path):
+    rows = [(1, [0.0], 5), (1, [0.0], 5), (2, [-0.0], 6), (3, [2.0], 7), (4, [3.0], None), (5, [1.0, 1.0], 5)]
+    rows += [(6, None, 5), (7, [], 5), (8, [None], 5), (9, [np.nan], 5), (10, [np.inf], 5)]
+    embeddings = [{"vec_id": number, "embedding": vector, "label": label} for number, vector, label in rows]
+    found = tuples(JOBS["knn_classify_embeddings"](spark, write_tables(tmp_path, embeddings=embeddings)))
+    assert sorted(found) == [(1, 5, 6, 1, 0.0), (2, 6, 5, 1, 0.0), (3, 7, 6, 1, 4.0), (4, None, 6, 1, 1.0)]
+
+
 def test_searching_a_large_cell_takes_working_memory_in_proportion_to_its_result():
     sides, rule = cloud(30_000, 6, k=3), Rule(exclude="self")
     found, peak = with_peak_bytes(lambda: tasks.search_away(*sides, rule=rule))

knn_classify_embeddings: pack compact blocks where the vectors lie

Symptom: Classifying 21 MB of embeddings wrote and read 150 MB of shuffle.
Evidence: 41 MB went into gathering rows into blocks that were shuffled again right away, and 103 MB more carried float values widened to doubles.
Fix: Each partition packs its own pieces of the blocks and sends them straight to the search tasks, as floats when that changes no element. Distances are still computed in doubles and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 347 -> 305 s, shuffle 0.58 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.21 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 141 -> 141 MB; at 6 GB of input CPU 5555 -> 5189 s, shuffle 16.50 -> 11.16 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.28 GB, longest task 84 -> 78 s, peak JVM execution memory of a task 369 -> 346 MB; with hot keys, at 1 GB of input CPU 146 -> 171 s, shuffle 0.18 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.12 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 139 -> 139 MB.

@@ -17,6 +17,11 @@ def is_usable_vector(vector: Column | str, dimensions: int | None = None) -> Col
     return F.coalesce(usable, F.lit(False))
 
 
+def fits_floats(vector: Column) -> Column:
+    """True if single-precision floats hold every element exactly."""
+    return vector.cast("array<float>").cast("array<double>") == vector
+
+
 def squared_distance(left: Column | str, right: Column | str) -> Column:
     """The sum of squared differences, added in index order; null for vectors of unequal length."""
     squares = F.zip_with(left, right, lambda a, b: (a - b) * (a - b))

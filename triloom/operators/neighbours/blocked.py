@@ -2,13 +2,14 @@
 
 Every query has to meet every point, so the arithmetic is quadratic. But each side travels as packed blocks of
 bounded size, a task holds one block of each, and only k candidates per query leave a pair of blocks. With Q and P
-blocks the shuffle is 2 Q P blocks.
+blocks the shuffle is 2 Q P blocks. A block is packed in pieces where its rows lie, and only comes together in the
+tasks that search it.
 """
 
 import math
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triloom.operators.neighbours import tasks
@@ -24,11 +25,8 @@ def find_candidates(queries: DataFrame, points: DataFrame, rule: Rule) -> DataFr
     """Up to k neighbours per query and block of points, among which are its true k nearest."""
     query_blocks, point_blocks = _count_blocks(queries), _count_blocks(points)
     block, partner = F.col("block"), F.col("partner")
-    # Points that are packed in the order that breaks ties spare every task a sorted copy of them.
-    preferred = F.desc("point_id") if rule.ties == "collapse" else F.asc("point_id")
     left = _packed(queries, "query_id", query_blocks, point_blocks).withColumn("pair", block * point_blocks + partner)
-    right = _packed(points, "point_id", point_blocks, query_blocks, preferred)
-    right = right.withColumn("pair", partner * point_blocks + block)
+    right = _packed(points, "point_id", point_blocks, query_blocks).withColumn("pair", partner * point_blocks + block)
     partitions = min(query_blocks * point_blocks, shuffle_partitions(points.sparkSession))
     left, right = (side.select("pair", "rows").repartition(partitions, "pair") for side in (left, right))
     pairs = left.groupBy("pair").cogroup(right.groupBy("pair"))
@@ -40,10 +38,8 @@ def _count_blocks(rows: DataFrame) -> int:
     return math.ceil(max(1, count / BLOCK_ROWS, values / BLOCK_VALUES))
 
 
-def _packed(rows: DataFrame, id_column: str, blocks: int, partners: int, *order: Column) -> DataFrame:
-    """One row per block and partner block, with the block's rows as one value."""
+def _packed(rows: DataFrame, id_column: str, blocks: int, partners: int) -> DataFrame:
+    """One row per piece of a block and partner block, with the piece's rows as one value."""
     dealt = rows.withColumn(tasks.BLOCK, F.pmod(F.xxhash64(id_column), F.lit(blocks)))
-    spread = dealt.repartition(min(blocks, shuffle_partitions(rows.sparkSession)), tasks.BLOCK)
-    ordered = spread.sortWithinPartitions(tasks.BLOCK, *order)
-    packed = ordered.groupBy(tasks.BLOCK).applyInArrow(tasks.pack_block, "block long, rows binary")
+    packed = dealt.mapInArrow(tasks.pack_pieces, "block long, rows binary")
     return packed.withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(partners - 1))))

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from triloom.functions.vectors import fits_floats
 from triloom.operators.neighbours import blocked, copies, partitioned, scans
 from triloom.operators.neighbours.rule import Rule
 from triloom.operators.neighbours.selection import select_nearest
@@ -28,8 +29,15 @@ def search(queries: DataFrame, points: DataFrame, rule: Rule = Rule()) -> DataFr
 
 
 def search_in_blocks(queries: DataFrame, points: DataFrame, rule: Rule = Rule()) -> DataFrame:
-    """`search` for vectors of so many dimensions that dividing their space would rule nothing out."""
-    largest_k = queries.agg(F.coalesce(F.max("k"), F.lit(1))).first()[0]
+    """`search` for vectors of so many dimensions that dividing their space would rule nothing out.
+
+    The vectors travel as floats if that changes none of their elements. Distances are in doubles either way.
+    """
+    features = F.col("features")
+    all_fit = F.bool_and(fits_floats(features))
+    largest_k, queries_fit = queries.agg(F.coalesce(F.max("k"), F.lit(1)), all_fit).first()
+    if queries_fit and points.agg(all_fit).first()[0]:
+        queries, points = (side.withColumn("features", features.cast("array<float>")) for side in (queries, points))
     points = checkpoint(copies.without_spare_points(points, rule, largest_k))
     return select_nearest(blocked.find_candidates(queries, points, rule), rule, largest_k)
 

@@ -26,6 +26,11 @@ def _order(rows: np.ndarray, distance: np.ndarray, columns: np.ndarray) -> np.nd
     return np.argsort(np.unique(key, return_inverse=True)[1] * (columns.max(initial=0) + 1) + columns)
 
 
+def _as_doubles(vectors: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """A copy of some rows to calculate with. Vectors may be held as floats, but all arithmetic is in doubles."""
+    return vectors.take(rows, axis=0).astype(np.float64, copy=False)
+
+
 class Shortlist:
     """Finds the nearest points of each query. At equal distance, the earlier row of ``points`` wins.
 
@@ -64,7 +69,7 @@ class Shortlist:
                     self._settle()
 
     def _screen_tile(self, rows, columns) -> None:
-        queries, points = self.queries.take(rows, axis=0), self.points.take(columns, axis=0)
+        queries, points = _as_doubles(self.queries, rows), _as_doubles(self.points, columns)
         for vectors in (queries, points):
             vectors -= self.points[columns[0]]
             if self._rule.scale:
@@ -103,7 +108,7 @@ class Shortlist:
         distance, step = np.empty(len(rows)), max(1, _MEASURED_VALUES // self.points.shape[1])
         for start in range(0, len(rows), step):
             part = slice(start, start + step)
-            differences = self.queries.take(rows[part], axis=0) - self.points.take(columns[part], axis=0)
+            differences = _as_doubles(self.queries, rows[part]) - _as_doubles(self.points, columns[part])
             # NumPy's sum would not add in index order, and ties depend on the last bit.
             distance[part] = (differences**2 / self._scale).cumsum(axis=1)[:, -1]
         return distance

@@ -75,7 +75,7 @@ def cells_in_reach(
         if split_length != length:
             pending.append((2 * node + 1 + (length > split_length), rows, nearest, box))
             continue
-        value, divisor = vectors[rows, axis], scale[axis] if scale else 1.0
+        value, divisor = vectors[rows, axis].astype(np.float64, copy=False), scale[axis] if scale else 1.0
         low, high = box.get(axis, (-np.inf, np.inf))
         counted, limit = (value - value.clip(low, high)) ** 2 / divisor, share * radius[rows]
         for child, side in enumerate([(low, split), (split, high)], start=2 * node + 1):

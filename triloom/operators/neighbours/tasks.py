@@ -241,12 +241,21 @@ def pack_block(rows: pa.Table) -> pa.Table:
     return pa.table({"block": rows[BLOCK][:1], "rows": pa.Array.from_buffers(pa.binary(), 1, [None, offsets, packed])})
 
 
+def pack_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """`pack_block` for the rows that one partition has of each `BLOCK`, a bounded part of them at a time."""
+    for part in _blocks(batches):
+        for rows in rows_by_value(part[BLOCK].to_numpy()).values():
+            yield from pack_block(part.take(rows)).to_batches()
+
+
 def _unpacked(block: pa.Table) -> pa.Table:
-    """A view of the rows that `pack_block` packed. Reading the value as a scalar would copy it."""
-    (value,) = filter(len, block["rows"].chunks)
-    _, offsets, content = value.cast(pa.large_binary()).buffers()
-    start, end = np.frombuffer(offsets, np.int64)[value.offset : value.offset + 2]
-    return pa.ipc.open_stream(content[start:end]).read_all()
+    """A view of the rows in all pieces of a block. Reading the values as scalars would copy them."""
+    pieces = []
+    for values in filter(len, block["rows"].chunks):
+        _, offsets, content = values.cast(pa.large_binary()).buffers()
+        bounds = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
+        pieces += [pa.ipc.open_stream(content[start:end]).read_all() for start, end in itertools.pairwise(bounds)]
+    return pa.concat_tables(pieces)
 
 
 def search_packed(queries: pa.Table, points: pa.Table, *, rule: Rule) -> pa.Table:
