@@ -49,5 +49,12 @@ def test_a_scan_reads_only_the_columns_in_use(plan_of, job, columns):
     assert re.findall(r"ReadSchema: struct<(.*)>", plan_of(job)) == [columns]
 
 
+def test_nearest_organizations_shuffles_and_sorts_each_side_once(spark, plan_of):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of("nearest_organizations")
+    assert len(re.findall(r"\bExchange ", plan)) == len(re.findall(r"\bSort ", plan)) == 2
+    assert "Broadcast" not in plan
+
+
 def test_failed_runs_are_filtered_in_the_scan(plan_of):
     assert "EqualTo(success,true)" in plan_of("factor_stats")

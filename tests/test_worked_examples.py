@@ -5,7 +5,8 @@ from datetime import date
 import pytest
 
 from tests.support import assert_same_rows, frame, tuples
-from triloom.plans.hospital import activity, bundles, populations, quality
+from triloom.operators import hot_keys
+from triloom.plans.hospital import activity, bundles, patients, populations, quality
 from triloom.plans.points.classify import labels_in_range
 from triloom.plans.sweeps.launches import compare_with_history
 
@@ -84,3 +85,35 @@ def test_a_regression_needs_spread_and_two_runs_on_each_side(spark):
     compared = compare_with_history(frame(spark, "sweep_runs", old), frame(spark, "job_logs", new))
     verdicts = [(7.0, "slower"), (-7.0, "faster"), (2.0, "no_clear_change"), (None, "undecided"), (None, "undecided")]
     assert [(row.t_score, row.verdict) for row in compared.orderBy("data_size").collect()] == verdicts
+
+
+def visits_nearby(spark, people, visits):
+    homes = [{"id": name, "lat": 0.0, "lon": 0.0} for name in people]
+    places = [{"id": name, "lat": 0.0, "lon": float(lon)} for lon, name in enumerate(["x", "", "z", "far"])]
+    encounters = [{"id": name, "patient": patient, "organization": place} for name, patient, place in visits]
+    tables = {"patients": homes, "organizations": places, "encounters": encounters}
+    nearest = patients.nearest_organizations(*(frame(spark, name, rows) for name, rows in tables.items()))
+    return nearest.select("patient_id", "organization_id", "encounter_count")
+
+
+@pytest.mark.parametrize("rows_per_task", [3, hot_keys.ROWS_PER_TASK], ids=["with a hot pair", "without"])
+def test_visits_nearby_count_copies_once_and_null_keys_never(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(hot_keys, "ROWS_PER_TASK", rows_per_task)
+    visits = [("a", "p", "x")] * 3 + [("b", "p", "x"), (None, "p", "x"), (None, "p", "x")] + [("c", "p", "")] * 2
+    visits += [("a", "q", "z"), ("d", "p", None), ("e", None, "x"), ("f", "p", "far"), ("g", "P", "x")]
+    counts = [("p", (3, 1, 0)), ("q", (0, 0, 1)), ("q", (0, 0, 1)), (None, (0, 0, 0))]
+    expected = [(name, *seen) for name, own in counts for seen in zip(["x", "", "z"], own, strict=True)]
+    assert_same_rows(tuples(visits_nearby(spark, ["p", "q", "q", None], visits)), expected)
+
+
+def test_the_visits_of_a_hot_pair_are_not_gathered_in_one_task(as_if_large, monkeypatch):
+    gathered, each_once = [], patients.each_once
+
+    def watched(encounters, *columns, grouped=False):
+        gathered.extend(tuples(encounters.select("id")) if grouped else [])
+        return each_once(encounters, *columns, grouped=grouped)
+
+    monkeypatch.setattr(patients, "each_once", watched)
+    visits = [(str(number % 70), "p", "x") for number in range(100)] + [("a", "p", "z")]
+    assert tuples(visits_nearby(as_if_large, ["p"], visits)) == [("p", "", 0), ("p", "x", 70), ("p", "z", 1)]
+    assert gathered == [("a",)]

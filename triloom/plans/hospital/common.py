@@ -1,18 +1,25 @@
 """Views of the hospital tables that many reports share."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triloom.functions.text import full_name
 from triloom.functions.times import parse_time
 
 
-def each_once(encounters: DataFrame, *columns: Column | str) -> DataFrame:
+def each_once(encounters: DataFrame, *columns: Column | str, grouped: bool = False) -> DataFrame:
     """``encounter_id`` and the given columns, one row per encounter.
 
     Rows with the same id are copies of each other, so only the wanted columns have to be shuffled.
+    ``grouped`` leaves the rows partitioned and sorted by those columns, so that a window or join on them takes
+    no further shuffle. All rows with equal values then go to one task, so it is not for hot keys.
     """
-    return encounters.select(F.col("id").alias("encounter_id"), *columns).distinct()
+    rows = encounters.select(F.col("id").alias("encounter_id"), *columns)
+    if not grouped:
+        return rows.distinct()
+    group = Window.partitionBy(*rows.columns[1:]).orderBy("encounter_id")
+    is_first_copy = F.row_number().over(group) == F.rank().over(group)
+    return rows.withColumn("_first", is_first_copy).where("_first").drop("_first")
 
 
 def start_year() -> Column:

@@ -1,11 +1,12 @@
 """Following patients: the care they had, the payers they moved between and the organizations near them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triloom.functions.numbers import finite
 from triloom.functions.times import parse_time
 from triloom.functions.vectors import great_circle_km, is_position, unit_vector
+from triloom.operators.hot_keys import find_hot_keys, key_hash
 from triloom.operators.neighbours import Rule, search_few_points
 from triloom.plans.hospital.common import each_once, ids, patient_names
 from triloom.plans.hospital.readmissions import timelines, with_gaps
@@ -66,7 +67,31 @@ def nearest_organizations(
         F.col("point_id").alias("organization_id"),
         great_circle_km("distance").alias("distance_km"),
     )
-    pair = ["patient_id", "organization_id"]
-    visits = each_once(encounters, *ids("patient", "organization")).groupBy(*pair).count()
-    visit_count = F.coalesce("count", F.lit(0)).alias("encounter_count")
-    return nearest.join(visits, pair, "left").select(*nearest.columns, visit_count)
+    return _with_encounter_counts(nearest, encounters)
+
+
+def _with_encounter_counts(pairs: DataFrame, encounters: DataFrame) -> DataFrame:
+    """Add the ``encounter_count`` of each row's ``patient_id`` and ``organization_id``.
+
+    One shuffle and sort by that pair serves to drop copies, to count and to join. Pairs with too many rows for
+    one task are counted across all tasks instead.
+    """
+    links, pair = ["patient", "organization"], ["patient_id", "organization_id"]
+    visit_count = F.coalesce("visits", F.lit(0))
+    counted = pairs
+    if hot := find_hot_keys(encounters.dropna(subset=links), links):
+        is_hot = key_hash(links).isin(list(hot))
+        crowded = each_once(encounters.where(is_hot), *ids(*links)).groupBy(*pair).count()
+        # One row per hot key, so MOST_HOT_KEYS bounds this broadcast.
+        counted = counted.join(F.broadcast(crowded), pair, "left")
+        encounters, visit_count = encounters.where(~is_hot), F.coalesce("count", visit_count)
+
+    # A window reuses the order of the rows, where groupBy would build hash tables and lose it before the join.
+    of_pair = Window.partitionBy(*pair)
+    visits = each_once(encounters, *ids(*links), grouped=True).select(
+        *pair,
+        F.count("*").over(of_pair).alias("visits"),
+        F.row_number().over(of_pair.orderBy("encounter_id")).alias("visit"),
+    )
+    counted = counted.join(visits.where(F.col("visit") == F.col("visits")), pair, "left")
+    return counted.select(*pairs.columns, visit_count.alias("encounter_count"))
